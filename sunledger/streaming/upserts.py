@@ -1,0 +1,39 @@
+"""The two ways in which a sink stays right when rows or whole batches come again."""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
+
+from sunledger.operators.newest import newest
+from sunledger.sources.versioned import VersionedTable
+from sunledger.sources.workspace import materialize
+
+
+def upsert(
+    table: VersionedTable, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> list[str]:
+    """Keep the row with the highest `order` per key, old or new. Returns the periods touched."""
+    return table.merge(rows, lambda both: newest(both, keys, order))
+
+
+def unseen(ledger: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each key that the ledger lacks. Copies share a date, so few periods are read."""
+    rows_once = rows.dropDuplicates(list(keys))
+    if not ledger.exists:
+        return rows_once
+    return rows_once.join(ledger.read(ledger.periods_of(rows)), list(keys), "left_anti")
+
+
+@contextmanager
+def first_deliveries(
+    ledger: VersionedTable, rows: DataFrame, keys: Sequence[str], batch: int
+) -> Iterator[DataFrame]:
+    """Yield the `unseen` rows, and enter them in the ledger once the block has used them.
+
+    A batch that stopped halfway sees the same rows again, and the tables that it
+    had already changed know its number and skip it.
+    """
+    fresh = materialize(unseen(ledger, rows, keys))
+    yield fresh
+    ledger.append(fresh, batch)

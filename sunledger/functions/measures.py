@@ -1,7 +1,5 @@
 """Small helpers for numeric columns."""
 
-from collections.abc import Callable, Iterable, Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,17 +16,3 @@ def percent_band(percent: Column) -> Column:
 
 def root_mean_square(value: Column) -> Column:
     return F.sqrt(F.avg(value * value))
-
-
-def row_per_name(
-    label: str, names: Iterable[str], fields: Callable[[str], Mapping[str, Column]]
-) -> Column:
-    """Generator: one row for each name, holding it in `label` beside its `fields`.
-
-    This is `unpivot` for rows that carry more than one value.
-    """
-    rows = [
-        F.struct(F.lit(name).alias(label), *[c.alias(key) for key, c in fields(name).items()])
-        for name in names
-    ]
-    return F.inline(F.array(*rows))

@@ -44,7 +44,9 @@ def analog_days(
     element = "solarradiation"
     next_day = newest_snapshots(forecast_hours).where(lead_days() == 1)
     targets = day_profiles(newest_forecast(next_day, [element]), element)
-    return nearest_days(targets, day_profiles(current_history(history_hours, [element]), element), count)
+    return nearest_days(
+        targets, day_profiles(current_history(history_hours, [element]), element), count
+    )
 
 
 def nearest_days(
@@ -58,7 +60,9 @@ def nearest_days(
 
     at_home = materialize(_search(targets, days, count))
     reach = F.when(F.count("*") == count, F.max("distance") / SLACK)
-    bounded = targets.join(at_home.groupBy("location").agg(reach.alias("reach")), "location", "left")
+    bounded = targets.join(
+        at_home.groupBy("location").agg(reach.alias("reach")), "location", "left"
+    )
     elsewhere = _search(materialize(tree.other_visits(bounded, days)), days, count)
 
     ranked = top_rows(at_home.union(elsewhere), ["location"], _NEAREST_FIRST, count)
@@ -133,13 +137,17 @@ class CellTree:
     def _extents(self, days: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The corners of the box around each node's days, and its earliest date."""
         corners = [
-            F.expr(f"array({', '.join(f'{bound}(profile[{i}])' for i in range(PROFILE_HOURS))})").alias(bound)
+            F.expr(
+                f"array({', '.join(f'{bound}(profile[{i}])' for i in range(PROFILE_HOURS))})"
+            ).alias(bound)
             for bound in ("min", "max")
         ]
         found = days.groupBy("cell").agg(*corners, F.min("date").alias("date")).toArrow()
 
         nodes, cells = 2 ** (self.depth + 1), found["cell"].to_numpy()
-        low, high = np.full((nodes, PROFILE_HOURS), np.inf), np.full((nodes, PROFILE_HOURS), -np.inf)
+        low, high = np.full((nodes, PROFILE_HOURS), np.inf), np.full(
+            (nodes, PROFILE_HOURS), -np.inf
+        )
         first_day = np.full(nodes, np.inf)
         low[cells], high[cells] = _profiles(found, "min"), _profiles(found, "max")
         first_day[cells] = _day_numbers(found)

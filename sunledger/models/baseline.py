@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.clock import is_before
 from sunledger.functions.measures import root_mean_square
-from sunledger.models.ridge import LinearModel, Moments
-from sunledger.operators.moments import summarise
+from sunledger.models.ridge import Ridge
+from sunledger.operators.moments import Moments, moments_by, summarise
 from sunledger.operators.ordered import with_count_below
 from sunledger.schema import IRRADIANCE, PREDICTORS, SUN_POSITION
 from sunledger.sources.arrow import arrow_schema, small_table
@@ -36,24 +36,28 @@ ABLATIONS = {
 
 def fit_baseline(examples: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """One model of all examples, as a row per `term`; no rows without examples."""
-    moments = _moments_by(examples, F.lit("all")).get("all")
+    moments = moments_by(examples, VARIABLES, F.lit("all")).get("all")
     return _terms(examples.sparkSession, moments, penalty)
 
 
 def score_baseline(rows: DataFrame, terms: DataFrame) -> DataFrame:
     """Add `predicted` from the ten rows of a model that `fit_baseline` or `tune` gave."""
     weights = dict(terms.select("term", "coefficient").collect())
-    return rows.withColumn("predicted", _prediction(weights["intercept"], map(weights.get, PREDICTORS)))
+    return rows.withColumn(
+        "predicted", _prediction(weights["intercept"], map(weights.get, PREDICTORS))
+    )
 
 
 def ablate(examples: DataFrame, first_test_day: date, penalty: float = PENALTY) -> DataFrame:
     """Training and test error of the baseline without each predictor or group of them."""
-    splits = _moments_by(examples, is_before(first_test_day))
+    splits = moments_by(examples, VARIABLES, is_before(first_test_day))
     train, test = splits.get(True), splits.get(False)
     errors = []
     for dropped, names in ABLATIONS.items():
-        model = train and train.fit(penalty, without=[PREDICTORS.index(name) for name in names])
-        errors.append((dropped, model and train.rmse(model), model and test and test.rmse(model)))
+        model = train and Ridge.fit(
+            train, penalty, without=[PREDICTORS.index(name) for name in names]
+        )
+        errors.append((dropped, model and model.rmse(train), model and test and model.rmse(test)))
     return small_table(
         examples.sparkSession, errors, "dropped string, train_rmse double, test_rmse double"
     )
@@ -72,14 +76,18 @@ def tune(
     examples = materialize(examples)
     locations = examples.select("location", F.lit(1).alias("one")).distinct()
     numbered = with_count_below(locations, ["one"], "location", "one")
-    parts = list(_moments_by(examples.join(numbered, "location"), F.col("below") % folds).values())
+    parts = list(
+        moments_by(examples.join(numbered, "location"), VARIABLES, F.col("below") % folds).values()
+    )
 
     errors, best, everything = {}, 0, None
     if len(parts) > 1:
         everything = reduce(add, parts)
         rests = [reduce(add, parts[:i] + parts[i + 1 :]) for i in range(len(parts))]
         for exponent in exponents:
-            squared = sum(p.count * p.mse(rest.fit(10.0**exponent)) for p, rest in zip(parts, rests))
+            squared = sum(
+                p.count * Ridge.fit(rest, 10.0**exponent).mse(p) for p, rest in zip(parts, rests)
+            )
             errors[exponent] = (squared / everything.count) ** 0.5
         best = min(errors, key=lambda exponent: (errors[exponent], -exponent))
     scores = [(exponent, error, exponent == best) for exponent, error in errors.items()]
@@ -89,14 +97,16 @@ def tune(
     )
 
 
-def walk_forward(examples: DataFrame, min_examples: int = 200, penalty: float = PENALTY) -> DataFrame:
-    """Test each date with a model of all earlier dates, in two scans however many dates there are."""
+def walk_forward(
+    examples: DataFrame, min_examples: int = 200, penalty: float = PENALTY
+) -> DataFrame:
+    """Test each date with a model of all earlier dates, in two scans for any number of dates."""
     examples = materialize(examples.select(F.to_date("ts").alias("date"), *VARIABLES))
-    daily = _moments_by(examples, F.col("date"))
+    daily = moments_by(examples, VARIABLES, F.col("date"))
     fitted = []
     for day, earlier in zip(list(daily)[1:], accumulate(daily.values())):
         if earlier.count >= min_examples:
-            model = earlier.fit(penalty)
+            model = Ridge.fit(earlier, penalty)
             fitted.append((day, earlier.count, model.intercept, model.coefficients.tolist()))
     models = small_table(
         examples.sparkSession,
@@ -129,13 +139,13 @@ def fit_per_array(
 
     def solve(array: dict) -> dict:
         train, test = Moments.of(array["train"]), array["test"] and Moments.of(array["test"])
-        model = train.fit(penalty)
+        model = Ridge.fit(train, penalty)
         return {
             "array_id": array["array_id"],
             "train_examples": train.count,
             "test_examples": test.count if test else 0,
-            "train_rmse": train.rmse(model),
-            "test_rmse": test and test.rmse(model),
+            "train_rmse": model.rmse(train),
+            "test_rmse": test and model.rmse(test),
             **_by_term(model),
         }
 
@@ -143,30 +153,25 @@ def fit_per_array(
         for batch in batches:
             yield pa.RecordBatch.from_pylist(list(map(solve, batch.to_pylist())), batch_schema)
 
-    summary, trains = F.struct("count", "mean", "covariance", "low", "high"), F.col("trains")
+    splits = examples.withColumn(
+        "split", F.when(is_before(first_test_day), "train").otherwise("test")
+    )
+    summaries = F.map_from_entries(F.collect_list(F.struct("split", "summary")))
     return (
-        summarise(examples, VARIABLES, by=["array_id", is_before(first_test_day).alias("trains")])
+        summarise(splits, VARIABLES, ["array_id", "split"])
         .groupBy("array_id")
-        .agg(
-            F.first(F.when(trains, summary), ignorenulls=True).alias("train"),
-            F.first(F.when(~trains, summary), ignorenulls=True).alias("test"),
-        )
-        .where(F.col("train.count") >= min_examples)
+        .agg(summaries["train"].alias("train"), summaries["test"].alias("test"))
+        .where(F.col("train")[0]["count"] >= min_examples)
         .mapInArrow(solve_all, schema)
     )
 
 
-def _moments_by(examples: DataFrame, group: Column) -> dict[object, Moments]:
-    summaries = summarise(examples, VARIABLES, by=[group.alias("group")]).collect()
-    return {row["group"]: Moments.of(row) for row in sorted(summaries, key=lambda row: row["group"])}
-
-
-def _by_term(model: LinearModel) -> dict[str, float]:
+def _by_term(model: Ridge) -> dict[str, float]:
     return {"intercept": model.intercept, **dict(zip(PREDICTORS, model.coefficients.tolist()))}
 
 
 def _terms(spark: SparkSession, moments: Moments | None, penalty: float) -> DataFrame:
-    weights = _by_term(moments.fit(penalty)) if moments else {}
+    weights = _by_term(Ridge.fit(moments, penalty)) if moments else {}
     rows = [(term, weight, moments.count) for term, weight in weights.items()]
     return small_table(spark, rows, "term string, coefficient double, examples bigint")
 

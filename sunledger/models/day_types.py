@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sunledger.models.day_profiles import PROFILE_HOURS, day_profiles
 from sunledger.operators.history import current_history
+from sunledger.operators.sketches import equal_groups
 from sunledger.sources.workspace import materialize
 
 # The search ends when at most this share of days is nearer to another type's mean.
@@ -27,8 +28,7 @@ def day_types(history_hours: DataFrame, types: int = 5) -> tuple[DataFrame, list
     profiles = day_profiles(current_history(history_hours, ["cloudcover"]), "cloudcover")
     days = materialize(profiles.withColumn("mean_cloud", mean_cloud))
 
-    cuts = days.approxQuantile("mean_cloud", [i / types for i in range(1, types)], 1e-4)
-    group = sum(((F.col("mean_cloud") > cut).cast("int") for cut in cuts), F.lit(0))
+    group = equal_groups(days, "mean_cloud", types)
     found = _summarise(days, group, group)
     for _ in range(MAX_STEPS if found else 0):
         centres = _fill_vacancy(days, group, {g.group: g.mean for g in found}, types)
@@ -44,7 +44,7 @@ def day_types(history_hours: DataFrame, types: int = 5) -> tuple[DataFrame, list
     order = F.lit([g.group for g in clear_first]).cast("array<int>")
     distances = F.array(*map(_squared_distance, means)).cast("array<double>")
     typed = days.withColumn("day_type", (F.array_position(order, group) - 1).cast("int"))
-    typed = typed.withColumn("distance", F.sqrt(distances[F.col("day_type")]))
+    typed = typed.withColumn("distance", F.sqrt(F.get(distances, "day_type")))
     return typed.drop("profile"), means
 
 
@@ -71,7 +71,11 @@ def _fill_vacancy(
         return centres
     mixed = (
         days.groupBy(group.alias("group"))
-        .agg(F.count("*").alias("days"), F.min("profile").alias("low"), F.max("profile").alias("high"))
+        .agg(
+            F.count("*").alias("days"),
+            F.min("profile").alias("low"),
+            F.max("profile").alias("high"),
+        )
         .where(F.col("low") != F.col("high"))
         .orderBy(F.desc("days"), "group")
         .first()
@@ -91,4 +95,6 @@ def _nearest(centres: dict[int, Profile]) -> Column:
 
 
 def _squared_distance(centre: Profile) -> Column:
-    return F.expr(" + ".join(f"pow(profile[{i}] - {value!r}D, 2)" for i, value in enumerate(centre)))
+    constants = ", ".join(f"{value!r}D" for value in centre)
+    squares = f"zip_with(profile, array({constants}), (a, b) -> (a - b) * (a - b))"
+    return F.expr(f"aggregate({squares}, 0D, (total, square) -> total + square)")

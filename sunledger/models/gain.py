@@ -28,7 +28,9 @@ def robust_gain(sunny_hours: DataFrame, min_hours: int = 10) -> DataFrame:
     x, y = F.col("x"), F.col("y")
     part = F.floor(hour_number("ts") / settings.slice_rows(sunny_hours.sparkSession))
     parts = materialize(
-        sunny_hours.select("array_id", part.alias("part"), suns().alias("x"), output_share().alias("y"))
+        sunny_hours.select(
+            "array_id", part.alias("part"), suns().alias("x"), output_share().alias("y")
+        )
         .groupBy("array_id", "part")
         .agg(
             F.collect_list(F.struct(x, y)).alias("pairs"),

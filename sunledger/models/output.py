@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.measures import root_mean_square
 from sunledger.models.regression import predict
-from sunledger.operators.power import READING_KEY, has_capacity
+from sunledger.operators.power import READING_KEY, current_readings, has_capacity
 from sunledger.sources.workspace import materialize
 
 # Errors are gathered in this many bands of predicted output.
@@ -34,7 +34,7 @@ def holdout_report(tested: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def prediction_intervals(
-    model: PipelineModel,
+    model: SQLTransformer,
     training: DataFrame,
     rows: DataFrame,
     percents: Sequence[int] = (10, 50, 90),
@@ -53,7 +53,9 @@ def prediction_intervals(
     learned = dict(predict(model, training).groupBy(band).agg(quantiles).collect())
     learned = learned or {0: [0.0] * len(percents)}
 
-    nearest = [learned[min(learned, key=lambda seen: (abs(seen - b), seen))] for b in range(ERROR_BANDS)]
+    nearest = [
+        learned[min(learned, key=lambda seen: (abs(seen - b), seen))] for b in range(ERROR_BANDS)
+    ]
     bounds = [
         (predicted + F.lit(list(offsets))[band]).alias(f"p{percent:02d}")
         for percent, offsets in zip(percents, zip(*nearest))
@@ -78,7 +80,9 @@ def array_power(scored: DataFrame, arrays: DataFrame) -> DataFrame:
         "group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
     )
     return grouped.join(copies, ["location", "group"]).select(
-        *READING_KEY, "snapshot_id", (F.col("predicted") * F.col("capacity_kw")).alias("predicted_kw")
+        *READING_KEY, "snapshot_id", (
+            F.col("predicted") * F.col("capacity_kw")
+        ).alias("predicted_kw")
     )
 
 
@@ -87,3 +91,18 @@ def daily_energy_forecast(hourly: DataFrame) -> DataFrame:
     return hourly.groupBy("array_id", F.to_date("ts").alias("date")).agg(
         F.count("predicted_kw").alias("hours"), F.sum("predicted_kw").alias("predicted_kwh")
     )
+
+
+def daily_energy_error(hourly: DataFrame, readings: DataFrame) -> DataFrame:
+    """Predicted and metered kWh per array and date, over the hours that have both."""
+    return (
+        hourly.join(current_readings(readings), READING_KEY)
+        .dropna(subset=["predicted_kw", "power_kw"])
+        .groupBy("array_id", F.to_date("ts").alias("date"))
+        .agg(
+            F.count("*").alias("hours"),
+            F.sum("predicted_kw").alias("predicted_kwh"),
+            F.sum("power_kw").alias("metered_kwh"),
+        )
+        .withColumn("error_kwh", F.col("predicted_kwh") - F.col("metered_kwh"))
+    )

@@ -40,7 +40,9 @@ def correct_forecasts(
     """
     raw, observed = F.col("solarradiation"), F.col("observed_solarradiation")
     daytime = forecast_hours.where((F.col("sunelevation") > 0) & raw.isNotNull())
-    forecast = predicted_hours(daytime, ["issued_at", "solarradiation", "sunelevation", "cloudcover"])
+    forecast = predicted_hours(
+        daytime, ["issued_at", "solarradiation", "sunelevation", "cloudcover"]
+    )
     cases = materialize(with_observed(forecast, history_hours, ["solarradiation"], "left"))
     model = correction_recipe().fit(cases.where(observed.isNotNull() & is_before(first_test_day)))
     return predict(model, cases.where(~is_before(first_test_day, "issued_at"))).select(

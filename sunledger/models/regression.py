@@ -1,19 +1,21 @@
-"""Regression on physical features, as MLlib pipelines.
+"""Regression on physical features.
 
 Output is close to a product of light, geometry and a few loss factors. Writing
-those products out as features lets least squares, which needs a single pass over
-the data, capture what would otherwise take an ensemble of trees and hundreds of
-passes. A fitted model is a plain `PipelineModel` that includes its feature
-preparation and output limits, so any Spark job can load it and add `predicted`.
+those products out as features lets MLlib's least squares, which needs no
+iteration, capture what would otherwise take an ensemble of trees and hundreds of
+passes. A fitted model is a plain `SQLTransformer` that holds feature preparation,
+coefficients and output limits, so any Spark job can load it and add `predicted`
+at the speed of a projection.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sunledger.schema import MAX_RADIATION, predictors
 from sunledger.sources.workspace import materialize
@@ -30,29 +32,31 @@ class Recipe:
     the estimate when there is nothing to learn from. `label` should be of order 1.
     """
 
-    inputs: Sequence[str]
     factors: Mapping[str, str]
     features: Sequence[str]
     label: str
     result: str
     rule_of_thumb: str
 
-    def fit(self, training: DataFrame) -> PipelineModel:
+    def fit(self, training: DataFrame) -> SQLTransformer:
         """Fit the recipe. `training` is scanned more than once and should be stored."""
-        prepare, finish = _adding(self.factors), _adding({"predicted": self.result})
-        if training.isEmpty():
-            return PipelineModel([prepare, _adding({"estimate": self.rule_of_thumb}), finish])
-        features = {f"feature_{i}": feature for i, feature in enumerate(self.features)}
-        stages = [
-            _adding(features, source=f"({prepare.getStatement()})"),
-            VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep"),
-            LinearRegression(solver="normal", regParam=PENALTY, predictionCol="estimate"),
-            finish,
-        ]
-        return Pipeline(stages=stages).fit(training.selectExpr(*self.inputs, f"{self.label} AS label"))
-
-
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+        factors = [f"{sql} AS {name}" for name, sql in self.factors.items()]
+        prepared = training.selectExpr("*", *factors)
+        estimate = self.rule_of_thumb if training.isEmpty() else self._least_squares(prepared)
+        statement = "SELECT * FROM __THIS__"
+        for added in (", ".join(factors), f"{estimate} AS estimate", f"{self.result} AS predicted"):
+            statement = f"SELECT *, {added} FROM ({statement})"
+        return SQLTransformer(statement=statement)
+
+    def _least_squares(self, prepared: DataFrame) -> str:
+        features = array_to_vector(F.expr(f"array({', '.join(self.features)})"))
+        cases = prepared.select(features.alias("features"), F.expr(self.label).alias("label"))
+        fitted = LinearRegression(solver="normal", regParam=PENALTY).fit(cases)
+        weights = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
+        return " + ".join(f"{w!r}D * ({term})" for w, term in zip(weights, ["1", *self.features]))
+
+
+def predict(model: SQLTransformer, rows: DataFrame) -> DataFrame:
     """`rows` with the model's `predicted` column."""
     return model.transform(rows).select(*rows.columns, "predicted")
 
@@ -64,11 +68,6 @@ def training_and_rest(cases: DataFrame, teaches: Column) -> tuple[DataFrame, Dat
     return training, training if training.isEmpty() else cases.where(~teaches)
 
 
-def _adding(columns: Mapping[str, str], source: str = "__THIS__") -> SQLTransformer:
-    added = ", ".join(f"CAST({sql} AS DOUBLE) AS {name}" for name, sql in columns.items())
-    return SQLTransformer(statement=f"SELECT *, {added} FROM {source}")
-
-
 def _within(sql: str, low: float, high: float) -> str:
     """Inputs are held to their plausible range, so an impossible value cannot tilt a fit."""
     return f"least(greatest({sql}, {low}D), {high}D)"
@@ -77,7 +76,7 @@ def _within(sql: str, low: float, high: float) -> str:
 _HEIGHT = f"sin(radians({_within('sunelevation', 0, 90)}))"
 _CLOUD = f"{_within('coalesce(cloudcover, 50)', 0, 100)} / 100"
 # Stated radiation in kW/m², limited to what a sun of that height can deliver.
-_STATED_LIGHT = f"least({_within('solarradiation', 0, MAX_RADIATION)} / 1000, 1.4 * {_HEIGHT} + 0.1)"
+_STATED_LIGHT = f"least(greatest(solarradiation, 0) / 1000, 1.4 * {_HEIGHT} + 0.1)"
 # The cloud attenuation of Kasten and Czeplak (1980).
 _CLOUDY_LIGHT = f"{_HEIGHT} * (1 - 0.75 * pow({_CLOUD}, 3.4))"
 
@@ -87,16 +86,14 @@ def output_recipe(irradiance: bool = True) -> Recipe:
 
     Without `irradiance`, light is derived from sun height and cloud alone.
     """
-    inputs = predictors(irradiance)
     level = f"cos(radians({_within('sunelevation', 0, 90)}))"
     modifiers = (
         "1", "light", "height", "height * height", "east", "east * east", "north", "abs(north)",
         "cloud", "cloud * cloud", "cloud * abs(north)", "heat", "wind", "snow_cover", "wet",
         "wet * snow_cover",
     )
-    incomplete = " OR ".join(f"{name} IS NULL" for name in inputs)
+    incomplete = " OR ".join(f"{name} IS NULL" for name in predictors(irradiance))
     return Recipe(
-        inputs=inputs,
         factors={
             "light": _STATED_LIGHT if irradiance else _CLOUDY_LIGHT,
             "height": _HEIGHT,
@@ -127,7 +124,6 @@ def output_recipe(irradiance: bool = True) -> Recipe:
 def radiation_recipe() -> Recipe:
     """Radiation from sun height and cloud cover."""
     return Recipe(
-        inputs=["sunelevation", "cloudcover"],
         factors={"height": _HEIGHT, "cloud": _CLOUD},
         features=[f"pow(height, {i}) * pow(cloud, {j})" for i in (1, 2) for j in range(5)],
         label=_STATED_LIGHT,
@@ -143,7 +139,6 @@ def correction_recipe() -> Recipe:
         *[f"height * pow(cloud, {power})" for power in range(4)],
     ]
     return Recipe(
-        inputs=["solarradiation", "sunelevation", "cloudcover", "lead_days"],
         factors={
             "light": _STATED_LIGHT,
             "height": _HEIGHT,

@@ -1,70 +1,46 @@
-"""Ridge regression from moments.
+"""Ridge regression from moments, whose last variable is the target.
 
 Rows are reduced to moments once, by Spark. Any number of models, for other
 penalties, predictors or unions of groups, are then solved without touching the
-rows again. The last variable of the moments is the target.
+rows again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+from sunledger.operators.moments import Moments
+
 
 @dataclass(frozen=True)
-class LinearModel:
+class Ridge:
     coefficients: np.ndarray
     intercept: float
 
-
-@dataclass(frozen=True)
-class Moments:
-    """One summary from `operators.moments.summarise`."""
-
-    count: int
-    mean: np.ndarray
-    covariance: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
     @classmethod
-    def of(cls, summary: Mapping) -> Moments:
-        arrays = (np.array(summary[name]) for name in ("mean", "covariance", "low", "high"))
-        return cls(summary["count"], *arrays)
-
-    def __add__(self, other: Moments) -> Moments:
-        """The moments of both groups together."""
-        count = self.count + other.count
-        share, shift = other.count / count, other.mean - self.mean
-        within = (1 - share) * self.covariance + share * other.covariance
-        between = share * (1 - share) * np.outer(shift, shift)
-        low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
-        return Moments(count, self.mean + share * shift, within + between, low, high)
-
-    def fit(self, penalty: float, without: Sequence[int] = ()) -> LinearModel:
+    def fit(cls, moments: Moments, penalty: float, without: Sequence[int] = ()) -> Ridge:
         """Minimise mean squared error plus `penalty` times the squared standardised coefficients.
 
         Constant predictors, and those at the positions in `without`, get 0.
         """
-        spread = np.sqrt(np.diag(self.covariance))
-        usable = ((self.low < self.high) & (spread > 0))[:-1]
-        usable[list(without)] = False
-        used = np.flatnonzero(usable)
-
+        spread = moments.spread[:-1]
+        used = [i for i in np.flatnonzero(spread) if i not in without]
         scale = spread[used]
-        correlation = self.covariance[np.ix_(used, used)] / np.outer(scale, scale)
+        correlation = moments.covariance[np.ix_(used, used)] / np.outer(scale, scale)
         system = correlation + penalty * np.eye(len(used))
-        coefficients = np.zeros(len(usable))
-        coefficients[used] = np.linalg.solve(system, self.covariance[used, -1] / scale) / scale
-        return LinearModel(coefficients, float(self.mean[-1] - self.mean[:-1] @ coefficients))
 
-    def mse(self, model: LinearModel) -> float:
-        """The model's mean squared error on the summarised rows."""
-        weights = np.append(model.coefficients, -1.0)
-        bias = self.mean @ weights + model.intercept
-        return float(max(weights @ self.covariance @ weights, 0.0) + bias**2)
+        coefficients = np.zeros(len(spread))
+        coefficients[used] = np.linalg.solve(system, moments.covariance[used, -1] / scale) / scale
+        return cls(coefficients, float(moments.mean[-1] - moments.mean[:-1] @ coefficients))
+
+    def mse(self, moments: Moments) -> float:
+        """The mean squared error on the summarised rows."""
+        weights = np.append(self.coefficients, -1.0)
+        bias = moments.mean @ weights + self.intercept
+        return float(max(weights @ moments.covariance @ weights, 0.0) + bias**2)
 
-    def rmse(self, model: LinearModel) -> float:
-        return self.mse(model) ** 0.5
+    def rmse(self, moments: Moments) -> float:
+        return self.mse(moments) ** 0.5

@@ -6,25 +6,43 @@ location spreads over all of its hours.
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sunledger.functions.clock import hour_number
 from sunledger.functions.lists import has_item, precip_types
-from sunledger.functions.measures import percent_band, root_mean_square, row_per_name
+from sunledger.functions.measures import percent_band, root_mean_square
+from sunledger.functions.rows import row_per_name
 from sunledger.operators.features import with_type_text
 from sunledger.operators.forecasts import day_ahead_forecast, predicted_hours
 from sunledger.operators.history import HOUR_KEY, current_history
 from sunledger.operators.sketches import quantile_columns, quantile_sketch
 
 
+def observations(history_hours: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Current history with its columns named `observed_<column>`."""
+    renamed = {name: f"observed_{name}" for name in columns}
+    return current_history(history_hours, columns).withColumnsRenamed(renamed)
+
+
+def day_ahead_pairs(forecast_hours: DataFrame, history_hours: DataFrame, element: str) -> DataFrame:
+    """The day-ahead and observed value of each hour. Both sides are already partitioned alike."""
+    forecast = day_ahead_forecast(forecast_hours, [element])
+    return forecast.join(observations(history_hours, [element]), HOUR_KEY)
+
+
 def with_observed(
-    forecast: DataFrame, history_hours: DataFrame, columns: Sequence[str], how: str = "inner"
+    predicted: DataFrame, history_hours: DataFrame, columns: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Add history's values for each forecast hour, named `observed_<column>`."""
-    renamed = {name: f"observed_{name}" for name in columns}
-    observed = current_history(history_hours, columns).withColumnsRenamed(renamed)
-    return forecast.join(observed, HOUR_KEY, how)
+    """Add the `observations` of their hour to the rows of any number of snapshots.
+
+    Joining on the hour's number, not on the key that history is already
+    partitioned by, lets Spark split an hour that very many snapshots cover.
+    """
+    hour = hour_number("ts")
+    observed = observations(history_hours, columns).withColumn("hour", hour).drop("ts")
+    return predicted.withColumn("hour", hour).join(observed, ["location", "hour"], how).drop("hour")
 
 
 def error_of(element: str) -> Column:
@@ -102,7 +120,7 @@ def probability_calibration(forecast_hours: DataFrame, history_hours: DataFrame)
 
 
 def type_confusion(forecast_hours: DataFrame, history_hours: DataFrame) -> DataFrame:
-    """Hours by observed and day-ahead kind of precipitation, and their share of the observed kind."""
+    """Hours by observed and day-ahead kind of precipitation, as shares of the observed kind."""
 
     def kind(text: str) -> Column:
         types = precip_types(text)
@@ -110,10 +128,9 @@ def type_confusion(forecast_hours: DataFrame, history_hours: DataFrame) -> DataF
         named = F.when(rain & snow, "mixed").when(rain, "rain").when(snow, "snow")
         return named.when(F.array_size(types) > 0, "other").otherwise("none")
 
-    forecast = day_ahead_forecast(with_type_text(forecast_hours), ["preciptype"])
     of_observed_kind = F.sum("hours").over(Window.partitionBy("observed_type"))
     return (
-        with_observed(forecast, history_hours, ["preciptype"])
+        day_ahead_pairs(with_type_text(forecast_hours), history_hours, "preciptype")
         .groupBy(
             kind("observed_preciptype").alias("observed_type"),
             kind("preciptype").alias("forecast_type"),
@@ -149,25 +166,27 @@ def adaptive_bias(
     recurrence sequential, so it runs last, on one row per location and day. Those
     stream through in order, with only the current bias kept.
     """
-    forecast = day_ahead_forecast(forecast_hours, ["temp"])
     days = (
-        with_observed(forecast, history_hours, ["temp"])
+        day_ahead_pairs(forecast_hours, history_hours, "temp")
         .where(error_of("temp").isNotNull())
         .groupBy("location", F.to_date("ts").alias("date"))
         .agg(F.count("*").alias("hours"), F.avg(error_of("temp")).alias("error"))
     )
 
-    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bias = None, 0.0
         for batch in batches:
             before, after = [], []
-            for location, error in zip(batch["location"], batch["error"]):
+            for location, error in zip(batch["location"].to_pylist(), batch["error"].to_pylist()):
                 if location != current:
                     current, bias = location, 0.0
                 before.append(bias)
                 bias += rate * max(-max_pull, min(max_pull, error - bias))
                 after.append(bias)
-            yield batch.assign(bias_before=before, bias_after=after)
+            yield batch.append_column("bias_before", pa.array(before)).append_column(
+                "bias_after", pa.array(after)
+            )
 
+    schema = f"{days.schema.toDDL()}, bias_before double, bias_after double"
     in_order = days.repartition("location").sortWithinPartitions("location", "date")
-    return in_order.mapInPandas(follow, f"{days.schema.toDDL()}, bias_before double, bias_after double")
+    return in_order.mapInArrow(follow, schema)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from sunledger.functions.clock import month_of
 from sunledger.functions.geometry import cos_degrees, sin_degrees
 from sunledger.functions.lists import precip_types, sorted_text, union_of
-from sunledger.functions.measures import band_of_ten, percent_band, row_per_name
+from sunledger.functions.measures import band_of_ten, percent_band
+from sunledger.functions.rows import row_per_name
 from sunledger.operators.history import HOUR_KEY, current_history
 from sunledger.operators.newest import top_rows
 from sunledger.operators.series import block_window, find_runs, in_blocks
@@ -27,7 +28,9 @@ def daily_summary(history_hours: DataFrame) -> DataFrame:
     """One row per location and date. Wind is averaged as a vector, so 0° and 360° agree."""
     columns = ["temp", "precip", "windspeed", "winddir", "solarradiation", "sunelevation"]
     wind = F.when(F.col("winddir").between(0, 360), F.col("windspeed"))
-    days = current_history(history_hours, columns).groupBy("location", F.to_date("ts").alias("date"))
+    days = current_history(history_hours, columns).groupBy(
+        "location", F.to_date("ts").alias("date")
+    )
     return days.agg(
         F.count("*").alias("hours"),
         F.count_if(F.col("sunelevation") > 0).alias("daylight_hours"),
@@ -48,7 +51,11 @@ def resource_rollup(history_hours: DataFrame, sites: DataFrame) -> DataFrame:
         current_history(history_hours, ["solarradiation"])
         .where(radiation.isNotNull())
         .groupBy("location", month_of("ts").alias("month"))
-        .agg(F.count("*").alias("hours"), F.sum(radiation).alias("total"), F.max(radiation).alias("peak"))
+        .agg(
+            F.count("*").alias("hours"),
+            F.sum(radiation).alias("total"),
+            F.max(radiation).alias("peak"),
+        )
     )
     places = {
         "location": F.col("location"),
@@ -69,7 +76,7 @@ def resource_rollup(history_hours: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def hourly_anomalies(history_hours: DataFrame, min_values: int = 5) -> DataFrame:
-    """Each hour's temperature and radiation against the normal for its place, month and time of day.
+    """Each hour's temperature and radiation against the normal for that place, month and hour.
 
     A normal covers at most 31 rows per year, so no location makes a large group.
     """
@@ -96,7 +103,9 @@ def precip_episodes(history_hours: DataFrame, max_step: int = 3) -> DataFrame:
         max_step=max_step,
         totals={"precip_total": F.sum, "precip_peak": F.max, "types": union_of},
     )
-    return episodes.withColumnRenamed("hours", "wet_hours").withColumn("types", sorted_text("types"))
+    return episodes.withColumnRenamed("hours", "wet_hours").withColumn(
+        "types", sorted_text("types")
+    )
 
 
 def top_ramps(history_hours: DataFrame, count: int = 5) -> DataFrame:
@@ -122,7 +131,9 @@ def cloud_irradiance_curve(history_hours: DataFrame) -> DataFrame:
     return (
         current_history(history_hours, ["sunelevation", "cloudcover", "solarradiation"])
         .where((elevation > 0) & cloud.between(0, 100) & has_plausible_radiation())
-        .groupBy(band_of_ten(elevation).alias("elevation_band"), percent_band(cloud).alias("cloud_band"))
+        .groupBy(
+            band_of_ten(elevation).alias("elevation_band"), percent_band(cloud).alias("cloud_band")
+        )
         .agg(F.count("*").alias("hours"), F.avg("solarradiation").alias("mean_radiation"))
         .withColumn("ratio_to_clear", to_clear)
     )

@@ -72,7 +72,9 @@ def compare_columns(
         paired.select("*", F.posexplode_outer("header").alias("index", "column_name"))
         .where(index >= KEY_COLUMNS)
         .select(
-            "file_id", name, "location", F.posexplode_outer(F.when(shared, pairs)).alias("pos", "pair")
+            "file_id", name, "location", F.posexplode_outer(F.when(shared, pairs)).alias(
+                "pos", "pair"
+            )
         )
     )
     cell = F.col("pair.cell")
@@ -109,4 +111,6 @@ def _number_or_text(value: Column) -> Column:
         F.when(kind == "array", F.array_join(value.cast("array<string>"), ","))
         .when(kind != "number", value.cast("string"))
     )
-    return F.struct(F.when(kind == "number", value.cast("double")).alias("number"), text.alias("text"))
+    return F.struct(
+        F.when(kind == "number", value.cast("double")).alias("number"), text.alias("text")
+    )

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from sunledger.operators.forecasts import predicted_hours
 from sunledger.operators.history import current_history
-from sunledger.operators.moments import summarise
+from sunledger.operators.moments import moments_by
 from sunledger.operators.ordered import with_count_below
 from sunledger.schema import PREDICTORS
+from sunledger.sources.arrow import small_table
 from sunledger.sources.workspace import materialize, scratch_path, write_table
 
 BINS = 10
@@ -25,7 +26,9 @@ def distribution_shift(
 ) -> DataFrame:
     """The population stability index of forecasts against the exact deciles of history."""
     sides = ("history", "forecast")
-    history = current_history(history_hours, elements).select(F.lit("history").alias("side"), *elements)
+    history = current_history(history_hours, elements).select(
+        F.lit("history").alias("side"), *elements
+    )
     forecast = predicted_hours(forecast_hours, elements).select(F.lit("forecast"), *elements)
     counts = (
         history.union(forecast)
@@ -42,24 +45,30 @@ def distribution_shift(
         .where((F.col("history_count") > 0) & (F.col("forecast_count") > 0))
     )
 
-    def share(side: str, number: int) -> Column:
-        inside = F.sum(F.when(F.col("bin") == number, F.col(side)).otherwise(0))
-        return (inside + 0.5) / (F.col(f"{side}_count") + 0.5 * BINS)
-
-    shares = [(share("history", number), share("forecast", number)) for number in range(BINS)]
-    means = [
-        (F.sum(F.col("value") * F.col(side)) / F.col(f"{side}_count")).alias(f"{side}_mean")
-        for side in sides
-    ]
     # A value is above the k-th decile exactly if k tenths of history lie below it.
     deciles_below = F.expr(f"least({BINS} * below div history_count, {BINS - 1})")
-    return (
+    element = ["element", "history_count", "forecast_count"]
+    bins = (
         ranked.join(totals, "element")
-        .withColumn("bin", deciles_below)
-        .groupBy("element", "history_count", "forecast_count")
-        .agg(*means, sum((f - h) * F.log(f / h) for h, f in shares).alias("psi"))
+        .groupBy(*element, deciles_below)
+        .agg(
+            *[F.sum(side).alias(side) for side in sides],
+            *[F.sum(F.col("value") * F.col(side)).alias(f"{side}_sum") for side in sides],
+        )
     )
 
+    def instability(in_history: Column, in_forecast: Column) -> Column:
+        h = (in_history + 0.5) / (F.col("history_count") + 0.5 * BINS)
+        f = (in_forecast + 0.5) / (F.col("forecast_count") + 0.5 * BINS)
+        return (f - h) * F.log(f / h)
+
+    of_filled_bins = F.sum(instability(F.col("history"), F.col("forecast")))
+    of_empty_bins = (BINS - F.count("*")) * instability(F.lit(0), F.lit(0))
+    means = [
+        (F.sum(f"{side}_sum") / F.col(f"{side}_count")).alias(f"{side}_mean") for side in sides
+    ]
+    return bins.groupBy(*element).agg(*means, (of_filled_bins + of_empty_bins).alias("psi"))
+
 
 def mean_ranks(rows: DataFrame) -> DataFrame:
     """Replace every value by its rank in its column, tied values sharing their mean rank.
@@ -70,7 +79,9 @@ def mean_ranks(rows: DataFrame) -> DataFrame:
     """
     if rows.isEmpty():
         return rows
-    counts = rows.unpivot([], rows.columns, "variable", "value").groupBy("variable", "value").count()
+    counts = rows.unpivot(
+        [], rows.columns, "variable", "value"
+    ).groupBy("variable", "value").count()
     ranks = with_count_below(counts, ["variable"], "value", "count").select(
         "variable", "value", (F.col("below") + (F.col("count") + 1) / 2).alias("rank")
     )
@@ -87,21 +98,17 @@ def correlations(rows: DataFrame) -> DataFrame:
     """Pearson and Spearman correlation of every pair of columns; null where one is constant."""
     names = sorted(rows.columns)
     values = materialize(rows)
-    both = values.withColumn("method", F.lit("pearson")).union(
-        mean_ranks(values).withColumn("method", F.lit("spearman"))
+    both = values.withColumn("ranked", F.lit(False)).union(
+        mean_ranks(values).withColumn("ranked", F.lit(True))
     )
-
-    def pair(a: int, b: int) -> str:
-        spread = f"sqrt(covariance[{a}][{a}] * covariance[{b}][{b}])"
-        varies = f"low[{a}] < high[{a}] AND low[{b}] < high[{b}]"
-        return f"'{names[a]}', '{names[b]}', if({varies}, try_divide(covariance[{a}][{b}], {spread}), null)"
-
-    pairs = [pair(a, b) for a, b in combinations(range(len(names)), 2)]
-    stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (variable_a, variable_b, correlation)"
-    return (
-        summarise(both, names, by=["method"])
-        .selectExpr("method", "count AS examples", stacked)
-        .groupBy("variable_a", "variable_b", "examples")
-        .pivot("method", ["pearson", "spearman"])
-        .agg(F.first("correlation"))
+    found = moments_by(both, names, F.col("ranked"))
+    count = found[False].count if found else 0
+    pairs = [
+        (names[a], names[b], count, *[moments.correlation(a, b) for moments in found.values()])
+        for a, b in combinations(range(len(names)), 2)
+    ]
+    return small_table(
+        rows.sparkSession,
+        pairs,
+        "variable_a string, variable_b string, examples bigint, pearson double, spearman double",
     )

@@ -66,8 +66,13 @@ def predicted_hours(forecast_hours: DataFrame, columns: Sequence[str]) -> DataFr
 
 
 def rows_of_snapshots(forecast_hours: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Each row of the given snapshots once."""
-    return forecast_hours.join(snapshots, SNAPSHOT, "left_semi").dropDuplicates(ROW_KEY)
+    """Each row of the given snapshots once.
+
+    Copies are dropped by another key than the join's, which leaves Spark free to
+    split the join where one snapshot has very many of them.
+    """
+    wanted = forecast_hours.join(snapshots, SNAPSHOT, "left_semi")
+    return newest(wanted, ROW_KEY, ["issued_at"]).select(*forecast_hours.columns)
 
 
 def newest_snapshots(forecast_hours: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.measures import row_per_name
+from sunledger.functions.rows import row_per_name
 from sunledger.operators.newest import newest
 from sunledger.operators.ordered import OrderedGroups, highest
 from sunledger.schema import HISTORY_VALUES, PREDICTORS
@@ -25,8 +25,7 @@ def keyed_history(history_hours: DataFrame) -> DataFrame:
 
 def current_history(history_hours: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`columns` of the row loaded last for each `location` and `ts`."""
-    rows = keyed_history(history_hours).select(*HOUR_KEY, *dict.fromkeys(["row_id", *columns]))
-    return newest(rows, HOUR_KEY, ["row_id"]).select(*HOUR_KEY, *columns)
+    return newest(keyed_history(history_hours), HOUR_KEY, ["row_id"]).select(*HOUR_KEY, *columns)
 
 
 def revisions(history_hours: DataFrame, elements: Sequence[str] = PREDICTORS) -> DataFrame:
@@ -62,7 +61,7 @@ def unmerged_history(history_hours: DataFrame) -> DataFrame:
 
 def last_lines(lines: DataFrame) -> DataFrame:
     """For each hour of the accepted CSV lines, the last line of the newest file that has it."""
-    hourly = lines.withColumnRenamed("datetime", "ts").drop("name")
+    hourly = lines.withColumnRenamed("datetime", "ts").drop("name", "file_name")
     return newest(hourly, HOUR_KEY, ["saved_at", "file_id", "pos"]).drop("pos")
 
 

@@ -1,31 +1,75 @@
 """Count, means and covariances: all that correlations and linear models need from the rows."""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def summarise(rows: DataFrame, columns: Sequence[str], by: Sequence[Column | str] = ()) -> DataFrame:
-    """One fixed-size summary per group of rows without nulls.
+@dataclass(frozen=True)
+class Moments:
+    """The summary of a group of rows. Its size does not depend on their number."""
 
-    It has their `count`, the arrays `mean`, `low` and `high`, and the matrix of
-    population `covariance`, all in the order of `columns`. Spark accumulates
-    covariances around running means, so large offsets cost no precision.
-    """
+    count: int
+    mean: np.ndarray
+    covariance: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
-    def per_column(template: str) -> str:
-        return f"array({', '.join(template.format(name) for name in columns)})"
+    @classmethod
+    def of(cls, summary: Sequence[Mapping]) -> Moments:
+        """From a `summary` of `summarise`, which has one line per variable."""
+        fields = ("mean", "covariance", "low", "high")
+        return cls(summary[0]["count"], *(np.array([line[f] for line in summary]) for f in fields))
 
-    # Both halves of the matrix name the same aggregates, which Spark computes once.
-    matrix = ", ".join(
-        f"array({', '.join(f'covar_pop({min(a, b)}, {max(a, b)})' for b in columns)})"
-        for a in columns
-    )
-    return rows.groupBy(*by).agg(
+    def __add__(self, other: Moments) -> Moments:
+        """The moments of both groups together."""
+        count = self.count + other.count
+        share, shift = other.count / count, other.mean - self.mean
+        within = (1 - share) * self.covariance + share * other.covariance
+        between = share * (1 - share) * np.outer(shift, shift)
+        low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        return Moments(count, self.mean + share * shift, within + between, low, high)
+
+    @property
+    def spread(self) -> np.ndarray:
+        """Population standard deviations; exactly 0 for a constant, whatever rounding left."""
+        return np.sqrt(np.diag(self.covariance)) * (self.low < self.high)
+
+    def correlation(self, a: int, b: int) -> float | None:
+        scale = self.spread[a] * self.spread[b]
+        return float(self.covariance[a, b] / scale) if scale else None
+
+
+def summarise(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """A `summary` of `columns`, which hold no nulls, for each group; see `Moments.of`.
+
+    Spark accumulates covariances around running means, so large offsets cost no
+    precision. Each variable's line of the matrix is aggregated as a group of its
+    own, which keeps the generated code small enough for the JVM to compile.
+    """
+    line = F.struct(
+        "variable",
         F.count("*").alias("count"),
-        F.expr(per_column("avg({})")).alias("mean"),
-        F.expr(f"array({matrix})").alias("covariance"),
-        F.expr(per_column("min({})")).alias("low"),
-        F.expr(per_column("max({})")).alias("high"),
+        F.avg("value").alias("mean"),
+        F.array(*[F.covar_pop("value", name) for name in columns]).alias("covariance"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
     )
+    return (
+        rows.select(*by, *columns, F.posexplode(F.array(*columns)).alias("variable", "value"))
+        .groupBy(*by, "variable")
+        .agg(line.alias("line"))
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list("line")).alias("summary"))
+    )
+
+
+def moments_by(rows: DataFrame, columns: Sequence[str], group: Column) -> dict[object, Moments]:
+    """The moments of a few groups, such as folds or calendar dates, in the groups' order."""
+    summaries = summarise(rows.withColumn("group", group), columns, ["group"]).collect()
+    return {group: Moments.of(summary) for group, summary in sorted(summaries)}

@@ -42,7 +42,9 @@ def nearest_sites(sites: DataFrame, count: int = 3, max_km: float = 30.0) -> Dat
         reach = [F.floor((F.col(axis) + side * radius) / width) for side in (-1, 1)]
         searches = searches.withColumn(f"cube_{axis}", F.explode(F.sequence(*reach)))
 
-    others = cubes.select(*_CUBE, F.col("location").alias("neighbour"), F.struct(*_PLACE).alias("at"))
+    others = cubes.select(
+        *_CUBE, F.col("location").alias("neighbour"), F.struct(*_PLACE).alias("at")
+    )
     distance = great_circle_km(*map(F.col, [*_PLACE, "at.latitude", "at.longitude"]))
     nearby = (
         searches.join(others, _CUBE)
@@ -60,15 +62,21 @@ def nearest_sites(sites: DataFrame, count: int = 3, max_km: float = 30.0) -> Dat
     return (
         located.join(materialize(lists), _PLACE)
         .select("location", F.posexplode(F.slice(without_itself, 1, count)).alias("index", "other"))
-        .select("location", (F.col("index") + 1).alias("rank"), "other.neighbour", "other.distance_km")
+        .select(
+            "location", (F.col("index") + 1).alias("rank"), "other.neighbour", "other.distance_km"
+        )
     )
 
 
 def _search_radii(cubes: DataFrame, listed: int, max_km: float) -> DataFrame:
-    """For each place, a `radius` known to hold its nearest `listed` sites, and the `level` to search."""
-    extents = [bound(axis).alias(f"{bound.__name__}_{axis}") for axis in _AXES for bound in (F.min, F.max)]
+    """Per place, a `radius` that holds its nearest `listed` sites, and the `level` to search."""
+    extents = [
+        bound(axis).alias(f"{bound.__name__}_{axis}") for axis in _AXES for bound in (F.min, F.max)
+    ]
     full_cubes = (
-        cubes.groupBy(*_CUBE).agg(F.count("*").alias("sites"), *extents).where(F.col("sites") >= listed)
+        cubes.groupBy(*_CUBE).agg(
+            F.count("*").alias("sites"), *extents
+        ).where(F.col("sites") >= listed)
     )
 
     def farthest(axis: str) -> Column:

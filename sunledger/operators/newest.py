@@ -6,23 +6,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def newest(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The whole row with the highest `order` per key; its nulls stay null.
-
-    Each task reduces its rows to one per key before the shuffle, so a key with
-    a huge number of copies costs no more than any other.
-    """
-    others = [name for name in frame.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order))
-    return frame.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")
-
-
 def top_rows(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
     """The first `count` rows per key, with their `rank` from 1.
 
-    Spark plans this filter as a group limit, which each task applies before the shuffle.
+    Spark plans a filter directly on a row number as a `WindowGroupLimit`: every
+    task cuts each key down to `count` rows before the shuffle. A key that holds
+    most of the table therefore costs no more than any other.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def newest(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The whole row with the highest `order` per key; its nulls stay null.
+
+    Copies and superseded rows are dropped before the shuffle, as in `top_rows`.
+    """
+    return top_rows(frame, keys, [F.desc(column) for column in order], 1).drop("rank")

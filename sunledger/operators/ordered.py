@@ -63,11 +63,15 @@ def fold_earlier_rows(
         .agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
     )
     earlier_slices = _earlier(keys, sliced_by)
-    carried = [f.aggregate(F.col(name)).over(earlier_slices).alias(name) for name, f in folds.items()]
+    carried = [
+        f.aggregate(F.col(name)).over(earlier_slices).alias(name) for name, f in folds.items()
+    ]
     earlier = _earlier(slice_keys, order)
     return (
         frame.withColumns({name: f.aggregate(f.value).over(earlier) for name, f in folds.items()})
-        .join(summaries.select(*slice_keys, F.struct(*carried).alias("carried")), slice_keys, "left")
+        .join(
+            summaries.select(*slice_keys, F.struct(*carried).alias("carried")), slice_keys, "left"
+        )
         .select(
             *frame.columns,
             *[
@@ -122,7 +126,7 @@ class OrderedGroups:
     def _with_slice(self, frame: DataFrame) -> DataFrame:
         """Number each row by the cuts at or below it, with an unrolled binary search."""
         found = F.col("slice")
-        frame = frame.join(self.cuts, list(self.keys), "left")
+        frame = frame.join(F.broadcast(self.cuts), list(self.keys), "left")
         frame = frame.withColumn("slice", F.when(F.col("cuts").isNotNull(), 0))
         for bit in reversed(range(self.most_cuts.bit_length())):
             ahead = found + (1 << bit)

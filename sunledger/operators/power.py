@@ -47,7 +47,7 @@ def current_readings(readings: DataFrame) -> DataFrame:
 def metered_hours(
     readings: DataFrame, arrays: DataFrame, history_hours: DataFrame, weather: Sequence[str]
 ) -> DataFrame:
-    """Current readings that have a power, with their rated array and the `weather` of their hour."""
+    """Current non-null readings, with their rated array and the `weather` of their hour."""
     return (
         current_readings(readings)
         .where(F.col("power_kw").isNotNull())
@@ -79,7 +79,9 @@ def examples(
     )
 
 
-def screened_readings(readings: DataFrame, arrays: DataFrame, history_hours: DataFrame) -> DataFrame:
+def screened_readings(
+    readings: DataFrame, arrays: DataFrame, history_hours: DataFrame
+) -> DataFrame:
     """Every current reading in the form of `examples`, with the reason if it is `left_out`."""
     failed_checks = (
         F.col("location").isNull(),
@@ -104,7 +106,9 @@ def screened_readings(readings: DataFrame, arrays: DataFrame, history_hours: Dat
     )
 
 
-def incidence_features(readings: DataFrame, arrays: DataFrame, history_hours: DataFrame) -> DataFrame:
+def incidence_features(
+    readings: DataFrame, arrays: DataFrame, history_hours: DataFrame
+) -> DataFrame:
     """The sun's direction, and its angle to the panels, for every metered hour."""
     angles = map(F.col, ["sunelevation", "sunazimuth", "tilt_deg", "azimuth_deg"])
     return (
@@ -121,7 +125,9 @@ def incidence_features(readings: DataFrame, arrays: DataFrame, history_hours: Da
     )
 
 
-def snow_bifacial_gain(readings: DataFrame, arrays: DataFrame, history_hours: DataFrame) -> DataFrame:
+def snow_bifacial_gain(
+    readings: DataFrame, arrays: DataFrame, history_hours: DataFrame
+) -> DataFrame:
     """Performance of bifacial and other arrays by snow on the ground, relative to bare ground."""
     depth = F.col("snowdepth")
     ground = F.when(depth <= 0, "bare").when(depth < 2, "thin").otherwise("deep")
@@ -130,7 +136,11 @@ def snow_bifacial_gain(readings: DataFrame, arrays: DataFrame, history_hours: Da
         sunny_hours(readings, arrays, history_hours, ["snowdepth"])
         .where((F.col("power_kw") > 0) & depth.isNotNull() & F.col("bifacial").isNotNull())
         .groupBy("bifacial", ground.alias("ground"))
-        .agg(F.count("*").alias("hours"), F.count_distinct("array_id").alias("arrays"), _performance())
+        .agg(
+            F.count("*").alias("hours"),
+            F.count_distinct("array_id").alias("arrays"),
+            _performance(),
+        )
         .withColumn("ratio_to_bare", to_bare)
     )
 
@@ -158,7 +168,9 @@ def outages(
         (F.col("power_kw") <= 0).alias("dead"),
         (F.col("capacity_kw") * suns()).alias("lost_kwh"),
     )
-    runs = find_runs(hours, ["array_id"], same=["dead"], min_hours=min_hours, totals={"lost_kwh": F.sum})
+    runs = find_runs(
+        hours, ["array_id"], same=["dead"], min_hours=min_hours, totals={"lost_kwh": F.sum}
+    )
     return runs.where("dead").drop("dead").withColumnRenamed("hours", "sunny_hours")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.measures import row_per_name
+from sunledger.functions.rows import row_per_name
 
 # An export starts with the place and the time; the columns after these hold values.
 KEY_COLUMNS = 2
@@ -34,7 +34,7 @@ def column_profile(frame: DataFrame) -> DataFrame:
 
 
 def match_columns(history: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Tell, per location, whether each history value column is `shared` with forecasts or `missing`.
+    """Per location, whether each history value column is `shared` with forecasts or `missing`.
 
     `history` is laid out like an export, with its location in `name`. A column is
     shared if `forecast` has one of exactly that name, even an empty one.

@@ -1,12 +1,14 @@
-"""Finding history values that cannot be right."""
+"""Finding history values and meter readings that cannot be right."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions.clock import hour_number, hours_between
 from sunledger.operators.history import HOUR_KEY, current_history
 from sunledger.operators.ordered import OrderedGroups, total
+from sunledger.operators.power import READING_KEY, has_capacity
 from sunledger.operators.series import find_runs
 from sunledger.sources.workspace import materialize
 
@@ -27,7 +29,9 @@ def split_by_ranges(history_hours: DataFrame, elements: DataFrame) -> tuple[Data
 
     def finding(name: str, problem: Column) -> Column:
         value = F.col(name) if name in measures else F.lit(None).cast("double")
-        return F.struct(F.lit(name).alias("element"), problem.alias("problem"), value.alias("value"))
+        return F.struct(
+            F.lit(name).alias("element"), problem.alias("problem"), value.alias("value")
+        )
 
     findings = F.array(*[finding(name, problem) for name, problem in checks.items()])
     problems = F.filter(findings, lambda found: found["problem"].isNotNull())
@@ -59,14 +63,14 @@ def neighbour_temp_check(
 ) -> DataFrame:
     """Temperatures more than `tolerance` from the exact median of their district in that hour.
 
-    The median is read off exact ranks, so no district is ever held in memory.
+    The median is read off exact ranks, so no task ever holds a large district.
     """
     group = ["district", "ts"]
     temps = materialize(
         current_history(history_hours, ["temp"])
         .join(sites.select("location", "district"), "location")
         .dropna(subset=["temp", "district"])
-    )
+    ).withColumn("place", F.struct("temp", "location"))
     # A district whose temperatures all lie within the tolerance cannot have an outlier.
     suspects = (
         temps.groupBy(*group)
@@ -74,9 +78,8 @@ def neighbour_temp_check(
         .where((F.col("site_count") >= min_sites) & (F.col("spread") > tolerance))
     )
     candidates = temps.join(materialize(suspects), group)
-    ranked = OrderedGroups.measure(temps, group, "temp").fold_earlier_rows(
-        candidates, colder=total(F.lit(1))
-    )
+    by_temp = OrderedGroups.measure(temps, group, "place")
+    ranked = by_temp.fold_earlier_rows(candidates, colder=total(F.lit(1)))
     in_the_middle = F.abs(2 * F.col("colder") + 1 - F.col("site_count")) <= 1
     medians = ranked.where(in_the_middle).groupBy(*group).agg(F.avg("temp").alias("median_temp"))
     return (
@@ -85,3 +88,51 @@ def neighbour_temp_check(
         .where(F.abs("difference") > tolerance)
         .select(*HOUR_KEY, "district", "site_count", "temp", "median_temp", "difference")
     )
+
+
+def temp_sensor_drift(
+    history_hours: DataFrame, sites: DataFrame, tolerance: float = 4.0, min_hours: int = 6
+) -> DataFrame:
+    """Days on which a site stayed `warm` or `cold` of its district for at least `min_hours`.
+
+    An offset that lasts is a sensor fault even if it is too small to stand out in any one hour.
+    """
+    side = F.when(F.col("difference") > 0, "warm").otherwise("cold")
+    return (
+        neighbour_temp_check(history_hours, sites, tolerance)
+        .groupBy("location", F.to_date("ts").alias("date"), side.alias("side"))
+        .agg(F.count("*").alias("hours"), F.avg("difference").alias("mean_offset"))
+        .where(F.col("hours") >= min_hours)
+    )
+
+
+def meter_data_quality(readings: DataFrame, arrays: DataFrame, late_hours: int = 24) -> DataFrame:
+    """Per array: how many readings came twice, corrected or late, and how many hours are unusable.
+
+    Hours are missing between the array's first and last, empty if their current
+    reading is null, and spikes if it exceeds a known capacity.
+    """
+    late = hours_between(F.col("ts"), F.col("received_at")) > late_hours
+    hours = (
+        readings.groupBy(*readings.columns)
+        .count()
+        .groupBy(*READING_KEY)
+        .agg(
+            F.sum(F.col("count") - 1).alias("copies"),
+            (F.count("*") - 1).alias("corrections"),
+            F.count_if(late).alias("late_readings"),
+            F.max_by("power_kw", "reading_id").alias("power_kw"),
+        )
+    )
+    span = hour_number(F.max("ts")) - hour_number(F.min("ts")) + 1
+    return (
+        hours.join(arrays.where(has_capacity()), "array_id", "left")
+        .groupBy("array_id")
+        .agg(
+            F.count("*").alias("hours"),
+            (span - F.count("*")).alias("missing_hours"),
+            F.count_if(F.col("power_kw").isNull()).alias("empty_hours"),
+            F.count_if(F.col("power_kw") > F.col("capacity_kw")).alias("spike_hours"),
+            *[F.sum(name).alias(name) for name in ("copies", "corrections", "late_readings")],
+        )
+    )

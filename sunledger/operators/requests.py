@@ -43,7 +43,9 @@ def cost_of(days: Column) -> Column:
 
 def build_requests(requests: DataFrame, service_url: str = SERVICE_URL) -> DataFrame:
     """The call for each request: its `url` (null without an end) and parameters, but no key."""
-    dates = [F.concat(F.lit("/"), F.col(name).cast("string")) for name in ("start_date", "end_date")]
+    dates = [
+        F.concat(F.lit("/"), F.col(name).cast("string")) for name in ("start_date", "end_date")
+    ]
     url = F.concat(F.lit(service_url.rstrip("/") + "/"), path_segment("location"), *dates)
     elements = F.coalesce(F.array_join("elements", ","), F.lit(",".join(DEFAULT_ELEMENTS)))
     return resolve_horizon(requests).select(
@@ -137,7 +139,9 @@ def backfill_ranges(history_hours: DataFrame, sites: DataFrame, through: date) -
         .withColumn("end_date", F.coalesce(F.date_sub(next_complete, 1), F.lit(through)))
         .where(F.col("start_date") <= F.col("end_date"))
         .select(
-            "location", "start_date", "end_date", "stored_hours", cost_of(billed_days()).alias("cost")
+            "location", "start_date", "end_date", "stored_hours", cost_of(billed_days()).alias(
+                "cost"
+            )
         )
     )
 

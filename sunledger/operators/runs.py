@@ -96,7 +96,9 @@ def key_coverage(requests: DataFrame, responses: DataFrame, defaults: list[str])
         .groupBy("element")
         .agg(
             add_up(is_total, "responses").alias("responses"),
-            (add_up(is_total, "responses") - add_up(is_own, "responses")).alias("responses_without"),
+            (
+                add_up(is_total, "responses") - add_up(is_own, "responses")
+            ).alias("responses_without"),
             add_up(is_total, "hours").alias("hours"),
             add_up(is_own, "hours").alias("hours_with_value"),
         )

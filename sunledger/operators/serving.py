@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.operators.forecasts import ROW_KEY, SNAPSHOT
+from sunledger.operators.forecasts import SNAPSHOT, rows_of_snapshots
 from sunledger.operators.history import current_history
 from sunledger.operators.ordered import OrderedGroups, highest
 from sunledger.operators.requests import valid_ranges
@@ -44,7 +44,9 @@ def with_snapshot_in_force(requests: DataFrame, forecast_hours: DataFrame) -> Da
     """
 
     def moment(at: str, asks: bool, tie_breaker: str) -> Column:
-        return F.struct(F.col(at).alias("at"), F.lit(asks).alias("asks"), F.col(tie_breaker).alias("id"))
+        return F.struct(
+            F.col(at).alias("at"), F.lit(asks).alias("asks"), F.col(tie_breaker).alias("id")
+        )
 
     snapshots = forecast_hours.select(*SNAPSHOT).distinct()
     issues = snapshots.select(
@@ -64,13 +66,13 @@ def with_snapshot_in_force(requests: DataFrame, forecast_hours: DataFrame) -> Da
 
 def select_elements(requests: DataFrame, forecast_hours: DataFrame) -> DataFrame:
     """Serve each request from the snapshot then in force; elements not asked for are null."""
-    served = with_snapshot_in_force(valid_ranges(requests), forecast_hours)
+    served = materialize(with_snapshot_in_force(valid_ranges(requests), forecast_hours))
     asked = F.col("elements")
     wanted = F.transform(
         F.lit(list(HOUR_KEYS)), lambda name: asked.isNull() | F.array_contains(asked, name)
     )
     return (
-        forecast_hours.dropDuplicates([*SNAPSHOT, *ROW_KEY])
+        rows_of_snapshots(forecast_hours, served.select(*SNAPSHOT).distinct())
         .join(served.withColumn("wanted", wanted), SNAPSHOT)
         .where(F.col("date").between(F.col("start_date"), F.col("end_date")))
         .selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import month_of
-from sunledger.functions.measures import row_per_name
+from sunledger.functions.rows import row_per_name
 from sunledger.schema import PREDICTORS
 
 # An estimated quantile is off by at most 1/1000 of the values.
@@ -25,6 +25,13 @@ def quantile_columns(quantiles: str, percents: Sequence[int]) -> list[Column]:
     return [F.col(quantiles)[i].alias(f"p{percent:02d}") for i, percent in enumerate(percents)]
 
 
+def equal_groups(rows: DataFrame, value: str, groups: int) -> Column:
+    """Number rows from 0 so that they form about equally large groups in the order of `value`."""
+    fractions = [i / groups for i in range(1, groups)]
+    cuts = rows.approxQuantile(value, fractions, 1 / QUANTILE_ACCURACY) if fractions else []
+    return sum(((F.col(value) > cut).cast("int") for cut in cuts), F.lit(0))
+
+
 def monthly_quantiles(
     forecast_hours: DataFrame,
     elements: Sequence[str] = PREDICTORS,

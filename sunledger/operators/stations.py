@@ -19,7 +19,9 @@ def station_usage(history_hours: DataFrame) -> DataFrame:
     return (
         current_history(history_hours, ["stations"])
         .groupBy("location", "stations")
-        .agg(F.count("*").alias("hours"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .agg(
+            F.count("*").alias("hours"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        )
         .withColumn("listed", distinct_items("stations"))
         .withColumn("station", F.explode("listed"))
         .groupBy("station")

@@ -27,7 +27,9 @@ def hour_type(
 def decode_payloads(responses: DataFrame, hour: str | None = None) -> DataFrame:
     """Add the `days` of each body, with hours of type `hour`; null if it has no such list."""
     day = f"struct<datetime string, hours array<{hour or hour_type()}>>"
-    return responses.withColumn("days", parse_document("body", f"struct<days array<{day}>>")["days"])
+    return responses.withColumn(
+        "days", parse_document("body", f"struct<days array<{day}>>")["days"]
+    )
 
 
 def day_outline(decoded: DataFrame) -> DataFrame:

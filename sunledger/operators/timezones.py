@@ -4,11 +4,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.operators.history import HOUR_KEY, keyed_history
+from sunledger.sources.workspace import materialize
+
+ZONE_HOUR = ["timezone", "ts"]
 
 # IANA names for fixed offsets, which Spark accepts but the JVM does not list.
 _FIXED_OFFSET_ZONES = ("EST", "HST", "MST")
 
 
+def zoned_sites(sites: DataFrame) -> DataFrame:
+    """The sites whose `timezone` is a known IANA name."""
+    return sites.where(_is_known_zone(sites.sparkSession))
+
+
+def zone_clock(hours: DataFrame) -> DataFrame:
+    """The `earlier` and `later` UTC reading of each distinct `timezone` and local `ts`.
+
+    They differ only for a time that a clock change repeats, and are null for one
+    that it skips. Converting is slow, and this table has at most one row per zone
+    and hour however many sites there are.
+    """
+    local, first, second = F.col("ts"), F.col("first"), F.col("second")
+    # Spark resolves a repeated time to its earlier instant. The later one, if it
+    # exists, has the offset that is in force a day on.
+    day_after = first + F.expr("INTERVAL 24 HOURS")
+    earlier = F.when(_to_local(first) == local, first)
+    later = F.when(_to_local(second) == local, second).otherwise(earlier)
+    return materialize(
+        hours.select(*ZONE_HOUR)
+        .dropna()
+        .distinct()
+        .withColumn("first", F.convert_timezone(F.col("timezone"), F.lit("UTC"), local))
+        .withColumn("second", local - (_to_local(day_after) - day_after))
+        .select(*ZONE_HOUR, earlier.alias("earlier"), later.alias("later"))
+    )
+
+
 def history_to_utc(history_hours: DataFrame, sites: DataFrame) -> DataFrame:
     """Give every history row its UTC time, or the reason that it has none.
 
@@ -16,36 +47,29 @@ def history_to_utc(history_hours: DataFrame, sites: DataFrame) -> DataFrame:
     `repeated`. Of the rows that one export has for a repeated time, the first
     loaded takes the earlier instant.
     """
-    zones = sites.where(_is_known_zone(sites.sparkSession)).select("location", "timezone")
-    rows = keyed_history(history_hours).select("row_id", "export_id", *HOUR_KEY)
+    zones = zoned_sites(sites).select("location", "timezone")
+    rows = keyed_history(history_hours).join(zones, "location", "left")
+    timed = rows.join(zone_clock(rows), ZONE_HOUR, "left")
 
-    local, earlier, later = F.col("ts"), F.col("earlier"), F.col("later")
-    # Spark resolves a repeated time to its earlier instant. The later one, if it
-    # exists, has the offset that is in force a day on.
-    day_after = earlier + F.expr("INTERVAL 24 HOURS")
+    repeated = F.col("earlier") < F.col("later")
+    first_passes = materialize(
+        timed.where(repeated)
+        .groupBy(*HOUR_KEY, "export_id")
+        .agg(F.min("row_id").alias("row_id"), F.min("earlier").alias("first_pass"))
+        .select("row_id", "first_pass")
+    )
     status = (
         F.when(F.col("timezone").isNull(), "no_zone")
-        .when(_to_local(earlier) != local, "skipped")
-        .when(F.when(later > earlier, _to_local(later)) == local, "repeated")
+        .when(F.col("earlier").isNull(), "skipped")
+        .when(repeated, "repeated")
         .otherwise("ok")
     )
-    timed = (
-        rows.join(zones, "location", "left")
-        .withColumn("earlier", F.convert_timezone(F.col("timezone"), F.lit("UTC"), local))
-        .withColumn("later", local - (_to_local(day_after) - day_after))
-        .withColumn("status", status)
-    )
-
-    repeated = F.col("status") == "repeated"
-    first_passes = (
-        timed.where(repeated)
-        .groupBy(*HOUR_KEY, "export_id")
-        .agg(F.min("row_id").alias("row_id"))
-        .select("row_id", F.lit(True).alias("first_pass"))
-    )
-    utc = F.when((F.col("status") == "ok") | F.col("first_pass"), earlier).when(repeated, later)
     return timed.join(first_passes, "row_id", "left").select(
-        "row_id", "location", local.alias("local_ts"), "status", utc.alias("utc_ts")
+        "row_id",
+        "location",
+        F.col("ts").alias("local_ts"),
+        status.alias("status"),
+        F.coalesce("first_pass", "later").alias("utc_ts"),
     )
 
 
@@ -57,4 +81,4 @@ def _is_known_zone(spark: SparkSession) -> Column:
     """Spark has no test for zone names and fails the job on a bad one, so ask the JVM."""
     listed = getattr(spark._jvm, "java.time.ZoneId").getAvailableZoneIds().toString()
     names = [*listed.strip("[]").split(", "), *_FIXED_OFFSET_ZONES]
-    return F.array_contains(F.split(F.lit(" ".join(names)), " "), F.col("timezone"))
+    return F.expr(f"timezone IN ({', '.join(map(repr, names))})")

@@ -12,7 +12,6 @@ from sunledger.schema import PREDICTORS
 from sunledger.sources.tables import Tables
 from sunledger.sources.versioned import VersionedTable
 from sunledger.sources.workspace import materialize, output_folder, write_table
-from sunledger.streaming.feed import arrival_batch
 from sunledger.streaming.forecasts import CurrentForecast
 
 
@@ -27,7 +26,7 @@ def upsert_current_forecast(
     tables = Tables(spark, data_dir)
     archive = tables["forecast_hours"]
     current = CurrentForecast(spark, output_folder(spark, output), tables.grain("forecast_hours"))
-    batch_of_row = arrival_batch(archive, "snapshot_id", batches)
+    batch_of_row = sketches.equal_groups(archive, "snapshot_id", batches)
     for batch in range(batches):
         current(archive.where(batch_of_row == batch), batch)
     return current.hours.read().select(*HOUR_KEY, "snapshot_id", "issued_at", "source", *PREDICTORS)
@@ -42,11 +41,15 @@ def compact_forecast_archive(
     read, replaced and reported.
     """
     archive = Tables(spark, data_dir)["forecast_hours"]
-    compacted = VersionedTable(spark, f"{output_folder(spark, output)}/compacted", "issued_at", "day")
+    compacted = VersionedTable(
+        spark, f"{output_folder(spark, output)}/compacted", "issued_at", "day"
+    )
     days = [issue_day.isoformat()] if issue_day else None
     if issue_day:
         next_day = issue_day + timedelta(days=1)
-        archive = archive.where(~is_before(issue_day, "issued_at") & is_before(next_day, "issued_at"))
+        archive = archive.where(
+            ~is_before(issue_day, "issued_at") & is_before(next_day, "issued_at")
+        )
 
     chosen = materialize(forecasts.last_snapshot_per_day(archive))
     compacted.replace(days or compacted.periods, forecasts.rows_of_snapshots(archive, chosen))

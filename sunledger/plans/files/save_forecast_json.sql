@@ -1,5 +1,5 @@
 SELECT
-    location, pos AS item,
+    location, (row_number() OVER (PARTITION BY location ORDER BY pos) - 1)::INTEGER AS item,
     * EXCLUDE (snapshot_id, location, issued_at, pos, ts, lead_days) REPLACE (
         if(preciptype = [], '', array_to_string(preciptype, ',')) AS preciptype,
         if(stations = [], '', array_to_string(stations, ',')) AS stations)

@@ -1,7 +1,6 @@
 """Jobs that fetch service responses and turn them into hours."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sunledger.operators import runs, timeline
 from sunledger.operators.forecasts import join_lists
@@ -68,7 +67,7 @@ def forecast_run_report(
     Writes every bad response to `quarantine`, and then fails if `strict` and there is one.
     """
     tables = Tables(spark, data_dir)
-    judged = runs.verdicts(timeline.judge_responses(tables["forecast_responses"]))
+    judged = runs.verdicts(timeline.judge_responses(tables.documents("forecast_responses")))
     judged = materialize(judged.dropDuplicates(["response_id"]))
     path = f"{output_folder(spark, output)}/quarantine.parquet"
     quarantine = write_table(runs.failures(judged), path)
@@ -85,14 +84,16 @@ def forecast_solar_features(
     Writes `features`. Without `irradiance`, the service's own estimate of it is left out.
     """
     elements = ["source", *predictors(irradiance)]
-    hours = timeline.newest_response_hours(Tables(spark, data_dir)["forecast_responses"], elements)
+    hours = timeline.newest_response_hours(
+        Tables(spark, data_dir).documents("forecast_responses"), elements
+    )
     features = hours.select("location", "pos", "response_id", "ts", *elements)
     return write_table(features, f"{output_folder(spark, output)}/features.parquet")
 
 
 def flatten_extra_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hour fields that the fixed schema does not know, with their JSON types."""
-    return timeline.extra_keys(Tables(spark, data_dir)["forecast_responses"])
+    return timeline.extra_keys(Tables(spark, data_dir).documents("forecast_responses"))
 
 
 def payload_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +105,13 @@ def payload_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days that each body decodes to, good or not, with their numbers of hours."""
-    responses = Tables(spark, data_dir)["forecast_responses"]
+    responses = Tables(spark, data_dir).documents("forecast_responses")
     return timeline.day_outline(timeline.decode_payloads(responses, timeline.hour_type([])))
 
 
 def check_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every single attempt as ok, empty, malformed, an HTTP error or a transport error."""
-    judged = timeline.judge_responses(Tables(spark, data_dir)["forecast_responses"])
+    judged = timeline.judge_responses(Tables(spark, data_dir).documents("forecast_responses"))
     return judged.select("response_id", "request_id", "status", "outcome", "hours").distinct()
 
 

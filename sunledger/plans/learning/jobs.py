@@ -5,7 +5,7 @@ Models train on the hours before `first_test_day`, and are tested on the rest.
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +13,7 @@ from sunledger.functions.clock import is_before
 from sunledger.models import baseline, radiation
 from sunledger.models.output import (
     array_power,
+    daily_energy_error,
     daily_energy_forecast,
     holdout_report,
     prediction_intervals,
@@ -28,10 +29,12 @@ from sunledger.sources.workspace import materialize, output_folder, write_table
 _LABELLED = [*power.READING_KEY, "target"]
 
 
-def train_output_model(tables: Tables, before: date) -> PipelineModel:
+def train_output_model(tables: Tables, before: date) -> SQLTransformer:
     """Fit the output model. Readings and history from `before` on are not even read."""
     readings, arrays, history = metering(tables)
-    earlier = readings.where(is_before(before)), arrays, history.where(is_before(before, "datetime"))
+    earlier = readings.where(is_before(before)), arrays, history.where(
+        is_before(before, "datetime")
+    )
     return output_recipe().fit(materialize(power.examples(*earlier)))
 
 
@@ -125,24 +128,38 @@ def day_ahead_power_forecast(
     train_output_model(tables, first_day).save(f"{folder}/model")
 
     coming = tables["forecast_hours"].where(F.col("date") >= first_day)
-    scored = predict(PipelineModel.load(f"{folder}/model"), day_ahead_forecast(coming, PREDICTORS))
+    scored = predict(SQLTransformer.load(f"{folder}/model"), day_ahead_forecast(coming, PREDICTORS))
     hourly = write_table(array_power(scored, tables["pv_arrays"]), f"{folder}/hourly_power.parquet")
     write_table(daily_energy_forecast(hourly), f"{folder}/daily_energy.parquet")
     return hourly
 
 
+def day_ahead_energy_error(
+    spark: SparkSession, data_dir: str, output: str | None = None, first_day: date = FIRST_TEST_DAY
+) -> DataFrame:
+    """Compare each array's day-ahead energy forecast with what its meter later recorded.
+
+    Runs `day_ahead_power_forecast`, so the error includes that of the weather forecast.
+    """
+    hourly = day_ahead_power_forecast(spark, data_dir, output, first_day)
+    readings = Tables(spark, data_dir)["power_readings"]
+    return daily_energy_error(hourly, readings.where(~is_before(first_day)))
+
+
 def correct_radiation_forecast(
     spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY
 ) -> DataFrame:
     """Learn the service's systematic radiation error and correct the forecasts issued since."""
     tables = Tables(spark, data_dir)
-    return radiation.correct_forecasts(tables["forecast_hours"], tables["history_hours"], first_test_day)
+    return radiation.correct_forecasts(
+        tables["forecast_hours"], tables["history_hours"], first_test_day
+    )
 
 
 def estimate_missing_radiation(
     spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY
 ) -> DataFrame:
-    """Estimate radiation from cloud and sun height for the hours that lack it, and for test hours."""
+    """Estimate radiation from cloud and sun height for hours that lack it, and for test hours."""
     return radiation.estimate_missing(Tables(spark, data_dir)["history_hours"], first_test_day)
 
 

@@ -7,7 +7,7 @@ same `output` and it resumes from its saved progress. With `every`, such as
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.plans.learning.jobs import train_output_model
@@ -48,7 +48,7 @@ def stream_service_health(
 def stream_daily_solar_outlook(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each location's expected daily sunshine current in `outlook`, beside the estimate before."""
+    """Keep each location's expected daily sunshine in `outlook`, beside the estimate before."""
     feed = _feed(spark, data_dir, output, every)
     sink = SolarOutlook(spark, feed.home, feed.tables.grain("forecast_hours"))
     feed.run(feed.stream("forecast_hours", *sink.COLUMNS), sink)
@@ -68,7 +68,7 @@ def stream_forecast_freshness(
 def stream_forecast_verification(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Match next-day forecasts with observations as both arrive, revising `matches` on corrections."""
+    """Keep `matches` of next-day forecasts and observations as both arrive or are corrected."""
     feed = _feed(spark, data_dir, output, every)
     sink = Verification(spark, feed.home, feed.tables.grain("forecast_hours"))
     forecasts = feed.stream("forecast_hours", *sink.FORECAST_COLUMNS)
@@ -102,9 +102,13 @@ def stream_power_forecast(
     """
     feed = _feed(spark, data_dir, output, every)
     model = model or write_once(
-        spark, f"{feed.home}/model", lambda path: train_output_model(feed.tables, train_before).save(path)
+        spark, f"{feed.home}/model", lambda path: train_output_model(
+            feed.tables, train_before
+        ).save(path)
+    )
+    sink = PowerForecast(
+        spark, feed.home, SQLTransformer.load(model), feed.tables.grain("forecast_hours")
     )
-    sink = PowerForecast(spark, feed.home, PipelineModel.load(model), feed.tables.grain("forecast_hours"))
     feed.run(feed.stream("forecast_hours", *sink.COLUMNS), sink)
     return sink.predictions.read().drop("issued_at", "pos")
 
@@ -121,7 +125,9 @@ def stream_retrain_on_drift(
     Writes the `models` and the log of `decisions`, one per batch of readings, which it returns.
     """
     feed = _feed(spark, data_dir, output, every)
-    watch = DriftWatch(feed.tables, feed.home, feed.tables.grain("power_readings"), DriftPolicy(tolerance))
+    watch = DriftWatch(
+        feed.tables, feed.home, feed.tables.grain("power_readings"), DriftPolicy(tolerance)
+    )
     feed.run(feed.stream("power_readings", *watch.COLUMNS), watch)
     return watch.decisions.read().drop("model_folder")
 

@@ -1 +1 @@
-"""Checks of history."""
+"""Checks of history and meter readings."""

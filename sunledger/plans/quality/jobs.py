@@ -1,4 +1,4 @@
-"""Jobs that find faults in history."""
+"""Jobs that find faults in history and in meter readings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,3 +40,17 @@ def neighbour_temp_check(spark: SparkSession, data_dir: str, tolerance: float =
     """Flag temperatures that disagree with the other sites of the district in the same hour."""
     tables = Tables(spark, data_dir)
     return quality.neighbour_temp_check(tables["history_hours"], tables["sites"], tolerance)
+
+
+def temp_sensor_drift(
+    spark: SparkSession, data_dir: str, tolerance: float = 4.0, min_hours: int = 6
+) -> DataFrame:
+    """Find days on which a site's thermometer read steadily warm or cold of its district."""
+    tables = Tables(spark, data_dir)
+    return quality.temp_sensor_drift(tables["history_hours"], tables["sites"], tolerance, min_hours)
+
+
+def meter_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each array's meter can be trusted as a source of labels."""
+    tables = Tables(spark, data_dir)
+    return quality.meter_data_quality(tables["power_readings"], tables["pv_arrays"])

@@ -26,8 +26,10 @@ WITH chosen AS (
     WHERE pos < 24 AND status = 'shared'
 ), forecast_side AS (
     SELECT file_id, column_name, pos, value
-    FROM members JOIN compared USING (forecast_id, column_name)
-    WHERE pos < 24
+    FROM (SELECT file_id AS forecast_id, pos FROM json_records)
+    JOIN compared USING (forecast_id)
+    LEFT JOIN members USING (forecast_id, column_name, pos)
+    WHERE pos < 24 AND status = 'shared'
 )
 SELECT
     file_id, column_name, coalesce(pos, -1)::INTEGER AS pos, location, status,

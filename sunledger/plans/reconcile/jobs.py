@@ -20,14 +20,18 @@ def compare_history_forecast(
     forecast_folder: str | None = None,
     rows: int = compare.PREVIEW_ROWS,
 ) -> DataFrame:
-    """Show which history columns the forecast lacks, and the first values of the others side by side.
+    """Show which history columns the forecast lacks, and the others' first values side by side.
 
     Files come from the two folders if given, else from `history_files` and
     `forecast_files`. Writes each history file's size and headers as `shapes`.
     """
     tables = Tables(spark, data_dir)
-    history = read_files(spark, history_folder) if history_folder else tables["history_files"]
-    forecasts = read_files(spark, forecast_folder) if forecast_folder else tables["forecast_files"]
+    history = read_files(spark, history_folder) if history_folder else tables.documents(
+        "history_files"
+    )
+    forecasts = read_files(spark, forecast_folder) if forecast_folder else tables.documents(
+        "forecast_files"
+    )
     write_table(table_shape(history), f"{output_folder(spark, output)}/shapes.parquet")
     return compare.compare_columns(history, forecasts, rows)
 

@@ -43,7 +43,9 @@ def resume_fetch_run(spark: SparkSession, data_dir: str, output: str | None = No
     of the next fetch.
     """
     tables = Tables(spark, data_dir)
-    pending = runs.pending_calls(tables["forecast_requests"], tables["forecast_responses"])
+    pending = runs.pending_calls(
+        tables["forecast_requests"], tables.documents("forecast_responses")
+    )
     stored = write_table(pending, f"{output_folder(spark, output)}/forecast_requests.parquet")
     return stored.select("request_id", "location", "start_date", "end_date", "requests", "attempts")
 
@@ -70,4 +72,6 @@ def filter_site_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request from the forecast stored at its time, with only its elements."""
     tables = Tables(spark, data_dir)
-    return join_lists(serving.select_elements(tables["forecast_requests"], tables["forecast_hours"]))
+    return join_lists(
+        serving.select_elements(tables["forecast_requests"], tables["forecast_hours"])
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.operators import neighbours, stations
+from sunledger.operators import neighbours, spelling, stations
 from sunledger.sources.tables import Tables
 
 
@@ -21,3 +21,16 @@ def nearest_sites(
 ) -> DataFrame:
     """Find each site's nearest neighbours, whose weather can stand in for its own."""
     return neighbours.nearest_sites(Tables(spark, data_dir)["sites"], count, max_km)
+
+
+def match_misspelt_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the locations in history and requests that are no site, and the site each seems to mean.
+
+    Every join compares locations exactly, so their rows are lost until they are corrected.
+    """
+    tables = Tables(spark, data_dir)
+    history = tables["history_hours"].selectExpr(
+        "'history_hours' AS table_name", "name AS location"
+    )
+    requests = tables["forecast_requests"].selectExpr("'forecast_requests'", "location")
+    return spelling.match_locations(history.union(requests), tables["sites"])

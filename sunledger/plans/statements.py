@@ -13,20 +13,16 @@ _SHARED = _PLANS / "shared"
 
 def statements() -> dict[str, str]:
     """A self-contained query over the input tables for each job that has one."""
-    shared = {path.stem: path.read_text("utf-8") for path in sorted(_SHARED.glob("*.sql"))}
-    return {
-        path.stem: _with_shared(path.read_text("utf-8"), shared)
-        for path in sorted(_PLANS.glob("*/*.sql"))
-        if path.parent != _SHARED
-    }
+    paths = [path for path in sorted(_PLANS.glob("*/*.sql")) if path.parent != _SHARED]
+    return {path.stem: self_contained(path.read_text("utf-8")) for path in paths}
 
 
-def _with_shared(query: str, shared: dict[str, str]) -> str:
+def self_contained(query: str) -> str:
+    """A query preceded by the definitions of the shared relations that it reads."""
+    shared = {path.stem: path.read_text("utf-8") for path in sorted(_SHARED.glob("*.sql"))}
     names = dict.fromkeys(_needed(query, shared))
-    if not names:
-        return query
     relations = ",\n".join(f"{name} AS (\n{shared[name]})" for name in names)
-    return f"WITH {relations}\nSELECT * FROM (\n{query})"
+    return f"WITH {relations}\nSELECT * FROM (\n{query})" if names else query
 
 
 def _needed(query: str, shared: dict[str, str]) -> list[str]:

@@ -5,4 +5,10 @@ from pyspark.sql import SparkSession
 
 def start_session(name: str = "sunledger") -> SparkSession:
     """A session configured by `spark-submit`, or a local one when started with plain Python."""
-    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    return (
+        SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", "false")
+        # Recording the Python call site of every column makes wide plans slow to build.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .getOrCreate()
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.urls import segment_text
 from sunledger.sources.filesystem import StoragePath
+from sunledger.sources.workspace import COMMIT_PER_TASK
 
 UNKNOWN_LOCATION = "unknown"
 FILE_LABEL = ("file_id", "location", "saved_at", "file_name")
@@ -20,7 +21,7 @@ def write_files(files: DataFrame, folder: str) -> None:
     """
     tasks = files.sparkSession.sparkContext.defaultParallelism
     contents = files.select("file_id", "content").repartition(tasks, "file_id")
-    contents.write.partitionBy("file_id").text(f"{folder}/files")
+    contents.write.options(**COMMIT_PER_TASK).partitionBy("file_id").text(f"{folder}/files")
     files.select(*FILE_LABEL).write.parquet(f"{folder}/{_INDEX}")
 
 

@@ -21,6 +21,7 @@ from sunledger.functions.urls import MASK, mask_keys, mask_keys_in_body
 from sunledger.operators.newest import newest
 from sunledger.schema import TABLES
 from sunledger.sources.arrow import arrow_schema
+from sunledger.sources.workspace import COMMIT_PER_TASK
 
 Service = Callable[[DataFrame], DataFrame]
 Transport = Callable[[str, float], tuple[int, str]]
@@ -35,7 +36,7 @@ def fetch_timelines(calls: DataFrame, service: Service, path: str) -> DataFrame:
     """
     answers = without_keys(service(calls))
     # Each task publishes its answers as it ends, so a stopped run keeps what it paid for.
-    answers.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2).parquet(path)
+    answers.write.options(**COMMIT_PER_TASK).parquet(path)
     return calls.sparkSession.read.schema(answers.schema).parquet(path)
 
 

@@ -10,6 +10,8 @@ from sunledger.sources.filesystem import StoragePath
 
 # Below this size, daily partitions would be files of a few megabytes at most.
 DAILY_PARTITIONS_FROM_BYTES = 4 * 1024**3
+# The least that Spark gives one task of a scan by default.
+SPLIT_BYTES = 4 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -25,13 +27,25 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
+    def documents(self, name: str) -> DataFrame:
+        """A table of whole files or bodies, ready to be parsed on all cores.
+
+        Spark splits a scan by compressed size, which for text is a small part of the work.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        return self[name].repartition(cores) if self._size(name) < cores * SPLIT_BYTES else self[
+            name
+        ]
+
     def require(self, name: str, columns: Iterable[str]) -> None:
-        """Fail unless the stored table has these columns; its declared schema would read them as null."""
+        """Fail unless the stored table has these columns, which would otherwise read as null."""
         stored = self.spark.read.parquet(self.path(name)).columns
         if missing := [column for column in columns if column not in stored]:
             raise ValueError(f"{name} lacks {', '.join(missing)}")
 
     def grain(self, name: str) -> str:
         """The calendar period by which tables derived from this one are worth partitioning."""
-        size = StoragePath(self.spark, self.path(name)).size()
-        return "day" if size >= DAILY_PARTITIONS_FROM_BYTES else "month"
+        return "day" if self._size(name) >= DAILY_PARTITIONS_FROM_BYTES else "month"
+
+    def _size(self, name: str) -> int:
+        return StoragePath(self.spark, self.path(name)).size()

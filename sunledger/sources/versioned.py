@@ -3,11 +3,12 @@
 from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sunledger.functions.clock import period_of
 from sunledger.sources.versions import VersionLog
+from sunledger.sources.workspace import by_period
 
 
 class VersionedTable:
@@ -43,7 +44,8 @@ class VersionedTable:
 
     def periods_of(self, frame: DataFrame) -> list[str]:
         """The periods that the rows of `frame` fall in; at most one per calendar day."""
-        return sorted(row[0] for row in frame.select(self._period()).distinct().collect())
+        period = period_of(self._state["dated_by"], self._state["grain"])
+        return sorted(str(row[0]) for row in frame.select(period).distinct().collect())
 
     def has_applied(self, batch: int | None) -> bool:
         """Whether a change with this batch number, or a later one, has been published."""
@@ -89,7 +91,7 @@ class VersionedTable:
         if self.has_applied(batch):
             return
         written = self._log.unused_folder()
-        dated = frame.withColumn("period", self._period()).hint("rebalance", "period")
+        dated = by_period(frame, self._state["dated_by"], self._state["grain"])
         dated.write.partitionBy("period").parquet(f"{self._log.root}/{written}")
 
         dropped = set(periods)
@@ -110,6 +112,3 @@ class VersionedTable:
     @property
     def _state(self) -> dict:
         return self._log.current or self._unwritten
-
-    def _period(self) -> Column:
-        return period_of(self._state["dated_by"], self._state["grain"]).cast("string")

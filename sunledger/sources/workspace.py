@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.functions.clock import period_of
 from sunledger.sources.filesystem import StoragePath
 
+# Writer options with which each task publishes its own files as it ends.
+COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 _scratch_folders: dict[tuple[str, str], str] = {}
 
 
@@ -44,10 +47,14 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return stored.select(*frame.columns) if partition_by else stored
 
 
-def write_by_period(hours: DataFrame, path: str, grain: str) -> DataFrame:
-    """Like `write_table`, partitioned by the `period` of `ts` so that a date range can be read alone."""
-    dated = hours.withColumn("period", period_of("ts", grain)).hint("rebalance", "period")
-    return write_table(dated, path, ["period"]).drop("period")
+def by_period(frame: DataFrame, dated_by: str, grain: str) -> DataFrame:
+    """Add the `period` to partition a table by: the `day` or `month` of the column `dated_by`.
+
+    Days are gathered first, or every task would write a file into each of them.
+    Spark splits a day that is too large for one task.
+    """
+    dated = frame.withColumn("period", period_of(dated_by, grain))
+    return dated.hint("rebalance", "period") if grain == "day" else dated
 
 
 def materialize(frame: DataFrame) -> DataFrame:

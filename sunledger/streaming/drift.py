@@ -4,7 +4,7 @@ from dataclasses import astuple, dataclass, replace
 from datetime import date, timedelta
 from uuid import uuid4
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +79,7 @@ class DriftWatch:
         self.decisions = VersionedTable(tables.spark, f"{folder}/decisions", "through", "month")
         self._readings = VersionedTable(tables.spark, f"{folder}/readings", "ts", grain)
         self._tables, self._folder, self._policy = tables, folder, policy
-        self._models: dict[str, PipelineModel] = {}
+        self._models: dict[str, SQLTransformer] = {}
 
     def __call__(self, readings: DataFrame, batch: int) -> None:
         if self.decisions.has_applied(batch):
@@ -90,7 +90,7 @@ class DriftWatch:
         decided = [astuple(self._decide(batch, through))] if through else []
         self.decisions.append(small_table(self._tables.spark, decided, Decision.SCHEMA), batch)
 
-    def model_in_service(self) -> PipelineModel | None:
+    def model_in_service(self) -> SQLTransformer | None:
         return self._model(self._last_decision().model_folder)
 
     def _decide(self, batch: int, through: date) -> Decision:
@@ -134,7 +134,7 @@ class DriftWatch:
         test = materialize(recent.select(*HOUR_KEY, "target").join(forecast, HOUR_KEY))
         return recent.where(is_before(test_start)), test
 
-    def _promote(self, model: PipelineModel, decision: Decision) -> Decision:
+    def _promote(self, model: SQLTransformer, decision: Decision) -> Decision:
         version = decision.model_version + 1
         folder = f"models/{version}-{uuid4().hex}"
         model.save(f"{self._folder}/{folder}")
@@ -151,9 +151,9 @@ class DriftWatch:
         last = self.decisions.exists and self.decisions.read().orderBy(F.desc("batch_id")).first()
         return Decision(*last) if last else Decision(batch_id=-1)
 
-    def _model(self, folder: str | None) -> PipelineModel | None:
+    def _model(self, folder: str | None) -> SQLTransformer | None:
         if folder and folder not in self._models:
-            self._models = {folder: PipelineModel.load(f"{self._folder}/{folder}")}
+            self._models = {folder: SQLTransformer.load(f"{self._folder}/{folder}")}
         return self._models.get(folder)
 
 
@@ -161,5 +161,5 @@ def _between(start: date, end: date, moment: str) -> Column:
     return ~is_before(start, moment) & is_before(end, moment)
 
 
-def _mae(model: PipelineModel, test: DataFrame) -> float:
+def _mae(model: SQLTransformer, test: DataFrame) -> float:
     return predict(model, test).agg(F.avg(F.abs(F.col("predicted") - F.col("target")))).first()[0]

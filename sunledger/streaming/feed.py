@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from functools import partial
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from sunledger.operators.sketches import equal_groups
 from sunledger.sources.filesystem import StoragePath
 from sunledger.sources.tables import Tables
 from sunledger.sources.versions import write_once
@@ -23,12 +23,6 @@ ARRIVAL_ORDER = {
 }
 
 
-def arrival_batch(rows: DataFrame, arrival: str, batches: int) -> Column:
-    """Number rows from 0 so that they form about equal batches in the order of `arrival`."""
-    cuts = rows.approxQuantile(arrival, [i / batches for i in range(1, batches)], 0.01)
-    return sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0))
-
-
 @dataclass(frozen=True)
 class Feed:
     """The input and saved progress of one streaming job, which owns the folder `home`.
@@ -74,8 +68,10 @@ class Feed:
             # Nothing has landed yet. An empty batch still creates the sink's tables.
             sink(self.tables.spark.createDataFrame([], stream.schema), -1)
 
-    def _write_pieces(self, rows: DataFrame, arrival: str, columns: Sequence[str], path: str) -> None:
-        piece = arrival_batch(rows, arrival, self.batches).alias("piece")
+    def _write_pieces(
+        self, rows: DataFrame, arrival: str, columns: Sequence[str], path: str
+    ) -> None:
+        piece = equal_groups(rows, arrival, self.batches).alias("piece")
         rows.select(*columns, piece).write.partitionBy("piece").parquet(path)
         # Streams take files in the order of their modification times.
         pieces = StoragePath(self.tables.spark, path)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +42,7 @@ class PowerForecast:
 
     COLUMNS = (*SNAPSHOT, "pos", "date", "time", *PREDICTORS)
 
-    def __init__(self, spark: SparkSession, folder: str, model: PipelineModel, grain: str = "day"):
+    def __init__(self, spark: SparkSession, folder: str, model: SQLTransformer, grain: str = "day"):
         self.predictions = VersionedTable(spark, f"{folder}/predictions", "ts", grain)
         self._model = model
 
@@ -167,7 +167,9 @@ class Verification:
     def both_sides(forecast_hours: DataFrame, history_hours: DataFrame) -> DataFrame:
         """The two streams as one. Observations are the rows with a `row_id`."""
         next_day = forecast_hours.where((F.col("source") == "fcst") & (lead_days() == 1))
-        forecasts = next_day.select("location", forecast_hour().alias("ts"), *ROW_KEY, "solarradiation")
+        forecasts = next_day.select(
+            "location", forecast_hour().alias("ts"), *ROW_KEY, "solarradiation"
+        )
         observations = keyed_history(history_hours).select(*HOUR_KEY, "row_id", "solarradiation")
         return forecasts.unionByName(observations, allowMissingColumns=True)
 
@@ -182,6 +184,8 @@ class Verification:
         )
         error = F.col("forecast_radiation") - F.col("observed_radiation")
         matches = forecasts.join(observations, HOUR_KEY).select(
-            *ROW_KEY, *HOUR_KEY, "row_id", "forecast_radiation", "observed_radiation", error.alias("error")
+            *ROW_KEY, *HOUR_KEY, "row_id", "forecast_radiation", "observed_radiation", error.alias(
+                "error"
+            )
         )
         self.matches.replace(periods, matches)

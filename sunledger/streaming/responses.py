@@ -31,10 +31,14 @@ class ResponseIngest:
     def __call__(self, responses: DataFrame, batch: int) -> None:
         elements = ["source", *PREDICTORS]
         fresh = unseen(self._seen, responses, ["response_id"])
-        checked = materialize(verdicts(check_responses(decode_payloads(fresh, hour_type(elements)))))
+        checked = materialize(
+            verdicts(check_responses(decode_payloads(fresh, hour_type(elements))))
+        )
         hours = stamp_hour_keys(flatten_hours(checked, ["response_id", "location", "fetched_at"]))
 
-        self.hours.append(hours.select("response_id", "pos", "location", "fetched_at", "ts", *elements), batch)
+        self.hours.append(
+            hours.select("response_id", "pos", "location", "fetched_at", "ts", *elements), batch
+        )
         self.quarantine.append(failures(checked), batch)
         self._seen.append(checked.select("response_id", "fetched_at"), batch)
 
@@ -43,7 +47,7 @@ class ServiceHealth:
     """Keeps counts and response times of the service in sliding windows."""
 
     COLUMNS = ("response_id", "fetched_at", "elapsed_ms", "status", "error")
-    _SUMS = ("calls", "transport_errors", "http_errors", "throttled", "timed_calls", "elapsed_ms")
+    _COUNTS = ("calls", "transport_errors", "http_errors", "throttled")
 
     def __init__(
         self,
@@ -80,10 +84,10 @@ class ServiceHealth:
 
     def report(self) -> DataFrame:
         mean = F.try_divide("elapsed_ms", "timed_calls").alias("mean_elapsed_ms")
-        return self.windows.read().select(
-            "window_start", "calls", "transport_errors", "http_errors", "throttled", mean, "max_elapsed_ms"
-        )
+        return self.windows.read().select("window_start", *self._COUNTS, mean, "max_elapsed_ms")
 
     def _add_up(self, windows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in self._SUMS]
-        return windows.groupBy("window_start").agg(*sums, F.max("max_elapsed_ms").alias("max_elapsed_ms"))
+        sums = [F.sum(name).alias(name) for name in (*self._COUNTS, "timed_calls", "elapsed_ms")]
+        return windows.groupBy("window_start").agg(
+            *sums, F.max("max_elapsed_ms").alias("max_elapsed_ms")
+        )

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from sunledger.plans.statements import self_contained
 from sunledger.schema import TABLES
 from sunledger.sources.arrow import arrow_schema
 
@@ -58,6 +59,24 @@ def run_sql(folder, query):
         return database.sql(query).to_arrow_table()
 
 
+def query(folder, sql):
+    """The result of DuckDB SQL that may use the shared relations, as a pandas frame."""
+    return run_sql(folder, self_contained(sql)).to_pandas()
+
+
+def changed_copy(folder, target, **replacements):
+    """A copy of a data folder in which some tables are replaced by SQL over the original."""
+    Path(target).mkdir(parents=True, exist_ok=True)
+    for name in TABLES:
+        rows = run_sql(folder, replacements.get(name, f"FROM {name}"))
+        pq.write_table(rows, f"{target}/{name}.parquet")
+    return str(target)
+
+
+def pandas_of(result, *order):
+    return result.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+
+
 def assert_same_rows(actual, expected):
     """Two Arrow tables have equal columns, types and rows, up to rounding and row order."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]

@@ -96,7 +96,7 @@ def precip_episodes(history_hours: DataFrame, max_step: int = 3) -> DataFrame:
     precip = F.col("precip")
     wet = current_history(history_hours, ["precip", "preciptype"]).where(precip > 0)
     episodes = find_runs(
-        wet.withColumns(
+        in_blocks(wet).withColumns(
             {"precip_total": precip, "precip_peak": precip, "types": precip_types("preciptype")}
         ),
         keys=["location"],

@@ -1,7 +1,9 @@
 """Connected components by random contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from functools import partial
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,20 +13,17 @@ from sunledger.sources.workspace import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every `node` of the edges `(a, b)` with a `component`, which is one of its nodes.
 
-    In each step every node merges into the neighbour, or itself, with the lowest
-    hash. Fresh hashes shrink the graph by a constant factor per step whatever its
-    shape, so even a long chain takes a logarithmic number of steps. Nodes linked
-    only to themselves are left out.
+    In each step every node merges into the node with the lowest hash that it is
+    known to reach, which includes all its neighbours. Fresh hashes shrink the graph
+    by a constant factor per step whatever its shape, so even a long chain takes a
+    logarithmic number of steps. Nodes linked only to themselves are left out.
     """
     merges = []
     edges = _simple_edges(edges)
     for step in count():
         if edges.isEmpty():
             break
-        ends = F.array("a", "b")
-        closed = edges.withColumn("node", F.explode(ends)).withColumn("near", F.explode(ends))
-        lowest = F.min(F.struct(F.xxhash64(F.lit(step), "near"), "near"))["near"]
-        merged = materialize(closed.groupBy("node").agg(lowest.alias("component")))
+        merged = materialize(_lowest_reached(edges, step))
         merges.append(merged)
         edges = _simple_edges(relabel(relabel(edges, "a", merged), "b", merged))
 
@@ -49,3 +48,39 @@ def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def _simple_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+
+
+def _lowest_reached(edges: DataFrame, step: int) -> DataFrame:
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(step), end) for end in "ab"})
+    node_type = dict(edges.dtypes)["a"]
+    reached = hashed.mapInArrow(
+        partial(map, _lowest_in_batch), f"node {node_type}, hash bigint, component {node_type}"
+    )
+    lowest = F.min(F.struct("hash", "component"))["component"]
+    return reached.groupBy("node").agg(lowest.alias("component"))
+
+
+def _lowest_in_batch(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Follow the edges of one batch to their ends, which saves steps at no cost in shuffles."""
+    parents = {}
+
+    def root(node: tuple) -> tuple:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    columns = edges.to_pydict()
+    for a, b in zip(zip(columns["hash_a"], columns["a"]), zip(columns["hash_b"], columns["b"])):
+        low, high = sorted([root(a), root(b)])
+        parents[high] = low
+
+    node_type = edges["a"].type
+    hashes, components = zip(*map(root, parents))
+    return pa.record_batch(
+        {
+            "node": pa.array([name for _, name in parents], node_type),
+            "hash": pa.array(hashes, pa.int64()),
+            "component": pa.array(components, node_type),
+        }
+    )

@@ -10,7 +10,7 @@ from sunledger.functions.measures import band_of_ten
 from sunledger.operators.climate import ratio_to_baseline
 from sunledger.operators.history import HOUR_KEY, current_history
 from sunledger.operators.newest import newest
-from sunledger.operators.series import find_runs
+from sunledger.operators.series import find_runs, in_blocks
 from sunledger.schema import MAX_RADIATION, PREDICTORS
 
 READING_KEY = ["array_id", "ts"]
@@ -169,7 +169,9 @@ def outages(
         (F.col("capacity_kw") * suns()).alias("lost_kwh"),
     )
     runs = find_runs(
-        hours, ["array_id"], same=["dead"], min_hours=min_hours, totals={"lost_kwh": F.sum}
+        in_blocks(hours), ["array_id"], same=["dead"], min_hours=min_hours, totals={
+            "lost_kwh": F.sum
+        }
     )
     return runs.where("dead").drop("dead").withColumnRenamed("hours", "sunny_hours")
 

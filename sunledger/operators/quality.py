@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import hour_number, hours_between
+from sunledger.functions.rows import row_per_name
 from sunledger.operators.history import HOUR_KEY, current_history
 from sunledger.operators.ordered import OrderedGroups, total
 from sunledger.operators.power import READING_KEY, has_capacity
-from sunledger.operators.series import find_runs
+from sunledger.operators.series import block_window, find_runs, in_blocks
 from sunledger.sources.workspace import materialize
 
 
@@ -45,8 +46,20 @@ def stuck_sensor_runs(
     min_hours: int = 6,
 ) -> DataFrame:
     """Stretches of at least `min_hours` consecutive hours in which a measure kept one value."""
-    values = current_history(history_hours, elements).unpivot(
-        HOUR_KEY, list(elements), "element", "value"
+    window = block_window("location")
+    # Few values equal the one before or after them, and only those get a row of their own.
+    repeats = {
+        name: F.when(
+            F.col(name).isin(F.lag(name).over(window), F.lead(name).over(window)), F.col(name)
+        )
+        for name in (elements if min_hours > 1 else ())
+    }
+    per_element = row_per_name("element", elements, lambda name: {"value": F.col(name)})
+    values = (
+        in_blocks(current_history(history_hours, elements), look_back=1, look_ahead=1)
+        .withColumns(repeats)
+        .where("own")
+        .select(*HOUR_KEY, "hour", "block", per_element)
     )
     runs = find_runs(
         values.where(F.col("value").isNotNull()),

@@ -47,6 +47,8 @@ def find_runs(
 ) -> DataFrame:
     """Maximal runs of successive rows that agree in `same` and are at most `max_step` hours apart.
 
+    `hours` are the own rows of `in_blocks`.
+
     Returns the keys, `same`, `start_ts`, `end_ts`, the number of rows as `hours`,
     and each column of `totals` under its aggregate, which must also be right for
     combining its own results, as a sum or maximum is.
@@ -70,7 +72,7 @@ def find_runs(
         so_far = window.rowsBetween(Window.unboundedPreceding, 0)
         return marked.withColumn("run", F.sum("starts_run").over(so_far))
 
-    single_hours = in_blocks(hours).withColumns(
+    single_hours = hours.withColumns(
         {"start_ts": F.col("ts"), "end_ts": F.col("ts"), "hours": F.lit(1)}
     )
     within = block_window(*keys)

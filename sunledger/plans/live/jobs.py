@@ -30,7 +30,7 @@ def stream_ingest_responses(
     Bad responses go to `quarantine`.
     """
     feed = _feed(spark, data_dir, output, every)
-    ingest = ResponseIngest(spark, feed.home, feed.tables.grain("forecast_responses"))
+    ingest = ResponseIngest(spark, feed.home, feed.grain("forecast_responses"))
     feed.run(feed.stream("forecast_responses"), ingest)
     return ingest.hours.read()
 
@@ -40,7 +40,7 @@ def stream_service_health(
 ) -> DataFrame:
     """Watch the service's failures and response times in sliding six-hour `windows`."""
     feed = _feed(spark, data_dir, output, every)
-    health = ServiceHealth(spark, feed.home, feed.tables.grain("forecast_responses"))
+    health = ServiceHealth(spark, feed.home, feed.grain("forecast_responses"))
     feed.run(feed.stream("forecast_responses", *health.COLUMNS), health)
     return health.report()
 
@@ -50,7 +50,7 @@ def stream_daily_solar_outlook(
 ) -> DataFrame:
     """Keep each location's expected daily sunshine in `outlook`, beside the estimate before."""
     feed = _feed(spark, data_dir, output, every)
-    sink = SolarOutlook(spark, feed.home, feed.tables.grain("forecast_hours"))
+    sink = SolarOutlook(spark, feed.home, feed.grain("forecast_hours"))
     feed.run(feed.stream("forecast_hours", *sink.COLUMNS), sink)
     return sink.outlook.read()
 
@@ -60,7 +60,7 @@ def stream_forecast_freshness(
 ) -> DataFrame:
     """Track in `spells` when each location had a fresh forecast, and for how long it went stale."""
     feed = _feed(spark, data_dir, output, every)
-    sink = Freshness(spark, feed.home, feed.tables.grain("forecast_hours"))
+    sink = Freshness(spark, feed.home, feed.grain("forecast_hours"))
     feed.run(feed.stream("forecast_hours", *sink.COLUMNS), sink)
     return sink.spells.read().drop("followed_on")
 
@@ -70,7 +70,7 @@ def stream_forecast_verification(
 ) -> DataFrame:
     """Keep `matches` of next-day forecasts and observations as both arrive or are corrected."""
     feed = _feed(spark, data_dir, output, every)
-    sink = Verification(spark, feed.home, feed.tables.grain("forecast_hours"))
+    sink = Verification(spark, feed.home, feed.grain("forecast_hours"))
     forecasts = feed.stream("forecast_hours", *sink.FORECAST_COLUMNS)
     history = feed.stream("history_hours", *sink.HISTORY_COLUMNS)
     feed.run(sink.both_sides(forecasts, history), sink)
@@ -82,7 +82,7 @@ def stream_daily_energy(
 ) -> DataFrame:
     """Total each array's `daily_energy` from readings that come late, twice or corrected."""
     feed = _feed(spark, data_dir, output, every)
-    sink = DailyEnergy(feed.tables["pv_arrays"], feed.home, feed.tables.grain("power_readings"))
+    sink = DailyEnergy(feed.tables["pv_arrays"], feed.home, feed.grain("power_readings"))
     feed.run(feed.stream("power_readings", *sink.COLUMNS), sink)
     return sink.days.read()
 
@@ -107,7 +107,7 @@ def stream_power_forecast(
         ).save(path)
     )
     sink = PowerForecast(
-        spark, feed.home, SQLTransformer.load(model), feed.tables.grain("forecast_hours")
+        spark, feed.home, SQLTransformer.load(model), feed.grain("forecast_hours")
     )
     feed.run(feed.stream("forecast_hours", *sink.COLUMNS), sink)
     return sink.predictions.read().drop("issued_at", "pos")
@@ -126,7 +126,7 @@ def stream_retrain_on_drift(
     """
     feed = _feed(spark, data_dir, output, every)
     watch = DriftWatch(
-        feed.tables, feed.home, feed.tables.grain("power_readings"), DriftPolicy(tolerance)
+        feed.tables, feed.home, feed.grain("power_readings"), DriftPolicy(tolerance)
     )
     feed.run(feed.stream("power_readings", *watch.COLUMNS), watch)
     return watch.decisions.read().drop("model_folder")

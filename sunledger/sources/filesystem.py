@@ -62,9 +62,18 @@ class StoragePath:
     def set_modified(self, epoch_ms: int) -> None:
         self._fs.setTimes(self._path, epoch_ms, -1)
 
-    def new_temporary_folder(self, label: str) -> StoragePath:
-        """Make a uniquely named subfolder that is removed when the application ends."""
-        folder = self / f"{label}-{uuid4().hex}"
-        self._fs.mkdirs(folder._path)
-        self._fs.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(StoragePath):
+    """A new, uniquely named folder that is removed with its `with` block or the application."""
+
+    def __init__(self, parent: StoragePath, label: str):
+        super().__init__(parent._spark, f"{parent}/{label}-{uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

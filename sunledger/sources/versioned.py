@@ -10,6 +10,9 @@ from sunledger.functions.clock import period_of
 from sunledger.sources.versions import VersionLog
 from sunledger.sources.workspace import by_period
 
+# Appends add a folder each. This many per period keep the files few and the lists short.
+MAX_FOLDERS = 64
+
 
 class VersionedTable:
     """A table partitioned by the day or month of one never-null column, for one writer.
@@ -68,8 +71,9 @@ class VersionedTable:
         self.replace(self.periods, frame)
 
     def append(self, frame: DataFrame, batch: int | None = None) -> None:
-        """Add the rows of `frame`."""
-        self.replace([], frame, batch)
+        """Add the rows of `frame`, and rewrite as one any period that many appends have split."""
+        split = [p for p, folders in self._state["folders"].items() if len(folders) >= MAX_FOLDERS]
+        self.replace(split, frame.unionByName(self.read(split)) if split else frame, batch)
 
     def merge(
         self,

@@ -1,18 +1,19 @@
 """Job outputs and intermediate results, kept on storage that outlives any executor."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.functions.clock import period_of
-from sunledger.sources.filesystem import StoragePath
+from sunledger.sources.filesystem import StoragePath, TemporaryFolder
 
 # Writer options with which each task publishes its own files as it ends.
 COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
-_scratch_folders: dict[tuple[str, str], str] = {}
+_scratch_folders: dict[tuple[str, str], TemporaryFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,13 +27,18 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path in this application's own part of the shared folder."""
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """This application's own part of the shared folder."""
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _scratch_folders:
-        _scratch_folders[key] = str(StoragePath(spark, shared).new_temporary_folder("sunledger"))
-    return f"{_scratch_folders[key]}/{uuid4().hex}"
+        _scratch_folders[key] = TemporaryFolder(StoragePath(spark, shared), "sunledger")
+    return _scratch_folders[key]
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the scratch folder."""
+    return f"{scratch_folder(spark)}/{uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -65,3 +71,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     and is otherwise a plain shuffle join whose skewed partitions Spark can split.
     """
     return write_table(frame, scratch_path(frame.sparkSession))
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for one block, so that a job that never ends leaves nothing behind."""
+    with TemporaryFolder(scratch_folder(frame.sparkSession), "batch") as folder:
+        yield write_table(frame, f"{folder}/rows")

@@ -1,5 +1,7 @@
 """Retraining the output model when its live error grows."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import astuple, dataclass, replace
 from datetime import date, timedelta
 from uuid import uuid4
@@ -17,7 +19,7 @@ from sunledger.schema import PREDICTORS
 from sunledger.sources.arrow import small_table
 from sunledger.sources.tables import Tables
 from sunledger.sources.versioned import VersionedTable
-from sunledger.sources.workspace import materialize
+from sunledger.sources.workspace import materialized
 from sunledger.streaming.upserts import upsert
 
 
@@ -87,15 +89,17 @@ class DriftWatch:
         upsert(self._readings, readings.select(*self.COLUMNS), READING_KEY, ["reading_id"])
         newest_period = self._readings.read(self._readings.periods[-1:])
         through = newest_period.agg(F.max(F.to_date("ts"))).first()[0]
-        decided = [astuple(self._decide(batch, through))] if through else []
+        decided = []
+        if through:
+            with self._recent_examples(through) as (training, test):
+                decided.append(astuple(self._decide(batch, through, training, test)))
         self.decisions.append(small_table(self._tables.spark, decided, Decision.SCHEMA), batch)
 
     def model_in_service(self) -> SQLTransformer | None:
         return self._model(self._last_decision().model_folder)
 
-    def _decide(self, batch: int, through: date) -> Decision:
+    def _decide(self, batch: int, through: date, training: DataFrame, test: DataFrame) -> Decision:
         policy, last = self._policy, self._last_decision()
-        training, test = self._recent_examples(through)
         champion = self._model(last.model_folder)
         decision = Decision(
             batch,
@@ -120,7 +124,8 @@ class DriftWatch:
             return replace(decision, action="rejected")
         return self._promote(challenger, decision)
 
-    def _recent_examples(self, through: date) -> tuple[DataFrame, DataFrame]:
+    @contextmanager
+    def _recent_examples(self, through: date) -> Iterator[tuple[DataFrame, DataFrame]]:
         """Training examples with observed weather, and later ones with day-ahead weather."""
         end = through + timedelta(days=1)
         test_start = end - timedelta(days=self._policy.test_days)
@@ -128,11 +133,11 @@ class DriftWatch:
 
         readings = self._readings.read(self._readings.periods_from(start))
         history = self._tables["history_hours"].where(_between(start, end, "datetime"))
-        recent = materialize(examples(readings, self._tables["pv_arrays"], history))
         forecasts = self._tables["forecast_hours"].where(F.col("date").between(test_start, through))
         forecast = day_ahead_forecast(forecasts, PREDICTORS).dropna(subset=list(PREDICTORS))
-        test = materialize(recent.select(*HOUR_KEY, "target").join(forecast, HOUR_KEY))
-        return recent.where(is_before(test_start)), test
+        with materialized(examples(readings, self._tables["pv_arrays"], history)) as recent:
+            with materialized(recent.select(*HOUR_KEY, "target").join(forecast, HOUR_KEY)) as test:
+                yield recent.where(is_before(test_start)), test
 
     def _promote(self, model: SQLTransformer, decision: Decision) -> Decision:
         version = decision.model_version + 1

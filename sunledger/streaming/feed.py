@@ -36,6 +36,10 @@ class Feed:
     batches: int = 3
     every: str | None = None
 
+    def grain(self, name: str) -> str:
+        """How to partition what is derived from a table. A watched one will not stay small."""
+        return "day" if self.every else self.tables.grain(name)
+
     def stream(self, name: str, *columns: str) -> DataFrame:
         """A table as a file stream with its declared schema, optionally some `columns` only.
 

@@ -14,7 +14,7 @@ from sunledger.operators.timeline import (
 )
 from sunledger.schema import PREDICTORS
 from sunledger.sources.versioned import VersionedTable
-from sunledger.sources.workspace import materialize
+from sunledger.sources.workspace import materialized
 from sunledger.streaming.upserts import first_deliveries, unseen
 
 TOO_MANY_REQUESTS = 429
@@ -29,18 +29,16 @@ class ResponseIngest:
         self._seen = VersionedTable(spark, f"{folder}/seen", "fetched_at", grain)
 
     def __call__(self, responses: DataFrame, batch: int) -> None:
-        elements = ["source", *PREDICTORS]
-        fresh = unseen(self._seen, responses, ["response_id"])
-        checked = materialize(
-            verdicts(check_responses(decode_payloads(fresh, hour_type(elements))))
+        elements, origin = ["source", *PREDICTORS], ["location", "fetched_at"]
+        decoded = decode_payloads(
+            unseen(self._seen, responses, ["response_id"]), hour_type(elements)
         )
-        hours = stamp_hour_keys(flatten_hours(checked, ["response_id", "location", "fetched_at"]))
-
-        self.hours.append(
-            hours.select("response_id", "pos", "location", "fetched_at", "ts", *elements), batch
-        )
-        self.quarantine.append(failures(checked), batch)
-        self._seen.append(checked.select("response_id", "fetched_at"), batch)
+        with materialized(verdicts(check_responses(decoded))) as checked:
+            hours = stamp_hour_keys(flatten_hours(checked, ["response_id", *origin]))
+            self.hours.append(hours.select("response_id", "pos", *origin, "ts", *elements), batch)
+            self.quarantine.append(failures(checked), batch)
+            # Last, so that a batch that stops before this finds the same responses unseen again.
+            self._seen.append(checked.select("response_id", "fetched_at"), batch)
 
 
 class ServiceHealth:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 
 from sunledger.operators.newest import newest
 from sunledger.sources.versioned import VersionedTable
-from sunledger.sources.workspace import materialize
+from sunledger.sources.workspace import materialized
 
 
 def upsert(
@@ -34,6 +34,6 @@ def first_deliveries(
     A batch that stopped halfway sees the same rows again, and the tables that it
     had already changed know its number and skip it.
     """
-    fresh = materialize(unseen(ledger, rows, keys))
-    yield fresh
-    ledger.append(fresh, batch)
+    with materialized(unseen(ledger, rows, keys)) as fresh:
+        yield fresh
+        ledger.append(fresh, batch)

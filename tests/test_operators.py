@@ -16,7 +16,7 @@ from sunledger.operators.profile import (
     shared_columns,
     value_columns,
 )
-from sunledger.operators.series import find_runs
+from sunledger.operators.series import find_runs, in_blocks
 from sunledger.sources.arrow import small_table
 from tests.support import values_of
 
@@ -60,11 +60,13 @@ def test_runs_do_not_depend_on_block_boundaries(spark, configure, block_hours):
     frame = small_table(
         spark, rows, "run int, ts timestamp_ntz, state string"
     ).selectExpr("1 AS key", "ts", "state")
-    found = find_runs(frame, ["key"], same=["state"], max_step=2, min_hours=3)
+    found = find_runs(in_blocks(frame), ["key"], same=["state"], max_step=2, min_hours=3)
     assert values_of(found, "start_ts", "end_ts", "hours", "state") == expected
 
 
-def test_components_of_a_long_chain_a_star_and_pairs(spark):
+@pytest.mark.parametrize("edges_per_batch", [1, 10_000])
+def test_components_of_a_long_chain_a_star_and_pairs(spark, configure, edges_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     chain = [(i, i + 1) for i in range(200)]
     star = [(1000, 1000 + i) for i in range(200)]
     pairs = [(2000, 2001), (2001, 2000), (3000, 3001)]

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.models.day_profiles import PROFILE_HOURS, day_profiles
+from sunledger.models.day_profiles import PROFILE_HOURS, day_profiles, per_hour
 from sunledger.operators.forecasts import lead_days, newest_forecast, newest_snapshots
 from sunledger.operators.history import current_history
 from sunledger.operators.newest import top_rows
@@ -44,9 +44,8 @@ def analog_days(
     element = "solarradiation"
     next_day = newest_snapshots(forecast_hours).where(lead_days() == 1)
     targets = day_profiles(newest_forecast(next_day, [element]), element)
-    return nearest_days(
-        targets, day_profiles(current_history(history_hours, [element]), element), count
-    )
+    past = day_profiles(current_history(history_hours, [element]), element)
+    return nearest_days(targets, past, count)
 
 
 def nearest_days(
@@ -136,18 +135,12 @@ class CellTree:
 
     def _extents(self, days: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The corners of the box around each node's days, and its earliest date."""
-        corners = [
-            F.expr(
-                f"array({', '.join(f'{bound}(profile[{i}])' for i in range(PROFILE_HOURS))})"
-            ).alias(bound)
-            for bound in ("min", "max")
-        ]
+        corners = per_hour("min").alias("min"), per_hour("max").alias("max")
         found = days.groupBy("cell").agg(*corners, F.min("date").alias("date")).toArrow()
 
         nodes, cells = 2 ** (self.depth + 1), found["cell"].to_numpy()
-        low, high = np.full((nodes, PROFILE_HOURS), np.inf), np.full(
-            (nodes, PROFILE_HOURS), -np.inf
-        )
+        low = np.full((nodes, PROFILE_HOURS), np.inf)
+        high = np.full((nodes, PROFILE_HOURS), -np.inf)
         first_day = np.full(nodes, np.inf)
         low[cells], high[cells] = _profiles(found, "min"), _profiles(found, "max")
         first_day[cells] = _day_numbers(found)

@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.functions.clock import is_before
 from sunledger.functions.measures import root_mean_square
 from sunledger.models.ridge import Ridge
 from sunledger.operators.moments import Moments, moments_by, summarise
 from sunledger.operators.ordered import with_count_below
+from sunledger.operators.power import split_name
 from sunledger.schema import IRRADIANCE, PREDICTORS, SUN_POSITION
 from sunledger.sources.arrow import arrow_schema, small_table
 from sunledger.sources.workspace import materialize
@@ -43,21 +43,20 @@ def fit_baseline(examples: DataFrame, penalty: float = PENALTY) -> DataFrame:
 def score_baseline(rows: DataFrame, terms: DataFrame) -> DataFrame:
     """Add `predicted` from the ten rows of a model that `fit_baseline` or `tune` gave."""
     weights = dict(terms.select("term", "coefficient").collect())
-    return rows.withColumn(
-        "predicted", _prediction(weights["intercept"], map(weights.get, PREDICTORS))
-    )
+    predicted = _prediction(weights["intercept"], [weights[name] for name in PREDICTORS])
+    return rows.withColumn("predicted", predicted)
 
 
 def ablate(examples: DataFrame, first_test_day: date, penalty: float = PENALTY) -> DataFrame:
     """Training and test error of the baseline without each predictor or group of them."""
-    splits = moments_by(examples, VARIABLES, is_before(first_test_day))
-    train, test = splits.get(True), splits.get(False)
+    splits = moments_by(examples, VARIABLES, split_name(first_test_day))
     errors = []
     for dropped, names in ABLATIONS.items():
-        model = train and Ridge.fit(
-            train, penalty, without=[PREDICTORS.index(name) for name in names]
-        )
-        errors.append((dropped, model and model.rmse(train), model and test and model.rmse(test)))
+        rmse = {}
+        if "train" in splits:
+            model = Ridge.fit(splits["train"], penalty, [PREDICTORS.index(name) for name in names])
+            rmse = {split: model.rmse(moments) for split, moments in splits.items()}
+        errors.append((dropped, rmse.get("train"), rmse.get("test")))
     return small_table(
         examples.sparkSession, errors, "dropped string, train_rmse double, test_rmse double"
     )
@@ -72,29 +71,15 @@ def tune(
     of each exponent and the best model refitted on all examples; both are empty
     with fewer than two locations.
     """
-    spark = examples.sparkSession
-    examples = materialize(examples)
-    locations = examples.select("location", F.lit(1).alias("one")).distinct()
-    numbered = with_count_below(locations, ["one"], "location", "one")
-    parts = list(
-        moments_by(examples.join(numbered, "location"), VARIABLES, F.col("below") % folds).values()
-    )
+    spark, schema = examples.sparkSession, "exponent int, cv_rmse double, is_best boolean"
+    parts = _fold_moments(materialize(examples), folds)
+    if len(parts) < 2:
+        return small_table(spark, [], schema), _terms(spark, None, PENALTY)
 
-    errors, best, everything = {}, 0, None
-    if len(parts) > 1:
-        everything = reduce(add, parts)
-        rests = [reduce(add, parts[:i] + parts[i + 1 :]) for i in range(len(parts))]
-        for exponent in exponents:
-            squared = sum(
-                p.count * Ridge.fit(rest, 10.0**exponent).mse(p) for p, rest in zip(parts, rests)
-            )
-            errors[exponent] = (squared / everything.count) ** 0.5
-        best = min(errors, key=lambda exponent: (errors[exponent], -exponent))
+    errors = {exponent: _cross_validate(parts, 10.0**exponent) for exponent in exponents}
+    best = min(errors, key=lambda exponent: (errors[exponent], -exponent))
     scores = [(exponent, error, exponent == best) for exponent, error in errors.items()]
-    return (
-        small_table(spark, scores, "exponent int, cv_rmse double, is_best boolean"),
-        _terms(spark, everything, 10.0**best),
-    )
+    return small_table(spark, scores, schema), _terms(spark, reduce(add, parts), 10.0**best)
 
 
 def walk_forward(
@@ -114,7 +99,7 @@ def walk_forward(
         "date date, train_examples bigint, intercept double, coefficients array<double>",
     )
 
-    weights = (F.col("coefficients")[i] for i in range(len(PREDICTORS)))
+    weights = [F.col("coefficients")[i] for i in range(len(PREDICTORS))]
     error = _prediction(F.col("intercept"), weights) - F.col("target")
     return (
         examples.join(models, "date")
@@ -138,14 +123,15 @@ def fit_per_array(
     batch_schema = arrow_schema(schema)
 
     def solve(array: dict) -> dict:
-        train, test = Moments.of(array["train"]), array["test"] and Moments.of(array["test"])
+        train = Moments.of(array["train"])
+        test = Moments.of(array["test"]) if array["test"] else None
         model = Ridge.fit(train, penalty)
         return {
             "array_id": array["array_id"],
             "train_examples": train.count,
             "test_examples": test.count if test else 0,
             "train_rmse": model.rmse(train),
-            "test_rmse": test and model.rmse(test),
+            "test_rmse": model.rmse(test) if test else None,
             **_by_term(model),
         }
 
@@ -153,9 +139,7 @@ def fit_per_array(
         for batch in batches:
             yield pa.RecordBatch.from_pylist(list(map(solve, batch.to_pylist())), batch_schema)
 
-    splits = examples.withColumn(
-        "split", F.when(is_before(first_test_day), "train").otherwise("test")
-    )
+    splits = examples.withColumn("split", split_name(first_test_day))
     summaries = F.map_from_entries(F.collect_list(F.struct("split", "summary")))
     return (
         summarise(splits, VARIABLES, ["array_id", "split"])
@@ -166,6 +150,21 @@ def fit_per_array(
     )
 
 
+def _fold_moments(examples: DataFrame, folds: int) -> list[Moments]:
+    locations = examples.select("location", F.lit(1).alias("one")).distinct()
+    numbered = examples.join(with_count_below(locations, ["one"], "location", "one"), "location")
+    return list(moments_by(numbered, VARIABLES, F.col("below") % folds).values())
+
+
+def _cross_validate(folds: list[Moments], penalty: float) -> float:
+    """The root mean squared error when each fold is predicted from the others."""
+    squared_error = 0.0
+    for held_out in folds:
+        rest = reduce(add, (fold for fold in folds if fold is not held_out))
+        squared_error += held_out.count * Ridge.fit(rest, penalty).mse(held_out)
+    return (squared_error / sum(fold.count for fold in folds)) ** 0.5
+
+
 def _by_term(model: Ridge) -> dict[str, float]:
     return {"intercept": model.intercept, **dict(zip(PREDICTORS, model.coefficients.tolist()))}
 
@@ -176,5 +175,5 @@ def _terms(spark: SparkSession, moments: Moments | None, penalty: float) -> Data
     return small_table(spark, rows, "term string, coefficient double, examples bigint")
 
 
-def _prediction(intercept, weights) -> Column:
+def _prediction(intercept: Column | float, weights: Sequence[Column | float]) -> Column:
     return intercept + sum(F.col(name) * weight for name, weight in zip(PREDICTORS, weights))

@@ -1,6 +1,6 @@
 """A day as a point in space: one element's values from 08:00 to 17:00."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FIRST_HOUR, LAST_HOUR = 8, 17
@@ -19,3 +19,9 @@ def day_profiles(hours: DataFrame, element: str) -> DataFrame:
         .where(F.col("values") == PROFILE_HOURS)
         .drop("values")
     )
+
+
+def per_hour(aggregate: str) -> Column:
+    """Aggregate: the profile made of an SQL `aggregate`, such as `avg`, of each hour."""
+    hours = ", ".join(f"{aggregate}(profile[{i}])" for i in range(PROFILE_HOURS))
+    return F.expr(f"array({hours})")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from sunledger.models.day_profiles import PROFILE_HOURS, day_profiles
+from sunledger.models.day_profiles import PROFILE_HOURS, day_profiles, per_hour
 from sunledger.operators.history import current_history
 from sunledger.operators.sketches import equal_groups
 from sunledger.sources.workspace import materialize
@@ -50,14 +50,13 @@ def day_types(history_hours: DataFrame, types: int = 5) -> tuple[DataFrame, list
 
 def _summarise(days: DataFrame, group: Column, previous: Column) -> list[Row]:
     """Per non-empty group: its days, how many of them `arrived` from another, and their mean."""
-    mean = ", ".join(f"avg(profile[{i}])" for i in range(PROFILE_HOURS))
     return (
         days.select("profile", group.alias("group"), previous.alias("previous"))
         .groupBy("group")
         .agg(
             F.count("*").alias("days"),
             F.count_if(F.col("group") != F.col("previous")).alias("arrived"),
-            F.expr(f"array({mean})").alias("mean"),
+            per_hour("avg").alias("mean"),
         )
         .collect()
     )

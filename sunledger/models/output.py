@@ -79,10 +79,9 @@ def array_power(scored: DataFrame, arrays: DataFrame) -> DataFrame:
     copies = scored.join(locations, "location").withColumn(
         "group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
     )
+    power = F.col("predicted") * F.col("capacity_kw")
     return grouped.join(copies, ["location", "group"]).select(
-        *READING_KEY, "snapshot_id", (
-            F.col("predicted") * F.col("capacity_kw")
-        ).alias("predicted_kw")
+        *READING_KEY, "snapshot_id", power.alias("predicted_kw")
     )
 
 

@@ -183,9 +183,8 @@ def adaptive_bias(
                 before.append(bias)
                 bias += rate * max(-max_pull, min(max_pull, error - bias))
                 after.append(bias)
-            yield batch.append_column("bias_before", pa.array(before)).append_column(
-                "bias_after", pa.array(after)
-            )
+            batch = batch.append_column("bias_before", pa.array(before))
+            yield batch.append_column("bias_after", pa.array(after))
 
     schema = f"{days.schema.toDDL()}, bias_before double, bias_after double"
     in_order = days.repartition("location").sortWithinPartitions("location", "date")

@@ -103,9 +103,8 @@ def precip_episodes(history_hours: DataFrame, max_step: int = 3) -> DataFrame:
         max_step=max_step,
         totals={"precip_total": F.sum, "precip_peak": F.max, "types": union_of},
     )
-    return episodes.withColumnRenamed("hours", "wet_hours").withColumn(
-        "types", sorted_text("types")
-    )
+    episodes = episodes.withColumn("types", sorted_text("types"))
+    return episodes.withColumnRenamed("hours", "wet_hours")
 
 
 def top_ramps(history_hours: DataFrame, count: int = 5) -> DataFrame:

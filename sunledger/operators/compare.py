@@ -68,14 +68,11 @@ def compare_columns(
         F.transform("history", lambda cells: cells[index]).alias("cell"),
         F.transform("forecast", lambda record: record[name]).alias("value"),
     )
+    each_pair = F.posexplode_outer(F.when(shared, pairs)).alias("pos", "pair")
     values = (
         paired.select("*", F.posexplode_outer("header").alias("index", "column_name"))
         .where(index >= KEY_COLUMNS)
-        .select(
-            "file_id", name, "location", F.posexplode_outer(F.when(shared, pairs)).alias(
-                "pos", "pair"
-            )
-        )
+        .select("file_id", name, "location", each_pair)
     )
     cell = F.col("pair.cell")
     return values.select(

@@ -79,9 +79,8 @@ def mean_ranks(rows: DataFrame) -> DataFrame:
     """
     if rows.isEmpty():
         return rows
-    counts = rows.unpivot(
-        [], rows.columns, "variable", "value"
-    ).groupBy("variable", "value").count()
+    values = rows.unpivot([], rows.columns, "variable", "value")
+    counts = values.groupBy("variable", "value").count()
     ranks = with_count_below(counts, ["variable"], "value", "count").select(
         "variable", "value", (F.col("below") + (F.col("count") + 1) / 2).alias("rank")
     )

@@ -71,9 +71,9 @@ def merge_lines(stored: DataFrame, lines: DataFrame) -> DataFrame:
     A line from a file older than the one an hour already has is ignored, and an
     hour that a file added stays `inserted`, so repeating a merge changes nothing.
     """
-    both = stored.select(*HOUR_KEY, F.struct("*").dropFields(*HOUR_KEY).alias("old")).join(
-        lines.select(*HOUR_KEY, F.struct("*").dropFields(*HOUR_KEY).alias("line")), HOUR_KEY, "full"
-    )
+    values = F.struct("*").dropFields(*HOUR_KEY)
+    stored = stored.select(*HOUR_KEY, values.alias("old"))
+    both = stored.join(lines.select(*HOUR_KEY, values.alias("line")), HOUR_KEY, "full")
     old, line = F.col("old"), F.col("line")
     outdated = F.struct("line.saved_at", "line.file_id") < F.struct("old.saved_at", "old.file_id")
     action = (

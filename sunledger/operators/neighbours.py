@@ -70,14 +70,10 @@ def nearest_sites(sites: DataFrame, count: int = 3, max_km: float = 30.0) -> Dat
 
 def _search_radii(cubes: DataFrame, listed: int, max_km: float) -> DataFrame:
     """Per place, a `radius` that holds its nearest `listed` sites, and the `level` to search."""
-    extents = [
-        bound(axis).alias(f"{bound.__name__}_{axis}") for axis in _AXES for bound in (F.min, F.max)
-    ]
-    full_cubes = (
-        cubes.groupBy(*_CUBE).agg(
-            F.count("*").alias("sites"), *extents
-        ).where(F.col("sites") >= listed)
-    )
+    lowest = [F.min(axis).alias(f"min_{axis}") for axis in _AXES]
+    highest = [F.max(axis).alias(f"max_{axis}") for axis in _AXES]
+    extents = cubes.groupBy(*_CUBE).agg(F.count("*").alias("sites"), *lowest, *highest)
+    full_cubes = extents.where(F.col("sites") >= listed)
 
     def farthest(axis: str) -> Column:
         return F.greatest(F.col(axis) - F.col(f"min_{axis}"), F.col(f"max_{axis}") - F.col(axis))

@@ -1,10 +1,12 @@
 """Measured output beside the weather of its hour."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions.clock import is_before
 from sunledger.functions.geometry import cos_degrees, panel_incidence, sin_degrees
 from sunledger.functions.measures import band_of_ten
 from sunledger.operators.climate import ratio_to_baseline
@@ -38,6 +40,10 @@ def suns() -> Column:
     return F.col("solarradiation") / 1000
 
 
+def split_name(first_test_day: date) -> Column:
+    return F.when(is_before(first_test_day), "train").otherwise("test")
+
+
 def current_readings(readings: DataFrame) -> DataFrame:
     """The last reading of each array and hour, even if its power is null."""
     rows = readings.select(*READING_KEY, "reading_id", "power_kw")

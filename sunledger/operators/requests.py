@@ -138,11 +138,8 @@ def backfill_ranges(history_hours: DataFrame, sites: DataFrame, through: date) -
         )
         .withColumn("end_date", F.coalesce(F.date_sub(next_complete, 1), F.lit(through)))
         .where(F.col("start_date") <= F.col("end_date"))
-        .select(
-            "location", "start_date", "end_date", "stored_hours", cost_of(billed_days()).alias(
-                "cost"
-            )
-        )
+        .select("location", "start_date", "end_date", "stored_hours")
+        .withColumn("cost", cost_of(billed_days()))
     )
 
 

@@ -1,6 +1,6 @@
 """How a fetch run went, worked out from its requests and stored responses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.urls import mask_keys, mask_keys_in_body
@@ -87,19 +87,18 @@ def key_coverage(requests: DataFrame, responses: DataFrame, defaults: list[str])
     is_own = F.col("key_name") == F.col("element")
     counts_for = F.when(is_total, asked).otherwise(F.array_intersect(asked, F.array("key_name")))
 
-    def add_up(condition, name):
+    def add_up(name: str, condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(name)).otherwise(0))
 
+    without = add_up("responses", is_total) - add_up("responses", is_own)
     return (
         keys.join(requests, "request_id")
         .withColumn("element", F.explode(counts_for))
         .groupBy("element")
         .agg(
-            add_up(is_total, "responses").alias("responses"),
-            (
-                add_up(is_total, "responses") - add_up(is_own, "responses")
-            ).alias("responses_without"),
-            add_up(is_total, "hours").alias("hours"),
-            add_up(is_own, "hours").alias("hours_with_value"),
+            add_up("responses", is_total).alias("responses"),
+            without.alias("responses_without"),
+            add_up("hours", is_total).alias("hours"),
+            add_up("hours", is_own).alias("hours_with_value"),
         )
     )

@@ -54,12 +54,14 @@ def monthly_quantiles(
 
 def daily_coverage(forecast_hours: DataFrame) -> DataFrame:
     """One summary per issue day: its rows, and sketches of its locations and location-hours."""
+
+    def sketch(*columns: str) -> Column:
+        return F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BITS)
+
     return forecast_hours.groupBy(F.to_date("issued_at").alias("issue_day")).agg(
         F.count("*").alias("row_count"),
-        F.hll_sketch_agg(F.xxhash64("location"), SKETCH_BITS).alias("locations"),
-        F.hll_sketch_agg(F.xxhash64("location", "date", "time"), SKETCH_BITS).alias(
-            "location_hours"
-        ),
+        sketch("location").alias("locations"),
+        sketch("location", "date", "time").alias("location_hours"),
     )
 
 

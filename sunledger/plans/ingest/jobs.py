@@ -28,7 +28,10 @@ def fetch_timelines(
     """
     tables = Tables(spark, data_dir)
     if key_file:
-        weather = service.HttpService(StoragePath(spark, key_file).read_text().strip(), connections)
+        access_key = StoragePath(spark, key_file).read_text().strip()
+        weather = service.HttpService(access_key, connections)
+        if not output:
+            raise ValueError("Paid answers need an output folder to be kept in")
     elif service_url != SERVICE_URL:
         raise ValueError(f"Calling {service_url} needs a key file")
     else:
@@ -52,22 +55,27 @@ def fetch_forecast_hours(
     Runs `fetch_timelines`, then decodes the stored answers into `hours`. A bad
     answer gives no hours, or fails the job if `strict`.
     """
-    folder = output_folder(spark, output)
-    responses = fetch_timelines(spark, data_dir, folder, key_file, service_url, connections)
+    responses = fetch_timelines(spark, data_dir, output, key_file, service_url, connections)
     hours = timeline.response_hours(responses, ["request_id", "location"], strict=strict)
-    columns = ["request_id", "pos", "location", *FORECAST_COLUMNS]
-    return join_lists(write_table(hours.select(*columns), f"{folder}/hours.parquet"))
+    hours = hours.select("request_id", "pos", "location", *FORECAST_COLUMNS)
+    return join_lists(write_table(hours, f"{output_folder(spark, output)}/hours.parquet"))
 
 
 def forecast_run_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    strict: bool = False,
+    run: str | None = None,
 ) -> DataFrame:
     """Report how every request ended, so that no failure goes unseen.
 
-    Writes every bad response to `quarantine`, and then fails if `strict` and there is one.
+    Responses come from `run`, the output folder of a fetch, if it is given. Writes
+    every bad one to `quarantine`, and then fails if `strict` and there is any.
     """
     tables = Tables(spark, data_dir)
-    judged = runs.verdicts(timeline.judge_responses(tables.documents("forecast_responses")))
+    responses = Tables(spark, run or data_dir).documents("forecast_responses")
+    judged = runs.verdicts(timeline.judge_responses(responses))
     judged = materialize(judged.dropDuplicates(["response_id"]))
     path = f"{output_folder(spark, output)}/quarantine.parquet"
     quarantine = write_table(runs.failures(judged), path)

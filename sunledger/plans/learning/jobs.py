@@ -32,10 +32,9 @@ _LABELLED = [*power.READING_KEY, "target"]
 def train_output_model(tables: Tables, before: date) -> SQLTransformer:
     """Fit the output model. Readings and history from `before` on are not even read."""
     readings, arrays, history = metering(tables)
-    earlier = readings.where(is_before(before)), arrays, history.where(
-        is_before(before, "datetime")
-    )
-    return output_recipe().fit(materialize(power.examples(*earlier)))
+    readings = readings.where(is_before(before))
+    history = history.where(is_before(before, "datetime"))
+    return output_recipe().fit(materialize(power.examples(readings, arrays, history)))
 
 
 def power_linear_model(

@@ -101,14 +101,12 @@ def stream_power_forecast(
     trains and saves one on the hours before `train_before`.
     """
     feed = _feed(spark, data_dir, output, every)
-    model = model or write_once(
-        spark, f"{feed.home}/model", lambda path: train_output_model(
-            feed.tables, train_before
-        ).save(path)
-    )
-    sink = PowerForecast(
-        spark, feed.home, SQLTransformer.load(model), feed.grain("forecast_hours")
-    )
+
+    def train(path: str) -> None:
+        train_output_model(feed.tables, train_before).save(path)
+
+    saved = SQLTransformer.load(model or write_once(spark, f"{feed.home}/model", train))
+    sink = PowerForecast(spark, feed.home, saved, feed.grain("forecast_hours"))
     feed.run(feed.stream("forecast_hours", *sink.COLUMNS), sink)
     return sink.predictions.read().drop("issued_at", "pos")
 

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.functions.clock import is_before
 from sunledger.models.gain import robust_gain
 from sunledger.operators import power
 from sunledger.operators.distributions import correlations
@@ -36,7 +35,7 @@ def power_training_table(
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     left_out, seen = F.col("left_out"), Observation()
     counters = [F.count_if(left_out == reason).alias(reason) for reason in power.LEFT_OUT_REASONS]
-    split = F.when(is_before(first_test_day), "train").otherwise("test")
+    split = power.split_name(first_test_day)
     examples = (
         power.screened_readings(*metering(tables))
         .observe(seen, F.count("*").alias("current"), *counters)

@@ -6,7 +6,6 @@ from sunledger.operators import compare, profile
 from sunledger.operators.distributions import distribution_shift
 from sunledger.operators.history import current_history
 from sunledger.schema import DEFAULT_ELEMENTS, FORECAST_COLUMNS, HISTORY_VALUES
-from sunledger.sources.folders import read_files
 from sunledger.sources.history_csv import table_shape
 from sunledger.sources.tables import Tables
 from sunledger.sources.workspace import output_folder, write_table
@@ -26,12 +25,8 @@ def compare_history_forecast(
     `forecast_files`. Writes each history file's size and headers as `shapes`.
     """
     tables = Tables(spark, data_dir)
-    history = read_files(spark, history_folder) if history_folder else tables.documents(
-        "history_files"
-    )
-    forecasts = read_files(spark, forecast_folder) if forecast_folder else tables.documents(
-        "forecast_files"
-    )
+    history = tables.files("history_files", history_folder)
+    forecasts = tables.files("forecast_files", forecast_folder)
     write_table(table_shape(history), f"{output_folder(spark, output)}/shapes.parquet")
     return compare.compare_columns(history, forecasts, rows)
 

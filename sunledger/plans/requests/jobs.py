@@ -36,16 +36,17 @@ def coalesce_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.coalesce_requests(Tables(spark, data_dir)["forecast_requests"])
 
 
-def resume_fetch_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def resume_fetch_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, run: str | None = None
+) -> DataFrame:
     """List the calls still to be made after a stop, so that none is paid for twice.
 
-    They are written as `forecast_requests`, which makes `output` the data folder
-    of the next fetch.
+    Responses come from `run`, the output folder of the stopped fetch, if it is
+    given. The calls are written as `forecast_requests`, which makes `output` the
+    data folder of the next fetch.
     """
-    tables = Tables(spark, data_dir)
-    pending = runs.pending_calls(
-        tables["forecast_requests"], tables.documents("forecast_responses")
-    )
+    responses = Tables(spark, run or data_dir).documents("forecast_responses")
+    pending = runs.pending_calls(Tables(spark, data_dir)["forecast_requests"], responses)
     stored = write_table(pending, f"{output_folder(spark, output)}/forecast_requests.parquet")
     return stored.select("request_id", "location", "start_date", "end_date", "requests", "attempts")
 

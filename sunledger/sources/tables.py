@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.schema import TABLES
 from sunledger.sources.filesystem import StoragePath
+from sunledger.sources.folders import read_files
 
 # Below this size, daily partitions would be files of a few megabytes at most.
 DAILY_PARTITIONS_FROM_BYTES = 4 * 1024**3
@@ -33,9 +34,12 @@ class Tables:
         Spark splits a scan by compressed size, which for text is a small part of the work.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        return self[name].repartition(cores) if self._size(name) < cores * SPLIT_BYTES else self[
-            name
-        ]
+        too_few_splits = self._size(name) < cores * SPLIT_BYTES
+        return self[name].repartition(cores) if too_few_splits else self[name]
+
+    def files(self, name: str, folder: str | None) -> DataFrame:
+        """The files in `folder` if one is given, else those archived in the table."""
+        return read_files(self.spark, folder) if folder else self.documents(name)
 
     def require(self, name: str, columns: Iterable[str]) -> None:
         """Fail unless the stored table has these columns, which would otherwise read as null."""

@@ -28,7 +28,7 @@ class Feed:
     """The input and saved progress of one streaming job, which owns the folder `home`.
 
     What has landed so far is taken in about `batches` batches. With `every`, such
-    as "5 minutes", the job then keeps watching for new files instead of ending.
+    as "5 minutes", the job instead keeps running and takes all new files each time.
     """
 
     tables: Tables
@@ -52,15 +52,12 @@ class Feed:
         if not StoragePath(spark, folder).is_folder():
             split = partial(self._write_pieces, rows, ARRIVAL_ORDER[name], columns)
             folder = write_once(spark, f"{self.home}/landing/{name}", split)
-        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-        return (
-            spark.readStream.schema(rows.schema)
-            .option("maxFilesPerTrigger", max(ceil(files / self.batches), 1))
-            # By default, files that were last modified a week before the newest are skipped.
-            .option("maxFileAge", "36500d")
-            .parquet(folder)
-            .select(*columns)
-        )
+        # By default, files that were last modified a week before the newest are skipped.
+        reader = spark.readStream.schema(rows.schema).option("maxFileAge", "36500d")
+        if not self.every:
+            files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+            reader = reader.option("maxFilesPerTrigger", max(ceil(files / self.batches), 1))
+        return reader.parquet(folder).select(*columns)
 
     def run(self, stream: DataFrame, sink: Sink) -> None:
         """Give the sink each batch, resuming after the last one that it completed."""

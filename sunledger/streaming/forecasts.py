@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import hour_number, hours_between
@@ -81,8 +81,8 @@ class SolarOutlook:
         complete = days.where(F.size("hours") >= HOURS_OF_A_FULL_DAY)
         insolation = F.aggregate("hours.solarradiation", F.lit(0.0), lambda a, b: a + b) / 1000
 
-        def of_rank(rank: int, value):
-            return F.max(F.when(F.col("rank") == rank, value))
+        def of_rank(rank: int, name: str) -> Column:
+            return F.max(F.when(F.col("rank") == rank, F.col(name)))
 
         newest_two = top_rows(
             complete.select(*SNAPSHOT, "date", insolation.alias("insolation")),
@@ -91,9 +91,9 @@ class SolarOutlook:
             2,
         )
         estimates = newest_two.groupBy(*day).agg(
-            of_rank(1, F.col("snapshot_id")).alias("snapshot_id"),
-            of_rank(1, F.col("insolation")).alias("insolation_kwh_m2"),
-            of_rank(2, F.col("insolation")).alias("previous_kwh_m2"),
+            of_rank(1, "snapshot_id").alias("snapshot_id"),
+            of_rank(1, "insolation").alias("insolation_kwh_m2"),
+            of_rank(2, "insolation").alias("previous_kwh_m2"),
         )
         return complete.groupBy(*day).agg(F.count("*").alias("snapshots")).join(estimates, day)
 
@@ -184,8 +184,6 @@ class Verification:
         )
         error = F.col("forecast_radiation") - F.col("observed_radiation")
         matches = forecasts.join(observations, HOUR_KEY).select(
-            *ROW_KEY, *HOUR_KEY, "row_id", "forecast_radiation", "observed_radiation", error.alias(
-                "error"
-            )
+            *ROW_KEY, *HOUR_KEY, "row_id", "forecast_radiation", "observed_radiation"
         )
-        self.matches.replace(periods, matches)
+        self.matches.replace(periods, matches.withColumn("error", error))

@@ -175,9 +175,8 @@ def _history(rng):
                         "stations": rng.choice(stations) if number < 6 else None,
                     }
                 )
-    repeated_times = [(BUSY, datetime(2023, 11, 5, 1))] * 300 + [
-        ("Isle,XD", datetime(2024, 4, 7, 1))
-    ] * 6
+    repeated_times = [(BUSY, datetime(2023, 11, 5, 1))] * 300
+    repeated_times += [("Isle,XD", datetime(2024, 4, 7, 1))] * 6
     rows += [{**_weather(rng), "name": name, "datetime": moment} for name, moment in repeated_times]
     rng.shuffle(rows)
     return [
@@ -275,9 +274,9 @@ def _responses(rng, requests):
             "response_id": i,
             "request_id": rng.randrange(requests + 5),
             "location": rng.choice(LOCATIONS),
-            "fetched_at": _hours_of(rng.choice(DAYS))[0] + rng.choice(
-                [0, 2, 2.5, 23.99, 25]
-            ) * HOUR,
+            "fetched_at": (
+                _hours_of(rng.choice(DAYS))[0] + rng.choice([0, 2, 2.5, 23.99, 25]) * HOUR
+            ),
             "elapsed_ms": _maybe(rng, rng.randrange(30_000), 0.3),
             "status": rng.choice([200] * 20 + [None, 399, 400, 429, 599, 600]),
             "body": body,
@@ -328,9 +327,8 @@ def _csv_texts(rng):
                 moment if name == "datetime" else rng.choice(numbers if name in MEASURES else words)
                 for name in header
             )
-            lines += rng.choices(
-                [[line], ["", line], [line + ","], [line[:-9]], [" "]], [20, 1, 1, 1, 1]
-            )[0]
+            variants = [[line], ["", line], [line + ","], [line[:-9]], [" "]]
+            lines += rng.choices(variants, [20, 1, 1, 1, 1])[0]
         end = rng.choice(["\n", "\r\n"])
         return rng.choice(["", "\ufeff", "\ufeff" + end]) + end.join(lines) + rng.choice(["", end])
 

@@ -33,9 +33,8 @@ def ridge(rows, penalty=0.01, predictors=PREDICTORS):
 
 
 def errors(model, rows):
-    return model["intercept"] + sum(
-        model[name] * rows[name] for name in PREDICTORS
-    ) - rows["target"]
+    predicted = model["intercept"] + sum(model[name] * rows[name] for name in PREDICTORS)
+    return predicted - rows["target"]
 
 
 def rmse(model, rows):

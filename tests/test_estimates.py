@@ -145,9 +145,8 @@ def test_analog_search_across_many_cells(spark, monkeypatch):
     rng = np.random.default_rng(0)
 
     def some_days(count, first_day):
-        values = rng.normal(size=(count, 3)) @ rng.normal(size=(3, 10)) * (
-            rng.random((count, 1)) > 0.33
-        )
+        values = rng.normal(size=(count, 3)) @ rng.normal(size=(3, 10))
+        values *= rng.random((count, 1)) > 0.33
         dates = [first_day + timedelta(i * i // count) for i in range(count)]
         return pd.DataFrame(
             {"location": map(str, range(count)), "date": dates, "profile": list(values)}

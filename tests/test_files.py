@@ -68,9 +68,8 @@ def test_a_folder_of_forecasts_is_loaded_and_bad_files_quarantined(spark, tmp_pa
     stored = spark.read.parquet(f"{tmp_path}/out/forecasts.parquet")
     assert values_of(stored, "temp", "dew", "stations", "preciptype") == [(None, 1.0, [], None)]
     assert dict(stored.dtypes)["preciptype"] == "array<string>"
-    assert values_of(
-        spark.read.parquet(f"{tmp_path}/out/quarantine.parquet"), "file_name", "reason"
-    ) == [
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine.parquet")
+    assert values_of(quarantine, "file_name", "reason") == [
         ("cut", "invalid_json"),
         ("object", "not_an_array_of_objects"),
     ]
@@ -120,9 +119,8 @@ def test_a_save_replaces_the_one_before(spark, odd, tmp_path, indent, bundled):
 def test_clean_and_quarantined_history_add_up(spark, odd, tmp_path):
     problems = validate_history_ranges(spark, odd, str(tmp_path))
     clean, faulty = (
-        values_of(
-            spark.read.parquet(f"{tmp_path}/{name}.parquet"), "row_id"
-        ) for name in ("clean", "quarantine")
+        values_of(spark.read.parquet(f"{tmp_path}/{name}.parquet"), "row_id")
+        for name in ("clean", "quarantine")
     )
     assert faulty == values_of(problems.select("row_id").distinct(), "row_id")
     assert sorted(clean + faulty) == sorted(zip(query(odd, "FROM history_hours").row_id))

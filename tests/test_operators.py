@@ -48,18 +48,16 @@ def test_runs_do_not_depend_on_block_boundaries(spark, configure, block_hours):
     configure({settings.BLOCK_HOURS: block_hours})
     rng, moment, state, run, rows = random.Random(1), datetime(1969, 12, 20), None, 0, []
     for _ in range(600):
-        step, next_state = rng.choices([1, 2, 3, 40], [20, 4, 1, 1])[0], rng.choice(
-            [state] * 12 + ["a", "b", None]
-        )
+        step = rng.choices([1, 2, 3, 40], [20, 4, 1, 1])[0]
+        next_state = rng.choice([state] * 12 + ["a", "b", None])
         run += step > 2 or next_state != state
         moment, state = moment + timedelta(hours=step), next_state
         rows.append((run, moment, state))
     members = [list(group) for _, group in groupby(rows, key=lambda row: row[0])]
     expected = [(m[0][1], m[-1][1], len(m), m[0][2]) for m in members if len(m) >= 3]
 
-    frame = small_table(
-        spark, rows, "run int, ts timestamp_ntz, state string"
-    ).selectExpr("1 AS key", "ts", "state")
+    frame = small_table(spark, rows, "run int, ts timestamp_ntz, state string")
+    frame = frame.selectExpr("1 AS key", "ts", "state")
     found = find_runs(in_blocks(frame), ["key"], same=["state"], max_step=2, min_hours=3)
     assert values_of(found, "start_ts", "end_ts", "hours", "state") == expected
 

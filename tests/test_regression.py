@@ -120,9 +120,8 @@ def test_day_ahead_power_beats_the_mean(spark, fleet, split):
     train, test = split
     rows = pandas_of(jobs.day_ahead_power_forecast(spark, fleet)).dropna()
     rows = rows.merge(test, on=READING).merge(query(fleet, "FROM pv_arrays"), on="array_id")
-    assert relative_error(
-        rows.predicted_kw / rows.capacity_kw, rows.target, train.target.mean()
-    ) < 0.5
+    error = relative_error(rows.predicted_kw / rows.capacity_kw, rows.target, train.target.mean())
+    assert error < 0.5
 
 
 def test_daily_energy_error_adds_up_the_hours_that_have_both(spark, fleet, tmp_path):
@@ -176,9 +175,8 @@ def test_corrected_radiation_beats_the_raw_forecast(spark, fleet):
     )
     assert rows[wanted.columns].equals(wanted)
     assert (rows.corrected_radiation >= 0).all()
-    assert relative_error(
-        rows.corrected_radiation, rows.observed_radiation, rows.raw_radiation
-    ) < 0.7
+    error = relative_error(rows.corrected_radiation, rows.observed_radiation, rows.raw_radiation)
+    assert error < 0.7
 
 
 def test_missing_radiation_is_estimated(spark, fleet):
@@ -191,9 +189,8 @@ def test_missing_radiation_is_estimated(spark, fleet):
     teaches = cases.solarradiation.notna() & (cases.ts < TEST_START)
     assert rows[cases.columns].equals(cases[~teaches].reset_index(drop=True))
     assert rows.estimate.between(0, 1500).all()
-    assert relative_error(
-        rows.estimate, rows.solarradiation, cases.solarradiation[teaches].mean()
-    ) < 0.1
+    error = relative_error(rows.estimate, rows.solarradiation, cases.solarradiation[teaches].mean())
+    assert error < 0.1
 
 
 @pytest.mark.parametrize(

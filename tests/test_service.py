@@ -2,6 +2,7 @@
 
 import io
 import json
+import time
 import urllib.error
 import urllib.request
 from datetime import date, datetime
@@ -99,10 +100,13 @@ def test_an_error_status_is_an_answer(monkeypatch):
     assert http_get("https://example.invalid/", 30) == (429, "später")
 
 
-def test_nothing_is_sent_without_a_key(spark, odd, tmp_path):
+def test_nothing_is_sent_without_a_key_or_a_place_for_the_answers(spark, odd, tmp_path):
     (tmp_path / "key").write_text("\n")
     with pytest.raises(ValueError, match="access key"):
         jobs.fetch_forecast_hours(spark, odd, key_file=str(tmp_path / "key"))
+    (tmp_path / "key").write_text("MADEUP8")
+    with pytest.raises(ValueError, match="output folder"):
+        jobs.fetch_forecast_hours(spark, odd, key_file=str(tmp_path / "key"))
     with pytest.raises(ValueError, match="key file"):
         jobs.fetch_forecast_hours(spark, odd, service_url="https://example.invalid/")
 
@@ -112,7 +116,7 @@ def test_the_key_file_is_used_and_kept_out_of_stored_errors(spark, tmp_path):
     data = write_tables(tmp_path / "data", forecast_requests=[request(1, horizon_days=1)])
     (tmp_path / "key").write_text("MADEUP9\n")
     stored = jobs.fetch_timelines(
-        spark, data, key_file=f"{tmp_path}/key", service_url=tmp_path.as_uri()
+        spark, data, f"{tmp_path}/out", key_file=f"{tmp_path}/key", service_url=tmp_path.as_uri()
     )
     [(error,)] = values_of(stored, "error")
     assert "key=***" in error
@@ -170,3 +174,26 @@ def test_planned_calls_are_the_next_request_table(spark, odd, tmp_path, job):
         planned, "start_date", "end_date"
     )
     assert calls.dropna().select("request_id").distinct().count() == planned.count() > 0
+
+
+def test_a_stopped_fetch_keeps_its_answers_and_is_resumed(spark, tmp_path):
+    stored = tmp_path / "run" / "forecast_responses.parquet"
+
+    def transport(url, timeout):
+        if "/0/" in url:
+            deadline = time.monotonic() + 60
+            while not any(stored.glob("part-*")) and time.monotonic() < deadline:
+                time.sleep(0.1)
+            raise SystemExit("simulated stop")
+        return 200, '{"days": []}'
+
+    asked = [request(i, str(i), horizon_days=1) for i in range(20)]
+    calls = requests.build_requests(frame(spark, "forecast_requests", asked))
+    with pytest.raises(Exception, match="simulated stop"):
+        fetch_timelines(calls, HttpService(KEY, connections=2, transport=transport), str(stored))
+
+    data = write_tables(tmp_path / "data", forecast_requests=asked)
+    answered = values_of(spark.read.parquet(str(stored)), "request_id")
+    pending = values_of(resume_fetch_run(spark, data, run=str(stored.parent)), "request_id")
+    assert answered
+    assert sorted(answered + pending) == [(i,) for i in range(20)]

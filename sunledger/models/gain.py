@@ -44,6 +44,7 @@ def robust_gain(sunny_hours: DataFrame, min_hours: int = 10) -> DataFrame:
         parts.groupBy("array_id")
         .agg(
             F.sum("hours").alias("hours"),
+            F.collect_list("part").alias("parts"),
             (F.sum("xy") / F.sum("xx")).alias("plain_gain"),
             F.min("gain").alias("low"),
             (F.max("gain") - F.min("gain")).alias("width"),
@@ -76,8 +77,9 @@ def _narrow(arrays: DataFrame, parts: DataFrame) -> DataFrame:
     """Keep the section of each open range in which the slope changes sign."""
     section = F.col("width") / SECTIONS
     miss = F.col("y") - (F.col("low") + F.col("cut") * section) * F.col("x")
+    open_parts = arrays.where(F.col("width") > TOLERANCE).withColumn("part", F.explode("parts"))
     passed = (
-        parts.join(arrays.where(F.col("width") > TOLERANCE), "array_id")
+        parts.join(open_parts, ["array_id", "part"])
         .select("array_id", "low", "width", F.inline("pairs"))
         .withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(SECTIONS - 1))))
         .groupBy("array_id", "cut")

@@ -3,16 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.measures import root_mean_square
 from sunledger.models.regression import predict
+from sunledger.operators.history import HOUR_KEY
 from sunledger.operators.power import READING_KEY, current_readings, has_capacity
 from sunledger.sources.workspace import materialize
 
 # Errors are gathered in this many bands of predicted output.
 ERROR_BANDS = 10
+# In calibration, the fleet's factor weighs as much as this many hours at rated power.
+PRIOR_HOURS = 10
 # A location's arrays are spread over the tasks in groups of about this size.
 ARRAYS_PER_GROUP = 256
 
@@ -63,23 +66,47 @@ def prediction_intervals(
     return predict(model, rows).select(*rows.columns, *bounds)
 
 
-def array_power(scored: DataFrame, arrays: DataFrame) -> DataFrame:
-    """Turn the predicted output share of each location and hour into kW for each rated array.
+def calibrate_arrays(arrays: DataFrame, examples: DataFrame, scored: DataFrame) -> DataFrame:
+    """Give each rated array the `factor` by which its output exceeded the earlier `scored` hours.
+
+    A model of observed weather inherits the bias of the forecasts it is applied
+    to, and knows nothing of single arrays. The factor corrects both. It is drawn
+    towards the fleet's where an array has few hours, and outages do not count.
+    """
+    sums = materialize(
+        examples.where(F.col("target") > 0)
+        .join(scored.dropna(subset="predicted"), HOUR_KEY)
+        .groupBy("array_id")
+        .agg(
+            F.sum(F.least("target", F.lit(1.0))).alias("made"), F.sum("predicted").alias("expected")
+        )
+    )
+
+    def ratio(made: Column | str, expected: Column | str, prior: float) -> Column:
+        return (F.zeroifnull(made) + prior * PRIOR_HOURS) / (F.zeroifnull(expected) + PRIOR_HOURS)
+
+    fleet = sums.agg(ratio(F.sum("made"), F.sum("expected"), 1.0)).first()[0]
+    rated = arrays.where(has_capacity()).join(sums, "array_id", "left")
+    return rated.select(*arrays.columns, ratio("made", "expected", fleet).alias("factor"))
+
+
+def array_power(scored: DataFrame, calibrated: DataFrame) -> DataFrame:
+    """Turn the predicted output share of each location and hour into kW for each of its arrays.
 
     This join multiplies rows, which Spark cannot see from the size of its inputs.
     A location with many arrays is therefore cut into groups that each get a copy
     of its hours.
     """
-    rated = arrays.where(has_capacity())
     groups = F.ceil(F.count("*") / ARRAYS_PER_GROUP).alias("groups")
-    locations = materialize(rated.groupBy("location").agg(groups))
-    grouped = rated.join(locations, "location").withColumn(
+    locations = materialize(calibrated.groupBy("location").agg(groups))
+    grouped = calibrated.join(locations, "location").withColumn(
         "group", F.pmod(F.xxhash64("array_id"), F.col("groups"))
     )
     copies = scored.join(locations, "location").withColumn(
         "group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
     )
-    power = F.col("predicted") * F.col("capacity_kw")
+    share = F.col("predicted") * F.col("factor")
+    power = F.when(share > 1, 1.0).otherwise(share) * F.col("capacity_kw")
     return grouped.join(copies, ["location", "group"]).select(
         *READING_KEY, "snapshot_id", power.alias("predicted_kw")
     )

@@ -2,11 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.rows import row_per_name
-
 # An export starts with the place and the time; the columns after these hold values.
 KEY_COLUMNS = 2
 
@@ -18,19 +16,19 @@ def value_columns(frame: DataFrame, skip: int = KEY_COLUMNS) -> DataFrame:
 
 def column_profile(frame: DataFrame) -> DataFrame:
     """Each column's position, type and number of values, from one scan."""
-    types = dict(frame.dtypes)
-    counts = F.struct(*[F.count(name).alias(name) for name in types])
-    described = row_per_name(
-        "column_name",
-        types,
-        lambda name: {
-            "position": F.lit(frame.columns.index(name)),
-            "data_type": F.lit(types[name]),
-            "row_count": F.col("rows"),
-            "non_null": F.col("counts")[name],
-        },
+    names, types = map(list, zip(*frame.dtypes))
+    position = F.col("position")
+    return (
+        frame.agg(F.count("*").alias("row_count"), _value_counts(names).alias("counts"))
+        .select("row_count", F.posexplode("counts").alias("position", "non_null"))
+        .select(
+            F.lit(names)[position].alias("column_name"),
+            position,
+            F.lit(types)[position].alias("data_type"),
+            "row_count",
+            "non_null",
+        )
     )
-    return frame.agg(F.count("*").alias("rows"), counts.alias("counts")).select(described)
 
 
 def match_columns(history: DataFrame, forecast: DataFrame) -> DataFrame:
@@ -42,23 +40,24 @@ def match_columns(history: DataFrame, forecast: DataFrame) -> DataFrame:
     names = value_columns(history).columns
     shared = [name for name in names if name in forecast.columns]
 
-    def value_counts(frame: DataFrame, location: str, columns: Sequence[str], side: str):
-        counts = F.struct(*[F.count(name).alias(name) for name in columns])
+    def counts_by(frame: DataFrame, location: str, columns: list[str], side: str) -> DataFrame:
+        counts = F.map_from_arrays(F.lit(columns).cast("array<string>"), _value_counts(columns))
         return frame.groupBy(F.col(location).alias("location")).agg(counts.alias(side))
 
-    def describe(name: str):
-        in_forecast = F.zeroifnull(F.col("forecast")[name]) if name in shared else F.lit(None)
-        return {
-            "position": F.lit(history.columns.index(name)),
-            "status": F.lit("shared" if name in shared else "missing"),
-            "history_values": F.col("history")[name],
-            "forecast_values": in_forecast.cast("bigint"),
-        }
-
+    name = F.col("column_name")
+    is_shared = name.isin(shared)
     return (
-        value_counts(history.dropna(subset="name"), "name", names, "history")
-        .join(value_counts(forecast, "location", shared, "forecast"), "location", "left")
-        .select("location", row_per_name("column_name", names, describe))
+        counts_by(history.dropna(subset="name"), "name", names, "history")
+        .join(counts_by(forecast, "location", shared, "forecast"), "location", "left")
+        .select("*", F.posexplode("history").alias("index", "column_name", "history_values"))
+        .select(
+            "location",
+            name,
+            (F.col("index") + KEY_COLUMNS).alias("position"),
+            F.when(is_shared, "shared").otherwise("missing").alias("status"),
+            "history_values",
+            F.when(is_shared, F.zeroifnull(F.col("forecast")[name])).alias("forecast_values"),
+        )
     )
 
 
@@ -77,3 +76,7 @@ def shared_columns(history: DataFrame, forecast: DataFrame) -> DataFrame:
 
     values = side(history, "history").where(F.col("position") >= KEY_COLUMNS)
     return values.join(side(forecast, "forecast").drop("position"), "column_name")
+
+
+def _value_counts(columns: Sequence[str]) -> Column:
+    return F.array(*map(F.count, columns))

@@ -13,6 +13,7 @@ from sunledger.functions.clock import is_before
 from sunledger.models import baseline, radiation
 from sunledger.models.output import (
     array_power,
+    calibrate_arrays,
     daily_energy_error,
     daily_energy_forecast,
     holdout_report,
@@ -29,12 +30,12 @@ from sunledger.sources.workspace import materialize, output_folder, write_table
 _LABELLED = [*power.READING_KEY, "target"]
 
 
-def train_output_model(tables: Tables, before: date) -> SQLTransformer:
-    """Fit the output model. Readings and history from `before` on are not even read."""
+def examples_before(tables: Tables, day: date) -> DataFrame:
+    """The stored training examples. Readings and history from `day` on are not even read."""
     readings, arrays, history = metering(tables)
-    readings = readings.where(is_before(before))
-    history = history.where(is_before(before, "datetime"))
-    return output_recipe().fit(materialize(power.examples(readings, arrays, history)))
+    readings = readings.where(is_before(day))
+    history = history.where(is_before(day, "datetime"))
+    return materialize(power.examples(readings, arrays, history))
 
 
 def power_linear_model(
@@ -119,16 +120,23 @@ def day_ahead_power_forecast(
 ) -> DataFrame:
     """Predict every array's hourly power from `first_day` on, from the forecast of the day before.
 
-    Writes the `model`, `hourly_power` and `daily_energy`.
+    Writes the `model`, each array's `calibration` on the days before, `hourly_power`
+    and `daily_energy`.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     tables.require("history_hours", PREDICTORS)
     tables.require("forecast_hours", PREDICTORS)
-    train_output_model(tables, first_day).save(f"{folder}/model")
+    training = examples_before(tables, first_day)
+    output_recipe().fit(training).save(f"{folder}/model")
 
-    coming = tables["forecast_hours"].where(F.col("date") >= first_day)
-    scored = predict(SQLTransformer.load(f"{folder}/model"), day_ahead_forecast(coming, PREDICTORS))
-    hourly = write_table(array_power(scored, tables["pv_arrays"]), f"{folder}/hourly_power.parquet")
+    model, earlier = SQLTransformer.load(f"{folder}/model"), F.col("date") < first_day
+    past, coming = (
+        predict(model, day_ahead_forecast(tables["forecast_hours"].where(dates), PREDICTORS))
+        for dates in (earlier, ~earlier)
+    )
+    arrays = calibrate_arrays(tables["pv_arrays"], training, past)
+    arrays = write_table(arrays, f"{folder}/calibration.parquet")
+    hourly = write_table(array_power(coming, arrays), f"{folder}/hourly_power.parquet")
     write_table(daily_energy_forecast(hourly), f"{folder}/daily_energy.parquet")
     return hourly
 

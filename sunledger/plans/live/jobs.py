@@ -10,7 +10,8 @@ from datetime import date
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.plans.learning.jobs import train_output_model
+from sunledger.models.regression import output_recipe
+from sunledger.plans.learning.jobs import examples_before
 from sunledger.plans.power.jobs import FIRST_TEST_DAY
 from sunledger.sources.tables import Tables
 from sunledger.sources.versions import write_once
@@ -20,6 +21,17 @@ from sunledger.streaming.energy import DailyEnergy
 from sunledger.streaming.feed import Feed
 from sunledger.streaming.forecasts import Freshness, PowerForecast, SolarOutlook, Verification
 from sunledger.streaming.responses import ResponseIngest, ServiceHealth
+from sunledger.streaming.spend import DailySpend
+
+
+def stream_daily_spend(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep the fleet's `daily_spend` on the weather service current, so a runaway client shows."""
+    feed = _feed(spark, data_dir, output, every)
+    sink = DailySpend(spark, feed.home)
+    feed.run(sink.totals(feed.stream("forecast_requests")), sink)
+    return sink.days.read()
 
 
 def stream_ingest_responses(
@@ -103,7 +115,7 @@ def stream_power_forecast(
     feed = _feed(spark, data_dir, output, every)
 
     def train(path: str) -> None:
-        train_output_model(feed.tables, train_before).save(path)
+        output_recipe().fit(examples_before(feed.tables, train_before)).save(path)
 
     saved = SQLTransformer.load(model or write_once(spark, f"{feed.home}/model", train))
     sink = PowerForecast(spark, feed.home, saved, feed.grain("forecast_hours"))

@@ -11,9 +11,23 @@ UNKNOWN_LOCATION = "unknown"
 FILE_LABEL = ("file_id", "location", "saved_at", "file_name")
 FILE_LABEL_SCHEMA = "file_id bigint, location string, saved_at timestamp_ntz, file_name string"
 
+# One process lists a folder and holds the listing, so a folder cannot grow with the data.
+MAX_UNPACKED_FILES = 10_000
+
 _INDEX = "index.parquet"
 
 
+def unpack(archived: DataFrame, folder: str) -> DataFrame:
+    """Put archived files where a person can open them, and read them from there.
+
+    An archive of more than `MAX_UNPACKED_FILES` is read where it is, with the same result.
+    """
+    if archived.count() > MAX_UNPACKED_FILES:
+        return archived
+    write_files(archived, folder)
+    return read_files(archived.sparkSession, folder)
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's content as a file of its own, with an index of the other columns.
 

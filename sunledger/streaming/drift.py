@@ -25,7 +25,7 @@ from sunledger.streaming.upserts import upsert
 
 @dataclass(frozen=True)
 class DriftPolicy:
-    """A model has drifted when its live error exceeds its accepted error by `tolerance`.
+    """A model has drifted when its live error exceeds its best so far by `tolerance`.
 
     Errors are measured on the last `test_days` and need `min_examples` hours. A
     challenger learns from the `training_days` before them.
@@ -48,12 +48,12 @@ class Decision:
     live_mae: float | None = None
     challenger_mae: float | None = None
     model_version: int = 0
-    accepted_mae: float | None = None
+    best_mae: float | None = None
     model_folder: str | None = None
 
     SCHEMA = (
         "batch_id bigint, through date, action string, test_examples bigint, live_mae double, "
-        "challenger_mae double, model_version int, accepted_mae double, model_folder string"
+        "challenger_mae double, model_version int, best_mae double, model_folder string"
     )
 
 
@@ -106,15 +106,16 @@ class DriftWatch:
             through,
             test_examples=test.count(),
             model_version=last.model_version,
-            accepted_mae=last.accepted_mae,
+            best_mae=last.best_mae,
             model_folder=last.model_folder,
         )
         if decision.test_examples < policy.min_examples:
             return decision
         if champion:
             decision = replace(decision, live_mae=_mae(champion, test))
-            if decision.live_mae <= (1 + policy.tolerance) * last.accepted_mae:
-                return replace(decision, action="kept")
+            if decision.live_mae <= (1 + policy.tolerance) * last.best_mae:
+                best = min(decision.live_mae, last.best_mae)
+                return replace(decision, action="kept", best_mae=best)
         if training.count() < policy.min_examples:
             return decision
 
@@ -148,7 +149,7 @@ class DriftWatch:
             decision,
             action="promoted" if decision.model_folder else "trained",
             model_version=version,
-            accepted_mae=decision.challenger_mae,
+            best_mae=decision.challenger_mae,
             model_folder=folder,
         )
 

@@ -16,6 +16,7 @@ Sink = Callable[[DataFrame, int], None]
 
 # The id that follows the order in which each table's rows arrived.
 ARRIVAL_ORDER = {
+    "forecast_requests": "request_id",
     "forecast_responses": "response_id",
     "forecast_hours": "snapshot_id",
     "history_hours": "row_id",
@@ -63,7 +64,7 @@ class Feed:
         """Give the sink each batch, resuming after the last one that it completed."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         progress = StoragePath(self.tables.spark, f"{self.home}/progress")
-        writer = stream.writeStream.option("checkpointLocation", str(progress))
+        writer = stream.writeStream.outputMode("update").option("checkpointLocation", str(progress))
         writer.foreachBatch(sink).trigger(**trigger).start().awaitTermination()
         if not (progress / "commits").names():
             # Nothing has landed yet. An empty batch still creates the sink's tables.

@@ -75,6 +75,14 @@ def test_a_folder_of_forecasts_is_loaded_and_bad_files_quarantined(spark, tmp_pa
     ]
 
 
+@pytest.mark.parametrize("job", [jobs.load_history_csv, jobs.load_forecast_json])
+def test_a_large_archive_is_loaded_without_unpacking_it(spark, odd, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("sunledger.sources.folders.MAX_UNPACKED_FILES", 5)
+    loaded = job(spark, odd, str(tmp_path))
+    assert_same_rows(loaded.toArrow(), run_sql(odd, statements()[job.__name__]))
+    assert not (tmp_path / "unpacked").exists()
+
+
 def test_two_folders_are_compared_by_position(spark, tmp_path):
     put(tmp_path / "history" / "export.csv", EXPORT)
     put(tmp_path / "forecast" / "old.json", '[{"Temp": 0}]', modified=1)

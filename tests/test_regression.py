@@ -132,6 +132,8 @@ def test_daily_energy_error_adds_up_the_hours_that_have_both(spark, fleet, tmp_p
     assert list(days.hours) == list(misses.size())
     assert list(days.error_kwh) == pytest.approx(list(misses.sum()))
     assert abs(days.error_kwh.sum()) < 0.2 * days.metered_kwh.sum()
+    capacity = days.array_id.map(query(fleet, "FROM pv_arrays").set_index("array_id").capacity_kw)
+    assert abs((days.error_kwh / capacity).sum()) < 0.05 * (days.metered_kwh / capacity).sum()
 
 
 @pytest.mark.parametrize("table", ["history_hours", "forecast_hours"])

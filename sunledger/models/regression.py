@@ -53,7 +53,8 @@ class Recipe:
         cases = prepared.select(features.alias("features"), F.expr(self.label).alias("label"))
         fitted = LinearRegression(solver="normal", regParam=PENALTY).fit(cases)
         weights = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
-        return " + ".join(f"{w!r}D * ({term})" for w, term in zip(weights, ["1", *self.features]))
+        # Six decimals drop the noise that depends on the order in which tasks finish.
+        return " + ".join(f"{w:.6f}D * ({term})" for w, term in zip(weights, ["1", *self.features]))
 
 
 def predict(model: SQLTransformer, rows: DataFrame) -> DataFrame:

@@ -62,16 +62,13 @@ def fold_earlier_rows(
         .groupBy(*slice_keys)
         .agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
     )
-    earlier_slices = _earlier(keys, sliced_by)
-    carried = [
-        f.aggregate(F.col(name)).over(earlier_slices).alias(name) for name, f in folds.items()
-    ]
-    earlier = _earlier(slice_keys, order)
+    earlier_slices, earlier = _earlier(keys, sliced_by), _earlier(slice_keys, order)
+    carried = F.struct(
+        *[f.aggregate(F.col(name)).over(earlier_slices).alias(name) for name, f in folds.items()]
+    )
     return (
         frame.withColumns({name: f.aggregate(f.value).over(earlier) for name, f in folds.items()})
-        .join(
-            summaries.select(*slice_keys, F.struct(*carried).alias("carried")), slice_keys, "left"
-        )
+        .join(summaries.select(*slice_keys, carried.alias("carried")), slice_keys, "left")
         .select(
             *frame.columns,
             *[

@@ -8,6 +8,8 @@ def start_session(name: str = "sunledger") -> SparkSession:
     return (
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
+        # Split a skewed join even where the next step then needs a shuffle of its own.
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         # Recording the Python call site of every column makes wide plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunledger import settings
 from sunledger.functions.clock import hour_on, midnight
 from sunledger.operators.history import HOUR_KEY
 from sunledger.operators.newest import newest
@@ -68,11 +69,19 @@ def predicted_hours(forecast_hours: DataFrame, columns: Sequence[str]) -> DataFr
 def rows_of_snapshots(forecast_hours: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each row of the given snapshots once.
 
-    Copies are dropped by another key than the join's, which leaves Spark free to
-    split the join where one snapshot has very many of them.
+    Choosing the snapshots first leaves few rows to drop copies from. But if any
+    snapshot has more rows than a task should take, copies go before the join.
     """
-    wanted = forecast_hours.join(snapshots, SNAPSHOT, "left_semi")
-    return newest(wanted, ROW_KEY, ["issued_at"]).select(*forecast_hours.columns)
+    sizes = forecast_hours.groupBy("snapshot_id").count()
+    oversized = sizes.where(F.col("count") > settings.slice_rows(forecast_hours.sparkSession))
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        return rows.join(snapshots, SNAPSHOT, "left_semi").select(*rows.columns)
+
+    def once(rows: DataFrame) -> DataFrame:
+        return newest(rows, ROW_KEY, ["issued_at"])
+
+    return once(chosen(forecast_hours)) if oversized.isEmpty() else chosen(once(forecast_hours))
 
 
 def newest_snapshots(forecast_hours: DataFrame) -> DataFrame:

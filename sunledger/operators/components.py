@@ -7,25 +7,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.sources.workspace import materialize
+from sunledger.sources.workspace import Store, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store = materialize) -> DataFrame:
     """Label every `node` of the edges `(a, b)` with a `component`, which is one of its nodes.
 
     In each step every node merges into the node with the lowest hash that it is
     known to reach, which includes all its neighbours. Fresh hashes shrink the graph
     by a constant factor per step whatever its shape, so even a long chain takes a
     logarithmic number of steps. Nodes linked only to themselves are left out.
+    The result reads the steps, which are kept by `store`.
     """
     merges = []
-    edges = _simple_edges(edges)
+    edges = store(_simple_edges(edges))
     for step in count():
         if edges.isEmpty():
             break
-        merged = materialize(_lowest_reached(edges, step))
+        merged = store(_lowest_reached(edges, step))
         merges.append(merged)
-        edges = _simple_edges(relabel(relabel(edges, "a", merged), "b", merged))
+        edges = store(_simple_edges(relabel(relabel(edges, "a", merged), "b", merged)))
 
     if not merges:
         return edges.toDF("node", "component")
@@ -47,7 +48,7 @@ def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _lowest_reached(edges: DataFrame, step: int) -> DataFrame:

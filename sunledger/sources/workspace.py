@@ -1,8 +1,8 @@
 """Job outputs and intermediate results, kept on storage that outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,9 @@ from sunledger.sources.filesystem import StoragePath, TemporaryFolder
 # Writer options with which each task publishes its own files as it ends.
 COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
+# Computes a DataFrame once and returns it as stored.
+Store = Callable[[DataFrame], DataFrame]
+
 _scratch_folders: dict[tuple[str, str], TemporaryFolder] = {}
 
 
@@ -78,3 +81,10 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for one block, so that a job that never ends leaves nothing behind."""
     with TemporaryFolder(scratch_folder(frame.sparkSession), "batch") as folder:
         yield write_table(frame, f"{folder}/rows")
+
+
+@contextmanager
+def intermediates() -> Iterator[Store]:
+    """A `materialize` for the steps of one computation, all removed at the end of the block."""
+    with ExitStack() as stored:
+        yield lambda frame: stored.enter_context(materialized(frame))

@@ -50,14 +50,18 @@ class StoragePath:
 
     def create_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
-        draft = self._path.suffix(f".{uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = StoragePath(self._spark, f"{self}.{uuid4().hex}.draft")
+        stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(f"{self} was created by another writer")
+        draft.rename(self)
+
+    def rename(self, target: StoragePath) -> None:
+        """Move this file or folder to `target`, which must not exist yet."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"{self} could not become {target}")
 
     def set_modified(self, epoch_ms: int) -> None:
         self._fs.setTimes(self._path, epoch_ms, -1)

@@ -1,10 +1,26 @@
 """The corpus operators as jobs over the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.llm import cross_polytope, jaccard, packing, repeats
-from sunledger.llm.corpus import read_table
+from sunledger.llm import (
+    cross_polytope,
+    jaccard,
+    merge_dropout,
+    order_minhash,
+    packing,
+    personal_data,
+    quality,
+    repeats,
+    toxicity,
+    warc_reader,
+    warc_writer,
+)
+from sunledger.llm.corpus import read_table, texts
+from sunledger.llm.labelled import in_fold
+from sunledger.sources.workspace import output_folder
+
+DECISION_THRESHOLD = 0.7
 
 
 def ngram_jaccard_join(
@@ -14,12 +30,61 @@ def ngram_jaccard_join(
     return jaccard.jaccard_join(read_table(spark, data_dir, "documents"), words, threshold)
 
 
+def personal_data_spans(
+    spark: SparkSession, data_dir: str, min_confidence: float = 0.5, iterations: int = 3
+) -> DataFrame:
+    """List where each document holds personal data, as kind:start:end in code points.
+
+    The counts per kind and `base_sha256` cover the matches of the strict formats, which do not
+    depend on the rest of the corpus. `spans` also has the `n_discovered` learned from context.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, min_confidence, iterations)
+    seeds = F.filter("spans", lambda span: span.seed)
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(seeds, lambda span: span.kind == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(listed(seeds), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(seeds)).cast("long").alias("n_discovered"),
+    )
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, holding a quarter of the labels out to judge the scores."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
+    model = quality.fit_quality(docs, _labels(spark, data_dir, "quality").where(~held_out))
+    score = quality.quality_score(F.col("text"), model)
+    return _verdicts(docs.select("doc_id", score.alias("score")), held_out)
+
+
 def embedding_near_dedup(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
     """Group the embeddings that point almost the same way, and keep the first of each group."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return cross_polytope.near_duplicate_vectors(embeddings, threshold)
 
 
+def toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, holding a third of the labels out to judge the scores."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
+    model = toxicity.fit_toxicity(docs, _labels(spark, data_dir, "toxic").where(~held_out))
+    return _verdicts(toxicity.score_toxicity(docs, model), held_out)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a signature that changes gradually as the text is edited."""
+    signature = order_minhash.fingerprint(F.col("text")).alias("fingerprint")
+    return texts(read_table(spark, data_dir, "documents")).select("doc_id", signature)
+
+
 def sequence_packing(
     spark: SparkSession, data_dir: str, tokenizer: str | None = None, capacity: int = 1024
 ) -> DataFrame:
@@ -43,3 +108,46 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str, min_length: int = 400
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the pages as WARC archives, and list what reading the archives back finds."""
+    folder = f"{output_folder(spark, output)}/archives"
+    warc_writer.write_archives(read_table(spark, data_dir, "pages"), folder)
+    headers = F.col("headers")
+    return warc_reader.read_archives(spark, folder).select(
+        warc_writer.page_of(headers["warc-record-id"]).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc_writer.page_of(headers["warc-refers-to"]).alias("refers_to"),
+        "error",
+    )
+
+
+def sentencepiece_dropout(
+    spark: SparkSession,
+    data_dir: str,
+    model: str | None = None,
+    dropout: float = 0.1,
+    seed: int = 0,
+) -> DataFrame:
+    """Segment every document anew for one epoch, and confirm that its ids decode to its text."""
+    pieces = merge_dropout.PieceModel.load(model)
+    ids = merge_dropout.encode(F.col("text"), F.col("doc_id"), pieces, dropout, seed)
+    encoded = texts(read_table(spark, data_dir, "documents")).withColumn("ids", ids)
+    return encoded.select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_ids"),
+        (merge_dropout.decode(F.col("ids"), pieces) == F.col("text")).alias("lossless"),
+    )
+
+
+def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
+
+
+def _verdicts(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

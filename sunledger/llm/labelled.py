@@ -58,16 +58,16 @@ class Calibration:
         design = np.column_stack([np.ones(len(labels)), (measurements - centre) / spread])
         fitted = np.zeros(design.shape[1])
         for _ in range(_NEWTON_STEPS):
-            chances = _logistic(design @ fitted)
+            chances = logistic(design @ fitted)
             curvature = design.T * (chances * (1 - chances)) @ design + _RIDGE * np.eye(len(fitted))
             step = np.linalg.solve(curvature, design.T @ (chances - targets) + _RIDGE * fitted)
             fitted -= step / max(1, np.abs(step).max())
         weights = fitted[1:] / spread
         return cls(weights, fitted[0] - centre @ weights)
 
-    def __call__(self, measurements: np.ndarray) -> np.ndarray:
-        return _logistic(np.sum(measurements * self.weights, axis=1) + self.intercept)
+    def log_odds(self, measurements: np.ndarray) -> np.ndarray:
+        return np.sum(measurements * self.weights, axis=1) + self.intercept
 
 
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
+def logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))

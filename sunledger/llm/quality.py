@@ -1,16 +1,22 @@
-"""Judging quality by compression: good text shrinks more with a dictionary of good text."""
+"""Judging quality by compression: good text shrinks more with a dictionary of good text.
+
+A text is compressed as it is and as its shape, in which all letters of one case look alike.
+The shape shows layout and punctuation, so a language that the examples lack is judged fairly.
+"""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from sunledger.llm.labelled import Calibration, labelled_sample
+from sunledger.llm.labelled import Calibration, labelled_sample, logistic
 from sunledger.sources.workspace import materialized
 
 DICTIONARY_BYTES = 64 << 10
@@ -24,52 +30,79 @@ _SNIPPET_BYTES = 512
 # The difference is noisy for short texts, so it is drawn towards zero by this many bytes.
 _SMOOTHING_BYTES = 128
 
+# In a shape, every character beyond ASCII counts as one small letter.
+_UTF8_FIRST_BYTES, _UTF8_FURTHER_BYTES = bytes(range(0xC0, 0x100)), bytes(range(0x80, 0xC0))
+_SHAPES = bytes.maketrans(
+    (digits + ascii_uppercase + ascii_lowercase).encode() + _UTF8_FIRST_BYTES,
+    b"0" * 10 + b"A" * 26 + b"a" * (26 + len(_UTF8_FIRST_BYTES)),
+)
+
+# For the text and for its shape, a Zstandard dictionary of bad and one of good examples.
+Dictionaries = Sequence[tuple[bytes, bytes]]
+
 
 @dataclass(frozen=True)
-class QualityModel:
-    """Zstandard dictionaries of bad and of good text, and the calibration of their difference."""
+class Judge:
+    """Dictionaries, and the calibration of the differences in size that they make."""
 
-    dictionaries: tuple[bytes, bytes]
+    dictionaries: Dictionaries
     calibration: Calibration
+
+    def log_odds(self, strings: pa.Array) -> np.ndarray:
+        return self.calibration.log_odds(_measure(strings, self.dictionaries))
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """Judges whose log odds are averaged."""
+
+    judges: Sequence[Judge]
     n_examples: int
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 16_384) -> QualityModel:
     """Learn from at most `max_examples` documents with a `label` of 1 (good) or 0 (bad).
 
-    Half of them make the two dictionaries. The other half, which the dictionaries have not
-    seen, calibrate the score. Without examples every text scores 0.5; with examples of one
-    kind only, every text scores alike and on that kind's side.
+    Each half of them makes the dictionaries of one judge, which is calibrated on the other
+    half, since a text compresses unduly well with a dictionary that has seen it. Without
+    examples every text scores 0.5; with one kind only, all score alike and on that kind's side.
     """
     with materialized(labelled_sample(docs, labels, max_examples)) as examples:
-        first_half = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
-        lent = examples.where(first_half).select("label", _snippets().alias("snippet"))
-        snippets = lent.orderBy(F.xxhash64("snippet")).collect()
-        bad, good = ([row.snippet for row in snippets if row.label == label] for label in (0, 1))
-        dictionaries = (_dictionary(bad), _dictionary(good))
-        measured = examples.where(~first_half).mapInArrow(
-            partial(_measure_examples, dictionaries=dictionaries),
-            "label int, saved double, shortness double",
-        )
-        table = np.array(sorted(measured.collect())).reshape(-1, 3)
-    return QualityModel(dictionaries, Calibration.fit(table[:, 1:], table[:, 0]), len(table))
+        side = F.pmod(F.xxhash64("text"), F.lit(2))
+        halves = examples.where(side == 0), examples.where(side == 1)
+        return QualityModel([_fit_judge(*halves), _fit_judge(*halves[::-1])], examples.count())
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
     """The chance, from 0 to 1, that a whole text is good.
 
     It depends on the text alone, so repeated rows score alike. A null text is empty; the
-    shorter a text, the more its score is that of short examples in general. Texts of any
-    length are compressed in constant memory.
+    shorter a text, the more its score is that of short examples in general. A long text is
+    judged by the mean of all its blocks.
     """
 
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for strings in batches:
-            yield pa.array(model.calibration(_measure(strings, model.dictionaries)))
+    def score(strings: pa.Array) -> pa.Array:
+        return pa.array(logistic(np.mean([judge.log_odds(strings) for judge in model.judges], 0)))
 
     return F.arrow_udf(score, "double")(F.coalesce(text.cast("string"), F.lit("")))
 
 
+def _fit_judge(lending: DataFrame, calibrating: DataFrame) -> Judge:
+    lent = lending.select("label", _snippets().alias("snippet")).collect()
+    lent.sort(key=lambda row: xxh3_64_intdigest(row.snippet))
+    bad, good = ([row.snippet for row in lent if row.label == label] for label in (0, 1))
+    dictionaries = [
+        (_dictionary(list(map(view, bad))), _dictionary(list(map(view, good))))
+        for view in (bytes, _shape)
+    ]
+    measured = calibrating.mapInArrow(
+        partial(_measure_examples, dictionaries=dictionaries),
+        "label int, on_text double, on_shape double, shortness double",
+    )
+    table = np.array(sorted(measured.collect())).reshape(-1, len(measured.columns))
+    return Judge(dictionaries, Calibration.fit(table[:, 1:], table[:, 0]))
+
+
 def _snippets() -> Column:
     size = F.octet_length("text")
     step = F.greatest(F.ceil(size / _SNIPPETS).cast("int"), F.lit(_SNIPPET_BYTES))
@@ -78,37 +111,42 @@ def _snippets() -> Column:
     return F.explode(F.transform(starts, lambda at: data.substr(at, F.lit(_SNIPPET_BYTES))))
 
 
-def _dictionary(snippets: Sequence[bytes]) -> bytes:
+def _shape(text: bytes) -> bytes:
+    return text.translate(_SHAPES, _UTF8_FURTHER_BYTES)
+
+
+def _dictionary(snippets: list[bytes]) -> bytes:
     """The most useful stretches of the snippets, or all of them if they are too few to choose."""
-    samples = [bytes(snippet) for snippet in snippets]
     try:
-        trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=200, d=6, level=_LEVEL)
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES, snippets, k=200, d=6, level=_LEVEL)
     except zstandard.ZstdError:
-        return b"".join(samples)
+        return b"".join(snippets)
     return trained.as_bytes()
 
 
-def _measure(strings: pa.Array, dictionaries: tuple[bytes, bytes]) -> np.ndarray:
-    """Per text, the bytes per byte that the good dictionary saves over the bad, and shortness."""
-    bad, good = (
-        zstandard.ZstdCompressor(
-            _LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False
-        ).compress
-        for content in dictionaries
-    )
-    measured = np.empty((len(strings), 2))
+def _measure(strings: pa.Array, dictionaries: Dictionaries) -> np.ndarray:
+    """What the good dictionary saves per byte on each text and its shape, and its shortness."""
+    compressors = [tuple(map(_compressor, pair)) for pair in dictionaries]
+    measured = np.empty((len(strings), 3))
     for row, string in enumerate(strings):
-        text = memoryview(string.as_buffer())
-        blocks = (text[at : at + _BLOCK_BYTES] for at in range(0, len(text), _BLOCK_BYTES))
-        saved = sum(len(bad(block)) - len(good(block)) for block in blocks)
-        size = len(text) + _SMOOTHING_BYTES
-        measured[row] = saved / size, _SMOOTHING_BYTES / size
+        text = string.as_buffer().to_pybytes()
+        blocks = [text[at : at + _BLOCK_BYTES] for at in range(0, len(text), _BLOCK_BYTES)]
+        saved = [
+            sum(len(bad.compress(block)) - len(good.compress(block)) for block in view)
+            for view, (bad, good) in zip((blocks, map(_shape, blocks)), compressors)
+        ]
+        measured[row] = np.array([*saved, _SMOOTHING_BYTES]) / (len(text) + _SMOOTHING_BYTES)
     return measured
 
 
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    content = zstandard.ZstdCompressionDict(dictionary)
+    return zstandard.ZstdCompressor(_LEVEL, content, write_dict_id=False)
+
+
 def _measure_examples(
-    batches: Iterator[pa.RecordBatch], dictionaries: tuple[bytes, bytes]
+    batches: Iterator[pa.RecordBatch], dictionaries: Dictionaries
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        saved, shortness = _measure(batch["text"], dictionaries).T
-        yield pa.record_batch({"label": batch["label"], "saved": saved, "shortness": shortness})
+        columns = [batch["label"], *_measure(batch["text"], dictionaries).T]
+        yield pa.record_batch(columns, ["label", "on_text", "on_shape", "shortness"])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sunledger.llm import batches as arrays
 from sunledger.llm.corpus import texts
 from sunledger.llm.deobfuscation import CHUNK_BYTES, Decoder, fit_character_model
-from sunledger.llm.labelled import Calibration, labelled_sample
+from sunledger.llm.labelled import Calibration, labelled_sample, logistic
 from sunledger.sources.workspace import intermediates
 
 _STEM_LENGTHS = range(3, 9)
@@ -81,7 +81,9 @@ def _significant_cues(totals: DataFrame, max_cues: int) -> dict[str, float]:
         for seen, expected in ((toxic, share), (votes - toxic, 1 - share))
     )
     precision = (toxic + share) / (votes + 1)
-    chosen = totals.where((evidence >= math.log(n_cues)) & (precision > max(share, _MIN_PRECISION)))
+    # The stems of one word mostly rise and fall together, so they count as one try.
+    by_chance = math.log(n_cues / len(_STEM_LENGTHS))
+    chosen = totals.where((evidence >= by_chance) & (precision > max(share, _MIN_PRECISION)))
     strongest = chosen.orderBy(evidence.desc(), "cue").limit(max_cues)
     return dict(strongest.select("cue", precision).collect())
 
@@ -125,14 +127,17 @@ def _vote(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _density(restored: pa.Array, cues: dict[str, float]) -> np.ndarray:
-    """The root of each text's share of cued words, each counting as its most precise cue."""
+    """Each text's share of cued words, each counting as its most precise cue.
+
+    The fourth root is taken, so that the first few cues weigh far more than further ones.
+    """
     words, counts = arrays.split_words(restored)
     words = words.dictionary_encode()
     known, precisions = pa.array(list(cues), pa.string()), np.array([*cues.values(), 0.0])
     found = [pc.index_in(own, known).fill_null(-1).to_numpy() for own in _cues_of(words.dictionary)]
     weights = precisions[np.array(found)].max(axis=0)[words.indices.to_numpy()]
     hits = np.bincount(np.repeat(np.arange(len(restored)), counts), weights, len(restored))
-    return np.sqrt(hits / (counts + _SMOOTHING_WORDS))
+    return (hits / (counts + _SMOOTHING_WORDS)) ** 0.25
 
 
 def _measure(batches: arrays.Batches, cues: dict[str, float]) -> Iterator[pa.RecordBatch]:
@@ -142,5 +147,5 @@ def _measure(batches: arrays.Batches, cues: dict[str, float]) -> Iterator[pa.Rec
 
 def _score(batches: arrays.Batches, model: ToxicityModel) -> Iterator[pa.RecordBatch]:
     for chunk in _restore(batches, model.character_costs):
-        scores = model.calibration(_density(chunk["text"], model.cues)[:, None])
+        scores = logistic(model.calibration.log_odds(_density(chunk["text"], model.cues)[:, None]))
         yield pa.record_batch([*chunk.columns, scores], ["doc_id", "restored", "score"])

@@ -11,17 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from sunledger.llm import batches as arrays
 from sunledger.llm.corpus import texts, tokenizer_file
+from sunledger.llm.tokens import encode_texts
 
 DOCUMENTS_PER_SHARD = 16_384
 
 _PLACE = ["sequence_id", "offset"]
 # The more text is tokenized at once, the more often its words repeat.
 _CHUNK_BYTES = 6 << 20
-_WORDS_PER_CALL = 2048
 
 
 def cut_pieces(
@@ -121,7 +120,7 @@ def _cut(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     for chunk in arrays.chunks(batches, "text", _CHUNK_BYTES):
-        ids, offsets = _encode(tokenizer, chunk["text"])
+        ids, offsets = encode_texts(tokenizer, chunk["text"])
         totals = np.diff(offsets) + 1
         n_pieces = -(-totals // capacity)
         owner, piece = np.repeat(np.arange(len(chunk)), n_pieces), arrays.ranges(0, n_pieces)
@@ -137,41 +136,3 @@ def _cut(
                 "ids": arrays.binary_array(ended, arrays.offsets_of(lengths)),
             }
         )
-
-
-def _encode(tokenizer: Tokenizer, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all strings and each string's offsets in them, encoding each distinct word once.
-
-    Byte-level BPE never joins a space to a visible character before it, so texts can be cut
-    there without changing their ids. Other kinds of tokenizer are given whole texts.
-    """
-    data, offsets = arrays.flat_bytes(strings)
-    is_cut = np.zeros(len(data) + 1, bool)
-    if _splits_before_spaces(tokenizer):
-        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = arrays.binary_array(data, cuts).dictionary_encode()
-    distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-    ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for start in range(0, len(distinct), _WORDS_PER_CALL):
-        part = distinct[start : start + _WORDS_PER_CALL].tolist()
-        encoded = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, np.uint32))
-        counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(part)))
-    known = arrays.list_array(np.concatenate(ids), arrays.offsets_of(np.concatenate(counts)))
-    spelled = known.take(words.indices)
-    starts = spelled.offsets.to_numpy()[cuts.searchsorted(offsets)]
-    return spelled.values.to_numpy(), starts.astype(np.int64)
-
-
-def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in added)
-    )

@@ -1,24 +1,28 @@
 """JSON held in a string column."""
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A key that no document can know, and so cannot forge.
+_END = uuid4().hex
 
 
 def parse_document(text: Column | str, data_type: str) -> Column:
     """Parse a whole JSON document; null if it is cut off, followed by junk or not JSON.
 
     A value of the wrong type becomes null without harming its neighbours.
-    `from_json` is equally forgiving about a damaged end, so the document is
-    followed by a marker that the parser reaches only if the syntax was sound.
+    `from_json` is equally forgiving about a damaged end, so the document is put
+    into an object whose second and last key the parser must go on to find.
     """
-    marked = F.concat(F.lit('{"value":'), text, F.lit(',"reached_end":true}'))
-    parsed = F.from_json(marked, f"value {data_type}, reached_end boolean", _STANDARD_JSON)
-    # Binding the result to a lambda variable parses once for both fields.
-    return F.transform(F.array(parsed), lambda doc: F.when(doc["reached_end"], doc["value"]))[0]
+    marked = F.concat(F.lit('{"value":'), text, F.lit(f',"{_END}":null}}'))
+    parsed = F.from_json(marked, f"map<string, {data_type}>", _STANDARD_JSON)
+    sound = F.lit(["value", _END])
+    # Binding the result to a lambda variable parses once for both uses.
+    return F.transform(F.array(parsed), lambda doc: F.when(F.map_keys(doc) == sound, doc.value))[0]
 
 
 def json_type(value: Column) -> Column:

@@ -6,6 +6,7 @@ Each step is one aggregation to a row per type.
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from sunledger.sources.workspace import materialize
 
 # The search ends when at most this share of days is nearer to another type's mean.
 MISPLACED_SHARE = 0.01
+# After this many steps a larger share is accepted, and beyond that the search has failed.
 MAX_STEPS = 100
+TOLERABLE_SHARE = 0.05
 
 Profile = Sequence[float]
 
@@ -30,13 +33,16 @@ def day_types(history_hours: DataFrame, types: int = 5) -> tuple[DataFrame, list
 
     group = equal_groups(days, "mean_cloud", types)
     found = _summarise(days, group, group)
-    for _ in range(MAX_STEPS if found else 0):
+    for step in count(1) if found else ():
         centres = _fill_vacancy(days, group, {g.group: g.mean for g in found}, types)
         nearest = _nearest(centres)
         moved = _summarise(days, nearest, group)
-        settled = sum(g.arrived for g in moved) <= MISPLACED_SHARE * sum(g.days for g in moved)
-        if settled and len(centres) == len(found):
+        misplaced = sum(g.arrived for g in moved) / sum(g.days for g in moved)
+        allowed = MISPLACED_SHARE if step < MAX_STEPS else TOLERABLE_SHARE
+        if misplaced <= allowed and len(centres) == len(found):
             break
+        if step >= MAX_STEPS:
+            raise RuntimeError(f"{misplaced:.0%} of days have not settled after {step} steps")
         group, found = nearest, moved
 
     clear_first = sorted(found, key=lambda g: (sum(g.mean), g.mean))

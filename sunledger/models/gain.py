@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sunledger import settings
 from sunledger.functions.clock import hour_number
 from sunledger.operators.power import output_share, suns
-from sunledger.sources.workspace import materialize
+from sunledger.sources.workspace import intermediates, materialize
 
 # Misses well above this count by their size, not their square.
 SOFTNESS = 0.05
@@ -52,8 +52,10 @@ def robust_gain(sunny_hours: DataFrame, min_hours: int = 10) -> DataFrame:
         .where(F.col("hours") >= min_hours)
     )
     widest = arrays.agg(F.max("width")).first()[0] or 0.0
-    while widest > TOLERANCE:
-        arrays, widest = materialize(_narrow(arrays, parts)), widest / SECTIONS
+    with intermediates() as store:
+        while widest > TOLERANCE:
+            widest /= SECTIONS
+            arrays = (store if widest > TOLERANCE else materialize)(_narrow(arrays, parts))
     gain = F.col("low") + F.col("width") / 2
     return arrays.select("array_id", "hours", gain.alias("gain"), "plain_gain")
 

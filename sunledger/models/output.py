@@ -45,8 +45,8 @@ def prediction_intervals(
     """Add quantiles of the target to `rows`, named like `p10`.
 
     Each is the model's prediction plus that quantile of its training errors at
-    about the same predicted output. Errors are counted in steps of 0.001 between
-    -1 and 1, so the quantiles come from histograms of fixed size.
+    about the same predicted output, and at least 0. Errors are counted in steps of
+    0.001 between -1 and 1, so the quantiles come from histograms of fixed size.
     """
     predicted = F.col("predicted")
     # Errors grow fastest at low output, so the bands are narrowest there.
@@ -60,7 +60,7 @@ def prediction_intervals(
         learned[min(learned, key=lambda seen: (abs(seen - b), seen))] for b in range(ERROR_BANDS)
     ]
     bounds = [
-        (predicted + F.lit(list(offsets))[band]).alias(f"p{percent:02d}")
+        F.greatest(predicted + F.lit(list(offsets))[band], F.lit(0.0)).alias(f"p{percent:02d}")
         for percent, offsets in zip(percents, zip(*nearest))
     ]
     return predict(model, rows).select(*rows.columns, *bounds)

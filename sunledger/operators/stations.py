@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.lists import distinct_items
 from sunledger.operators.components import connected_components, relabel
 from sunledger.operators.history import current_history
-from sunledger.sources.workspace import materialize
+from sunledger.sources.workspace import intermediates, materialize
 
 
 def station_usage(history_hours: DataFrame) -> DataFrame:
@@ -56,7 +56,8 @@ def station_sharing_groups(history_hours: DataFrame) -> DataFrame:
         .agg(F.sum("stations").alias("stations"))
         .withColumn("group", F.col("location"))
     )
-    members = materialize(relabel(nodes, "group", connected_components(links)))
+    with intermediates() as store:
+        members = materialize(relabel(nodes, "group", connected_components(links, store)))
     groups = members.groupBy("group").agg(
         F.min("location").alias("group_name"),
         F.count("*").alias("group_size"),

@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def fleet():
     """A data folder of twenty sites with two months of weather and output."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -48,16 +50,19 @@ def any_data(request):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    changed = []
+    earlier = {}
 
     def change(options):
         for key, value in options.items():
-            changed.append(key)
+            earlier.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, str(value))
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

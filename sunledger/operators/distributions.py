@@ -14,9 +14,10 @@ from sunledger.operators.forecasts import predicted_hours
 from sunledger.operators.history import current_history
 from sunledger.operators.moments import moments_by
 from sunledger.operators.ordered import with_count_below
+from sunledger.operators.skew import spread_join
 from sunledger.schema import PREDICTORS
 from sunledger.sources.arrow import small_table
-from sunledger.sources.workspace import materialize, scratch_path, write_table
+from sunledger.sources.workspace import materialize
 
 BINS = 10
 
@@ -73,24 +74,23 @@ def distribution_shift(
 def mean_ranks(rows: DataFrame) -> DataFrame:
     """Replace every value by its rank in its column, tied values sharing their mean rank.
 
-    Each column's ranks are stored apart, so the planner sees the size of each. A
-    column with few distinct values then joins by broadcast, and only the others
-    cost a shuffle. `rows` has no nulls and is read twice.
+    All columns are ranked in one join, in which frequent values such as 0 are salted.
+    `rows` is a stored table of doubles without nulls, and is read twice.
     """
-    if rows.isEmpty():
-        return rows
-    values = rows.unpivot([], rows.columns, "variable", "value")
-    counts = values.groupBy("variable", "value").count()
-    ranks = with_count_below(counts, ["variable"], "value", "count").select(
-        "variable", "value", (F.col("below") + (F.col("count") + 1) / 2).alias("rank")
+    cells = rows.withColumn("row", F.monotonically_increasing_id()).select(
+        "row", F.posexplode(F.array(*rows.columns)).alias("variable", "value")
     )
-    folder = scratch_path(rows.sparkSession)
-    write_table(ranks, folder, ["variable"])
-    reader = rows.sparkSession.read.schema("value double, rank double")
-    for name in rows.columns:
-        own = reader.parquet(f"{folder}/variable={name}").withColumnRenamed("value", name)
-        rows = rows.join(own, name).withColumn(name, F.col("rank")).select(*rows.columns)
-    return rows
+    cell = ["variable", "value"]
+    ranks = materialize(
+        with_count_below(cells.groupBy(*cell).count(), ["variable"], "value", "count")
+    )
+    rank = F.col("below") + (F.col("count") + 1) / 2
+    own_ranks = [
+        F.max(F.when(F.col("variable") == place, rank)).alias(name)
+        for place, name in enumerate(rows.columns)
+    ]
+    ranked = spread_join(cells, ranks, cell, spread_by=["row"], counts=ranks)
+    return ranked.groupBy("row").agg(*own_ranks).drop("row")
 
 
 def correlations(rows: DataFrame) -> DataFrame:

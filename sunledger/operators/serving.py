@@ -9,6 +9,7 @@ from sunledger.operators.forecasts import SNAPSHOT, rows_of_snapshots
 from sunledger.operators.history import current_history
 from sunledger.operators.ordered import OrderedGroups, highest
 from sunledger.operators.requests import valid_ranges
+from sunledger.operators.skew import spread_join
 from sunledger.schema import HOUR_KEYS, PREDICTORS
 from sunledger.sources.workspace import materialize
 
@@ -19,8 +20,9 @@ def filter_site_dates(
     """The history hours of each request's location and dates, both ends included.
 
     Each range becomes its single dates, so this is an equi-join on location and
-    date that spreads a busy location over the calendar. Ranges are first cut to
-    the span of history, which keeps far-off end dates cheap.
+    date that spreads a busy location over the calendar; a day that very many ask
+    for is salted as well. Ranges are first cut to the span of history, which
+    keeps far-off end dates cheap.
     """
     day = F.to_date("datetime")
     first, last = history_hours.agg(F.min(day), F.max(day)).first()
@@ -32,7 +34,7 @@ def filter_site_dates(
         .select("request_id", "location", F.explode(dates).alias("date"))
     )
     history = current_history(history_hours, ["row_id", *columns])
-    answers = history.withColumn("date", F.to_date("ts")).join(wanted, ["location", "date"])
+    answers = spread_join(wanted, history.withColumn("date", F.to_date("ts")), ["location", "date"])
     return answers.select("request_id", "ts", "location", "row_id", *columns)
 
 
@@ -71,9 +73,9 @@ def select_elements(requests: DataFrame, forecast_hours: DataFrame) -> DataFrame
     wanted = F.transform(
         F.lit(list(HOUR_KEYS)), lambda name: asked.isNull() | F.array_contains(asked, name)
     )
+    hours = rows_of_snapshots(forecast_hours, served.select(*SNAPSHOT).distinct())
     return (
-        rows_of_snapshots(forecast_hours, served.select(*SNAPSHOT).distinct())
-        .join(served.withColumn("wanted", wanted), SNAPSHOT)
+        spread_join(served.withColumn("wanted", wanted), hours, SNAPSHOT, spread_by=["request_id"])
         .where(F.col("date").between(F.col("start_date"), F.col("end_date")))
         .selectExpr(
             "request_id",

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.clock import hours_between
 from sunledger.functions.geometry import cos_degrees, sin_degrees
-from sunledger.operators.history import HOUR_KEY, current_history, keyed_history
+from sunledger.operators.history import HOUR_KEY, current_history
+from sunledger.operators.skew import spread_join
 from sunledger.operators.timezones import ZONE_HOUR, zone_clock, zoned_sites
+from sunledger.sources.workspace import materialize
 
 
 def computed_sun_position(history_hours: DataFrame, sites: DataFrame) -> DataFrame:
@@ -17,7 +19,16 @@ def computed_sun_position(history_hours: DataFrame, sites: DataFrame) -> DataFra
     globe or on the UTC clock have no row.
     """
     placed = zoned_sites(sites).dropna(subset=["latitude", "longitude"])
-    clock = zone_clock(keyed_history(history_hours).join(placed, "location"))
+    hours = materialize(
+        spread_join(
+            current_history(history_hours, ["sunelevation"]),
+            placed.select("location", "latitude", "longitude", "timezone"),
+            ["location"],
+            spread_by=["ts"],
+            counts=history_hours.groupBy(F.col("name").alias("location")).count(),
+        )
+    )
+    clock = zone_clock(hours)
     overhead = clock.dropna(subset="earlier").withColumns(_point_below_sun(F.col("earlier")))
 
     hour_angle = F.col("longitude") - F.col("sun_longitude")
@@ -31,9 +42,7 @@ def computed_sun_position(history_hours: DataFrame, sites: DataFrame) -> DataFra
     elevation = F.degrees(F.atan2("up", F.hypot("north", "east")))
     azimuth = F.pmod(F.degrees(F.atan2("east", "north")), F.lit(360))
     return (
-        current_history(history_hours, ["sunelevation"])
-        .join(placed, "location")
-        .join(overhead, ZONE_HOUR)
+        hours.join(overhead, ZONE_HOUR)
         .withColumns(direction)
         .select(
             *HOUR_KEY,

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.operators.history import HOUR_KEY, keyed_history
+from sunledger.operators.skew import spread_join
 from sunledger.sources.workspace import materialize
 
 ZONE_HOUR = ["timezone", "ts"]
@@ -48,28 +49,28 @@ def history_to_utc(history_hours: DataFrame, sites: DataFrame) -> DataFrame:
     loaded takes the earlier instant.
     """
     zones = zoned_sites(sites).select("location", "timezone")
-    rows = keyed_history(history_hours).join(zones, "location", "left")
-    timed = rows.join(zone_clock(rows), ZONE_HOUR, "left")
-
-    repeated = F.col("earlier") < F.col("later")
-    first_passes = materialize(
-        timed.where(repeated)
-        .groupBy(*HOUR_KEY, "export_id")
-        .agg(F.min("row_id").alias("row_id"), F.min("earlier").alias("first_pass"))
-        .select("row_id", "first_pass")
-    )
+    hours = keyed_history(history_hours).select("row_id", "export_id", *HOUR_KEY)
+    rows = materialize(spread_join(hours, zones, ["location"], "left", ["row_id"]))
+    timed = materialize(spread_join(rows, zone_clock(rows), ZONE_HOUR, "left", ["row_id"]))
+
+    # Only the one hour a year that clocks repeat is shuffled again.
+    repeated = F.coalesce(F.col("earlier") < F.col("later"), F.lit(False))
+    twice, one_pass = timed.where(repeated), [*HOUR_KEY, "export_id"]
+    firsts = twice.groupBy(*one_pass).agg(F.min("row_id").alias("first_row_id"))
+    ordered = spread_join(twice, firsts, one_pass, spread_by=["row_id"])
+    is_first = F.col("row_id") == F.col("first_row_id")
     status = (
         F.when(F.col("timezone").isNull(), "no_zone")
         .when(F.col("earlier").isNull(), "skipped")
         .when(repeated, "repeated")
         .otherwise("ok")
     )
-    return timed.join(first_passes, "row_id", "left").select(
+    return ordered.unionByName(timed.where(~repeated), allowMissingColumns=True).select(
         "row_id",
         "location",
         F.col("ts").alias("local_ts"),
         status.alias("status"),
-        F.coalesce("first_pass", "later").alias("utc_ts"),
+        F.when(is_first, F.col("earlier")).otherwise(F.col("later")).alias("utc_ts"),
     )
 
 

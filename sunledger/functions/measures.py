@@ -16,3 +16,8 @@ def percent_band(percent: Column) -> Column:
 
 def root_mean_square(value: Column) -> Column:
     return F.sqrt(F.avg(value * value))
+
+
+def within(value: Column, low: float, high: float) -> Column:
+    """A value held to a range. Null becomes the lower limit."""
+    return F.least(F.greatest(value, F.lit(float(low))), F.lit(float(high)))

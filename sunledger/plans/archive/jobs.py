@@ -23,9 +23,8 @@ def upsert_current_forecast(
     Snapshots are applied in order of arrival, in `batches` steps, to the versioned
     table `current_forecast`. Applying any of them again changes nothing.
     """
-    tables = Tables(spark, data_dir)
-    archive = tables["forecast_hours"]
-    current = CurrentForecast(spark, output_folder(spark, output), tables.grain("forecast_hours"))
+    archive = Tables(spark, data_dir)["forecast_hours"]
+    current = CurrentForecast(spark, output_folder(spark, output))
     batch_of_row = sketches.equal_groups(archive, "snapshot_id", batches)
     for batch in range(batches):
         current(archive.where(batch_of_row == batch), batch)
@@ -42,7 +41,7 @@ def compact_forecast_archive(
     """
     archive = Tables(spark, data_dir)["forecast_hours"]
     compacted = VersionedTable(
-        spark, f"{output_folder(spark, output)}/compacted", "issued_at", "day"
+        spark, f"{output_folder(spark, output)}/compacted", "issued_at", grain="day"
     )
     days = [issue_day.isoformat()] if issue_day else None
     if issue_day:

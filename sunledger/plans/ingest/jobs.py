@@ -1,15 +1,17 @@
 """Jobs that fetch service responses and turn them into hours."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sunledger.operators import runs, timeline
+from sunledger.operators import runs, timeline, widening
 from sunledger.operators.forecasts import join_lists
 from sunledger.operators.requests import SERVICE_URL, build_requests
 from sunledger.schema import FORECAST_COLUMNS, predictors
 from sunledger.sources import service
+from sunledger.sources.arrow import small_table
 from sunledger.sources.filesystem import StoragePath
 from sunledger.sources.tables import Tables
-from sunledger.sources.workspace import materialize, output_folder, write_table
+from sunledger.sources.workspace import materialize, materialized, output_folder, write_table
 
 
 def fetch_timelines(
@@ -24,7 +26,7 @@ def fetch_timelines(
 
     With `key_file`, a file that holds the access key, calls go to `service_url`.
     Without it, the responses recorded in the data folder answer them. Writes
-    `forecast_responses`.
+    `forecast_responses`; after a stop, the same `output` skips what is stored there.
     """
     tables = Tables(spark, data_dir)
     if key_file:
@@ -49,18 +51,45 @@ def fetch_forecast_hours(
     service_url: str = SERVICE_URL,
     connections: int = 8,
     strict: bool = False,
+    extra_columns: bool = False,
 ) -> DataFrame:
     """Fetch every request's timeline and flatten it into one typed row per hour.
 
     Runs `fetch_timelines`, then decodes the stored answers into `hours`. A bad
-    answer gives no hours, or fails the job if `strict`.
+    answer gives no hours, or fails the job if `strict`. With `extra_columns`, every
+    further key that the service sent follows as a column, as in `widen_hourly_table`.
     """
     responses = fetch_timelines(spark, data_dir, output, key_file, service_url, connections)
     hours = timeline.response_hours(responses, ["request_id", "location"], strict=strict)
     hours = hours.select("request_id", "pos", "location", *FORECAST_COLUMNS)
+    if extra_columns:
+        sent = materialize(widening.open_hours(responses, ["request_id"]).drop("date", "time"))
+        extras = widening.discover_fields(sent, known=FORECAST_COLUMNS)
+        hours = hours.join(widening.widen(sent, extras), ["request_id", "pos"])
     return join_lists(write_table(hours, f"{output_folder(spark, output)}/hours.parquet"))
 
 
+def widen_hourly_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, run: str | None = None
+) -> DataFrame:
+    """Store all fetched hours with a typed column for every key they have, and report the keys.
+
+    Responses come from `run`, the output folder of a fetch, if it is given. Writes `hours`,
+    the `columns` with their exact keys, and values of the wrong type to `quarantine`.
+    """
+    folder = output_folder(spark, output)
+    responses = Tables(spark, run or data_dir).documents("forecast_responses", "response_id")
+    with materialized(widening.open_hours(responses, ["response_id", "location"])) as sent:
+        fields = widening.discover_fields(sent)
+        hours = write_table(widening.widen(sent, fields), f"{folder}/hours.parquet")
+        write_table(widening.misfit_values(sent, fields), f"{folder}/quarantine.parquet")
+    columns = small_table(spark, fields, widening.FIELD_SCHEMA)
+    stored = F.lit(hours.count()).cast("bigint").alias("hours")
+    return write_table(columns, f"{folder}/columns.parquet").select(
+        "key_name", "kind", stored, "value_count", "misfits", "min_number", "max_number"
+    )
+
+
 def forecast_run_report(
     spark: SparkSession,
     data_dir: str,
@@ -125,5 +154,5 @@ def check_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every good response into hours with all their fields, stamped with date and time."""
-    responses = Tables(spark, data_dir)["forecast_responses"].dropDuplicates(["response_id"])
+    responses = Tables(spark, data_dir).documents("forecast_responses", "response_id")
     return join_lists(timeline.response_hours(responses, ["response_id", "location"]))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.clock import is_before
 from sunledger.models import baseline, radiation
+from sunledger.models.nowcast import nowcast
 from sunledger.models.output import (
     array_power,
     calibrate_arrays,
@@ -134,7 +135,7 @@ def day_ahead_power_forecast(
         predict(model, day_ahead_forecast(tables["forecast_hours"].where(dates), PREDICTORS))
         for dates in (earlier, ~earlier)
     )
-    arrays = calibrate_arrays(tables["pv_arrays"], training, past)
+    arrays = calibrate_arrays(tables["pv_arrays"], training, past.where("sunelevation > 0"))
     arrays = write_table(arrays, f"{folder}/calibration.parquet")
     hourly = write_table(array_power(coming, arrays), f"{folder}/hourly_power.parquet")
     write_table(daily_energy_forecast(hourly), f"{folder}/daily_energy.parquet")
@@ -153,6 +154,15 @@ def day_ahead_energy_error(
     return daily_energy_error(hourly, readings.where(~is_before(first_day)))
 
 
+def next_hour_power_nowcast(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_TEST_DAY
+) -> DataFrame:
+    """Predict each array's coming hour from its meter and the weather, as known when it began."""
+    tables = Tables(spark, data_dir)
+    readings, arrays, _ = metering(tables)
+    return nowcast(readings, arrays, tables["forecast_hours"], first_day)
+
+
 def correct_radiation_forecast(
     spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY
 ) -> DataFrame:

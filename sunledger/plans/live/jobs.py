@@ -42,7 +42,7 @@ def stream_ingest_responses(
     Bad responses go to `quarantine`.
     """
     feed = _feed(spark, data_dir, output, every)
-    ingest = ResponseIngest(spark, feed.home, feed.grain("forecast_responses"))
+    ingest = ResponseIngest(spark, feed.home)
     feed.run(feed.stream("forecast_responses"), ingest)
     return ingest.hours.read()
 
@@ -52,7 +52,7 @@ def stream_service_health(
 ) -> DataFrame:
     """Watch the service's failures and response times in sliding six-hour `windows`."""
     feed = _feed(spark, data_dir, output, every)
-    health = ServiceHealth(spark, feed.home, feed.grain("forecast_responses"))
+    health = ServiceHealth(spark, feed.home)
     feed.run(feed.stream("forecast_responses", *health.COLUMNS), health)
     return health.report()
 
@@ -62,7 +62,7 @@ def stream_daily_solar_outlook(
 ) -> DataFrame:
     """Keep each location's expected daily sunshine in `outlook`, beside the estimate before."""
     feed = _feed(spark, data_dir, output, every)
-    sink = SolarOutlook(spark, feed.home, feed.grain("forecast_hours"))
+    sink = SolarOutlook(spark, feed.home)
     feed.run(feed.stream("forecast_hours", *sink.COLUMNS), sink)
     return sink.outlook.read()
 
@@ -72,7 +72,7 @@ def stream_forecast_freshness(
 ) -> DataFrame:
     """Track in `spells` when each location had a fresh forecast, and for how long it went stale."""
     feed = _feed(spark, data_dir, output, every)
-    sink = Freshness(spark, feed.home, feed.grain("forecast_hours"))
+    sink = Freshness(spark, feed.home)
     feed.run(feed.stream("forecast_hours", *sink.COLUMNS), sink)
     return sink.spells.read().drop("followed_on")
 
@@ -82,7 +82,7 @@ def stream_forecast_verification(
 ) -> DataFrame:
     """Keep `matches` of next-day forecasts and observations as both arrive or are corrected."""
     feed = _feed(spark, data_dir, output, every)
-    sink = Verification(spark, feed.home, feed.grain("forecast_hours"))
+    sink = Verification(spark, feed.home)
     forecasts = feed.stream("forecast_hours", *sink.FORECAST_COLUMNS)
     history = feed.stream("history_hours", *sink.HISTORY_COLUMNS)
     feed.run(sink.both_sides(forecasts, history), sink)
@@ -94,7 +94,7 @@ def stream_daily_energy(
 ) -> DataFrame:
     """Total each array's `daily_energy` from readings that come late, twice or corrected."""
     feed = _feed(spark, data_dir, output, every)
-    sink = DailyEnergy(feed.tables["pv_arrays"], feed.home, feed.grain("power_readings"))
+    sink = DailyEnergy(feed.tables["pv_arrays"], feed.home)
     feed.run(feed.stream("power_readings", *sink.COLUMNS), sink)
     return sink.days.read()
 
@@ -118,7 +118,7 @@ def stream_power_forecast(
         output_recipe().fit(examples_before(feed.tables, train_before)).save(path)
 
     saved = SQLTransformer.load(model or write_once(spark, f"{feed.home}/model", train))
-    sink = PowerForecast(spark, feed.home, saved, feed.grain("forecast_hours"))
+    sink = PowerForecast(spark, feed.home, saved)
     feed.run(feed.stream("forecast_hours", *sink.COLUMNS), sink)
     return sink.predictions.read().drop("issued_at", "pos")
 
@@ -129,17 +129,18 @@ def stream_retrain_on_drift(
     output: str | None = None,
     every: str | None = None,
     tolerance: float = DriftPolicy.tolerance,
+    test_days: int = DriftPolicy.test_days,
+    training_days: int = DriftPolicy.training_days,
 ) -> DataFrame:
     """Watch live prediction error, retrain when it grows, and promote only a better model.
 
-    Writes the `models` and the log of `decisions`, one per batch of readings, which it returns.
+    Writes the `models` and the log of `decisions`, one per day of readings, which it returns.
+    Error is judged on the last `test_days`; a new model learns from the `training_days` before.
     """
     feed = _feed(spark, data_dir, output, every)
-    watch = DriftWatch(
-        feed.tables, feed.home, feed.grain("power_readings"), DriftPolicy(tolerance)
-    )
+    watch = DriftWatch(feed.tables, feed.home, DriftPolicy(tolerance, test_days, training_days))
     feed.run(feed.stream("power_readings", *watch.COLUMNS), watch)
-    return watch.decisions.read().drop("model_folder")
+    return watch.decisions.read().drop("usual_examples", "challenged_on", "model_folder")
 
 
 def _feed(spark: SparkSession, data_dir: str, output: str | None, every: str | None) -> Feed:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.models import orientation
 from sunledger.models.gain import robust_gain
 from sunledger.operators import power
 from sunledger.operators.distributions import correlations
@@ -80,3 +81,9 @@ def array_outages(spark: SparkSession, data_dir: str, min_hours: int = 3) -> Dat
 def robust_array_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each array's yield per unit of sunlight, unswayed by outages and meter spikes."""
     return robust_gain(power.sunny_hours(*metering(Tables(spark, data_dir))))
+
+
+def estimate_panel_orientation(spark: SparkSession, data_dir: str, min_hours: int = 48) -> DataFrame:
+    """Infer which way each array's panels face, to supply unknown angles and check known ones."""
+    hours = power.sunny_hours(*metering(Tables(spark, data_dir)), orientation.WEATHER)
+    return orientation.panel_orientation(hours, min_hours)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.operators import compare, profile
 from sunledger.operators.distributions import distribution_shift
+from sunledger.operators.forecasts import SNAPSHOT
 from sunledger.operators.history import current_history
-from sunledger.schema import DEFAULT_ELEMENTS, FORECAST_COLUMNS, HISTORY_VALUES
-from sunledger.sources.history_csv import table_shape
+from sunledger.schema import HISTORY_VALUES
+from sunledger.sources.history_csv import SHAPE, outline_files
 from sunledger.sources.tables import Tables
-from sunledger.sources.workspace import output_folder, write_table
+from sunledger.sources.workspace import materialize, output_folder, write_table
 
 
 def compare_history_forecast(
@@ -25,9 +26,9 @@ def compare_history_forecast(
     `forecast_files`. Writes each history file's size and headers as `shapes`.
     """
     tables = Tables(spark, data_dir)
-    history = tables.files("history_files", history_folder)
+    history = materialize(outline_files(tables.files("history_files", history_folder), rows))
     forecasts = tables.files("forecast_files", forecast_folder)
-    write_table(table_shape(history), f"{output_folder(spark, output)}/shapes.parquet")
+    write_table(history.select(*SHAPE), f"{output_folder(spark, output)}/shapes.parquet")
     return compare.compare_columns(history, forecasts, rows)
 
 
@@ -43,7 +44,7 @@ def missing_and_shared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell, per location, which history columns a model could also get from forecasts."""
     tables = Tables(spark, data_dir)
     history, _ = _weather_columns(tables)
-    return profile.match_columns(history, tables["forecast_hours"])
+    return profile.match_columns(history, tables.as_stored("forecast_hours"))
 
 
 def missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +84,6 @@ def history_forecast_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weather_columns(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    """History and forecasts without the columns that only record how they were loaded."""
-    history = tables["history_hours"].select(*DEFAULT_ELEMENTS)
-    return history, tables["forecast_hours"].select(*FORECAST_COLUMNS)
+    """The columns that the stored tables have, less those that only record their loading."""
+    history = tables.as_stored("history_hours").drop("row_id", "export_id", "loaded_at")
+    return history, tables.as_stored("forecast_hours").drop(*SNAPSHOT, "pos")

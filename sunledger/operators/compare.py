@@ -8,14 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.csv_text import cell_number, cell_text, cells_of
+from sunledger.functions.csv_text import cell_number, cell_text
 from sunledger.functions.json_text import json_type
 from sunledger.operators.forecasts import forecast_hour, newest_snapshots
 from sunledger.operators.history import current_history
 from sunledger.operators.newest import newest, top_rows
 from sunledger.operators.profile import KEY_COLUMNS
+from sunledger.operators.skew import spread_join
 from sunledger.sources.forecast_json import is_readable, records_of
-from sunledger.sources.history_csv import fits_header, split_files
 from sunledger.sources.workspace import materialize
 
 PREVIEW_ROWS = 24
@@ -48,19 +48,18 @@ def align_by_position(
 
 
 def compare_columns(
-    history_files: DataFrame, forecast_files: DataFrame, rows: int = PREVIEW_ROWS
+    outlines: DataFrame, forecast_files: DataFrame, rows: int = PREVIEW_ROWS
 ) -> DataFrame:
     """Compare each history file with its location's newest readable forecast file.
 
     A value column that no forecast object has gives one `missing` row at `pos` -1.
     A `shared` one gives the first `rows` values of both files, the shorter side
-    padded with nulls. Files are cut down to those rows before they are joined.
+    padded with nulls. `outlines` are the stored `outline_files` of the history, with
+    as many records, so files are cut down before they are joined.
     """
-    records = F.transform(F.slice(F.filter("lines", fits_header), 1, rows), cells_of)
-    history = split_files(history_files).select(
-        "file_id", "location", "header", records.alias("history")
-    )
-    paired = history.join(materialize(_forecast_previews(forecast_files, rows)), "location")
+    history = outlines.select("file_id", "location", "header", F.col("records").alias("history"))
+    previews = materialize(_forecast_previews(forecast_files, rows))
+    paired = spread_join(history, previews, ["location"], spread_by=["file_id"])
 
     name, index = F.col("column_name"), F.col("index")
     shared = F.array_contains("forecast_keys", name)

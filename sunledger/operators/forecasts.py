@@ -17,6 +17,8 @@ from sunledger.sources.workspace import materialize
 ROW_KEY = ["snapshot_id", "pos"]
 SNAPSHOT = ["location", "issued_at", "snapshot_id"]
 ISSUE_ORDER = ["issued_at", "snapshot_id", "pos"]
+# SQL for an order in which an observation beats any forecast, and then the newer row wins.
+OBSERVED_FIRST = ["source <=> 'obs'", *ISSUE_ORDER]
 
 
 def forecast_hour() -> Column:
@@ -27,11 +29,6 @@ def lead_days() -> Column:
     return F.datediff("date", F.to_date("issued_at"))
 
 
-def observed_first() -> list[Column | str]:
-    """An order in which an observation beats any forecast, and then the newer row wins."""
-    return [F.col("source").eqNullSafe("obs"), *ISSUE_ORDER]
-
-
 def join_lists(hours: DataFrame) -> DataFrame:
     """Turn the list columns into comma-joined text, for flat reports."""
     return hours.withColumns({name: F.array_join(name, ",") for name in LIST_ELEMENTS})
@@ -47,11 +44,6 @@ def newest_forecast(forecast_hours: DataFrame, columns: Sequence[str]) -> DataFr
     return newest(issued_hours(forecast_hours, columns), HOUR_KEY, ISSUE_ORDER)
 
 
-def current_forecast(forecast_hours: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The best row for each location and hour, and its `source`: observed if any is."""
-    return newest(issued_hours(forecast_hours, ["source", *columns]), HOUR_KEY, observed_first())
-
-
 def day_ahead_forecast(forecast_hours: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each location and hour, the last row issued before the hour's date began."""
     in_time = F.col("issued_at") < midnight(F.col("date"))

@@ -1,6 +1,6 @@
 """Which columns history and forecasts have, and how well each is filled."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,19 +11,21 @@ KEY_COLUMNS = 2
 
 def value_columns(frame: DataFrame, skip: int = KEY_COLUMNS) -> DataFrame:
     """All but the first `skip` columns, whatever those are called."""
-    return frame.select(*frame.columns[skip:])
+    return frame.select(*map(_named, frame.columns[skip:]))
 
 
-def column_profile(frame: DataFrame) -> DataFrame:
-    """Each column's position, type and number of values, from one scan."""
+def column_profile(frame: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+    """Each column's position, type and number of values, from one scan of all or `only` some."""
     names, types = map(list, zip(*frame.dtypes))
-    position = F.col("position")
+    places = [place for place, name in enumerate(names) if only is None or name in only]
+    counts = _value_counts([names[place] for place in places])
+    position = F.lit(places).cast("array<int>")[F.col("index")]
     return (
-        frame.agg(F.count("*").alias("row_count"), _value_counts(names).alias("counts"))
-        .select("row_count", F.posexplode("counts").alias("position", "non_null"))
+        frame.agg(F.count("*").alias("row_count"), counts.alias("counts"))
+        .select("row_count", F.posexplode("counts").alias("index", "non_null"))
         .select(
             F.lit(names)[position].alias("column_name"),
-            position,
+            position.alias("position"),
             F.lit(types)[position].alias("data_type"),
             "row_count",
             "non_null",
@@ -63,20 +65,24 @@ def match_columns(history: DataFrame, forecast: DataFrame) -> DataFrame:
 
 def missing_columns(history: DataFrame, forecast: DataFrame) -> DataFrame:
     """The profile of the history value columns that `forecast` lacks. Case matters."""
-    profile = column_profile(history).where(F.col("position") >= KEY_COLUMNS)
-    return profile.where(~F.col("column_name").isin(forecast.columns))
+    return column_profile(history, set(history.columns[KEY_COLUMNS:]) - set(forecast.columns))
 
 
 def shared_columns(history: DataFrame, forecast: DataFrame) -> DataFrame:
     """The history value columns that `forecast` also has, with each side's type and values."""
+    shared = set(history.columns[KEY_COLUMNS:]) & set(forecast.columns)
 
     def side(frame: DataFrame, name: str) -> DataFrame:
         renamed = {"data_type": f"{name}_type", "non_null": f"{name}_values"}
-        return column_profile(frame).drop("row_count").withColumnsRenamed(renamed)
+        return column_profile(frame, shared).drop("row_count").withColumnsRenamed(renamed)
 
-    values = side(history, "history").where(F.col("position") >= KEY_COLUMNS)
-    return values.join(side(forecast, "forecast").drop("position"), "column_name")
+    return side(history, "history").join(side(forecast, "forecast").drop("position"), "column_name")
 
 
 def _value_counts(columns: Sequence[str]) -> Column:
-    return F.array(*map(F.count, columns))
+    return F.array(*(F.count(_named(name)) for name in columns)).cast("array<bigint>")
+
+
+def _named(name: str) -> Column:
+    """The column of this name, which may hold dots or backticks."""
+    return F.col("`{}`".format(name.replace("`", "``")))

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 SLICE_ROWS = "spark.sunledger.sliceRows"
 BLOCK_HOURS = "spark.sunledger.blockHours"
+BATCH_BYTES = "spark.sunledger.batchBytes"
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -14,3 +15,8 @@ def slice_rows(spark: SparkSession) -> int:
 def block_hours(spark: SparkSession) -> int:
     """Length of the calendar blocks in which an hourly series is processed."""
     return int(spark.conf.get(BLOCK_HOURS, "2048"))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of landed files a stream takes in one batch."""
+    return int(spark.conf.get(BATCH_BYTES, str(8 << 30)))

@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def task_storage(qualified: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a `StoragePath.qualified`, for use inside a task."""
+    scheme, _, rest = qualified.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(rest, safe='/:@')}")
+
+
 class StoragePath:
     """A path on the session's Hadoop file systems: local disk, HDFS or an object store."""
 
@@ -36,6 +46,10 @@ class StoragePath:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def modified(self) -> int:
+        """When this file last changed, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def names(self) -> list[str]:
         """The entries of this folder that Spark would read, in order."""
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path))

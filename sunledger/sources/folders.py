@@ -1,69 +1,144 @@
-"""Folders of whole text files, as rows of `file_id, location, saved_at, file_name, content`."""
+"""Folders of whole text files, as rows of `file_id, location, saved_at, file_name, content`.
 
+A folder is read by way of a manifest, a table with a row per file, so the driver never holds
+a listing. Tasks open the files with Arrow's file systems, because Spark's own sources pass
+over empty files and over names that start with `_` or `.`.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions.urls import segment_text
-from sunledger.sources.filesystem import StoragePath
-from sunledger.sources.workspace import COMMIT_PER_TASK
+from sunledger.sources.arrow import arrow_schema, small_table
+from sunledger.sources.filesystem import StoragePath, task_storage
+from sunledger.sources.workspace import materialize
 
 UNKNOWN_LOCATION = "unknown"
 FILE_LABEL = ("file_id", "location", "saved_at", "file_name")
 FILE_LABEL_SCHEMA = "file_id bigint, location string, saved_at timestamp_ntz, file_name string"
+FILES_PER_SHARD = 1000
 
-# One process lists a folder and holds the listing, so a folder cannot grow with the data.
-MAX_UNPACKED_FILES = 10_000
-
-_INDEX = "index.parquet"
+_MANIFEST = "manifest.parquet"
+_MANIFEST_SCHEMA = f"{FILE_LABEL_SCHEMA}, path string, size bigint"
+_ENTRY_SCHEMA = "path string, is_folder boolean, size bigint, saved_at timestamp_ntz"
+_TASK_BYTES = 64 << 20
+# Opening a file takes about as long as reading and parsing this much.
+_OPENING_BYTES = 16 << 10
 
+Batches = Iterator[pa.RecordBatch]
 
-def unpack(archived: DataFrame, folder: str) -> DataFrame:
-    """Put archived files where a person can open them, and read them from there.
 
-    An archive of more than `MAX_UNPACKED_FILES` is read where it is, with the same result.
-    """
-    if archived.count() > MAX_UNPACKED_FILES:
-        return archived
-    write_files(archived, folder)
+def unpack(archived: DataFrame, folder: str, suffix: str) -> DataFrame:
+    """Put archived files where a person can open them, and read them from there."""
+    write_files(archived, folder, suffix)
     return read_files(archived.sparkSession, folder)
 
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's content as a file of its own, with an index of the other columns.
+def write_files(files: DataFrame, folder: str, suffix: str) -> None:
+    """Write each row's content as `<shard>/<file_id><suffix>`, with a manifest of the labels.
 
-    Locations stay out of the paths, so any text survives on any file system.
+    Every attempt of a task fills new shards, and only those of the attempt that Spark commits
+    enter the manifest. Locations stay out of the paths, so any text survives on any storage.
     """
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    contents = files.select("file_id", "content").repartition(tasks, "file_id")
-    contents.write.options(**COMMIT_PER_TASK).partitionBy("file_id").text(f"{folder}/files")
-    files.select(*FILE_LABEL).write.parquet(f"{folder}/{_INDEX}")
+    root = StoragePath(files.sparkSession, folder).qualified()
+    written = files.select(*FILE_LABEL, F.col("content").cast("binary")).mapInArrow(
+        partial(_write_shards, root=root, suffix=suffix), _MANIFEST_SCHEMA
+    )
+    written.write.parquet(f"{folder}/{_MANIFEST}")
 
 
 def read_files(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Read every non-empty UTF-8 file below a folder.
+    """Read every file below a folder as UTF-8, also an empty one, whatever its name.
 
-    A folder made by `write_files` is described by its index. In any other, a
+    A folder made by `write_files` is described by its manifest. In any other, a
     file's location is `location` if given, else the percent-decoded name of the
     first subfolder on its path; it was saved when it was last modified (UTC); and
     its id is a hash of its path within the folder.
     """
     root = StoragePath(spark, folder)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
-
-    if (root / _INDEX).exists():
-        file_id = F.regexp_extract("path", r"file_id=(-?\d+)/[^/]*$", 1).cast("bigint")
-        contents = reader.load(f"{folder}/files").select(file_id.alias("file_id"), content)
-        index = spark.read.schema(FILE_LABEL_SCHEMA).parquet(f"{folder}/{_INDEX}")
-        return index.join(contents, "file_id")
-
-    within = F.substr("path", F.lit(len(root.qualified()) + 2))
-    subfolder = F.when(within.contains("/"), segment_text(F.substring_index(within, "/", 1)))
-    modified = F.col("modificationTime").cast("timestamp_ntz")
-    return reader.load(folder).select(
-        F.xxhash64(within).alias("file_id"),
+    if (root / _MANIFEST).exists():
+        manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/{_MANIFEST}")
+    else:
+        manifest = _list_files(spark, root.qualified(), location)
+    work = manifest.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, work // _TASK_BYTES)
+    return manifest.repartition(tasks, "path").mapInArrow(
+        partial(_read_contents, root=root.qualified()), f"{FILE_LABEL_SCHEMA}, content string"
+    )
+
+
+def _list_files(spark: SparkSession, root: str, location: str | None) -> DataFrame:
+    """The manifest of a folder, which tasks list one level of subfolders at a time."""
+    list_folders = partial(_list_folders, root=root, schema=arrow_schema(_ENTRY_SCHEMA))
+    entries = level = materialize(
+        small_table(spark, [("",)], "path string").mapInArrow(list_folders, _ENTRY_SCHEMA)
+    )
+    while n_folders := level.where("is_folder").count():
+        tasks = min(n_folders, spark.sparkContext.defaultParallelism)
+        folders = level.where("is_folder").repartition(tasks, "path")
+        level = materialize(folders.mapInArrow(list_folders, _ENTRY_SCHEMA))
+        entries = entries.union(level)
+
+    path = F.col("path")
+    subfolder = F.when(path.contains("/"), segment_text(F.substring_index(path, "/", 1)))
+    return entries.where("NOT is_folder").select(
+        F.xxhash64(path).alias("file_id"),
         F.coalesce(F.lit(location), subfolder, F.lit(UNKNOWN_LOCATION)).alias("location"),
-        F.convert_timezone(None, F.lit("UTC"), modified).alias("saved_at"),
-        F.substring_index(within, "/", -1).alias("file_name"),
-        content,
+        "saved_at",
+        F.substring_index(path, "/", -1).alias("file_name"),
+        "path",
+        "size",
     )
+
+
+def _list_folders(batches: Batches, root: str, schema: pa.Schema) -> Batches:
+    storage, base = task_storage(root)
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        found = storage.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/")))
+        # Hadoop keeps a checksum beside each file that it writes to a local disk.
+        checksums = {f".{entry.base_name}.crc" for entry in found}
+        entries = [
+            {
+                "path": f"{folder}/{entry.base_name}".lstrip("/"),
+                "is_folder": entry.type == fs.FileType.Directory,
+                "size": entry.size,
+                "saved_at": entry.mtime,
+            }
+            for entry in found
+            if entry.base_name not in checksums
+        ]
+        yield pa.RecordBatch.from_pylist(entries, schema)
+
+
+def _read_contents(batches: Batches, root: str) -> Batches:
+    storage, base = task_storage(root)
+
+    def content_of(path: str) -> str:
+        with storage.open_input_stream(f"{base}/{path}", compression=None) as file:
+            return file.read().decode(errors="replace")
+
+    for batch in batches:
+        contents = pa.array(map(content_of, batch["path"].to_pylist()), pa.string())
+        yield batch.select(FILE_LABEL).append_column("content", contents)
+
+
+def _write_shards(batches: Batches, root: str, suffix: str) -> Batches:
+    storage, base = task_storage(root)
+    for batch in batches:
+        for start in range(0, len(batch), FILES_PER_SHARD):
+            files, name = batch.slice(start, FILES_PER_SHARD), uuid4().hex
+            shard = f"files/{name[:3]}/{name[3:]}"
+            storage.create_dir(f"{base}/{shard}")
+            paths = [f"{shard}/{file_id}{suffix}" for file_id in files["file_id"].to_pylist()]
+            sizes = []
+            for path, content in zip(paths, files["content"]):
+                with storage.open_output_stream(f"{base}/{path}") as file:
+                    sizes.append(file.write(content.as_py() or b""))
+            listed = files.select(FILE_LABEL).append_column("path", pa.array(paths))
+            yield listed.append_column("size", pa.array(sizes))

@@ -11,7 +11,9 @@ from sunledger.functions.json_text import (
     parse_document,
     string_json,
 )
+from sunledger.functions.rows import evaluated_once
 from sunledger.schema import FORECAST_COLUMNS, LIST_ELEMENTS, ddl, is_measure, json_fields
+from sunledger.sources.folders import FILE_LABEL
 
 
 def records_of(content: Column | str, record_type: str) -> Column:
@@ -25,21 +27,35 @@ def is_readable(content: Column | str) -> Column:
     return records_of(content, "struct<date string>").isNotNull()
 
 
-def read_forecast_json(files: DataFrame) -> DataFrame:
-    """One typed row per object of each readable file, with its index as `pos`."""
+def parse_files(files: DataFrame) -> DataFrame:
+    """One pass over the files: a row per `record`, or one with the `reason` and `content`."""
     records = records_of("content", f"struct<{ddl(json_fields(FORECAST_COLUMNS))}>")
-    return (
-        files.select("file_id", "location", F.posexplode(records).alias("pos", "record"))
-        .select("file_id", "pos", "location", "record.*")
-        .withColumn("date", parse_date(F.col("date")))
+    unreadable = F.col("records").isNull()
+    is_json = parse_document("content", "string").isNotNull()
+    reason = F.when(is_json, "not_an_array_of_objects").otherwise("invalid_json")
+    return files.withColumn("records", evaluated_once(records)).select(
+        *FILE_LABEL,
+        F.when(unreadable, F.col("content")).alias("content"),
+        F.when(unreadable, reason).alias("reason"),
+        F.posexplode_outer("records").alias("pos", "record"),
     )
 
 
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """The files that `read_forecast_json` cannot use, with the reason."""
-    is_json = parse_document("content", "string").isNotNull()
-    reason = F.when(is_json, "not_an_array_of_objects").otherwise("invalid_json")
-    return files.where(~is_readable("content")).withColumn("reason", reason)
+def typed_records(parsed: DataFrame) -> DataFrame:
+    """The objects of `parse_files`, each with its index in its file as `pos`."""
+    records = parsed.where(F.col("pos").isNotNull())
+    flat = records.select("file_id", "pos", "location", "record.*")
+    return flat.withColumn("date", parse_date(F.col("date")))
+
+
+def unreadable_files(parsed: DataFrame) -> DataFrame:
+    """The files that `parse_files` could not use, with the reason."""
+    return parsed.where(F.col("reason").isNotNull()).drop("pos", "record")
+
+
+def read_forecast_json(files: DataFrame) -> DataFrame:
+    """One typed row per object of each readable file."""
+    return typed_records(parse_files(files))
 
 
 def render_snapshots(hours: DataFrame, indent: int | None = 4) -> DataFrame:

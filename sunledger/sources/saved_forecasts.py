@@ -6,29 +6,39 @@ from pyspark.sql import functions as F
 from sunledger.sources.folders import FILE_LABEL, FILE_LABEL_SCHEMA, read_files, write_files
 from sunledger.sources.versions import VersionLog
 
+SAVED_FORECASTS = "saved_forecasts"
+
 # JSON escapes line breaks inside strings, so an empty line can only lie between two arrays.
 _BETWEEN_ARRAYS = "\n\n"
 _LABEL_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def write_forecast_json(files: DataFrame, folder: str, bundled: bool = True) -> None:
-    """Make `files` the saved forecasts. Nothing of an earlier save is read again.
+    """Make `files` the saved forecasts. `read_folder` then sees nothing of earlier saves.
 
     A bundle holds many arrays, each after a one-line JSON label with its
     location, so that a large fleet does not become millions of small files.
     """
     log = VersionLog(files.sparkSession, folder)
     saved = log.unused_folder()
-    (_write_bundles if bundled else write_files)(files, f"{folder}/{saved}")
+    if bundled:
+        _write_bundles(files, f"{folder}/{saved}")
+    else:
+        write_files(files, f"{folder}/{saved}", ".json")
     log.publish({"folder": saved, "bundled": bundled})
 
 
-def saved_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The file rows of the last complete save, for `read_forecast_json`."""
-    save = VersionLog(spark, folder).current
-    if save is None:
-        raise FileNotFoundError(f"No forecasts have been saved to {folder}")
-    return (_read_bundles if save["bundled"] else read_files)(spark, f"{folder}/{save['folder']}")
+def read_folder(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The files of any folder, as `read_files` gives them.
+
+    If forecasts were saved to the folder, or to `SAVED_FORECASTS` inside it, these are the
+    files of the last complete save, with the locations that they were saved with.
+    """
+    for place in (folder, f"{folder}/{SAVED_FORECASTS}"):
+        if save := VersionLog(spark, place).current:
+            read = _read_bundles if save["bundled"] else read_files
+            return read(spark, f"{place}/{save['folder']}")
+    return read_files(spark, folder, location)
 
 
 def _write_bundles(files: DataFrame, folder: str) -> None:

@@ -10,9 +10,13 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from itertools import count
+from functools import partial
+from itertools import count, islice
+from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,23 +25,27 @@ from sunledger.functions.urls import MASK, mask_keys, mask_keys_in_body
 from sunledger.operators.newest import newest
 from sunledger.schema import TABLES
 from sunledger.sources.arrow import arrow_schema
-from sunledger.sources.workspace import COMMIT_PER_TASK
+from sunledger.sources.filesystem import StoragePath, task_storage
 
-Service = Callable[[DataFrame], DataFrame]
+# Adds the answers to some calls, without access keys, to the Parquet table at a path.
+Service = Callable[[DataFrame, str], None]
 Transport = Callable[[str, float], tuple[int, str]]
 
 TIMEOUT_SECONDS = 30
+CALLS_PER_CHUNK = 20
 
 
 def fetch_timelines(calls: DataFrame, service: Service, path: str) -> DataFrame:
     """Make every call once, store the raw answers without access keys, and return them as stored.
 
-    Calls cost money, so nothing downstream ever depends on the service itself.
+    Calls cost money, so nothing downstream ever depends on the service itself, and
+    requests that already have an answer in `path` are not made again.
     """
-    answers = without_keys(service(calls))
-    # Each task publishes its answers as it ends, so a stopped run keeps what it paid for.
-    answers.write.options(**COMMIT_PER_TASK).parquet(path)
-    return calls.sparkSession.read.schema(answers.schema).parquet(path)
+    reader = calls.sparkSession.read.schema(TABLES["forecast_responses"])
+    if StoragePath(calls.sparkSession, path).exists():
+        calls = calls.join(reader.parquet(path).select("request_id"), "request_id", "left_anti")
+    service(calls, path)
+    return reader.parquet(path)
 
 
 def without_keys(responses: DataFrame) -> DataFrame:
@@ -63,44 +71,60 @@ class RecordedService:
 
     responses: DataFrame
 
-    def __call__(self, calls: DataFrame) -> DataFrame:
+    def __call__(self, calls: DataFrame, path: str) -> None:
         last = newest(self.responses.drop("location"), ["request_id"], ["response_id"])
         answered = calls.select("request_id", "location").join(last, "request_id")
-        return answered.select(*self.responses.columns)
+        without_keys(answered.select(*self.responses.columns)).write.parquet(path, "append")
 
 
 @dataclass(frozen=True)
 class HttpService:
     """Calls the live service from the executors, with at most `connections` calls in flight.
 
-    A failed call becomes a row with an `error`. A task that Spark runs again
-    repeats its calls, so keep speculation off.
+    A failed call becomes a row with an `error`. Each connection publishes its answers
+    after every `chunk_calls`, so a stop or a lost executor costs at most that many calls
+    per connection. Keep speculation off, or two attempts make the same calls at once.
     """
 
     access_key: str = field(repr=False)
     connections: int = 8
     timeout: float = TIMEOUT_SECONDS
     transport: Transport = http_get
+    chunk_calls: int = CALLS_PER_CHUNK
 
     def __post_init__(self):
         if not self.access_key:
             raise ValueError("The weather service needs an access key")
 
-    def __call__(self, calls: DataFrame) -> DataFrame:
-        schema = TABLES["forecast_responses"]
-        batch_schema = arrow_schema(schema)
-        # No run makes a call per nanosecond, so a later run's ids are all higher.
-        first_id = time.time_ns()
-
-        def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids = count(first_id + TaskContext.get().partitionId(), self.connections)
-            for batch in batches:
-                for call in batch.to_pylist():
-                    response = {"response_id": next(ids), **call, **self._answer(call)}
-                    yield pa.RecordBatch.from_pylist([response], batch_schema)
-
+    def __call__(self, calls: DataFrame, path: str) -> None:
+        answer_all = partial(
+            self._answer_all,
+            root=StoragePath(calls.sparkSession, path).qualified(),
+            schema=arrow_schema(TABLES["forecast_responses"]),
+            # No run makes a call per nanosecond, so a later run's ids are all higher.
+            first_id=time.time_ns(),
+        )
         needed = calls.select("request_id", "location", "url", "include", "elements")
-        return needed.repartition(self.connections, "request_id").mapInArrow(answer_all, schema)
+        dealt = needed.repartition(self.connections, "request_id")
+        published = dealt.sortWithinPartitions("request_id").mapInArrow(answer_all, "chunk string")
+        published.write.format("noop").mode("append").save()
+
+    def _answer_all(
+        self, batches: Iterator[pa.RecordBatch], root: str, schema: pa.Schema, first_id: int
+    ) -> Iterator[pa.RecordBatch]:
+        """Every attempt of a task cuts the same chunks, and skips those that are published."""
+        storage, folder = task_storage(root)
+        storage.create_dir(folder)
+        ids = count(first_id + TaskContext.get().partitionId(), self.connections)
+        calls = (call for batch in batches for call in batch.to_pylist())
+        while chunk := [{"response_id": next(ids), **c} for c in islice(calls, self.chunk_calls)]:
+            name = f"{folder}/part-{chunk[0]['response_id']}.parquet"
+            if storage.get_file_info(name).type == fs.FileType.NotFound:
+                answers = [call | self._answer(call) for call in chunk]
+                draft = f"{folder}/.{uuid4().hex}.draft"
+                pq.write_table(pa.Table.from_pylist(answers, schema), draft, filesystem=storage)
+                storage.move(draft, name)
+            yield pa.record_batch({"chunk": [name]})
 
     def _answer(self, call: dict) -> dict:
         answer = {"fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)}

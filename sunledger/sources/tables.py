@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.schema import TABLES
 from sunledger.sources.filesystem import StoragePath
-from sunledger.sources.folders import read_files
+from sunledger.sources.saved_forecasts import read_folder
 
-# Below this size, daily partitions would be files of a few megabytes at most.
-DAILY_PARTITIONS_FROM_BYTES = 4 * 1024**3
 # The least that Spark gives one task of a scan by default.
 SPLIT_BYTES = 4 * 1024**2
 
@@ -28,28 +26,31 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
-    def documents(self, name: str) -> DataFrame:
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with the columns that its files really have, whatever is declared."""
+        return self.spark.read.parquet(self.path(name), mergeSchema=True)
+
+    def documents(self, name: str, unique_by: str | None = None) -> DataFrame:
         """A table of whole files or bodies, ready to be parsed on all cores.
 
         Spark splits a scan by compressed size, which for text is a small part of the work.
+        Of rows that are equal in `unique_by`, which are copies, one is kept.
         """
         cores = self.spark.sparkContext.defaultParallelism
         too_few_splits = self._size(name) < cores * SPLIT_BYTES
-        return self[name].repartition(cores) if too_few_splits else self[name]
+        key = [unique_by] if unique_by else []
+        rows = self[name].repartition(cores, *key) if too_few_splits else self[name]
+        return rows.dropDuplicates(key) if key else rows
 
     def files(self, name: str, folder: str | None) -> DataFrame:
         """The files in `folder` if one is given, else those archived in the table."""
-        return read_files(self.spark, folder) if folder else self.documents(name)
+        return read_folder(self.spark, folder) if folder else self.documents(name)
 
     def require(self, name: str, columns: Iterable[str]) -> None:
         """Fail unless the stored table has these columns, which would otherwise read as null."""
-        stored = self.spark.read.parquet(self.path(name)).columns
+        stored = self.as_stored(name).columns
         if missing := [column for column in columns if column not in stored]:
             raise ValueError(f"{name} lacks {', '.join(missing)}")
 
-    def grain(self, name: str) -> str:
-        """The calendar period by which tables derived from this one are worth partitioning."""
-        return "day" if self._size(name) >= DAILY_PARTITIONS_FROM_BYTES else "month"
-
     def _size(self, name: str) -> int:
         return StoragePath(self.spark, self.path(name)).size()

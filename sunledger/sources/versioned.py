@@ -1,35 +1,48 @@
-"""Parquet tables that are updated in place, one calendar period at a time."""
+"""Parquet tables that are updated in place, at a cost that follows the size of the update."""
 
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.functions.clock import period_of
+from sunledger.operators.newest import newest
 from sunledger.sources.versions import VersionLog
-from sunledger.sources.workspace import by_period
 
-# Appends add a folder each. This many per period keep the files few and the lists short.
-MAX_FOLDERS = 64
+# This many folders of one level in a period are merged into one of the next level. A row is
+# therefore rewritten once for each sixteenfold growth of its period.
+FOLDERS_PER_LEVEL = 16
 
 
 class VersionedTable:
     """A table partitioned by the day or month of one never-null column, for one writer.
 
-    A change writes the periods it touches to a new folder and then publishes the
-    list of folders that make up the table. Readers see the old table or the new
-    one, whenever the writer stops. Other periods are neither read nor written,
-    and nothing is deleted.
+    A change writes only its own rows, to a new folder, and then publishes the list of folders
+    that make up the table. Readers see the old table or the new one, whenever the writer
+    stops, and nothing is deleted. Files are sorted by day, so days can be read alone.
 
-    `dated_by` and `grain` matter only until the first write; after that the
-    stored ones apply.
+    A table with `keys` has one row for each, all of whose versions fall on one day: the row
+    that is highest in the SQL expressions `order`, and of those the one written last.
+
+    The arguments after `path` matter only until the first write; then the stored ones apply.
     """
 
-    def __init__(self, spark: SparkSession, path: str, dated_by: str = "ts", grain: str = "day"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        dated_by: str = "ts",
+        keys: Sequence[str] = (),
+        order: Sequence[str] = (),
+        grain: str = "month",
+    ):
         self._spark = spark
         self._log = VersionLog(spark, path)
-        self._unwritten = {"dated_by": dated_by, "grain": grain, "batch": None, "folders": {}}
+        layout = {"dated_by": dated_by, "keys": list(keys), "order": list(order), "grain": grain}
+        self._unwritten = {**layout, "batch": None, "writes": 0, "folders": {}}
 
     @property
     def exists(self) -> bool:
@@ -38,17 +51,16 @@ class VersionedTable:
     @property
     def periods(self) -> list[str]:
         """The first day of every stored period."""
-        return sorted(self._state["folders"])
+        return sorted(set(map(_period, self._state["folders"])))
 
     def periods_from(self, day: date) -> list[str]:
         """The stored periods that hold `day` or later days."""
-        start = day.replace(day=1) if self._state["grain"] == "month" else day
-        return [period for period in self.periods if period >= start.isoformat()]
+        return [period for period in self.periods if period >= self._period_of(day)]
 
-    def periods_of(self, frame: DataFrame) -> list[str]:
-        """The periods that the rows of `frame` fall in; at most one per calendar day."""
-        period = period_of(self._state["dated_by"], self._state["grain"])
-        return sorted(str(row[0]) for row in frame.select(period).distinct().collect())
+    def days_of(self, frame: DataFrame) -> list[date]:
+        """The calendar days that the rows of `frame` fall on."""
+        days = frame.select(F.to_date(self._state["dated_by"])).distinct()
+        return sorted(day for (day,) in days.collect())
 
     def has_applied(self, batch: int | None) -> bool:
         """Whether a change with this batch number, or a later one, has been published."""
@@ -57,62 +69,83 @@ class VersionedTable:
 
     def read(self, periods: Iterable[str] | None = None) -> DataFrame:
         """The current rows, optionally of some periods only."""
-        if not self.exists:
-            raise FileNotFoundError(f"No table has been written to {self._log.root}")
-        paths = [
-            f"{self._log.root}/{folder}"
-            for period in (self.periods if periods is None else periods)
-            for folder in self._state["folders"].get(period, [])
-        ]
-        return self._spark.read.schema(StructType.fromJson(self._state["schema"])).parquet(*paths)
-
-    def overwrite(self, frame: DataFrame) -> None:
-        """Make `frame` the whole table."""
-        self.replace(self.periods, frame)
-
-    def append(self, frame: DataFrame, batch: int | None = None) -> None:
-        """Add the rows of `frame`, and rewrite as one any period that many appends have split."""
-        split = [p for p, folders in self._state["folders"].items() if len(folders) >= MAX_FOLDERS]
-        self.replace(split, frame.unionByName(self.read(split)) if split else frame, batch)
-
-    def merge(
-        self,
-        incoming: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch: int | None = None,
-    ) -> list[str]:
-        """Replace the periods that `incoming` touches by `combine` of their old and new rows.
+        return self._current(self._scan(self._folders(periods)))
+
+    def read_days(self, days: Sequence[date], matching: DataFrame | None = None) -> DataFrame:
+        """The current rows of some days, optionally only those equal to a row of `matching`.
 
-        Returns those periods.
+        Other rows are dropped before versions are compared, so they are never sorted.
         """
-        periods = self.periods_of(incoming)
-        rows = incoming.unionByName(self.read(periods)) if self.exists else incoming
-        self.replace(periods, combine(rows), batch)
-        return periods
+        rows = self._scan(self._folders(map(self._period_of, days)))
+        listed = ", ".join(f"DATE '{day}'" for day in days)
+        rows = rows.where(f"_day IN ({listed})") if days else rows
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+        return self._current(rows)
+
+    def add(self, frame: DataFrame, batch: int | None = None) -> None:
+        """Append the rows of `frame`; with `keys`, each competes with the stored row of its key."""
+        self.replace([], frame, batch)
 
     def replace(self, periods: Iterable[str], frame: DataFrame, batch: int | None = None) -> None:
         """Drop `periods` and add `frame`, in one step. A `batch` seen before is skipped."""
         if self.has_applied(batch):
             return
-        written = self._log.unused_folder()
-        dated = by_period(frame, self._state["dated_by"], self._state["grain"])
-        dated.write.partitionBy("period").parquet(f"{self._log.root}/{written}")
-
-        dropped = set(periods)
-        folders = {p: kept for p, kept in self._state["folders"].items() if p not in dropped}
-        for name in (self._log.root / written).names():
-            period = name.removeprefix("period=")
-            folders[period] = [*folders.get(period, []), f"{written}/{name}"]
-        state = {**self._state, "schema": frame.schema.jsonValue(), "folders": folders}
-        self._log.publish(state if batch is None else {**state, "batch": batch})
+        number = self._state["writes"] + 1
+        stamps = {"_day": F.to_date(self._state["dated_by"]), "_write": F.lit(number).cast("long")}
+        changes = {"schema": frame.schema.jsonValue(), "writes": number}
+        changes |= {} if batch is None else {"batch": batch}
+        self._write(frame.withColumns(stamps), 0, self._folders(periods), changes)
+        self._compact()
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current table no longer uses, for a retention policy to remove."""
-        current = {folder for folders in self._state["folders"].values() for folder in folders}
         data = self._log.root / "data"
         found = (f"data/{w}/{name}" for w in data.names() for name in (data / w).names())
-        return [f"{self._log.root}/{folder}" for folder in found if folder not in current]
+        return [f"{self._log.root}/{f}" for f in found if f not in self._state["folders"]]
+
+    def _compact(self) -> None:
+        for level in range(max(self._state["folders"].values(), default=0) + 1):
+            peers = [folder for folder, own in self._state["folders"].items() if own == level]
+            per_period = Counter(map(_period, peers))
+            if full := [f for f in peers if per_period[_period(f)] >= FOLDERS_PER_LEVEL]:
+                self._write(self._scan(full), level + 1, full, {})
+
+    def _write(self, rows: DataFrame, level: int, dropped: Sequence[str], changes: dict) -> None:
+        written = self._log.unused_folder()
+        # Days are gathered so that a file holds few of them. Spark splits a day that is large.
+        dated = self._winners(rows).withColumn("period", period_of("_day", self._state["grain"]))
+        arranged = dated.hint("rebalance", "_day").sortWithinPartitions("period", "_day")
+        arranged.write.partitionBy("period").parquet(f"{self._log.root}/{written}")
+
+        kept = {f: own for f, own in self._state["folders"].items() if f not in dropped}
+        added = {f"{written}/{name}": level for name in (self._log.root / written).names()}
+        self._log.publish({**self._state, **changes, "folders": kept | added})
+
+    def _folders(self, periods: Iterable[str] | None) -> list[str]:
+        wanted = set(self.periods if periods is None else periods)
+        return [folder for folder in self._state["folders"] if _period(folder) in wanted]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"No table has been written to {self._log.root}")
+        schema = StructType.fromJson(self._state["schema"]).add("_day", "date").add("_write", "long")
+        return self._spark.read.schema(schema).parquet(*(f"{self._log.root}/{f}" for f in folders))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        keys, order = self._state["keys"], [*map(F.expr, self._state["order"]), "_write"]
+        return newest(rows, keys, order) if keys else rows
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return self._winners(rows).drop("_day", "_write")
+
+    def _period_of(self, day: date) -> str:
+        return (day.replace(day=1) if self._state["grain"] == "month" else day).isoformat()
 
     @property
     def _state(self) -> dict:
         return self._log.current or self._unwritten
+
+
+def _period(folder: str) -> str:
+    return folder.rpartition("=")[2]

@@ -46,11 +46,18 @@ class VersionLog:
         return version
 
 
-def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
-    """The folder below `path` that `write` filled, calling it unless an earlier run finished."""
+def write_once(
+    spark: SparkSession, path: str, write: Callable[[str], None], origin: str | None = None
+) -> str:
+    """The folder below `path` that `write` filled, calling it unless an earlier run finished.
+
+    `origin` describes what it is made from. It is an error if that has changed since.
+    """
     log = VersionLog(spark, path)
     if log.current is None:
         folder = log.unused_folder()
         write(f"{path}/{folder}")
-        log.publish({"folder": folder})
+        log.publish({"folder": folder, "origin": origin})
+    if (earlier := log.current.get("origin")) != origin:
+        raise ValueError(f"{path} was made from {earlier}, which has changed to {origin}")
     return f"{path}/{log.current['folder']}"

@@ -6,13 +6,10 @@ from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sunledger.functions.clock import period_of
 from sunledger.sources.filesystem import StoragePath, TemporaryFolder
 
-# Writer options with which each task publishes its own files as it ends.
-COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
-
 # Computes a DataFrame once and returns it as stored.
 Store = Callable[[DataFrame], DataFrame]
 
@@ -56,14 +53,13 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return stored.select(*frame.columns) if partition_by else stored
 
 
-def by_period(frame: DataFrame, dated_by: str, grain: str) -> DataFrame:
-    """Add the `period` to partition a table by: the `day` or `month` of the column `dated_by`.
+def by_date(frame: DataFrame, dated_by: str) -> DataFrame:
+    """Add the `date` of the column `dated_by`, to partition a table by.
 
     Days are gathered first, or every task would write a file into each of them.
     Spark splits a day that is too large for one task.
     """
-    dated = frame.withColumn("period", period_of(dated_by, grain))
-    return dated.hint("rebalance", "period") if grain == "day" else dated
+    return frame.withColumn("date", F.to_date(dated_by)).hint("rebalance", "date")
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Most rows may be repeated or corrected weeks later and must still count, so no
 watermark can ever expire their state. It is therefore kept in date-partitioned
-tables instead of the state store, and a batch reads and writes only the periods
-that its rows fall in. Every sink can be given the same batch twice.
+tables instead of the state store, and a batch reads only the days that its rows
+fall on and writes only the rows that it changes. Every sink can be given the
+same batch twice.
 """

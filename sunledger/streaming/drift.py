@@ -1,13 +1,13 @@
 """Retraining the output model when its live error grows."""
 
+import math
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import astuple, dataclass, replace
 from datetime import date, timedelta
 from uuid import uuid4
 
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import is_before
@@ -19,19 +19,18 @@ from sunledger.schema import PREDICTORS
 from sunledger.sources.arrow import small_table
 from sunledger.sources.tables import Tables
 from sunledger.sources.versioned import VersionedTable
-from sunledger.sources.workspace import materialized
-from sunledger.streaming.upserts import upsert
+from sunledger.sources.workspace import Store, intermediates
 
 
 @dataclass(frozen=True)
 class DriftPolicy:
-    """A model has drifted when its live error exceeds its best so far by `tolerance`.
+    """A model has drifted when its recent live error exceeds its usual one by `tolerance`.
 
-    Errors are measured on the last `test_days` and need `min_examples` hours. A
+    Recent error is measured on the last `test_days` and needs `min_examples` hours. A
     challenger learns from the `training_days` before them.
     """
 
-    tolerance: float = 0.1
+    tolerance: float = 0.25
     test_days: int = 3
     training_days: int = 30
     min_examples: int = 50
@@ -39,133 +38,171 @@ class DriftPolicy:
 
 @dataclass(frozen=True)
 class Decision:
-    """What one batch showed, and the model in service after it."""
+    """What one day showed, and the model in service after it."""
 
-    batch_id: int
-    through: date | None = None
+    day: date = date.min
+    batch_id: int = -1
     action: str = "waiting"
+    day_examples: int = 0
+    day_mae: float | None = None
     test_examples: int = 0
     live_mae: float | None = None
     challenger_mae: float | None = None
     model_version: int = 0
-    best_mae: float | None = None
+    usual_mae: float | None = None
+    usual_examples: int = 0
+    challenged_on: date | None = None
     model_folder: str | None = None
 
     SCHEMA = (
-        "batch_id bigint, through date, action string, test_examples bigint, live_mae double, "
-        "challenger_mae double, model_version int, best_mae double, model_folder string"
+        "day date, batch_id bigint, action string, day_examples bigint, day_mae double, "
+        "test_examples bigint, live_mae double, challenger_mae double, model_version int, "
+        "usual_mae double, usual_examples bigint, challenged_on date, model_folder string"
     )
 
 
 class DriftWatch:
     """A sink for meter readings that keeps the best output model in service.
 
-    Live error is that of predictions from day-ahead forecasts, which is how the
-    model is used. A batch ends in one of these actions:
+    Live error is that of predictions from day-ahead forecasts, which is how the model is
+    used. Only readings that have such weather move the clock, and each of their days is
+    scored and ends in one of these actions:
 
     - `waiting`: too few hours to test or to train on;
     - `trained`: the first model went into service;
     - `kept`: the error is within tolerance;
     - `promoted`: it is not, and a challenger did better on the same hours;
-    - `rejected`: it is not, but the challenger did no better.
+    - `rejected`: it is not, but the challenger did no better;
+    - `degraded`: it is not, but the last challenger was tested on some of the same days.
 
-    Test days only move forward, so no model is ever tested on hours it learned
-    from. The decision log is also the record of which model is in service.
+    The newest day may be incomplete, so the next batch decides it again unless a challenger
+    was tried. Readings that come later than that count in the days that follow. Test days
+    only move forward, so no model is ever tested on hours it learned from. The decision log
+    is also the record of which model is in service.
     """
 
     COLUMNS = ("reading_id", *READING_KEY, "power_kw")
 
-    def __init__(
-        self, tables: Tables, folder: str, grain: str = "day", policy: DriftPolicy = DriftPolicy()
-    ):
-        self.decisions = VersionedTable(tables.spark, f"{folder}/decisions", "through", "month")
-        self._readings = VersionedTable(tables.spark, f"{folder}/readings", "ts", grain)
+    def __init__(self, tables: Tables, folder: str, policy: DriftPolicy = DriftPolicy()):
+        spark = tables.spark
+        self.decisions = VersionedTable(spark, f"{folder}/decisions", "day", ["day"])
+        self._hours = VersionedTable(spark, f"{folder}/readings", "ts", READING_KEY, ["reading_id"])
         self._tables, self._folder, self._policy = tables, folder, policy
         self._models: dict[str, SQLTransformer] = {}
 
     def __call__(self, readings: DataFrame, batch: int) -> None:
         if self.decisions.has_applied(batch):
             return
-        upsert(self._readings, readings.select(*self.COLUMNS), READING_KEY, ["reading_id"])
-        newest_period = self._readings.read(self._readings.periods[-1:])
-        through = newest_period.agg(F.max(F.to_date("ts"))).first()[0]
+        self._hours.add(readings.select(*self.COLUMNS))
+        settled, unsettled = self._standing()
+        days = [day for day in [*unsettled, *self._hours.days_of(readings)] if day > settled.day]
         decided = []
-        if through:
-            with self._recent_examples(through) as (training, test):
-                decided.append(astuple(self._decide(batch, through, training, test)))
-        self.decisions.append(small_table(self._tables.spark, decided, Decision.SCHEMA), batch)
+        if days:
+            with intermediates() as store:
+                observed, live = self._examples(days, store)
+                decided = list(self._decide(replace(settled, batch_id=batch), days, observed, live))
+        log = small_table(self._tables.spark, map(astuple, decided), Decision.SCHEMA)
+        self.decisions.add(log, batch)
 
     def model_in_service(self) -> SQLTransformer | None:
-        return self._model(self._last_decision().model_folder)
-
-    def _decide(self, batch: int, through: date, training: DataFrame, test: DataFrame) -> Decision:
-        policy, last = self._policy, self._last_decision()
-        champion = self._model(last.model_folder)
-        decision = Decision(
-            batch,
-            through,
-            test_examples=test.count(),
-            model_version=last.model_version,
-            best_mae=last.best_mae,
-            model_folder=last.model_folder,
-        )
-        if decision.test_examples < policy.min_examples:
-            return decision
-        if champion:
-            decision = replace(decision, live_mae=_mae(champion, test))
-            if decision.live_mae <= (1 + policy.tolerance) * last.best_mae:
-                best = min(decision.live_mae, last.best_mae)
-                return replace(decision, action="kept", best_mae=best)
-        if training.count() < policy.min_examples:
-            return decision
-
-        challenger = output_recipe().fit(training)
-        decision = replace(decision, challenger_mae=_mae(challenger, test))
-        if champion and decision.challenger_mae >= decision.live_mae:
-            return replace(decision, action="rejected")
-        return self._promote(challenger, decision)
-
-    @contextmanager
-    def _recent_examples(self, through: date) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Training examples with observed weather, and later ones with day-ahead weather."""
-        end = through + timedelta(days=1)
-        test_start = end - timedelta(days=self._policy.test_days)
-        start = test_start - timedelta(days=self._policy.training_days)
-
-        readings = self._readings.read(self._readings.periods_from(start))
-        history = self._tables["history_hours"].where(_between(start, end, "datetime"))
-        forecasts = self._tables["forecast_hours"].where(F.col("date").between(test_start, through))
+        settled, _ = self._standing()
+        return self._model(settled.model_folder)
+
+    def _standing(self) -> tuple[Decision, list[date]]:
+        """The last decision that is final, and the logged days after it. The log has one a day."""
+        rows = self.decisions.read().collect() if self.decisions.exists else []
+        log = [Decision(*row) for row in sorted(rows)]
+        final = [
+            entry
+            for entry in log
+            if entry.challenged_on == entry.day or (entry.action != "waiting" and entry != log[-1])
+        ]
+        settled = final[-1] if final else Decision()
+        return settled, [entry.day for entry in log if entry.day > settled.day]
+
+    def _examples(self, days: list[date], store: Store) -> tuple[DataFrame, DataFrame]:
+        """All examples that deciding `days` needs: with observed and with day-ahead weather."""
+        reach = self._policy.test_days + self._policy.training_days
+        needed = sorted({day - timedelta(back) for day in days for back in range(reach)})
+        first, last = needed[0], needed[-1]
+        history = self._tables["history_hours"].where(F.to_date("datetime").between(first, last))
+        forecasts = self._tables["forecast_hours"].where(F.col("date").between(first, last))
         forecast = day_ahead_forecast(forecasts, PREDICTORS).dropna(subset=list(PREDICTORS))
-        with materialized(examples(readings, self._tables["pv_arrays"], history)) as recent:
-            with materialized(recent.select(*HOUR_KEY, "target").join(forecast, HOUR_KEY)) as test:
-                yield recent.where(is_before(test_start)), test
+        known = store(examples(self._hours.read_days(needed), self._tables["pv_arrays"], history))
+        return known, store(known.select(*HOUR_KEY, "target").join(forecast, HOUR_KEY))
+
+    def _decide(
+        self, last: Decision, days: list[date], observed: DataFrame, live: DataFrame
+    ) -> Iterator[Decision]:
+        """One aggregation gives a model's error on all days, so only challengers cost jobs."""
+        policy = self._policy
+        counts = dict(live.groupBy(F.to_date("ts")).count().collect())
+        errors = _daily_errors(self._model(last.model_folder), live)
+        for day in sorted(counts.keys() & days):
+            window = [day - timedelta(back) for back in range(policy.test_days)]
+            tested = sum(counts.get(past, 0) for past in window)
+            last = replace(
+                last,
+                day=day,
+                action="waiting",
+                day_examples=counts[day],
+                day_mae=_mean(errors, [day], counts[day]),
+                test_examples=tested,
+                live_mae=_mean(errors, window, tested),
+                challenger_mae=None,
+            )
+            if tested < policy.min_examples:
+                yield last
+                continue
+            if errors and last.live_mae <= (1 + policy.tolerance) * last.usual_mae:
+                seen = last.usual_examples + counts[day]
+                usual = (last.usual_mae * last.usual_examples + errors[day]) / seen
+                last = replace(last, action="kept", usual_mae=usual, usual_examples=seen)
+            elif last.challenged_on in window:
+                last = replace(last, action="degraded")
+            elif challenger := self._train_before(window[-1], observed):
+                its_errors = _daily_errors(challenger, live)
+                mae = _mean(its_errors, window, tested)
+                last = replace(last, action="rejected", challenger_mae=mae, challenged_on=day)
+                if not errors or mae < last.live_mae:
+                    last, errors = self._promote(challenger, last), its_errors
+            yield last
+
+    def _train_before(self, day: date, observed: DataFrame) -> SQLTransformer | None:
+        start = day - timedelta(self._policy.training_days)
+        training = observed.where(is_before(day) & ~is_before(start))
+        enough = training.count() >= self._policy.min_examples
+        return output_recipe().fit(training) if enough else None
 
     def _promote(self, model: SQLTransformer, decision: Decision) -> Decision:
         version = decision.model_version + 1
         folder = f"models/{version}-{uuid4().hex}"
         model.save(f"{self._folder}/{folder}")
         self._models = {folder: model}
+        # A model trained partly on days before a change must not set the bar, or it would stay.
+        ceiling = (1 + self._policy.tolerance) * (decision.usual_mae or math.inf)
         return replace(
             decision,
             action="promoted" if decision.model_folder else "trained",
             model_version=version,
-            best_mae=decision.challenger_mae,
+            usual_mae=min(decision.challenger_mae, ceiling),
+            usual_examples=decision.test_examples,
             model_folder=folder,
         )
 
-    def _last_decision(self) -> Decision:
-        last = self.decisions.exists and self.decisions.read().orderBy(F.desc("batch_id")).first()
-        return Decision(*last) if last else Decision(batch_id=-1)
-
     def _model(self, folder: str | None) -> SQLTransformer | None:
         if folder and folder not in self._models:
             self._models = {folder: SQLTransformer.load(f"{self._folder}/{folder}")}
         return self._models.get(folder)
 
 
-def _between(start: date, end: date, moment: str) -> Column:
-    return ~is_before(start, moment) & is_before(end, moment)
+def _daily_errors(model: SQLTransformer | None, live: DataFrame) -> dict[date, float]:
+    """The sum of a model's absolute errors on each day; nothing without a model."""
+    if model is None:
+        return {}
+    error = F.sum(F.abs(F.col("predicted") - F.col("target")))
+    return dict(predict(model, live).groupBy(F.to_date("ts")).agg(error).collect())
 
 
-def _mae(model: SQLTransformer, test: DataFrame) -> float:
-    return predict(model, test).agg(F.avg(F.abs(F.col("predicted") - F.col("target")))).first()[0]
+def _mean(errors: dict[date, float], days: list[date], n_examples: int) -> float | None:
+    return sum(errors.get(day, 0) for day in days) / n_examples if errors else None

@@ -5,28 +5,31 @@ from pyspark.sql import functions as F
 
 from sunledger.operators.power import READING_KEY, has_capacity
 from sunledger.sources.versioned import VersionedTable
-from sunledger.streaming.upserts import upsert
+
+ARRAY_DAY = ["array_id", "date"]
 
 
 class DailyEnergy:
     """Keeps each array's daily energy.
 
-    A correction can lower a peak, so days are recomputed from the current
-    readings instead of being adjusted.
+    A correction can lower a peak, so the days of arrays that a batch touches are
+    recomputed from the current readings instead of being adjusted.
     """
 
     COLUMNS = ("reading_id", *READING_KEY, "power_kw")
 
-    def __init__(self, arrays: DataFrame, folder: str, grain: str = "day"):
-        self.days = VersionedTable(arrays.sparkSession, f"{folder}/daily_energy", "date", grain)
-        self._hours = VersionedTable(arrays.sparkSession, f"{folder}/readings", "ts", grain)
+    def __init__(self, arrays: DataFrame, folder: str):
+        spark = arrays.sparkSession
+        self.days = VersionedTable(spark, f"{folder}/daily_energy", "date", ARRAY_DAY)
+        self._hours = VersionedTable(spark, f"{folder}/readings", "ts", READING_KEY, ["reading_id"])
         self._arrays = arrays.where(has_capacity()).select("array_id", "capacity_kw")
 
     def __call__(self, readings: DataFrame, batch: int) -> None:
-        periods = upsert(self._hours, readings.select(*self.COLUMNS), READING_KEY, ["reading_id"])
+        arrived = readings.select(*self.COLUMNS, F.to_date("ts").alias("date"))
+        self._hours.add(arrived)
         days = (
-            self._hours.read(periods)
-            .groupBy("array_id", F.to_date("ts").alias("date"))
+            self._hours.read_days(self._hours.days_of(arrived), arrived[ARRAY_DAY].distinct())
+            .groupBy(*ARRAY_DAY)
             .agg(
                 F.count("power_kw").alias("hours"),
                 F.sum("power_kw").alias("energy_kwh"),
@@ -35,4 +38,4 @@ class DailyEnergy:
             .join(self._arrays, "array_id", "left")
             .withColumn("kwh_per_kw", F.col("energy_kwh") / F.col("capacity_kw"))
         )
-        self.days.replace(periods, days.drop("capacity_kw"))
+        self.days.add(days.drop("capacity_kw"))

@@ -3,10 +3,10 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
 
 from pyspark.sql import DataFrame
 
+from sunledger import settings
 from sunledger.operators.sketches import equal_groups
 from sunledger.sources.filesystem import StoragePath
 from sunledger.sources.tables import Tables
@@ -14,6 +14,8 @@ from sunledger.sources.versions import write_once
 
 Sink = Callable[[DataFrame, int], None]
 
+PIECES = 3
+
 # The id that follows the order in which each table's rows arrived.
 ARRIVAL_ORDER = {
     "forecast_requests": "request_id",
@@ -28,37 +30,31 @@ ARRIVAL_ORDER = {
 class Feed:
     """The input and saved progress of one streaming job, which owns the folder `home`.
 
-    What has landed so far is taken in about `batches` batches. With `every`, such
-    as "5 minutes", the job instead keeps running and takes all new files each time.
+    What has landed so far is taken in batches of `settings.batch_bytes`. With `every`,
+    such as "5 minutes", the job keeps running and starts a batch that often.
     """
 
     tables: Tables
     home: str
-    batches: int = 3
     every: str | None = None
 
-    def grain(self, name: str) -> str:
-        """How to partition what is derived from a table. A watched one will not stay small."""
-        return "day" if self.every else self.tables.grain(name)
-
     def stream(self, name: str, *columns: str) -> DataFrame:
         """A table as a file stream with its declared schema, optionally some `columns` only.
 
-        A stream advances file by file, so a table that is a single file is first
-        laid out again in pieces.
+        A stream advances file by file, so a table that is a single file is first laid out
+        again in pieces. Such a table cannot grow: if it has changed since, the job fails.
         """
-        spark, folder = self.tables.spark, self.tables.path(name)
-        rows = self.tables[name]
-        columns = columns or rows.columns
-        if not StoragePath(spark, folder).is_folder():
-            split = partial(self._write_pieces, rows, ARRIVAL_ORDER[name], columns)
-            folder = write_once(spark, f"{self.home}/landing/{name}", split)
+        spark, rows = self.tables.spark, self.tables[name]
+        columns, source = columns or rows.columns, StoragePath(spark, self.tables.path(name))
         # By default, files that were last modified a week before the newest are skipped.
         reader = spark.readStream.schema(rows.schema).option("maxFileAge", "36500d")
-        if not self.every:
-            files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-            reader = reader.option("maxFilesPerTrigger", max(ceil(files / self.batches), 1))
-        return reader.parquet(folder).select(*columns)
+        if source.is_folder():
+            reader = reader.option("maxBytesPerTrigger", settings.batch_bytes(spark))
+            return reader.parquet(str(source)).select(*columns)
+        split = partial(self._write_pieces, rows, ARRIVAL_ORDER[name], columns)
+        origin = f"a file of {source.size()} bytes, modified at {source.modified()} ms"
+        pieces = write_once(spark, f"{self.home}/landing/{name}", split, origin)
+        return reader.option("maxFilesPerTrigger", 1).parquet(pieces).select(*columns)
 
     def run(self, stream: DataFrame, sink: Sink) -> None:
         """Give the sink each batch, resuming after the last one that it completed."""
@@ -73,7 +69,7 @@ class Feed:
     def _write_pieces(
         self, rows: DataFrame, arrival: str, columns: Sequence[str], path: str
     ) -> None:
-        piece = equal_groups(rows, arrival, self.batches).alias("piece")
+        piece = equal_groups(rows, arrival, PIECES).alias("piece")
         rows.select(*columns, piece).write.partitionBy("piece").parquet(path)
         # Streams take files in the order of their modification times.
         pieces = StoragePath(self.tables.spark, path)

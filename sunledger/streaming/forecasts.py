@@ -11,30 +11,32 @@ from sunledger.functions.lists import union_of
 from sunledger.models.regression import predict
 from sunledger.operators.forecasts import (
     ISSUE_ORDER,
+    OBSERVED_FIRST,
     ROW_KEY,
     SNAPSHOT,
     forecast_hour,
     issued_hours,
     lead_days,
-    observed_first,
 )
 from sunledger.operators.history import HOUR_KEY, keyed_history
 from sunledger.operators.newest import top_rows
 from sunledger.operators.requests import HOURS_OF_A_FULL_DAY
+from sunledger.operators.skew import spread_join
 from sunledger.schema import PREDICTORS
 from sunledger.sources.versioned import VersionedTable
-from sunledger.streaming.upserts import first_deliveries, upsert
+from sunledger.sources.workspace import materialized
+from sunledger.streaming.ledger import first_deliveries
 
 
 class CurrentForecast:
     """Keeps the best row per location and hour: an observation, else the newest forecast."""
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "day"):
-        self.hours = VersionedTable(spark, f"{folder}/current_forecast", "ts", grain)
+    def __init__(self, spark: SparkSession, folder: str):
+        path = f"{folder}/current_forecast"
+        self.hours = VersionedTable(spark, path, "ts", HOUR_KEY, OBSERVED_FIRST)
 
     def __call__(self, forecast_hours: DataFrame, batch: int) -> None:
-        rows = issued_hours(forecast_hours, ["source", *PREDICTORS])
-        upsert(self.hours, rows, HOUR_KEY, observed_first())
+        self.hours.add(issued_hours(forecast_hours, ["source", *PREDICTORS]))
 
 
 class PowerForecast:
@@ -42,13 +44,14 @@ class PowerForecast:
 
     COLUMNS = (*SNAPSHOT, "pos", "date", "time", *PREDICTORS)
 
-    def __init__(self, spark: SparkSession, folder: str, model: SQLTransformer, grain: str = "day"):
-        self.predictions = VersionedTable(spark, f"{folder}/predictions", "ts", grain)
+    def __init__(self, spark: SparkSession, folder: str, model: SQLTransformer):
+        path = f"{folder}/predictions"
+        self.predictions = VersionedTable(spark, path, "ts", HOUR_KEY, ISSUE_ORDER)
         self._model = model
 
     def __call__(self, forecast_hours: DataFrame, batch: int) -> None:
         scored = predict(self._model, issued_hours(forecast_hours, PREDICTORS))
-        upsert(self.predictions, scored.drop(*PREDICTORS), HOUR_KEY, ISSUE_ORDER)
+        self.predictions.add(scored.drop(*PREDICTORS))
 
 
 class SolarOutlook:
@@ -60,16 +63,20 @@ class SolarOutlook:
 
     COLUMNS = (*SNAPSHOT, "pos", "date", "solarradiation")
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "day"):
-        self.outlook = VersionedTable(spark, f"{folder}/outlook", "date", grain)
-        self._days = VersionedTable(spark, f"{folder}/snapshot_days", "date", grain)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.outlook = VersionedTable(spark, f"{folder}/outlook", "date", ["location", "date"])
+        self._days = VersionedTable(spark, f"{folder}/snapshot_days", "date", [*SNAPSHOT, "date"])
 
     def __call__(self, forecast_hours: DataFrame, batch: int) -> None:
         arrived = forecast_hours.dropna(subset="solarradiation").select(
             *SNAPSHOT, "date", F.array(F.struct("pos", "solarradiation")).alias("hours")
         )
-        periods = self._days.merge(arrived, self._gather)
-        self.outlook.replace(periods, self._summarise(self._days.read(periods)))
+        dates, touched = self._days.days_of(arrived), arrived.select("location", "date").distinct()
+        if self._days.exists:
+            continued = arrived.select("snapshot_id", "date").distinct()
+            arrived = arrived.unionByName(self._days.read_days(dates, continued))
+        self._days.add(self._gather(arrived))
+        self.outlook.add(self._summarise(self._days.read_days(dates, touched)))
 
     @staticmethod
     def _gather(parts: DataFrame) -> DataFrame:
@@ -107,9 +114,9 @@ class Freshness:
 
     COLUMNS = ("location", "issued_at")
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "day", fresh_hours: int = 24):
-        self.spells = VersionedTable(spark, f"{folder}/spells", "followed_on", grain)
-        self._issues = VersionedTable(spark, f"{folder}/issues", "issued_at", grain)
+    def __init__(self, spark: SparkSession, folder: str, fresh_hours: int = 24):
+        self.spells = VersionedTable(spark, f"{folder}/spells", "followed_on")
+        self._issues = VersionedTable(spark, f"{folder}/issues", "issued_at")
         self._fresh_hours = fresh_hours
 
     def __call__(self, forecast_hours: DataFrame, batch: int) -> None:
@@ -159,9 +166,10 @@ class Verification:
     FORECAST_COLUMNS = (*SNAPSHOT, "pos", "date", "time", "source", "solarradiation")
     HISTORY_COLUMNS = ("row_id", "name", "datetime", "solarradiation")
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "day"):
-        self.matches = VersionedTable(spark, f"{folder}/matches", "ts", grain)
-        self._sides = VersionedTable(spark, f"{folder}/sides", "ts", grain)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.matches = VersionedTable(spark, f"{folder}/matches", "ts", [*ROW_KEY, "ts"])
+        side_key = [*HOUR_KEY, *ROW_KEY]
+        self._sides = VersionedTable(spark, f"{folder}/sides", "ts", side_key, ["row_id"])
 
     @staticmethod
     def both_sides(forecast_hours: DataFrame, history_hours: DataFrame) -> DataFrame:
@@ -174,8 +182,14 @@ class Verification:
         return forecasts.unionByName(observations, allowMissingColumns=True)
 
     def __call__(self, sides: DataFrame, batch: int) -> None:
-        periods = upsert(self._sides, sides, [*HOUR_KEY, *ROW_KEY], ["row_id"])
-        known, radiation = self._sides.read(periods), F.col("solarradiation")
+        self._sides.add(sides)
+        touched = self._sides.read_days(self._sides.days_of(sides), sides[HOUR_KEY].distinct())
+        with materialized(touched) as known:
+            self.matches.add(self._match(known))
+
+    @staticmethod
+    def _match(known: DataFrame) -> DataFrame:
+        radiation = F.col("solarradiation")
         forecasts = known.where(F.col("row_id").isNull()).select(
             *ROW_KEY, *HOUR_KEY, radiation.alias("forecast_radiation")
         )
@@ -183,7 +197,7 @@ class Verification:
             *HOUR_KEY, "row_id", radiation.alias("observed_radiation")
         )
         error = F.col("forecast_radiation") - F.col("observed_radiation")
-        matches = forecasts.join(observations, HOUR_KEY).select(
+        matches = spread_join(forecasts, observations, HOUR_KEY).select(
             *ROW_KEY, *HOUR_KEY, "row_id", "forecast_radiation", "observed_radiation"
         )
-        self.matches.replace(periods, matches.withColumn("error", error))
+        return matches.withColumn("error", error)

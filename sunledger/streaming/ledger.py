@@ -1,28 +1,20 @@
-"""The two ways in which a sink stays right when rows or whole batches come again."""
+"""Using each row once, although rows and whole batches may come again."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from sunledger.operators.newest import newest
 from sunledger.sources.versioned import VersionedTable
 from sunledger.sources.workspace import materialized
 
 
-def upsert(
-    table: VersionedTable, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> list[str]:
-    """Keep the row with the highest `order` per key, old or new. Returns the periods touched."""
-    return table.merge(rows, lambda both: newest(both, keys, order))
-
-
 def unseen(ledger: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each key that the ledger lacks. Copies share a date, so few periods are read."""
+    """One row for each key that the ledger lacks. Copies share a date, so few days are read."""
     rows_once = rows.dropDuplicates(list(keys))
     if not ledger.exists:
         return rows_once
-    return rows_once.join(ledger.read(ledger.periods_of(rows)), list(keys), "left_anti")
+    return rows_once.join(ledger.read_days(ledger.days_of(rows)), list(keys), "left_anti")
 
 
 @contextmanager
@@ -36,4 +28,4 @@ def first_deliveries(
     """
     with materialized(unseen(ledger, rows, keys)) as fresh:
         yield fresh
-        ledger.append(fresh, batch)
+        ledger.add(fresh, batch)

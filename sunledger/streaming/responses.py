@@ -15,7 +15,7 @@ from sunledger.operators.timeline import (
 from sunledger.schema import PREDICTORS
 from sunledger.sources.versioned import VersionedTable
 from sunledger.sources.workspace import materialized
-from sunledger.streaming.upserts import first_deliveries, unseen
+from sunledger.streaming.ledger import first_deliveries, unseen
 
 TOO_MANY_REQUESTS = 429
 
@@ -23,10 +23,10 @@ TOO_MANY_REQUESTS = 429
 class ResponseIngest:
     """Appends the hours of each good response exactly once, and bad responses to a quarantine."""
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "day"):
-        self.hours = VersionedTable(spark, f"{folder}/hours", "fetched_at", grain)
-        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", "fetched_at", grain)
-        self._seen = VersionedTable(spark, f"{folder}/seen", "fetched_at", grain)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.hours = VersionedTable(spark, f"{folder}/hours", "fetched_at")
+        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", "fetched_at")
+        self._seen = VersionedTable(spark, f"{folder}/seen", "fetched_at")
 
     def __call__(self, responses: DataFrame, batch: int) -> None:
         elements, origin = ["source", *PREDICTORS], ["location", "fetched_at"]
@@ -35,10 +35,10 @@ class ResponseIngest:
         )
         with materialized(verdicts(check_responses(decoded))) as checked:
             hours = stamp_hour_keys(flatten_hours(checked, ["response_id", *origin]))
-            self.hours.append(hours.select("response_id", "pos", *origin, "ts", *elements), batch)
-            self.quarantine.append(failures(checked), batch)
+            self.hours.add(hours.select("response_id", "pos", *origin, "ts", *elements), batch)
+            self.quarantine.add(failures(checked), batch)
             # Last, so that a batch that stops before this finds the same responses unseen again.
-            self._seen.append(checked.select("response_id", "fetched_at"), batch)
+            self._seen.add(checked.select("response_id", "fetched_at"), batch)
 
 
 class ServiceHealth:
@@ -48,15 +48,10 @@ class ServiceHealth:
     _COUNTS = ("calls", "transport_errors", "http_errors", "throttled")
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        grain: str = "day",
-        length: str = "6 hours",
-        slide: str = "1 hour",
+        self, spark: SparkSession, folder: str, length: str = "6 hours", slide: str = "1 hour"
     ):
-        self.windows = VersionedTable(spark, f"{folder}/windows", "window_start", grain)
-        self._calls = VersionedTable(spark, f"{folder}/calls", "fetched_at", grain)
+        self.windows = VersionedTable(spark, f"{folder}/windows", "window_start", ["window_start"])
+        self._calls = VersionedTable(spark, f"{folder}/calls", "fetched_at")
         self._window = F.window("fetched_at", length, slide)
 
     def __call__(self, responses: DataFrame, batch: int) -> None:
@@ -78,7 +73,10 @@ class ServiceHealth:
                 F.sum("elapsed_ms").alias("elapsed_ms"),
                 F.max("elapsed_ms").alias("max_elapsed_ms"),
             )
-            self.windows.merge(additions, self._add_up, batch)
+            if self.windows.exists:
+                days, starts = self.windows.days_of(additions), additions.select("window_start")
+                additions = additions.unionByName(self.windows.read_days(days, starts))
+            self.windows.add(self._add_up(additions), batch)
 
     def report(self) -> DataFrame:
         mean = F.try_divide("elapsed_ms", "timed_calls").alias("mean_elapsed_ms")

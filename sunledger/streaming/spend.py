@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from sunledger.operators.requests import billed_days, cost_of, resolve_horizon
 from sunledger.sources.versioned import VersionedTable
-from sunledger.sources.workspace import materialized
-from sunledger.streaming.upserts import upsert
 
 
 class DailySpend:
@@ -17,7 +15,7 @@ class DailySpend:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.days = VersionedTable(spark, f"{folder}/daily_spend", "date", "month")
+        self.days = VersionedTable(spark, f"{folder}/daily_spend", "date", ["date"])
 
     @staticmethod
     def totals(requests: DataFrame) -> DataFrame:
@@ -28,5 +26,4 @@ class DailySpend:
         )
 
     def __call__(self, changed_days: DataFrame, batch: int) -> None:
-        with materialized(changed_days) as days:
-            upsert(self.days, days, ["date"], ["requests"])
+        self.days.add(changed_days)

@@ -2,14 +2,15 @@
 
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pytest
 
 from sunledger.models.regression import predict
 from sunledger.plans.live.jobs import stream_retrain_on_drift
 from sunledger.schema import PREDICTORS
 from sunledger.sources.tables import Tables
-from sunledger.streaming.drift import DriftPolicy, DriftWatch
-from tests.support import frame, rows_of, write_tables
+from sunledger.streaming.drift import DriftWatch
+from tests.support import frame, land, query, rows_of
 
 START = datetime(2024, 1, 20)
 
@@ -26,64 +27,58 @@ def weather(ts):
     }
 
 
-def readings(spark, days, gain):
-    rows = [
+def readings(days, gain):
+    return [
         {
             "reading_id": 1,
-            "array_id": 1,
+            "array_id": array,
             "ts": ts,
             "power_kw": gain * ts.hour / 20 + 0.01 * (ts.hour % 2),
         }
         for ts in daylight(days)
+        for array in range(3)
     ]
-    return frame(spark, "power_readings", rows)
-
-
-def test_retraining_is_promoted_only_when_it_helps(spark, tmp_path):
-    hours = daylight(range(30))
-    data = write_tables(
-        tmp_path / "data",
-        pv_arrays=[{"array_id": 1, "location": "A", "capacity_kw": 1.0}],
-        history_hours=[{"name": "A", "datetime": ts, **weather(ts)} for ts in hours],
-        forecast_hours=[
-            {
-                "location": "A",
-                "issued_at": ts - timedelta(1),
-                "date": ts.date(),
-                "time": f"{ts:%T}",
-                **weather(ts),
-            }
-            for ts in hours
-        ],
-    )
-    policy = DriftPolicy(test_days=2, training_days=3, min_examples=20)
-    batches = [
-        (range(1), 1),
-        (range(1, 6), 1),
-        (range(6, 12), 1),
-        (range(12, 14), 0.5),
-        (range(14, 20), 0.5),
+
+
+def test_every_day_is_scored_and_a_lasting_drop_leads_to_a_better_model(spark, tmp_path):
+    data, output, hours = f"{tmp_path}/data", f"{tmp_path}/out", daylight(range(30))
+    land(data, "pv_arrays", [{"array_id": n, "location": "A", "capacity_kw": 1.0} for n in range(3)])
+    land(data, "history_hours", [{"name": "A", "datetime": ts, **weather(ts)} for ts in hours])
+    issued = [{"issued_at": ts - timedelta(1), "date": ts.date(), "time": f"{ts:%T}"} for ts in hours]
+    forecasts = [{"location": "A", **times, **weather(ts)} for times, ts in zip(issued, hours)]
+    land(data, "forecast_hours", forecasts)
+
+    far_off = [{"array_id": n, "ts": datetime(2030, 1, 1), "power_kw": 1.0} for n in (0, 99)]
+    # Day 8 is corrected upwards, so a challenger trained on it is further off after the drop.
+    corrections = [{**reading, "reading_id": 2} for reading in readings([8], 1.1)]
+    steady, dropped = readings(range(12), 1), readings(range(12, 20), 0.5)
+    for batch in (far_off + steady[:30], steady[30:190], steady[190:], corrections + dropped):
+        land(data, "power_readings", batch)
+        decided = stream_retrain_on_drift(spark, data, output, test_days=2, training_days=3)
+
+    log = rows_of(decided, "day")
+    assert [(row["day"], row["day_examples"]) for row in log] == [
+        (START.date() + timedelta(day), 30) for day in range(20)
     ]
-    # Days 9 to 11 overshoot, so a challenger trained on them is further off after the drop.
-    overshoot = readings(spark, [9], 1.1).selectExpr("2 AS reading_id", "* EXCEPT (reading_id)")
-    for batch, (days, gain) in enumerate(batches):
-        arrived = readings(spark, days, gain)
-        for _ in range(2):
-            watch = DriftWatch(Tables(spark, data), f"{tmp_path}/out", policy=policy)
-            watch(arrived.union(overshoot) if batch == 3 else arrived, batch)
-
-    log = rows_of(watch.decisions.read(), "batch_id")
-    assert [(row["action"], row["model_version"]) for row in log] == [
-        ("waiting", 0), ("trained", 1), ("kept", 1), ("rejected", 1), ("promoted", 2),
+    assert [row["action"] for row in log] == [
+        *["waiting"] * 3, "trained", *["kept"] * 8,
+        "rejected", "degraded", "promoted", "degraded", "promoted", *["kept"] * 3,
     ]
-    assert log[-1]["challenger_mae"] < log[-1]["live_mae"] / 10
+    assert log[14]["challenger_mae"] < log[14]["live_mae"]
+    model = DriftWatch(Tables(spark, data), output).model_in_service()
     noon = frame(spark, "history_hours", [weather(START.replace(hour=12))])
-    assert predict(watch.model_in_service(), noon).first().predicted == pytest.approx(0.3, abs=0.02)
+    assert predict(model, noon).first().predicted == pytest.approx(0.3, abs=0.02)
 
 
-def test_the_stream_logs_a_decision_per_batch(spark, fleet):
-    log = rows_of(stream_retrain_on_drift(spark, fleet), "batch_id")
-    assert [row["batch_id"] for row in log] == list(range(len(log)))
-    assert len(log) > 1
+def test_the_stream_logs_a_decision_for_every_day_with_forecasts(spark, fleet):
+    log = rows_of(stream_retrain_on_drift(spark, fleet), "day")
+    complete = " AND ".join(f"f.{name} IS NOT NULL" for name in PREDICTORS)
+    expected = query(
+        fleet,
+        f"""SELECT ts::DATE AS day FROM labelled_hours JOIN day_ahead_rows f USING (location, ts)
+        WHERE {complete} GROUP BY day ORDER BY day""",
+    )
+    assert [row["day"] for row in log] == [day.date() for day in map(pd.Timestamp, expected.day)]
+    assert len({row["batch_id"] for row in log}) > 1
     assert log[-1]["model_version"] >= 1
     assert log[-1]["live_mae"] < 0.15

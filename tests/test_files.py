@@ -2,7 +2,7 @@
 
 import json
 import os
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -14,9 +14,9 @@ from sunledger.plans.quality.jobs import validate_history_ranges
 from sunledger.plans.reconcile.jobs import compare_history_forecast
 from sunledger.plans.statements import statements
 from sunledger.schema import FORECAST_COLUMNS, IRRADIANCE
-from sunledger.sources.folders import read_files
-from sunledger.sources.saved_forecasts import saved_files
-from tests.support import assert_same_rows, changed_copy, query, run_sql, values_of
+from sunledger.sources.folders import FILES_PER_SHARD, read_files
+from sunledger.sources.saved_forecasts import read_folder
+from tests.support import assert_same_rows, changed_copy, query, run_sql, values_of, write_tables
 
 EXPORT = (
     '\ufeffname,datetime,stations,Temp,temp\r\n\r\n"T,XA",2024-03-10T02:00:00,"A,""B""",1,NA\r\n'
@@ -76,11 +76,54 @@ def test_a_folder_of_forecasts_is_loaded_and_bad_files_quarantined(spark, tmp_pa
 
 
 @pytest.mark.parametrize("job", [jobs.load_history_csv, jobs.load_forecast_json])
-def test_a_large_archive_is_loaded_without_unpacking_it(spark, odd, tmp_path, monkeypatch, job):
-    monkeypatch.setattr("sunledger.sources.folders.MAX_UNPACKED_FILES", 5)
-    loaded = job(spark, odd, str(tmp_path))
-    assert_same_rows(loaded.toArrow(), run_sql(odd, statements()[job.__name__]))
-    assert not (tmp_path / "unpacked").exists()
+def test_a_large_archive_is_read_from_a_sharded_folder(spark, tmp_path, job):
+    def files(content):
+        label = {"location": "A/b", "saved_at": datetime(2024, 1, 1), "file_name": "same"}
+        return [{"file_id": n, **label, "content": content % n} for n in range(10_500)]
+
+    data = write_tables(
+        tmp_path / "data",
+        history_files=files("datetime,temp\n2024-01-01T00:00:00,%d"),
+        forecast_files=files('[{"temp": %d}]'),
+    )
+    expected = [(n, "A/b", n) for n in range(10_500)]
+    assert values_of(job(spark, data, f"{tmp_path}/out"), "file_id", "location", "temp") == expected
+    sizes = [len(list(shard.iterdir())) for shard in tmp_path.glob("out/unpacked/files/*/*")]
+    assert sum(sizes) == 10_500
+    assert max(sizes) <= FILES_PER_SHARD
+
+    next(tmp_path.glob("out/unpacked/files/*/*/0.*")).write_text("")
+    again = job(spark, "unused", f"{tmp_path}/again", f"{tmp_path}/out/unpacked")
+    assert values_of(again, "file_id", "location", "temp") == expected[1:]
+
+
+def test_no_file_is_lost_for_its_name_or_for_being_empty(spark, tmp_path):
+    names = ["good.csv", "_x.csv", ".hidden.csv", "_old/a=b/100% [1]*.csv"]
+    for name in names:
+        put(tmp_path / "in" / name, EXPORT)
+    put(tmp_path / "in" / "empty.csv", "")
+    folder = f"{tmp_path}/in"
+    shapes = values_of(jobs.table_shape(spark, "unused", folder), "row_count", "column_count")
+    assert shapes == [(0, 0)] + [(3, 5)] * len(names)
+    assert jobs.load_history_csv(spark, "unused", history_folder=folder).count() == len(names)
+    jobs.load_forecast_json(spark, "unused", f"{tmp_path}/out", folder)
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine.parquet")
+    assert ("empty.csv", "invalid_json") in values_of(quarantine, "file_name", "reason")
+
+
+def test_columns_are_profiled_by_their_own_values(spark, tmp_path):
+    put(tmp_path / "_a.csv", 'temp,"b""",c,d\nwarm,1e1,NA,1\n NA,-.5,,x\nshort\n')
+    put(tmp_path / "header.csv", "\ufeff\r\nonly\r\n")
+    put(tmp_path / "empty.csv", "")
+    profile = jobs.profile_history_folder(spark, "unused", history_folder=str(tmp_path))
+    assert values_of(profile, *profile.columns[1:]) == [
+        (-1, None, 0, 0, "empty", 0, 0, None, None),
+        (0, "only", 0, 1, "empty", 0, 0, None, None),
+        (0, "temp", 3, 4, "text", 2, 0, None, None),
+        (1, 'b"', 3, 4, "number", 2, 2, -0.5, 10.0),
+        (2, "c", 3, 4, "empty", 0, 0, None, None),
+        (3, "d", 3, 4, "mixed", 2, 1, 1.0, 1.0),
+    ]
 
 
 def test_two_folders_are_compared_by_position(spark, tmp_path):
@@ -104,11 +147,11 @@ def test_two_folders_are_compared_by_position(spark, tmp_path):
 def test_separate_saves_are_ordinary_indented_json_files(spark, fleet, tmp_path):
     result = jobs.save_forecast_json(spark, fleet, str(tmp_path), bundled=False)
     assert_same_rows(result.toArrow(), run_sql(fleet, statements()["save_forecast_json"]))
-    texts = [path.read_text() for path in tmp_path.glob("**/file_id=*/part-*")]
+    texts = [path.read_text() for path in tmp_path.glob("**/files/**/*.json")]
     assert len(texts) == result.select("location").distinct().count()
     for text in texts:
         records = json.loads(text)
-        assert text == json.dumps(records, indent=4) + "\n"
+        assert text == json.dumps(records, indent=4)
         assert {tuple(record) for record in records} == {FORECAST_COLUMNS}
 
 
@@ -120,10 +163,27 @@ def test_a_save_replaces_the_one_before(spark, odd, tmp_path, indent, bundled):
     jobs.save_forecast_json(spark, odd, f"{tmp_path}/out")
     result = jobs.save_forecast_json(spark, fewer, f"{tmp_path}/out", indent, bundled)
     assert_same_rows(result.toArrow(), run_sql(fewer, statements()["save_forecast_json"]))
-    for (text,) in values_of(saved_files(spark, f"{tmp_path}/out/saved_forecasts"), "content"):
+    for (text,) in values_of(read_folder(spark, f"{tmp_path}/out/saved_forecasts"), "content"):
         assert text.strip() == json.dumps(json.loads(text), indent=indent or None)
 
 
+@pytest.mark.parametrize("bundled, saved", [(True, "out/saved_forecasts"), (False, "out")])
+def test_the_loaders_see_exactly_the_last_save(spark, tmp_path, bundled, saved):
+    hour = {"snapshot_id": 1, "pos": 0, "issued_at": datetime(2024, 1, 1)}
+    for location, temp in [("Old", 1.0), ("Å b/c,XA", 2.0)]:
+        rows = [{**hour, "location": location, "temp": temp}]
+        data = write_tables(tmp_path / f"data{temp}", forecast_hours=rows)
+        jobs.save_forecast_json(spark, data, f"{tmp_path}/out", bundled=bundled)
+    loaded = jobs.load_forecast_json(spark, "unused", forecast_folder=f"{tmp_path}/{saved}")
+    assert values_of(loaded, "location", "temp") == [("Å b/c,XA", 2.0)]
+
+    for location in ("Old", "Å b%2Fc,XA"):
+        put(tmp_path / "history" / location / "export.csv", "name,datetime,temp\nx,y,5")
+    folders = f"{tmp_path}/history", f"{tmp_path}/{saved}"
+    compared = compare_history_forecast(spark, "unused", None, *folders)
+    assert values_of(compared, "location", "history_num", "forecast_num") == [("Å b/c,XA", 5, 2)]
+
+
 def test_clean_and_quarantined_history_add_up(spark, odd, tmp_path):
     problems = validate_history_ranges(spark, odd, str(tmp_path))
     clean, faulty = (
@@ -134,10 +194,11 @@ def test_clean_and_quarantined_history_add_up(spark, odd, tmp_path):
     assert sorted(clean + faulty) == sorted(zip(query(odd, "FROM history_hours").row_id))
 
 
-def test_features_of_a_month_are_read_alone_and_keyless_rows_kept_aside(spark, odd, tmp_path):
+def test_features_of_a_day_are_read_alone_and_keyless_rows_kept_aside(spark, odd, tmp_path):
     features = solar_features(spark, odd, str(tmp_path))
-    march = spark.read.parquet(f"{tmp_path}/features.parquet/period=2024-03-01")
-    assert march.count() == features.where("month(ts) = 3").count() > 0
+    day = date(2024, 3, 10)
+    alone = spark.read.parquet(f"{tmp_path}/features.parquet/date={day}")
+    assert alone.count() == features.where(f"date(ts) = '{day}'").count() > 0
     keyless = query(odd, "FROM history_hours WHERE name IS NULL OR datetime IS NULL")
     assert spark.read.parquet(f"{tmp_path}/quarantine.parquet").count() == len(keyless) > 0
 

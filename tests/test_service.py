@@ -2,18 +2,22 @@
 
 import io
 import json
-import time
 import urllib.error
 import urllib.request
 from datetime import date, datetime
 from decimal import Decimal
+from types import SimpleNamespace
 from urllib.parse import quote_plus
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from sunledger.operators import requests, runs, timeline
 from sunledger.plans.ingest import jobs
 from sunledger.plans.requests.jobs import build_requests, plan_history_backfill, resume_fetch_run
+from sunledger.schema import TABLES
+from sunledger.sources.arrow import arrow_schema
 from sunledger.sources.service import HttpService, fetch_timelines, http_get
 from tests.support import frame, query, rows_of, values_of, write_tables
 
@@ -176,24 +180,84 @@ def test_planned_calls_are_the_next_request_table(spark, odd, tmp_path, job):
     assert calls.dropna().select("request_id").distinct().count() == planned.count() > 0
 
 
-def test_a_stopped_fetch_keeps_its_answers_and_is_resumed(spark, tmp_path):
-    stored = tmp_path / "run" / "forecast_responses.parquet"
+def failing_after(limit, log):
+    """A transport that answers `limit` calls in all, whichever tasks make them, and then stops."""
 
     def transport(url, timeout):
-        if "/0/" in url:
-            deadline = time.monotonic() + 60
-            while not any(stored.glob("part-*")) and time.monotonic() < deadline:
-                time.sleep(0.1)
-            raise SystemExit("simulated stop")
+        with open(log, "ab") as calls:
+            if calls.tell() >= limit:
+                raise SystemExit("simulated stop")
+            calls.write(b".")
         return 200, '{"days": []}'
 
-    asked = [request(i, str(i), horizon_days=1) for i in range(20)]
+    return transport
+
+
+def test_a_stopped_fetch_loses_at_most_a_chunk_per_connection(spark, tmp_path):
+    stored, log = f"{tmp_path}/run/forecast_responses.parquet", tmp_path / "calls.log"
+    asked = [request(i, str(i), horizon_days=1) for i in range(400)]
     calls = requests.build_requests(frame(spark, "forecast_requests", asked))
+    stopping = HttpService(KEY, 4, transport=failing_after(300, log), chunk_calls=10)
     with pytest.raises(Exception, match="simulated stop"):
-        fetch_timelines(calls, HttpService(KEY, connections=2, transport=transport), str(stored))
+        fetch_timelines(calls, stopping, stored)
 
     data = write_tables(tmp_path / "data", forecast_requests=asked)
-    answered = values_of(spark.read.parquet(str(stored)), "request_id")
-    pending = values_of(resume_fetch_run(spark, data, run=str(stored.parent)), "request_id")
-    assert answered
-    assert sorted(answered + pending) == [(i,) for i in range(20)]
+    answered = values_of(spark.read.parquet(stored), "request_id")
+    pending = values_of(resume_fetch_run(spark, data, run=f"{tmp_path}/run"), "request_id")
+    assert len(answered) > 300 - 4 * 10
+    assert sorted(answered + pending) == [(i,) for i in range(400)]
+
+    working = HttpService(KEY, 3, transport=failing_after(len(pending), tmp_path / "again.log"))
+    responses = fetch_timelines(calls, working, stored)
+    assert values_of(responses, "request_id") == [(i,) for i in range(400)]
+
+
+def test_a_task_that_runs_again_skips_its_published_chunks(spark, tmp_path, monkeypatch):
+    asked = frame(spark, "forecast_requests", [request(i, horizon_days=1) for i in range(25)])
+    batches = requests.build_requests(asked).toArrow().to_batches()
+    schema, stored = arrow_schema(TABLES["forecast_responses"]), tmp_path / "stored"
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+
+    def attempt(limit):
+        service = HttpService(KEY, 1, 30, failing_after(limit, tmp_path / f"{limit}.log"), 10)
+        list(service._answer_all(batches, f"file:{stored}", schema, first_id=0))
+
+    with pytest.raises(SystemExit):
+        attempt(23)
+    attempt(5)
+    assert sorted(pq.read_table(stored)["request_id"].to_pylist()) == list(range(25))
+
+
+@pytest.mark.parametrize("tail", [',"x":1', '],"x":[1', ',"value":{"days":[]}', "}", " x", "{}"])
+def test_a_body_with_anything_after_its_value_is_malformed(spark, tail):
+    bodies = [{"response_id": 0, "body": ' {"days":[]}\n'}, {"body": '{"days":[]}' + tail}]
+    judged = timeline.judge_responses(frame(spark, "forecast_responses", bodies))
+    assert values_of(judged, "response_id", "outcome") == [(None, "malformed"), (0, "empty")]
+
+
+def test_every_key_becomes_a_typed_column_and_misfits_are_quarantined(spark, tmp_path):
+    hours = [
+        {"datetime": "01:00:00", "temp": 1, "Temp": "a", "a.b": {"c": 1}, "pos": True, "x": None},
+        {"datetime": "02:00:00", "temp": "n/a", "a.b": {}, "date": "2024-05-06", "x": None},
+    ]
+    body = json.dumps({"days": [{"datetime": "2024-02-28", "hours": hours}]})
+    responses = [{"response_id": 7, "request_id": 1, "location": "A", "body": body}] * 2
+    data = write_tables(tmp_path, forecast_responses=responses, forecast_requests=[request(1)])
+    report = jobs.widen_hourly_table(spark, data, f"{tmp_path}/out")
+    assert ("temp", "number", 2, 1, 1, 1.0, 1.0) in values_of(report, *report.columns)
+
+    wide = spark.read.parquet(f"{tmp_path}/out/hours.parquet")
+    column_of = {field.metadata.get("key_name"): field.name for field in wide.schema}
+    assert values_of(wide, "pos", "date", *map(column_of.get, ["temp", "Temp", "a.b", "pos"])) == [
+        (0, date(2024, 2, 28), 1.0, "a", [("c", "1")], True),
+        (1, date(2024, 5, 6), None, None, [], None),
+    ]
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine.parquet")
+    assert values_of(quarantine, "response_id", "pos", "key_name", "value_json") == [
+        (7, 1, "temp", '"n/a"')
+    ]
+    fetched = jobs.fetch_forecast_hours(spark, data, extra_columns=True)
+    assert values_of(fetched, "pos", "temp", "temp_2", "pos_2") == [
+        (0, 1.0, "a", True),
+        (1, None, None, None),
+    ]

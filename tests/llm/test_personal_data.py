@@ -87,7 +87,7 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
         (None, None),
         ("", ""),
         ("nothing in 2024", "nothing in 2024"),
-        ("﻿😀 a@example.com, then 192.0.2.1﻿!", "﻿😀 <EMAIL>, then <IP>﻿!"),
+        ("\ufeff😀 a@example.com, then 192.0.2.1\ufeff!", "\ufeff😀 <EMAIL>, then <IP>\ufeff!"),
         ("4111 1111 1111 1111", "<CARD>"),
         ("x a@192.0.2.1.example.com y +1 555 010 0199", "x <EMAIL> y <PHONE>"),
     ] * 2

@@ -13,6 +13,9 @@ from sunledger.llm.corpus import read_table
 from sunledger.llm.jobs import DECISION_THRESHOLD
 from sunledger.sources.workspace import intermediates, output_folder, write_table
 
+# Fifty words of prose are hardly ever shorter than this.
+PASSAGE_BYTES = 250
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, fitted to `labels.quality`, rejects.
@@ -36,12 +39,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 400-byte string that occurs twice, and drop documents with nothing left.
+    """Cut out every passage that occurs twice, and drop the documents with nothing left.
 
     Texts that were null or empty to begin with stay so.
     """
-    had_text = F.struct("*").withField("text", F.when(F.isnotnull("text"), ""))
-    cut = repeats.remove_repeats(docs.select("doc_id", "text", had_text.alias("row")), keep=["row"])
+    emptied = F.struct("*").withField("text", F.when(F.isnotnull("text"), "")).alias("row")
+    cut = repeats.remove_repeats(docs.select("doc_id", "text", emptied), PASSAGE_BYTES, ["row"])
     row = F.col("row").withField("text", F.concat("row.text", "text"))
     remaining = cut.where((F.col("text") != "") | (F.col("n_bytes") == 0))
     return _recounted(remaining.select(row.alias("row")).select("row.*"))

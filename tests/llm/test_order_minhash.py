@@ -47,7 +47,9 @@ def likenesses(spark, original, others, **options):
     return [value for _, value in values_of(pairs.withColumn("alike", alike), "n", "alike")]
 
 
-@pytest.mark.parametrize("symbol, split, k, size", [(WORDS, str.split, 2, 2), (CHARACTERS, list, 4, 3)])
+@pytest.mark.parametrize(
+    "symbol, split, k, size", [(WORDS, str.split, 2, 2), (CHARACTERS, list, 4, 3)]
+)
 def test_fingerprints_match_a_direct_computation(spark, symbol, split, k, size):
     texts = [None, "", " ", "one", "😀 two", "no " * 300, prose(20_000, 1), prose(40, 2)]
     rows = [*enumerate(texts), (7, texts[-1]), (None, prose(9, 3))]

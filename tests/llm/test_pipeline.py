@@ -18,7 +18,7 @@ AWKWARD = [(None, "no id"), (1, None), (2, ""), (3, LONG), (4, TWICE), (4, TWICE
 def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, tmp_path):
     clean = {n: prose(150, n) for n in range(80)}
     junk = {n: prose(150, n).upper().replace(" ", "!!! $$$ ") for n in range(100, 150)}
-    passage = prose(90, 999)
+    passage = prose(51, 999)
     planted = {
         200: clean[0],
         201: f"{clean[1]} kalo",

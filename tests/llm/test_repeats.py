@@ -52,7 +52,8 @@ def test_every_string_of_the_length_holds_a_trigger(length):
     for text in ["a" * 900, "abc" * 300, prose(300, 1), "".join(tangled(9, 40, 2))]:
         _, positions, _ = triggers.find(pa.array([text]))
         starts = np.arange(len(text.encode()) - length + 1)
-        assert (positions[positions.searchsorted(starts)] + triggers.window <= starts + length).all()
+        first_ends = positions[positions.searchsorted(starts)] + triggers.window
+        assert (first_ends <= starts + length).all()
 
 
 def test_dictionary_and_parse_give_the_order_of_the_suffixes():
@@ -88,7 +89,10 @@ def test_awkward_rows_match_brute_force(spark, slice_contexts):
 def test_a_cut_through_a_character_leaves_valid_text(spark):
     passage = prose(100, 1)
     cut = remove_repeats(documents(spark, [(1, f"{passage}é!"), (2, f"{passage}è?")]), keep=["id"])
-    assert values_of(cut, "id", "kept", "text") == [("extra", b"\xa8?", "?"), ("extra", b"\xa9!", "!")]
+    assert values_of(cut, "id", "kept", "text") == [
+        ("extra", b"\xa8?", "?"),
+        ("extra", b"\xa9!", "!"),
+    ]
 
 
 def test_the_job_matches_brute_force_and_shuffles_documents_once(spark, fleet, configure):

@@ -13,7 +13,7 @@ from sunledger.llm.warc_writer import write_archives
 from tests.llm.support import in_order, prose, table, write_corpus
 from tests.support import rows_of, values_of
 
-PAGES = [(n, f"https://example.com/{n}", f"<html><p>{prose(200, n)}</p></html>") for n in range(300)]
+PAGES = [(n, f"https://example.com/{n}", f"<html>{prose(200, n)}</html>") for n in range(300)]
 
 
 def record(block=b"hello", version="WARC/1.0", **changes):
@@ -71,10 +71,8 @@ def test_archives_of_other_writers_are_read(spark, tmp_path, store):
     dictionary = zstandard.train_dictionary(4096, [record(html.encode()) for *_, html in PAGES])
     compress = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False).compress
     blocks = [b"", bytes(400_000), random.Random(1).randbytes(300_000)]
-    frames = [
-        compress(record(b, WARC_Block_Digest=f"sha256:{hashlib.sha256(b).hexdigest()}", X="a\r\n b"))
-        for b in blocks
-    ]
+    digests = {block: f"sha256:{hashlib.sha256(block).hexdigest()}" for block in blocks}
+    frames = [compress(record(b, WARC_Block_Digest=digests[b], X="a\r\n b")) for b in blocks]
     leading = skippable(DICTIONARY_MAGIC, store(dictionary.as_bytes()))
     (tmp_path / "a.warc.zst").write_bytes(leading + skippable(b"Q*M\x18", b"note").join(frames))
     found = rows_of(read_archives(spark, str(tmp_path)), "offset")

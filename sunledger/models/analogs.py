@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger import settings
 from sunledger.models.day_profiles import PROFILE_HOURS, day_profiles, per_hour
 from sunledger.operators.forecasts import lead_days, newest_forecast, newest_snapshots
 from sunledger.operators.history import current_history
@@ -29,7 +30,7 @@ SLACK = 1.1
 DAYS_PER_CELL = 1024
 MAX_DEPTH = 15
 SAMPLES_PER_CELL = 32
-# A cell that more targets visit is searched by several tasks.
+# A cell that more targets visit, or that holds more than a slice of days, has several tasks.
 VISITS_PER_TASK = 4096
 DISTANCES_AT_ONCE = 2**20
 
@@ -57,7 +58,8 @@ def nearest_days(
     tree = CellTree.grow(days, days_per_cell)
     days, targets = tree.assign(days), materialize(tree.assign(targets))
 
-    at_home = materialize(_search(targets, days, count))
+    nearest_at_home = top_rows(_search(targets, days, count), ["location"], _NEAREST_FIRST, count)
+    at_home = materialize(nearest_at_home.drop("rank"))
     reach = F.when(F.count("*") == count, F.max("distance") / SLACK)
     bounded = targets.join(
         at_home.groupBy("location").agg(reach.alias("reach")), "location", "left"
@@ -152,15 +154,23 @@ class CellTree:
 
 
 def _search(visits: DataFrame, days: DataFrame, count: int) -> DataFrame:
-    """The `count` nearest earlier days in each cell that a target visits."""
-    # One row per cell at most.
-    shares = F.broadcast(
-        visits.groupBy("cell").agg(F.ceil(F.count("*") / VISITS_PER_TASK).alias("tasks"))
+    """The `count` nearest earlier days in each part of each cell that a target visits."""
+    limits = {"visit": VISITS_PER_TASK, "day": settings.slice_rows(days.sparkSession)}
+    visit_parts, day_parts = (
+        rows.groupBy("cell").agg(F.ceil(F.count("*") / limits[side]).alias(f"{side}_parts"))
+        for side, rows in (("visit", visits), ("day", days))
     )
-    own_task = F.pmod(F.xxhash64("location"), F.col("tasks"))
-    every_task = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))
-    visitors = visits.join(shares, "cell").select(*visits.columns, own_task.alias("task"))
-    residents = days.join(shares, "cell").select(*days.columns, every_task.alias("task"))
+    # One row per cell at most.
+    shares = F.broadcast(visit_parts.join(day_parts, "cell"))
+    task = (F.col("visit_part") * F.col("day_parts") + F.col("day_part")).alias("task")
+
+    def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
+        own_part = F.pmod(F.xxhash64("location", "date"), F.col(f"{side}_parts"))
+        every_part = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1))
+        parted = rows.join(shares, "cell").withColumn(f"{side}_part", own_part)
+        return parted.withColumn(f"{other}_part", every_part).select(*rows.columns, task)
+
+    visitors, residents = dealt(visits, "visit", "day"), dealt(days, "day", "visit")
 
     def nearest(asking: pa.Table, stored: pa.Table) -> pa.Table:
         stored = stored.sort_by([("date", "ascending"), ("location", "ascending")])

@@ -79,11 +79,14 @@ def error_by_lead(
 def skill_vs_persistence(forecast_hours: DataFrame, history_hours: DataFrame) -> DataFrame:
     """Per location, the day-ahead radiation error beside that of repeating the day before."""
     history = current_history(history_hours, ["solarradiation", "sunelevation"])
-    today = history.withColumnRenamed("solarradiation", "observed")
-    repeated = history.select(
+    radiation, daytime = F.col("solarradiation"), F.col("sunelevation") > 0
+    is_repeat = F.col("days_on") == 1
+    # Each hour stands once for itself and once as the guess for the next day.
+    both_days = history.withColumn("days_on", F.explode(F.lit([0, 1]))).select(
         "location",
-        (F.col("ts") + F.expr("INTERVAL 24 HOURS")).alias("ts"),
-        F.col("solarradiation").alias("persistence"),
+        F.timestamp_add("HOUR", 24 * F.col("days_on"), "ts").alias("ts"),
+        F.when(~is_repeat & daytime, radiation).alias("observed"),
+        F.when(is_repeat, radiation).alias("persistence"),
     )
     forecast = day_ahead_forecast(forecast_hours, ["solarradiation"])
     misses = [
@@ -91,9 +94,9 @@ def skill_vs_persistence(forecast_hours: DataFrame, history_hours: DataFrame) ->
         for guess in ("forecast", "persistence")
     ]
     return (
-        today.where(F.col("sunelevation") > 0)
+        both_days.groupBy(*HOUR_KEY)
+        .agg(*(F.max(name).alias(name) for name in ("observed", "persistence")))
         .join(forecast.withColumnRenamed("solarradiation", "forecast"), HOUR_KEY)
-        .join(repeated, HOUR_KEY)
         .dropna(subset=["observed", "forecast", "persistence"])
         .groupBy("location")
         .agg(F.count("*").alias("hours"), *misses)

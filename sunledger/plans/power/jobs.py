@@ -83,7 +83,9 @@ def robust_array_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return robust_gain(power.sunny_hours(*metering(Tables(spark, data_dir))))
 
 
-def estimate_panel_orientation(spark: SparkSession, data_dir: str, min_hours: int = 48) -> DataFrame:
+def estimate_panel_orientation(
+    spark: SparkSession, data_dir: str, min_hours: int = 48
+) -> DataFrame:
     """Infer which way each array's panels face, to supply unknown angles and check known ones."""
     hours = power.sunny_hours(*metering(Tables(spark, data_dir)), orientation.WEATHER)
     return orientation.panel_orientation(hours, min_hours)

@@ -129,7 +129,8 @@ class VersionedTable:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"No table has been written to {self._log.root}")
-        schema = StructType.fromJson(self._state["schema"]).add("_day", "date").add("_write", "long")
+        declared = StructType.fromJson(self._state["schema"])
+        schema = declared.add("_day", "date").add("_write", "long")
         return self._spark.read.schema(schema).parquet(*(f"{self._log.root}/{f}" for f in folders))
 
     def _winners(self, rows: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def nowcasts(spark, fleet):
     return pandas_of(next_hour_power_nowcast(spark, fleet), "array_id", "ts")
 
 
-def test_every_hour_has_its_last_known_reading_and_a_possible_prediction(spark, any_data, configure):
+def test_every_hour_has_its_last_known_reading_and_a_prediction(spark, any_data, configure):
     configure({"spark.sunledger.blockHours": 100})
     result = next_hour_power_nowcast(spark, any_data).toArrow()
     assert_same_rows(result.drop_columns("predicted_kw"), run_sql(any_data, ACTUAL_AND_LAST_POWER))

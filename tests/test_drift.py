@@ -27,6 +27,11 @@ def weather(ts):
     }
 
 
+def forecast(ts):
+    times = {"issued_at": ts - timedelta(1), "date": ts.date(), "time": f"{ts:%T}"}
+    return {"location": "A", **times, **weather(ts)}
+
+
 def readings(days, gain):
     return [
         {
@@ -42,11 +47,10 @@ def readings(days, gain):
 
 def test_every_day_is_scored_and_a_lasting_drop_leads_to_a_better_model(spark, tmp_path):
     data, output, hours = f"{tmp_path}/data", f"{tmp_path}/out", daylight(range(30))
-    land(data, "pv_arrays", [{"array_id": n, "location": "A", "capacity_kw": 1.0} for n in range(3)])
+    arrays = [{"array_id": n, "location": "A", "capacity_kw": 1.0} for n in range(3)]
+    land(data, "pv_arrays", arrays)
     land(data, "history_hours", [{"name": "A", "datetime": ts, **weather(ts)} for ts in hours])
-    issued = [{"issued_at": ts - timedelta(1), "date": ts.date(), "time": f"{ts:%T}"} for ts in hours]
-    forecasts = [{"location": "A", **times, **weather(ts)} for times, ts in zip(issued, hours)]
-    land(data, "forecast_hours", forecasts)
+    land(data, "forecast_hours", map(forecast, hours))
 
     far_off = [{"array_id": n, "ts": datetime(2030, 1, 1), "power_kw": 1.0} for n in (0, 99)]
     # Day 8 is corrected upwards, so a challenger trained on it is further off after the drop.

@@ -139,9 +139,11 @@ def test_analog_days(spark, any_data):
     assert_analogs(approx_analog_days(spark, any_data), targets, days)
 
 
-def test_analog_search_across_many_cells(spark, monkeypatch):
+@pytest.mark.parametrize("days_per_task", [100_000, 6])
+def test_analog_search_across_many_cells(spark, monkeypatch, configure, days_per_task):
     """A third of the days and targets are identical, and some targets precede nearly all days."""
     monkeypatch.setattr(analogs, "VISITS_PER_TASK", 7)
+    configure({settings.SLICE_ROWS: days_per_task})
     rng = np.random.default_rng(0)
 
     def some_days(count, first_day):

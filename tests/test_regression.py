@@ -85,7 +85,7 @@ def test_intervals_cover_and_are_sharp(spark, fleet, split):
     train, test = split
     rows = pandas_of(jobs.power_prediction_intervals(spark, fleet))
     assert len(rows) == len(test)
-    assert ((rows.p10 <= rows.p50) & (rows.p50 <= rows.p90)).all()
+    assert (rows.p10.between(0, rows.p50) & (rows.p50 <= rows.p90)).all()
     assert 0.7 < rows.target.between(rows.p10, rows.p90).mean() < 0.9
 
     def pinball(guesses):

@@ -111,8 +111,8 @@ class Decoder:
         paths = {state: (0.0, (None, token[:start]))}
         for place in range(start, len(token)):
             char = token[place]
-            again = place > 0 and token[place - 1] == char
-            repeat = _FURTHER_REPEAT if again and token[place - 2] == char else _FIRST_REPEAT
+            again = token.endswith(char, 0, place)
+            repeat = _FURTHER_REPEAT if token.endswith(char * 2, 0, place) else _FIRST_REPEAT
             is_letter = char.isalpha()
             letters = char if is_letter else LOOK_ALIKES.get(char, "")
             disguise = 0.0 if is_letter else _SUBSTITUTION

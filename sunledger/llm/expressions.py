@@ -9,3 +9,14 @@ from pyspark.sql import functions as F
 def once(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once even where `body` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def count_below(items: Column, bound: Column) -> Column:
+    """How many of the sorted items are below `bound`, by binary search."""
+
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(items, further - 1) < bound, further).otherwise(count)
+
+    bits = F.sequence(F.length(F.bin(F.size(items))) - 1, F.lit(0))
+    return F.aggregate(bits, F.lit(0), advance)

@@ -72,8 +72,8 @@ def jaccard_join(
 
     Words are lower-cased and separated by white space. A text of fewer than `n` words is one
     n-gram; null, empty and blank texts link with nothing. Long texts are used whole. Repeated
-    rows link with each other. Rows with null or repeated ids take part like any other, and a
-    null id names a class only if it has no other. An empty table gives no rows.
+    rows link with each other and get equal results. Rows with null or repeated ids take part
+    like any other; a null id names a class only if it has no other. No rows give no rows.
     """
     classes = _classes(docs, n, threshold, recall, block_rows)
     kept = F.col("row_key") == F.col("first_key")

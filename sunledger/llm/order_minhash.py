@@ -11,7 +11,7 @@ first ones after its starting point, so one sort and a few binary searches serve
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sunledger.llm.expressions import once
+from sunledger.llm.expressions import count_below, once
 
 WORDS = r"\S+"
 CHARACTERS = r"(?s)."
@@ -90,17 +90,6 @@ def _number_occurrences(kmers: Column) -> Column:
     return F.sort_array(F.flatten(once(run_starts, runs)))
 
 
-def _count_below(items: Column, bound: Column) -> Column:
-    """How many of the sorted items are below `bound`, by binary search."""
-
-    def advance(count: Column, bit: Column) -> Column:
-        further = count + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(items, further - 1) < bound, further).otherwise(count)
-
-    bits = F.sequence(F.length(F.bin(F.size(items))) - 1, F.lit(0))
-    return F.aggregate(bits, F.lit(0), advance)
-
-
 def _tuple_hash(items: Column, origin: Column, size: int) -> Column:
     """The hash of the `size` items that follow `origin` on the ring, taken in text order."""
 
@@ -108,6 +97,6 @@ def _tuple_hash(items: Column, origin: Column, size: int) -> Column:
         item = items[at % F.size(items)]
         return F.struct(_position_of(item).alias("position"), _hash_of(item).alias("hash"))
 
-    places = once(_count_below(items, origin), lambda first: F.sequence(first, first + size - 1))
+    places = once(count_below(items, origin), lambda first: F.sequence(first, first + size - 1))
     in_text_order = F.sort_array(F.transform(places, by_position))["hash"]
     return F.lower(F.lpad(F.hex(F.shiftrightunsigned(F.xxhash64(in_text_order), 32)), 8, "0"))

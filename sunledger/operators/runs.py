@@ -72,10 +72,14 @@ def key_coverage(requests: DataFrame, responses: DataFrame, defaults: list[str])
 
     A request without a list of elements asked for `defaults`.
     """
+    # Each delivery is counted where it is read, so copies are dropped as counts, not as bodies.
+    delivery = ["delivery", "response_id", "request_id"]
     keys = (
-        hour_keys(responses.dropDuplicates(["response_id"]), ["response_id", "request_id"])
-        .groupBy("response_id", "request_id", "key_name")
+        hour_keys(responses.withColumn("delivery", F.monotonically_increasing_id()), delivery)
+        .groupBy(*delivery, "key_name")
         .agg(F.count_if("has_value").alias("hours"))
+        .drop("delivery")
+        .distinct()
         .groupBy("request_id", "key_name")
         .agg(F.count("*").alias("responses"), F.sum("hours").alias("hours"))
     )

@@ -137,7 +137,8 @@ def payload_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the elements that are asked for but that the service does not deliver."""
     tables = Tables(spark, data_dir)
     defaults = [row.element for row in tables["weather_elements"].select("element").collect()]
-    return runs.key_coverage(tables["forecast_requests"], tables["forecast_responses"], defaults)
+    responses = tables.documents("forecast_responses")
+    return runs.key_coverage(tables["forecast_requests"], responses, defaults)
 
 
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

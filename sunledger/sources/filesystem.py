@@ -62,6 +62,9 @@ class StoragePath:
         finally:
             stream.close()
 
+    def create_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def create_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
         draft = StoragePath(self._spark, f"{self}.{uuid4().hex}.draft")
@@ -86,7 +89,7 @@ class TemporaryFolder(StoragePath):
 
     def __init__(self, parent: StoragePath, label: str):
         super().__init__(parent._spark, f"{parent}/{label}-{uuid4().hex}")
-        self._fs.mkdirs(self._path)
+        self.create_folder()
         self._fs.deleteOnExit(self._path)
 
     def __enter__(self) -> TemporaryFolder:

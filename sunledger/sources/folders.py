@@ -1,11 +1,12 @@
 """Folders of whole text files, as rows of `file_id, location, saved_at, file_name, content`.
 
-A folder is read by way of a manifest, a table with a row per file, so the driver never holds
-a listing. Tasks open the files with Arrow's file systems, because Spark's own sources pass
+A folder is read by way of a manifest, a table with a row per file, so no process holds the
+whole listing. Tasks open the files with Arrow's file systems, because Spark's own sources pass
 over empty files and over names that start with `_` or `.`.
 """
 
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from functools import partial
 from uuid import uuid4
 
@@ -59,22 +60,28 @@ def read_files(spark: SparkSession, folder: str, location: str | None = None) ->
     A folder made by `write_files` is described by its manifest. In any other, a
     file's location is `location` if given, else the percent-decoded name of the
     first subfolder on its path; it was saved when it was last modified (UTC); and
-    its id is a hash of its path within the folder.
+    its id is a hash of its path within the folder. `folder` may also be one file.
     """
-    root = StoragePath(spark, folder)
-    if (root / _MANIFEST).exists():
+    place = StoragePath(spark, folder)
+    root = place.qualified()
+    if not place.is_folder():
+        root, _, name = root.rpartition("/")
+        modified = datetime.fromtimestamp(place.modified() / 1000, timezone.utc)
+        entry = small_table(spark, [(name, False, place.size(), modified)], _ENTRY_SCHEMA)
+        manifest = _labelled(entry, location)
+    elif (place / _MANIFEST).exists():
         manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/{_MANIFEST}")
     else:
-        manifest = _list_files(spark, root.qualified(), location)
+        manifest = _labelled(_list_files(spark, root), location)
     work = manifest.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, work // _TASK_BYTES)
     return manifest.repartition(tasks, "path").mapInArrow(
-        partial(_read_contents, root=root.qualified()), f"{FILE_LABEL_SCHEMA}, content string"
+        partial(_read_contents, root=root), f"{FILE_LABEL_SCHEMA}, content string"
     )
 
 
-def _list_files(spark: SparkSession, root: str, location: str | None) -> DataFrame:
-    """The manifest of a folder, which tasks list one level of subfolders at a time."""
+def _list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files below a folder, which tasks list one level of subfolders at a time."""
     list_folders = partial(_list_folders, root=root, schema=arrow_schema(_ENTRY_SCHEMA))
     entries = level = materialize(
         small_table(spark, [("",)], "path string").mapInArrow(list_folders, _ENTRY_SCHEMA)
@@ -84,10 +91,13 @@ def _list_files(spark: SparkSession, root: str, location: str | None) -> DataFra
         folders = level.where("is_folder").repartition(tasks, "path")
         level = materialize(folders.mapInArrow(list_folders, _ENTRY_SCHEMA))
         entries = entries.union(level)
+    return entries.where("NOT is_folder")
 
+
+def _labelled(entries: DataFrame, location: str | None) -> DataFrame:
     path = F.col("path")
     subfolder = F.when(path.contains("/"), segment_text(F.substring_index(path, "/", 1)))
-    return entries.where("NOT is_folder").select(
+    return entries.select(
         F.xxhash64(path).alias("file_id"),
         F.coalesce(F.lit(location), subfolder, F.lit(UNKNOWN_LOCATION)).alias("location"),
         "saved_at",

@@ -97,9 +97,11 @@ class HttpService:
             raise ValueError("The weather service needs an access key")
 
     def __call__(self, calls: DataFrame, path: str) -> None:
+        folder = StoragePath(calls.sparkSession, path)
+        folder.create_folder()
         answer_all = partial(
             self._answer_all,
-            root=StoragePath(calls.sparkSession, path).qualified(),
+            root=folder.qualified(),
             schema=arrow_schema(TABLES["forecast_responses"]),
             # No run makes a call per nanosecond, so a later run's ids are all higher.
             first_id=time.time_ns(),
@@ -114,7 +116,6 @@ class HttpService:
     ) -> Iterator[pa.RecordBatch]:
         """Every attempt of a task cuts the same chunks, and skips those that are published."""
         storage, folder = task_storage(root)
-        storage.create_dir(folder)
         ids = count(first_id + TaskContext.get().partitionId(), self.connections)
         calls = (call for batch in batches for call in batch.to_pylist())
         while chunk := [{"response_id": next(ids), **c} for c in islice(calls, self.chunk_calls)]:

@@ -41,6 +41,13 @@ def test_files_take_their_location_from_their_subfolder(spark, tmp_path):
         ("unknown", "loose.csv", datetime(1970, 1, 1), "x"),
     ]
     assert values_of(read_files(spark, str(root), "Here"), "location") == [("Here",)] * 2
+    assert values_of(read_folder(spark, f"{root}/loose.csv"), *columns) == [
+        ("unknown", "loose.csv", datetime(1970, 1, 1), "x")
+    ]
+
+
+def test_an_empty_folder_has_no_files(spark, tmp_path):
+    assert read_files(spark, str(tmp_path)).count() == 0
 
 
 def test_a_folder_of_exports_is_loaded_and_bad_lines_quarantined(spark, tmp_path):

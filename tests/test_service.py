@@ -96,6 +96,11 @@ def test_each_request_is_called_once_and_failures_become_rows(spark, tmp_path):
     assert max(first_ids) < min(later_ids)
 
 
+def test_no_requests_give_an_empty_table_of_answers(spark, tmp_path):
+    calls = requests.build_requests(frame(spark, "forecast_requests", []))
+    assert fetch_timelines(calls, HttpService(KEY), f"{tmp_path}/raw").count() == 0
+
+
 def test_an_error_status_is_an_answer(monkeypatch):
     def refuse(url, timeout):
         raise urllib.error.HTTPError(url, 429, "slow down", {}, io.BytesIO("später".encode()))
@@ -216,6 +221,7 @@ def test_a_task_that_runs_again_skips_its_published_chunks(spark, tmp_path, monk
     asked = frame(spark, "forecast_requests", [request(i, horizon_days=1) for i in range(25)])
     batches = requests.build_requests(asked).toArrow().to_batches()
     schema, stored = arrow_schema(TABLES["forecast_responses"]), tmp_path / "stored"
+    stored.mkdir()
     monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
 
     def attempt(limit):

@@ -24,7 +24,11 @@ class Moments:
     def of(cls, summary: Sequence[Mapping]) -> Moments:
         """From a `summary` of `summarise`, which has one line per variable."""
         fields = ("mean", "covariance", "low", "high")
-        return cls(summary[0]["count"], *(np.array([line[f] for line in summary]) for f in fields))
+        mean, half, low, high = (np.array([line[f] for line in summary]) for f in fields)
+        own, step = np.indices(half.shape)
+        other, covariance = (own + step) % len(mean), np.empty((len(mean), len(mean)))
+        covariance[own, other] = covariance[other, own] = half
+        return cls(summary[0]["count"], mean, covariance, low, high)
 
     def __add__(self, other: Moments) -> Moments:
         """The moments of both groups together."""
@@ -50,18 +54,22 @@ def summarise(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> Dat
 
     Spark accumulates covariances around running means, so large offsets cost no
     precision. Each variable's line of the matrix is aggregated as a group of its
-    own, which keeps the generated code small enough for the JVM to compile.
+    own, which keeps the generated code small enough for the JVM to compile. The
+    matrix is symmetric, so a line covers only the next half of the variables, in a circle.
     """
+    n = len(columns)
+    partners = [F.col("values")[(F.col("variable") + step) % n] for step in range(n // 2 + 1)]
     line = F.struct(
         "variable",
         F.count("*").alias("count"),
         F.avg("value").alias("mean"),
-        F.array(*[F.covar_pop("value", name) for name in columns]).alias("covariance"),
+        F.array(*[F.covar_pop("value", other) for other in partners]).alias("covariance"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
     return (
-        rows.select(*by, *columns, F.posexplode(F.array(*columns)).alias("variable", "value"))
+        rows.select(*by, F.array(*columns).alias("values"))
+        .select("*", F.posexplode("values").alias("variable", "value"))
         .groupBy(*by, "variable")
         .agg(line.alias("line"))
         .groupBy(*by)

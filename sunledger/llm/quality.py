@@ -42,7 +42,7 @@ Dictionaries = Sequence[tuple[bytes, bytes]]
 
 
 @dataclass(frozen=True)
-class Judge:
+class Scorer:
     """Dictionaries, and the calibration of the differences in size that they make."""
 
     dictionaries: Dictionaries
@@ -54,23 +54,23 @@ class Judge:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Judges whose log odds are averaged."""
+    """Scorers whose log odds are averaged."""
 
-    judges: Sequence[Judge]
+    scorers: Sequence[Scorer]
     n_examples: int
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 16_384) -> QualityModel:
     """Learn from at most `max_examples` documents with a `label` of 1 (good) or 0 (bad).
 
-    Each half of them makes the dictionaries of one judge, which is calibrated on the other
+    Each half of them makes the dictionaries of one scorer, which is calibrated on the other
     half, since a text compresses unduly well with a dictionary that has seen it. Without
     examples every text scores 0.5; with one kind only, all score alike and on that kind's side.
     """
     with materialized(labelled_sample(docs, labels, max_examples)) as examples:
         side = F.pmod(F.xxhash64("text"), F.lit(2))
         halves = examples.where(side == 0), examples.where(side == 1)
-        return QualityModel([_fit_judge(*halves), _fit_judge(*halves[::-1])], examples.count())
+        return QualityModel([_fit_scorer(*halves), _fit_scorer(*halves[::-1])], examples.count())
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
@@ -82,12 +82,13 @@ def quality_score(text: Column, model: QualityModel) -> Column:
     """
 
     def score(strings: pa.Array) -> pa.Array:
-        return pa.array(logistic(np.mean([judge.log_odds(strings) for judge in model.judges], 0)))
+        log_odds = [scorer.log_odds(strings) for scorer in model.scorers]
+        return pa.array(logistic(np.mean(log_odds, axis=0)))
 
     return F.arrow_udf(score, "double")(F.coalesce(text.cast("string"), F.lit("")))
 
 
-def _fit_judge(lending: DataFrame, calibrating: DataFrame) -> Judge:
+def _fit_scorer(lending: DataFrame, calibrating: DataFrame) -> Scorer:
     lent = lending.select("label", _snippets().alias("snippet")).collect()
     lent.sort(key=lambda row: xxh3_64_intdigest(row.snippet))
     bad, good = ([row.snippet for row in lent if row.label == label] for label in (0, 1))
@@ -100,7 +101,7 @@ def _fit_judge(lending: DataFrame, calibrating: DataFrame) -> Judge:
         "label int, on_text double, on_shape double, shortness double",
     )
     table = np.array(sorted(measured.collect())).reshape(-1, len(measured.columns))
-    return Judge(dictionaries, Calibration.fit(table[:, 1:], table[:, 0]))
+    return Scorer(dictionaries, Calibration.fit(table[:, 1:], table[:, 0]))
 
 
 def _snippets() -> Column:

@@ -133,15 +133,9 @@ def sentencepiece_dropout(
     seed: int = 0,
 ) -> DataFrame:
     """Segment every document anew for one epoch, and confirm that its ids decode to its text."""
-    pieces = merge_dropout.PieceModel.load(model)
-    ids = merge_dropout.encode(F.col("text"), F.col("doc_id"), pieces, dropout, seed)
-    encoded = texts(read_table(spark, data_dir, "documents")).withColumn("ids", ids)
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_ids"),
-        (merge_dropout.decode(F.col("ids"), pieces) == F.col("text")).alias("lossless"),
-    )
+    docs, pieces = read_table(spark, data_dir, "documents"), merge_dropout.PieceModel.load(model)
+    encoded = merge_dropout.encode(docs, pieces, dropout, seed)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_ids"), "lossless")
 
 
 def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -12,16 +12,17 @@ import heapq
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from sunledger.llm import batches as arrays
-from sunledger.llm.corpus import tokenizer_file
+from sunledger.llm.corpus import texts, tokenizer_file
 
 _SPACE = "\u2581"
 _ID_BITS = 20
@@ -111,43 +112,49 @@ class PieceModel:
         )
 
 
-def encode(
-    text: Column, key: Column, model: PieceModel, dropout: float = 0.1, seed: int = 0
-) -> Column:
-    """The ids of a whole text, with each merge skipped with chance `dropout`.
+def encode(docs: DataFrame, model: PieceModel, dropout: float = 0.1, seed: int = 0) -> DataFrame:
+    """Per row, `doc_id`, the `ids` of its whole text, and whether decoding them is `lossless`.
 
-    They depend on the text, `key` (say, the document's id; it may be null) and `seed` (say, the
-    epoch) alone, so repeated rows get equal ids. Null and empty texts have no ids. Characters
-    that the model lacks become their bytes, and so does its own sign for a space, U+2581.
+    Each merge is skipped with chance `dropout`. The ids depend on the text, the id (which may
+    be null) and `seed` (say, the epoch) alone, so repeated rows get equal ones. Null and empty
+    texts have no ids. Characters that the model lacks become their bytes, and so does its own
+    sign for a space, U+2581. An empty table gives no rows.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be between 0 and 1")
+    keyed = texts(docs).withColumn("key", F.xxhash64(F.lit(seed), "doc_id"))
+    schema = "doc_id long, ids array<int>, lossless boolean"
+    return keyed.mapInArrow(partial(_encode, model=model, dropout=dropout), schema)
 
-    def encode_texts(strings: pa.Array, keys: pa.Array) -> pa.Array:
-        rows = pa.record_batch({"text": strings, "key": keys})
-        chunks = arrays.chunks([rows], "text", _CHUNK_BYTES)
-        return pa.concat_arrays([_Segmentation(chunk, model, dropout).ids() for chunk in chunks])
 
-    known = F.coalesce(text.cast("string"), F.lit(""))
-    return F.arrow_udf(encode_texts, "array<int>")(known, F.xxhash64(F.lit(seed), key))
-
-
-def decode(ids: Column, model: PieceModel) -> Column:
-    """The text of any segmentation, exactly as it was encoded.
+def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
+    """Per row, `doc_id` and the `text` of its `ids`, whichever segmentation they are.
 
     A null list is empty. Null and control ids spell nothing, ids that the model lacks are an
     error, and bytes that make no UTF-8 become U+FFFD.
     """
-    spellings = model.spellings
+    spell = partial(_decode, spellings=model.spellings)
+    return encoded.select("doc_id", "ids").mapInArrow(spell, "doc_id long, text string")
+
+
+def _encode(batches: arrays.Batches, model: PieceModel, dropout: float) -> Iterator[pa.RecordBatch]:
+    pieces = pa.array(model.spellings, pa.binary())
+    for chunk in arrays.chunks(batches, "text", _CHUNK_BYTES):
+        ids = _Segmentation(chunk, model, dropout).ids()
+        lossless = pc.equal(_spell(ids, pieces), chunk["text"])
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, "lossless": lossless})
+
+
+def _decode(batches: arrays.Batches, spellings: list[bytes]) -> Iterator[pa.RecordBatch]:
+    pieces = pa.array(spellings, pa.binary())
+    for batch in batches:
+        yield pa.record_batch({"doc_id": batch["doc_id"], "text": _spell(batch["ids"], pieces)})
 
-    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = pa.array(spellings, pa.binary())
-        for lists in batches:
-            spelled = (pieces.take(row.values) if row.is_valid else pieces[:0] for row in lists)
-            joined = (arrays.flat_bytes(row)[0].tobytes().removeprefix(b" ") for row in spelled)
-            yield pa.array((text.decode(errors="replace") for text in joined), pa.string())
 
-    return F.arrow_udf(decode_ids, "string")(ids)
+def _spell(lists: pa.Array, pieces: pa.Array) -> pa.Array:
+    spelled = (pieces.take(row.values) if row.is_valid else pieces[:0] for row in lists)
+    joined = (arrays.flat_bytes(row)[0].tobytes().removeprefix(b" ") for row in spelled)
+    return pa.array((text.decode(errors="replace") for text in joined), pa.string())
 
 
 class _Segmentation:

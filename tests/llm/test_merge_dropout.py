@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from sunledger.llm import jobs, merge_dropout
@@ -33,11 +32,10 @@ def processor():
 
 def encoded(spark, model, texts, **options):
     """Each text's ids, and what they decode to."""
-    ids = encode(F.col("text"), F.col("doc_id"), model, **options)
-    rows = documents(spark, enumerate(texts)).withColumn("ids", ids)
-    both = rows.withColumn("text", decode(F.col("ids"), model))
-    _, ids, decoded = zip(*values_of(both, "doc_id", "ids", "text"))
-    return list(ids), list(decoded)
+    rows = encode(documents(spark, enumerate(texts)), model, **options)
+    _, ids, lossless = zip(*values_of(rows, *rows.columns))
+    assert all(lossless)
+    return list(ids), [text for _, text in values_of(decode(rows, model), "doc_id", "text")]
 
 
 def test_without_dropout_the_ids_are_the_models_own(spark, model, processor):
@@ -47,7 +45,7 @@ def test_without_dropout_the_ids_are_the_models_own(spark, model, processor):
 
 @pytest.mark.parametrize("dropout", [0.1, 0.6, 1])
 def test_every_segmentation_decodes_to_its_text(spark, model, processor, dropout):
-    texts = [text or "" for text in (*TEXTS, "▁a ▁", "﻿")]
+    texts = [text or "" for text in (*TEXTS, "▁a ▁", "\ufeff")]
     ids, decoded = encoded(spark, model, texts, dropout=dropout)
     assert decoded == texts
     assert processor.decode(ids[: len(TEXTS)]) == texts[: len(TEXTS)]
@@ -75,14 +73,14 @@ def test_agendas_worked_side_by_side_give_what_a_heap_gives(spark, model, monkey
 
 def test_repeated_rows_and_null_keys_get_equal_ids(spark, model):
     docs = documents(spark, [(None, prose(99, 5))] * 3)
-    assert docs.select(encode(F.col("text"), F.col("doc_id"), model)).distinct().count() == 1
+    assert encode(docs, model).distinct().count() == 1
 
 
 def test_odd_ids_decode_to_defined_text(spark, model, processor):
     stray_byte, word = processor.piece_to_id(["<0xFF>", "▁the"])
-    lists = small_table(spark, enumerate([None, [1, word, None, 2], [stray_byte]]), "n int, ids array<int>")
-    decoded = lists.withColumn("text", decode(F.col("ids"), model))
-    assert values_of(decoded, "n", "text") == [(0, ""), (1, "the"), (2, "�")]
+    lists = enumerate([None, [1, word, None, 2], [stray_byte]])
+    decoded = decode(small_table(spark, lists, "doc_id long, ids array<int>"), model)
+    assert values_of(decoded, "doc_id", "text") == [(0, ""), (1, "the"), (2, "\ufffd")]
 
 
 def test_the_job_is_lossless(spark, fleet):

@@ -14,12 +14,11 @@ from tokenizers import Tokenizer
 
 from sunledger.llm import batches as arrays
 from sunledger.llm.corpus import texts, tokenizer_file
-from sunledger.llm.tokens import encode_texts
+from sunledger.llm.tokens import WordEncoder
 
 DOCUMENTS_PER_SHARD = 16_384
 
 _PLACE = ["sequence_id", "offset"]
-# The more text is tokenized at once, the more often its words repeat.
 _CHUNK_BYTES = 6 << 20
 
 
@@ -119,8 +118,9 @@ def _cut(
     tokenizer = Tokenizer.from_buffer(definition.value)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    encoder = WordEncoder(tokenizer)
     for chunk in arrays.chunks(batches, "text", _CHUNK_BYTES):
-        ids, offsets = encode_texts(tokenizer, chunk["text"])
+        ids, offsets = encoder.encode(chunk["text"])
         totals = np.diff(offsets) + 1
         n_pieces = -(-totals // capacity)
         owner, piece = np.repeat(np.arange(len(chunk)), n_pieces), arrays.ranges(0, n_pieces)

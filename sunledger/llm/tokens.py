@@ -10,6 +10,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from sunledger.llm import batches as arrays
 
+_REMEMBERED_BYTES = 16 << 20
 # A word that byte-level BPE leaves in one piece: a space at most, then Latin or Cyrillic letters.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
 # An added token that no cut can fall into and that no plain word can hold.
@@ -19,28 +20,47 @@ _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE)}
 
 
-def encode_texts(tokenizer: Tokenizer, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids that the tokenizer gives all strings, end to end, and each string's offsets."""
-    data, offsets = arrays.flat_bytes(strings)
-    by_word = _is_byte_level(tokenizer)
-    is_cut = _safe_cuts(data) if by_word else np.zeros(len(data) + 1, bool)
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = arrays.binary_array(data, cuts).dictionary_encode()
-    distinct = words.dictionary.cast(pa.string())
-    is_plain = pc.and_(pc.match_substring_regex(distinct, _PLAIN_WORD), by_word)
-
-    ids, ends, merge = [], [0], tokenizer.model.tokenize
-    columns = (column.to_numpy(zero_copy_only=False).tolist() for column in (distinct, is_plain))
-    for word, plain, spelled in zip(*columns, _spelled(distinct)):
-        if plain:
-            ids += [token.id for token in merge(spelled)]
-        else:
-            ids += tokenizer.encode(word, add_special_tokens=False).ids
-        ends.append(len(ids))
-    encoded = arrays.list_array(np.array(ids, np.uint32), np.array(ends)).take(words.indices)
-    starts = encoded.offsets.to_numpy()[cuts.searchsorted(offsets)]
-    return encoded.values.to_numpy(), starts.astype(np.int64)
+class WordEncoder:
+    """Gives the ids that a tokenizer would, and remembers those of the words that it has met."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._by_word = _is_byte_level(tokenizer)
+        self._forget()
+
+    def encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all strings, end to end, and each string's offsets in them."""
+        data, offsets = arrays.flat_bytes(strings)
+        is_cut = _safe_cuts(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        # Words are numbered in order of appearance, so the known ones keep their numbers.
+        n_known = len(self._words)
+        words = pa.concat_arrays([self._words, arrays.binary_array(data, cuts)]).dictionary_encode()
+        self._words = words.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._encode_each(self._words[n_known:])])
+        encoded = self._ids.take(words.indices[n_known:])
+        starts = encoded.offsets.to_numpy()[cuts.searchsorted(offsets)]
+        return encoded.values.to_numpy(), starts.astype(np.int64)
+
+    def _encode_each(self, words: pa.Array) -> pa.ListArray:
+        """A plain word needs only the merges, which cost a quarter of the whole tokenizer."""
+        words = words.cast(pa.string())
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain = (plain & self._by_word).tolist()
+        ids, ends, merge = [], [0], self._tokenizer.model.tokenize
+        for place, spelled in enumerate(_spelled(words)):
+            if is_plain[place]:
+                ids += [token.id for token in merge(spelled)]
+            else:
+                ids += self._tokenizer.encode(words[place].as_py(), add_special_tokens=False).ids
+            ends.append(len(ids))
+        return arrays.list_array(np.array(ids, np.uint32), np.array(ends))
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
 
 def _is_byte_level(tokenizer: Tokenizer) -> bool:

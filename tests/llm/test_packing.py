@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from sunledger.llm import jobs, packing
 from sunledger.llm.corpus import tokenizer_file
-from sunledger.llm.tokens import encode_texts
+from sunledger.llm.tokens import WordEncoder
 from tests.llm.support import documents, in_order, prose, stored_rows
 from tests.support import values_of
 
@@ -45,10 +45,12 @@ def sequence_lengths(packed):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_changes_no_id(name):
     pick, model = random.Random(1), tokenizer(name)
-    texts = ["".join(pick.choices(FRAGMENTS, k=pick.randrange(12))) for _ in range(20_000)]
-    ids, offsets = encode_texts(model, pa.array(texts))
-    for text, start, end in zip(texts, offsets, offsets[1:]):
-        assert ids[start:end].tolist() == model.encode(text, add_special_tokens=False).ids
+    encoder = WordEncoder(model)
+    for size in (10_000, 1, 10_000):
+        texts = ["".join(pick.choices(FRAGMENTS, k=pick.randrange(12))) for _ in range(size)]
+        ids, offsets = encoder.encode(pa.array(texts))
+        for text, start, end in zip(texts, offsets, offsets[1:]):
+            assert ids[start:end].tolist() == model.encode(text, add_special_tokens=False).ids
 
 
 def test_each_item_goes_where_the_sum_of_squares_is_least():

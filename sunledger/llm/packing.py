@@ -70,14 +70,18 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 class SumOfSquares:
-    """Open bins, kept so that the sum over gaps of (bins with that gap) squared stays least."""
+    """Open bins, kept so that the sum over gaps of (bins with that gap) squared stays least.
+
+    A new bin is opened only for an item that fits no open one. Opening spare bins pays off
+    in an endless stream of items, but at the end of a shard they would stay part empty.
+    """
 
     def __init__(self, capacity: int):
         self.capacity = capacity
         self.n_bins = 0
         self._bins: list[list[int]] = [[] for _ in range(capacity)]
-        # How the sum changes if a bin leaves or enters each gap. Full and new bins do not count.
-        self._leave = np.append(np.full(capacity, np.inf), 0)
+        # How the sum changes if a bin leaves or enters each gap. Full bins do not count.
+        self._leave = np.full(capacity + 1, np.inf)
         self._enter = np.append(0, np.ones(capacity))
 
     def place(self, length: int) -> tuple[int, int]:
@@ -86,8 +90,9 @@ class SumOfSquares:
             raise ValueError(f"A length of {length} does not fit a capacity of {self.capacity}")
         change = self._leave[length:] + self._enter[: self.capacity + 1 - length]
         gap = length + int(change.argmin())
-        if gap == self.capacity:
-            chosen, self.n_bins = self.n_bins, self.n_bins + 1
+        if np.isinf(self._leave[gap]):
+            gap, chosen = self.capacity, self.n_bins
+            self.n_bins += 1
         else:
             chosen = self._bins[gap].pop()
             self._recount(gap)

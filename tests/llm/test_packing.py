@@ -61,9 +61,9 @@ def test_each_item_goes_where_the_sum_of_squares_is_least():
     for length in (pick.randint(1, 20) for _ in range(300)):
         options = [
             [*gaps[:at], gap - length, *gaps[at + 1 :]]
-            for at, gap in enumerate([*gaps, 20])
+            for at, gap in enumerate(gaps)
             if gap >= length
-        ]
+        ] or [[*gaps, 20 - length]]
         chosen, offset = bins.place(length)
         assert [*gaps, 20][chosen] == 20 - offset
         gaps[chosen : chosen + 1] = [20 - offset - length]
@@ -97,4 +97,4 @@ def test_the_job_wastes_little_room(spark, fleet):
     assert values_of(packed, *packed.columns[:5]) == [(*p[:4], zlib.crc32(p[4])) for p in pieces]
     lengths = sequence_lengths(packed)
     assert max(lengths) <= 1024
-    assert np.mean(lengths) >= 0.97 * 1024
+    assert np.mean(lengths) >= 0.99 * 1024

@@ -10,14 +10,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.clock import hour_number
 from sunledger.functions.lists import has_item, precip_types
 from sunledger.functions.measures import percent_band, root_mean_square
 from sunledger.functions.rows import row_per_name
 from sunledger.operators.features import with_type_text
-from sunledger.operators.forecasts import day_ahead_forecast, predicted_hours
+from sunledger.operators.forecasts import ROW_KEY, day_ahead_forecast, predicted_hours
 from sunledger.operators.history import HOUR_KEY, current_history
 from sunledger.operators.sketches import quantile_columns, quantile_sketch
+from sunledger.operators.skew import spread_join
+
+# One row in so many is enough to tell which hours are hot.
+_ROWS_PER_COUNTED = 256
 
 
 def observations(history_hours: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -37,12 +40,12 @@ def with_observed(
 ) -> DataFrame:
     """Add the `observations` of their hour to the rows of any number of snapshots.
 
-    Joining on the hour's number, not on the key that history is already
-    partitioned by, lets Spark split an hour that very many snapshots cover.
+    An hour that very many snapshots cover is dealt over several tasks.
     """
-    hour = hour_number("ts")
-    observed = observations(history_hours, columns).withColumn("hour", hour).drop("ts")
-    return predicted.withColumn("hour", hour).join(observed, ["location", "hour"], how).drop("hour")
+    counted = predicted.where(F.xxhash64(*ROW_KEY) % _ROWS_PER_COUNTED == 0)
+    counts = counted.groupBy(*HOUR_KEY).count()
+    observed = observations(history_hours, columns)
+    return spread_join(predicted, observed, HOUR_KEY, how, ROW_KEY, counts)
 
 
 def error_of(element: str) -> Column:

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from sunledger.cli import all_jobs
 from sunledger.operators import skew
+from sunledger.operators.accuracy import with_observed
+from sunledger.operators.forecasts import predicted_hours
 from sunledger.plans.statements import statements
+from sunledger.sources.tables import Tables
+from sunledger.sources.workspace import materialize
 from tests.support import assert_same_rows, changed_copy, run_sql
 
 BUSIEST = "(SELECT mode(name) FROM history_hours)"
@@ -38,6 +42,11 @@ def crowded(fleet, tmp_path_factory):
     return changed_copy(fleet, tmp_path_factory.mktemp("crowded"), **changes)
 
 
+def largest_share(joined):
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @pytest.mark.parametrize("how, hot", [("inner", 7), ("left", None), ("left_semi", 7)])
 def test_a_hot_key_is_spread_and_the_join_unchanged(spark, how, hot):
     key = F.when(F.col("id") % 3 == 0, hot).otherwise(F.col("id") % 1000)
@@ -45,11 +54,19 @@ def test_a_hot_key_is_spread_and_the_join_unchanged(spark, how, hot):
     few = spark.range(1800).selectExpr("id % 900 AS key", "id AS partner")
     plain, spread = many.join(few, "key", how), skew.spread_join(many, few, ["key"], how)
     assert_same_rows(spread.toArrow(), plain.toArrow())
+    assert largest_share(spread) < largest_share(plain) / 2
 
-    def largest_share(joined):
-        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-        return max(sizes) / sum(sizes)
 
+def test_an_hour_that_very_many_snapshots_cover_is_spread(spark, fleet, monkeypatch):
+    tables = Tables(spark, fleet)
+    history, predicted = tables["history_hours"], predicted_hours(tables["forecast_hours"], [])
+    hot = with_observed(predicted, history, []).limit(1)
+    more = F.explode(F.sequence(F.lit(-predicted.count() // 2), F.lit(-1)))
+    skewed = materialize(predicted.unionByName(hot.withColumn("snapshot_id", more)))
+    spread = with_observed(skewed, history, ["temp"], "left")
+    monkeypatch.setattr(skew, "_hot_keys", lambda *given: None)
+    plain = with_observed(skewed, history, ["temp"], "left")
+    assert_same_rows(spread.toArrow(), plain.toArrow())
     assert largest_share(spread) < largest_share(plain) / 2
 
 

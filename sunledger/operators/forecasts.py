@@ -58,14 +58,21 @@ def predicted_hours(forecast_hours: DataFrame, columns: Sequence[str]) -> DataFr
     return rows.distinct()
 
 
-def rows_of_snapshots(forecast_hours: DataFrame, snapshots: DataFrame) -> DataFrame:
+def snapshot_sizes(forecast_hours: DataFrame) -> DataFrame:
+    """Each snapshot with its `size` in rows, copies included. This reads only three columns."""
+    return forecast_hours.groupBy(*SNAPSHOT).agg(F.count("*").alias("size"))
+
+
+def rows_of_snapshots(
+    forecast_hours: DataFrame, snapshots: DataFrame, sizes: DataFrame
+) -> DataFrame:
     """Each row of the given snapshots once.
 
     Choosing the snapshots first leaves few rows to drop copies from. But if any
     snapshot has more rows than a task should take, copies go before the join.
+    `sizes` is a table stored while choosing, with at least the largest snapshot's `size`.
     """
-    sizes = forecast_hours.groupBy("snapshot_id").count()
-    oversized = sizes.where(F.col("count") > settings.slice_rows(forecast_hours.sparkSession))
+    oversized = sizes.where(F.col("size") > settings.slice_rows(forecast_hours.sparkSession))
 
     def chosen(rows: DataFrame) -> DataFrame:
         return rows.join(snapshots, SNAPSHOT, "left_semi").select(*rows.columns)
@@ -77,22 +84,28 @@ def rows_of_snapshots(forecast_hours: DataFrame, snapshots: DataFrame) -> DataFr
 
 
 def newest_snapshots(forecast_hours: DataFrame) -> DataFrame:
-    """The rows of each location's newest snapshot. Finding it reads only three columns."""
-    chosen = newest(forecast_hours.select(*SNAPSHOT), ["location"], ["issued_at", "snapshot_id"])
-    return rows_of_snapshots(forecast_hours, materialize(chosen))
+    """The rows of each location's newest snapshot."""
+    chosen = materialize(_last_snapshots(snapshot_sizes(forecast_hours), ["location"]))
+    return rows_of_snapshots(forecast_hours, chosen, sizes=chosen)
 
 
 def last_snapshot_per_day(forecast_hours: DataFrame) -> DataFrame:
-    """Each location's last snapshot of an `issue_day`, and that day's `snapshots` and `rows`."""
-    sizes = forecast_hours.groupBy(*SNAPSHOT).agg(F.count("*").alias("rows"))
+    """Each location's last snapshot of an `issue_day`, with that day's counts."""
+    sizes = snapshot_sizes(forecast_hours).withColumn("issue_day", F.to_date("issued_at"))
+    return _last_snapshots(sizes, ["location", "issue_day"])
+
+
+def _last_snapshots(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's last snapshot, its numbers of `snapshots` and `rows`, and its largest `size`."""
     return (
-        sizes.groupBy("location", F.to_date("issued_at").alias("issue_day"))
+        sizes.groupBy(*keys)
         .agg(
             F.max(F.struct("issued_at", "snapshot_id")).alias("last"),
             F.count("*").alias("snapshots"),
-            F.sum("rows").alias("rows"),
+            F.sum("size").alias("rows"),
+            F.max("size").alias("size"),
         )
-        .select("location", "issue_day", "last.*", "snapshots", "rows")
+        .select(*keys, "last.*", "snapshots", "rows", "size")
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.operators.forecasts import SNAPSHOT, rows_of_snapshots
+from sunledger.operators.forecasts import SNAPSHOT, rows_of_snapshots, snapshot_sizes
 from sunledger.operators.history import current_history
 from sunledger.operators.ordered import OrderedGroups, highest
 from sunledger.operators.requests import valid_ranges
@@ -38,7 +38,7 @@ def filter_site_dates(
     return answers.select("request_id", "ts", "location", "row_id", *columns)
 
 
-def with_snapshot_in_force(requests: DataFrame, forecast_hours: DataFrame) -> DataFrame:
+def with_snapshot_in_force(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the `issued_at` and `snapshot_id` of the newest snapshot at the time of each request.
 
     Requests and snapshots are put on one timeline per location, so no request is
@@ -50,7 +50,6 @@ def with_snapshot_in_force(requests: DataFrame, forecast_hours: DataFrame) -> Da
             F.col(at).alias("at"), F.lit(asks).alias("asks"), F.col(tie_breaker).alias("id")
         )
 
-    snapshots = forecast_hours.select(*SNAPSHOT).distinct()
     issues = snapshots.select(
         "location",
         moment("issued_at", False, "snapshot_id").alias("moment"),
@@ -68,12 +67,13 @@ def with_snapshot_in_force(requests: DataFrame, forecast_hours: DataFrame) -> Da
 
 def select_elements(requests: DataFrame, forecast_hours: DataFrame) -> DataFrame:
     """Serve each request from the snapshot then in force; elements not asked for are null."""
-    served = materialize(with_snapshot_in_force(valid_ranges(requests), forecast_hours))
+    sizes = materialize(snapshot_sizes(forecast_hours))
+    served = materialize(with_snapshot_in_force(valid_ranges(requests), sizes))
     asked = F.col("elements")
     wanted = F.transform(
         F.lit(list(HOUR_KEYS)), lambda name: asked.isNull() | F.array_contains(asked, name)
     )
-    hours = rows_of_snapshots(forecast_hours, served.select(*SNAPSHOT).distinct())
+    hours = rows_of_snapshots(forecast_hours, served.select(*SNAPSHOT).distinct(), sizes)
     return (
         spread_join(served.withColumn("wanted", wanted), hours, SNAPSHOT, spread_by=["request_id"])
         .where(F.col("date").between(F.col("start_date"), F.col("end_date")))

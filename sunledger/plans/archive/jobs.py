@@ -51,7 +51,8 @@ def compact_forecast_archive(
         )
 
     chosen = materialize(forecasts.last_snapshot_per_day(archive))
-    compacted.replace(days or compacted.periods, forecasts.rows_of_snapshots(archive, chosen))
+    rows = forecasts.rows_of_snapshots(archive, chosen, sizes=chosen)
+    compacted.replace(days or compacted.periods, rows)
     kept = compacted.read(days).groupBy(*forecasts.SNAPSHOT).agg(F.count("*").alias("rows_kept"))
     return chosen.join(kept, forecasts.SNAPSHOT).select(
         "location",

@@ -25,10 +25,12 @@ def in_blocks(hours: DataFrame, look_back: int = 0, look_ahead: int = 0) -> Data
     size = settings.block_hours(hours.sparkSession)
     hour = F.col("hour")
     blocks = F.sequence(F.floor((hour - look_ahead) / size), F.floor((hour + look_back) / size))
+    # A plain equality would push an inferred filter into some scans, which then cannot be shared.
+    own = F.col("block").eqNullSafe(F.floor(hour / size))
     return (
         hours.withColumn("hour", hour_number("ts"))
         .withColumn("block", F.explode(blocks))
-        .withColumn("own", F.col("block") == F.floor(hour / size))
+        .withColumn("own", own)
     )
 
 

@@ -4,10 +4,12 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunledger.schema import TABLES
 from sunledger.sources.filesystem import StoragePath
 from sunledger.sources.saved_forecasts import read_folder
+from sunledger.sources.workspace import materialize
 
 # The least that Spark gives one task of a scan by default.
 SPLIT_BYTES = 4 * 1024**2
@@ -38,9 +40,8 @@ class Tables:
         """
         cores = self.spark.sparkContext.defaultParallelism
         too_few_splits = self._size(name) < cores * SPLIT_BYTES
-        key = [unique_by] if unique_by else []
-        rows = self[name].repartition(cores, *key) if too_few_splits else self[name]
-        return rows.dropDuplicates(key) if key else rows
+        rows = self._without_copies(name, unique_by) if unique_by else self[name]
+        return rows.repartition(cores) if too_few_splits else rows
 
     def files(self, name: str, folder: str | None) -> DataFrame:
         """The files in `folder` if one is given, else those archived in the table."""
@@ -52,5 +53,17 @@ class Tables:
         if missing := [column for column in columns if column not in stored]:
             raise ValueError(f"{name} lacks {', '.join(missing)}")
 
+    def _without_copies(self, name: str, key: str) -> DataFrame:
+        """The first row of each `key`. The others are found from that column alone.
+
+        They are dropped by their place in the files, which is never a hot key. While the
+        list of places is small enough for Spark to broadcast, no document is shuffled.
+        """
+        table = self[name]
+        rows = table.withColumn("place", F.struct("_metadata.file_path", "_metadata.row_index"))
+        firsts = rows.groupBy(key).agg(F.min("place").alias("place"))
+        copies = materialize(rows.select("place").join(firsts, "place", "left_anti"))
+        return rows.join(copies, "place", "left_anti").select(*table.columns)
+
     def _size(self, name: str) -> int:
         return StoragePath(self.spark, self.path(name)).size()

@@ -8,14 +8,17 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunledger.llm.batches import Batches
 from sunledger.sources.arrow import arrow_schema
+from sunledger.sources.filesystem import task_storage
 
 RECORDS = (
     "archive string, offset long, error string, record_type string, headers map<string, string>,"
@@ -23,6 +26,7 @@ RECORDS = (
 )
 DICTIONARY_MAGIC = (0x184D2A5D).to_bytes(4, "little")
 MAX_RECORD_BYTES = 1 << 30
+WINDOW_BYTES = 32 << 20
 
 _SKIPPABLE_MAGICS = {(0x184D2A50 + variant).to_bytes(4, "little") for variant in range(16)}
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
@@ -39,10 +43,14 @@ _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _HTTP_LENGTH = re.compile(rb"\r\ncontent-length: *(\d{1,18})\b", re.IGNORECASE)
 _BATCH_BYTES = 4 << 20
+_SEARCH_BYTES = 64 << 10
 
 
 def read_archives(
-    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    path: str,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    window_bytes: int = WINDOW_BYTES,
 ) -> DataFrame:
     """A row per record of the `.warc.zst` files at or below `path`, with the columns `RECORDS`.
 
@@ -52,20 +60,61 @@ def read_archives(
 
     A record that is damaged, invalid or larger than `max_record_bytes` gives a row with only
     `archive`, `offset` and `error`, and reading goes on at the next frame. An empty archive
-    gives no rows. A task holds one compressed archive at a time.
+    gives no rows.
+
+    A task holds `window_bytes` of an archive at a time, or one frame if that is larger. Spark
+    reads the archives that fit; longer ones are opened through PyArrow's file systems.
     """
     files = spark.read.format("binaryFile").load(
         path, recursiveFileLookup=True, pathGlobFilter="*.warc.zst"
     )
-    read = partial(_read, schema=arrow_schema(RECORDS), limit=max_record_bytes)
-    return files.select("path", "content").mapInArrow(read, RECORDS)
+    short = files.where(F.col("length") <= window_bytes).select("path", "content")
+    long = files.where(F.col("length") > window_bytes).select("path")
+    read = partial(_read, schema=arrow_schema(RECORDS), limit=max_record_bytes, window=window_bytes)
+    return short.unionByName(long, allowMissingColumns=True).mapInArrow(read, RECORDS)
+
+
+class _Window:
+    """A file that is sliced and searched like bytes, while only a stretch of it is held."""
+
+    def __init__(self, file: pa.NativeFile, width: int):
+        self._file, self._width, self._length = file, width, file.size()
+        self._start, self._held = 0, b""
+
+    def __len__(self) -> int:
+        return self._length
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, stop = min(part.start, self._length), min(part.stop, self._length)
+        if start < self._start or stop > self._start + len(self._held):
+            end = min(max(stop, start + self._width), self._length)
+            self._start, self._held = start, self._file.read_at(end - start, start)
+        return self._held[start - self._start : stop - self._start]
+
+    def find(self, sought: bytes, start: int) -> int:
+        step = min(self._width, _SEARCH_BYTES)
+        for at in range(start, self._length, step):
+            if (found := self[at : at + step + len(sought)].find(sought)) >= 0:
+                return at + found
+        return -1
+
+
+@contextmanager
+def _opened(path: str, content: bytes | None, window: int) -> Iterator[bytes | _Window]:
+    if content is None:
+        storage, place = task_storage(path)
+        with storage.open_input_file(place) as file:
+            yield _Window(file, window)
+    else:
+        yield content
 
 
-def _read(batches: Batches, schema: pa.Schema, limit: int) -> Iterator[pa.RecordBatch]:
+def _read(batches: Batches, schema: pa.Schema, limit: int, window: int) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for record in _records(content.as_py(), limit):
+    files = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"]))
+    for path, content in files:
+        with _opened(path, content.as_py(), window) as archive:
+            for record in _records(archive, limit):
                 rows.append(record | {"archive": path})
                 size += len(record.get("payload", b"")) + 1024
                 if size >= _BATCH_BYTES:
@@ -74,7 +123,7 @@ def _read(batches: Batches, schema: pa.Schema, limit: int) -> Iterator[pa.Record
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _records(archive: bytes, limit: int) -> Iterator[dict]:
+def _records(archive: bytes | _Window, limit: int) -> Iterator[dict]:
     decompressor, offset = zstandard.ZstdDecompressor(), 0
     while offset < len(archive):
         try:
@@ -90,7 +139,7 @@ def _records(archive: bytes, limit: int) -> Iterator[dict]:
             offset = following if following >= 0 else len(archive)
 
 
-def _frame_end(archive: bytes, start: int) -> int:
+def _frame_end(archive: bytes | _Window, start: int) -> int:
     """Where a frame ends, from its header and those of its blocks (RFC 8878)."""
     header = archive[start : start + 18]
     if header[:4] in _SKIPPABLE_MAGICS:

@@ -8,7 +8,7 @@ import pytest
 import zstandard
 
 from sunledger.llm import jobs
-from sunledger.llm.warc_reader import DICTIONARY_MAGIC, read_archives
+from sunledger.llm.warc_reader import DICTIONARY_MAGIC, WINDOW_BYTES, read_archives
 from sunledger.llm.warc_writer import write_archives
 from tests.llm.support import in_order, prose, table, write_corpus
 from tests.support import rows_of, values_of
@@ -67,7 +67,8 @@ def test_archives_have_a_dictionary_and_open_with_plain_zstandard(spark, tmp_pat
 
 
 @pytest.mark.parametrize("store", [bytes, zstandard.compress])
-def test_archives_of_other_writers_are_read(spark, tmp_path, store):
+@pytest.mark.parametrize("window", [WINDOW_BYTES, 1000])
+def test_archives_of_other_writers_are_read(spark, tmp_path, store, window):
     dictionary = zstandard.train_dictionary(4096, [record(html.encode()) for *_, html in PAGES])
     compress = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False).compress
     blocks = [b"", bytes(400_000), random.Random(1).randbytes(300_000)]
@@ -75,13 +76,26 @@ def test_archives_of_other_writers_are_read(spark, tmp_path, store):
     frames = [compress(record(b, WARC_Block_Digest=digests[b], X="a\r\n b")) for b in blocks]
     leading = skippable(DICTIONARY_MAGIC, store(dictionary.as_bytes()))
     (tmp_path / "a.warc.zst").write_bytes(leading + skippable(b"Q*M\x18", b"note").join(frames))
-    found = rows_of(read_archives(spark, str(tmp_path)), "offset")
+    found = rows_of(read_archives(spark, str(tmp_path), window_bytes=window), "offset")
     assert [(row["payload"], dict(row["headers"])["x"]) for row in found] == [
         (block, "a b") for block in blocks
     ]
 
 
-def test_damaged_records_are_reported_and_the_rest_is_read(spark, tmp_path):
+def test_an_archive_longer_than_any_spark_value_is_read(spark, tmp_path):
+    frame, hole = zstandard.compress(record()), 20 << 20
+    with open(tmp_path / "a b%20é.warc.zst", "wb") as sparse:
+        for _ in range(110):
+            sparse.write(frame + b"Q*M\x18" + hole.to_bytes(4, "little"))
+            sparse.seek(hole, io.SEEK_CUR)
+        sparse.write(frame)
+    found = values_of(read_archives(spark, str(tmp_path)), "offset", "payload")
+    assert found == [(n * (len(frame) + 8 + hole), b"hello") for n in range(111)]
+    assert found[-1][0] > 1 << 31
+
+
+@pytest.mark.parametrize("window", [WINDOW_BYTES, 7])
+def test_damaged_records_are_reported_and_the_rest_is_read(spark, tmp_path, window):
     compress = zstandard.ZstdCompressor(write_checksum=True).compress
     good = compress(record())
     damaged = {
@@ -99,7 +113,7 @@ def test_damaged_records_are_reported_and_the_rest_is_read(spark, tmp_path):
         "cut off": good[:-9],
     }
     (tmp_path / "a.warc.zst").write_bytes(b"".join(good + frame for frame in damaged.values()))
-    found = rows_of(read_archives(spark, str(tmp_path), max_record_bytes=9999), "offset")
+    found = rows_of(read_archives(spark, str(tmp_path), 9999, window), "offset")
     assert [row["payload"] for row in found] == [b"hello", None] * len(damaged)
     for reason, row in zip(damaged, found[1::2]):
         assert reason in row["error"]

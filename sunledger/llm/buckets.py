@@ -5,9 +5,12 @@
    leader, the lowest node at home there.
 3. All buckets of one leader form a group. Similar nodes share many buckets but few leaders,
    so a payload travels about once rather than once per bucket, and groups never chain.
-4. A large group is cut into blocks, and each pair of blocks is a tile of bounded size. A
-   candidate pair is verified only under the lowest leader it shares, hence exactly once.
-5. A tile returns one row per linked node: a count of links and an edge of a spanning forest.
+4. In a large group, each node is first compared with the leader. Those within half the
+   distance of a link are its core: by the triangle inequality all of them are linked with each
+   other, so those links are counted by a sum, and a family of close copies costs linear work.
+5. For all other pairs a group is cut into blocks, and each pair of blocks is a tile of bounded
+   size. A candidate pair is verified only under the lowest leader it shares, hence exactly once.
+6. A tile returns one row per linked node: a count of links and an edge of a spanning forest.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,7 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.llm.batches import Batches, group_bounds, whole_groups
@@ -28,9 +31,14 @@ from sunledger.sources.workspace import Store, intermediates, materialize
 HASHED_ROWS = "id long, row_key binary, digest binary, size long, buckets array<long>"
 BLOCK_ROWS = 512
 BLOCK_BYTES = 2 << 20
+# A core is kept this much narrower than it could be, so that rounding never decides a link.
+CORE_MARGIN = 1e-9
 
 _TILE = ["leader", "low_block", "high_block"]
 _NO_LEADER = np.iinfo(np.int64).max
+_NO_CORE = -1
+
+Verdicts = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -40,17 +48,30 @@ class Verifier:
     A row's first bucket in a table is its home. Two rows are candidates if either has the
     other's home among its buckets. `similar(payloads, left, right)` gives the exact verdicts
     for the rows `left` against the rows `right` of an Arrow array, as a boolean matrix.
+
+    `close` gives verdicts in the same way, and must be at least as strict. Classes are then
+    exact. So are link counts, if any two rows that are close to a third are similar.
     """
 
     tables: int
     probes: int
-    similar: Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
+    similar: Verdicts
+    close: Verdicts
+
+    def cores(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        return _per_tile(batches, self._tile_core, ["node", "copies", "core"])
 
     def links(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, _TILE):
-            bounds = pairwise(group_bounds(batch, _TILE))
-            found = np.hstack([self._tile_links(batch.slice(a, b - a)) for a, b in bounds])
-            yield pa.record_batch(list(found), ["node", "links", "root"])
+        return _per_tile(batches, self._tile_links, ["node", "links", "root"])
+
+    def _tile_core(self, tile: pa.RecordBatch) -> np.ndarray:
+        """The other nodes of a tile that are close to its leader, their copies, and the leader."""
+        node, copies, leader = (tile[name].to_numpy() for name in ("node", "copies", "leader"))
+        others = np.flatnonzero(node != leader)
+        if len(others):
+            verdicts = self.close(tile["payload"], others, np.flatnonzero(node == leader))
+            others = others[verdicts[:, 0]]
+        return np.stack([node, copies, leader])[:, others]
 
     def _tile_links(self, tile: pa.RecordBatch) -> np.ndarray:
         """The nodes of a tile that have links in it, their numbers of links, and their roots."""
@@ -58,6 +79,8 @@ class Verifier:
         block, node, copies = (tile[name].to_numpy() for name in ("block", "node", "copies"))
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
         linked = self._lowest_shared_leader(tile["meetings"], left, right) == leader
+        core = tile["core"].fill_null(_NO_CORE).to_numpy()
+        linked &= (core[left, None] != core[right]) | (core[right] == _NO_CORE)
         if low == high:
             linked &= left[:, None] < right
         rows, columns = linked.any(axis=1), linked.any(axis=0)
@@ -100,8 +123,12 @@ def link_classes(
     with intermediates() as store:
         rows = store(hashed)
         nodes = store(_nodes(rows))
-        tiles = _tiles(_members(nodes, verifier.probes, store), payloads, block_rows)
-        links = store(tiles.mapInArrow(verifier.links, "node long, links long, root long"))
+        members = _members(nodes, verifier.probes, store)
+        payloads = payloads.dropDuplicates(["row_key"])
+        cores = store(_cores(members, payloads, verifier, block_rows, store))
+        members = store(members.join(cores.drop("copies"), "node", "left"))
+        verified = _verified_links(members, payloads, verifier, block_rows)
+        links = store(verified.unionByName(_links_within(cores)))
         return materialize(_expand(rows, _label(nodes, links, store)))
 
 
@@ -137,25 +164,95 @@ def _members(nodes: DataFrame, probes: int, store: Store) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame, payloads: DataFrame, block_rows: int) -> DataFrame:
+def _in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
+    """Each member in each of its groups, with its `block` there.
+
+    A group's largest core fills `n_core_blocks`, numbered down from -1, and its other members
+    fill `n_blocks`, numbered up from 0. A group that is all one core is left out.
+    """
+
+    def blocks_for(rows: Column, size: Column) -> Column:
+        return F.least(F.ceil(F.greatest(rows / block_rows, size / BLOCK_BYTES)), rows)
+
     grouped = members.withColumn("leader", F.explode(F.array_distinct("meetings.leader")))
-    load = F.greatest(F.count("*") / block_rows, F.sum("size") / BLOCK_BYTES)
-    groups = grouped.groupBy("leader").agg(
-        F.count("*").alias("count"), F.least(F.ceil(load), F.count("*")).alias("n_blocks")
+    largest = F.max(F.when(F.isnotnull("core"), F.struct("count", "size", "core")))
+    core_rows, core_size = F.zeroifnull("largest.count"), F.zeroifnull("largest.size")
+    groups = (
+        grouped.groupBy("leader", "core")
+        .agg(F.count("*").alias("count"), F.sum("size").alias("size"))
+        .groupBy("leader")
+        .agg(F.sum("count").alias("count"), F.sum("size").alias("size"), largest.alias("largest"))
     )
+    layouts = groups.select(
+        "leader",
+        F.col("largest.core").alias("largest_core"),
+        blocks_for(core_rows, core_size).alias("n_core_blocks"),
+        blocks_for(F.col("count") - core_rows, F.col("size") - core_size).alias("n_blocks"),
+    ).where("n_blocks > 0")
+    lot, in_core = F.xxhash64("row_key"), F.col("core") == F.col("largest_core")
+    block = F.when(in_core, -1 - F.pmod(lot, "n_core_blocks")).otherwise(F.pmod(lot, "n_blocks"))
+    laid_out = spread_join(grouped, layouts, ["leader"], spread_by=["node"], counts=groups)
+    return laid_out.withColumn("block", block)
+
+
+def _cores(
+    members: DataFrame, payloads: DataFrame, verifier: Verifier, block_rows: int, store: Store
+) -> DataFrame:
+    """Each `node` that is close to the lowest leader of its large groups, which is its `core`."""
+    blocks = _in_blocks(members.withColumn("core", F.lit(None).cast("long")), block_rows)
+    leads = F.col("node") == F.col("leader")
+    # With two blocks or fewer, looking for a core moves more payloads than it saves.
+    tried = store(
+        blocks.where("n_blocks > 2")
+        .withColumn("lowest", F.min("leader").over(Window.partitionBy("node")))
+        .where(leads | (F.col("leader") == F.col("lowest")))
+        .withColumn("block", F.when(leads, -1).otherwise(F.col("block")))
+    )
+    every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
+    partners = F.when(leads, every_block).otherwise(F.array(F.lit(-1)))
+    tiles = _tiles(tried, payloads.join(tried, "row_key", "left_semi"), partners)
+    return tiles.mapInArrow(verifier.cores, "node long, copies long, core long")
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    """Each node's links in its core. They need no edges, as the tiles link it with the leader."""
+    totals = cores.groupBy("core").agg(F.count("*").alias("count"), F.sum("copies").alias("rows"))
+    summed = spread_join(cores, totals, ["core"], spread_by=["node"], counts=totals)
+    return summed.selectExpr("node", "rows - copies AS links", "node AS root")
+
+
+def _verified_links(
+    members: DataFrame, payloads: DataFrame, verifier: Verifier, block_rows: int
+) -> DataFrame:
+    """The links between all candidates that are not of one core."""
+    lowest = F.when(F.col("block") < 0, 0).otherwise(-F.col("n_core_blocks"))
+    partners = F.sequence(lowest, F.col("n_blocks") - 1)
+    tiles = _tiles(_in_blocks(members, block_rows), payloads, partners)
+    return tiles.mapInArrow(verifier.links, "node long, links long, root long")
+
+
+def _tiles(blocks: DataFrame, payloads: DataFrame, partners: Column) -> DataFrame:
+    """Each row with its payload, in a tile with each of the blocks `partners`."""
     return (
-        spread_join(grouped, groups.drop("count"), ["leader"], spread_by=["node"], counts=groups)
-        .join(payloads.dropDuplicates(["row_key"]), "row_key")
-        .withColumn("block", F.pmod(F.xxhash64("row_key"), F.col("n_blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        blocks.join(payloads, "row_key")
+        .withColumn("other", F.explode(partners))
         .withColumn("low_block", F.least("block", "other"))
         .withColumn("high_block", F.greatest("block", "other"))
-        .select(*_TILE, "block", "node", "copies", "meetings", "payload")
+        .select(*_TILE, "block", "node", "copies", "core", "meetings", "payload")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE)
     )
 
 
+def _per_tile(
+    batches: Batches, columns_of: Callable[[pa.RecordBatch], np.ndarray], names: list[str]
+) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(batches, _TILE):
+        bounds = pairwise(group_bounds(batch, _TILE))
+        found = np.hstack([columns_of(batch.slice(a, b - a)) for a, b in bounds])
+        yield pa.record_batch(list(np.ascontiguousarray(found)), names)
+
+
 def _lowest_connected(node: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each node, the lowest one that the links between the places `a` and `b` lead to."""
     lowest = node.copy()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.llm.batches import Batches, matrix_rows, mix
-from sunledger.llm.buckets import BLOCK_ROWS, HASHED_ROWS, Verifier, link_classes
+from sunledger.llm.buckets import BLOCK_ROWS, CORE_MARGIN, HASHED_ROWS, Verifier, link_classes
 from sunledger.llm.corpus import row_key
 
 # Fewer dimensions leave the sign flips too few distinct rotations, so vectors are padded.
@@ -103,8 +103,9 @@ def near_duplicate_vectors(
 
     Returns a row per input row: `vec_id`, `n_links` (other rows linked directly),
     `component_id` (the lowest id that links lead to) and `kept` (that id is its own). Every
-    link is verified in double precision. A pair right at the threshold is found with chance
-    `recall` whatever the size of the table, and closer pairs more surely.
+    link is verified in double precision, directly or through a third vector very close to both.
+    A pair right at the threshold is found with chance `recall` whatever the size of the table,
+    and closer pairs more surely.
 
     A vector that is null, empty, zero or has a null or non-finite component links with nothing.
     A shorter vector counts as padded with zeros. Repeated rows link with each other. Null and
@@ -117,8 +118,10 @@ def near_duplicate_vectors(
     n_vectors, dimensions = vectors.agg(F.count("*"), F.max(F.array_size("payload"))).first()
     family = CrossPolytope.for_recall(n_vectors, dimensions or 1, threshold, recall, probes)
     similar = partial(_similar, width=family.width, threshold=threshold)
+    half_angle = math.cos(math.acos(threshold) / 2) + CORE_MARGIN
+    close = partial(_similar, width=family.width, threshold=half_angle)
     hashed = vectors.mapInArrow(partial(_hash_vectors, family=family), HASHED_ROWS)
-    verifier = Verifier(family.tables, probes, similar)
+    verifier = Verifier(family.tables, probes, similar, close)
     classes = link_classes(hashed, vectors.drop("id"), verifier, block_rows)
     kept = F.coalesce(F.col("id") == F.col("class_id"), F.col("row_key") == F.col("first_key"))
     return classes.select(

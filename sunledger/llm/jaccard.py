@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.llm import batches as arrays
-from sunledger.llm.buckets import BLOCK_ROWS, HASHED_ROWS, Verifier, link_classes
+from sunledger.llm.buckets import BLOCK_ROWS, CORE_MARGIN, HASHED_ROWS, Verifier, link_classes
 from sunledger.llm.corpus import row_key, texts
 
 # How many n-grams one step of a tile's matrix product covers.
@@ -67,37 +67,45 @@ def jaccard_join(
 
     Returns a row per input row: `doc_id`, `class_id` (the lowest id that links lead to),
     `n_links` (other rows linked directly) and `kept` (it is the first of its class). Every
-    link is verified on the full sets. A pair right at the threshold is found with chance
-    `recall`, and closer pairs all but surely.
+    link is verified on the full sets, directly or through a third set very close to both. A pair
+    right at the threshold is found with chance `recall`, and closer pairs all but surely.
 
     Words are lower-cased and separated by white space. A text of fewer than `n` words is one
     n-gram; null, empty and blank texts link with nothing. Long texts are used whole. Repeated
     rows link with each other and get equal results. Rows with null or repeated ids take part
     like any other; a null id names a class only if it has no other. No rows give no rows.
     """
-    classes = _classes(docs, n, threshold, recall, block_rows)
+    half_way = (1 + threshold) / 2 + CORE_MARGIN
+    classes = _classes(docs, n, threshold, half_way, recall, block_rows)
     kept = F.col("row_key") == F.col("first_key")
     return classes.select(F.col("id").alias("doc_id"), "class_id", "n_links", kept.alias("kept"))
 
 
 def drop_near_duplicates(
-    docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.999
+    docs: DataFrame,
+    n: int = 5,
+    threshold: float = 0.8,
+    recall: float = 0.999,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """The first row of each class of `jaccard_join`, unchanged. A repeated row stays once."""
-    firsts = _classes(docs, n, threshold, recall, BLOCK_ROWS).where("row_key = first_key")
+    # No links are counted, so texts that link with one leader need not be compared at all.
+    classes = _classes(docs, n, threshold, threshold, recall, block_rows)
+    firsts = classes.where("row_key = first_key")
     whole = texts(docs.select("doc_id", "text", F.struct("*").alias("row")), ["row"])
     single = whole.groupBy(row_key()).agg(F.first("row").alias("row"))
     return single.join(firsts, "row_key", "left_semi").select("row.*")
 
 
 def _classes(
-    docs: DataFrame, n: int, threshold: float, recall: float, block_rows: int
+    docs: DataFrame, n: int, threshold: float, core_threshold: float, recall: float, block_rows: int
 ) -> DataFrame:
     banding = Banding.for_recall(threshold, recall)
     keyed = texts(docs).select("doc_id", row_key(), "text")
     hashed = keyed.mapInArrow(partial(_sign, n=n, banding=banding), HASHED_ROWS)
     payloads = keyed.select("row_key", F.col("text").alias("payload"))
-    verifier = Verifier(banding.bands, 1, partial(_similar, n=n, threshold=threshold))
+    similar, close = (partial(_similar, n=n, threshold=bar) for bar in (threshold, core_threshold))
+    verifier = Verifier(banding.bands, 1, similar, close)
     return link_classes(hashed, payloads, verifier, block_rows)
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sunledger.llm import jobs
+from sunledger.llm import buckets, jobs
 from sunledger.llm.jaccard import Banding, drop_near_duplicates, jaccard_join
 from tests.llm.support import brute_force_classes, documents, prose, stored_rows, words
 from tests.support import values_of
@@ -40,6 +40,34 @@ def test_links_and_classes_match_brute_force(spark, block_rows):
     assert values_of(found, "doc_id", "n_links", "class_id") == expected_classes(rows)
 
 
+def test_dropping_keeps_the_first_of_each_brute_force_class(spark):
+    rows = [(doc_id, text) for doc_id, text in awkward_rows()[:-5] if len(text or "") < 10_000]
+    kept = drop_near_duplicates(documents(spark, rows), block_rows=3)
+    firsts = [(doc_id,) for doc_id, _, first in expected_classes(rows) if doc_id == first]
+    assert values_of(kept, "doc_id") == firsts
+
+
+def test_a_family_of_close_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    base = words(300, 1)
+    texts = [" ".join([*base, f"end{n % 1500}"]) for n in range(2000)]
+    rows = list(enumerate([*texts, " ".join(base[:255]), " ".join(base[:215])]))
+    make, moved = buckets._tiles, []
+
+    def counting(*given):
+        tiles = make(*given)
+        moved.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(buckets, "_tiles", counting)
+    found = jaccard_join(documents(spark, rows), block_rows=10)
+    family = [(n, 2000, 0) for n in range(2000)]
+    assert values_of(found, "doc_id", "n_links", "class_id") == [
+        *family, (2000, 2001, 0), (2001, 1, 0)
+    ]
+    # Tiles of all pairs would hold each distinct text 150 times.
+    assert sum(moved) < 10 * 1500
+
+
 def test_the_job_matches_brute_force(spark, fleet):
     found = values_of(jobs.ngram_jaccard_join(spark, fleet), "doc_id", "n_links", "class_id")
     assert found == expected_classes(stored_rows(fleet, "documents", "doc_id", "text"))

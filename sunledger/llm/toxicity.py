@@ -71,21 +71,41 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _significant_cues(totals: DataFrame, max_cues: int) -> dict[str, float]:
-    """The precise cues whose likelihood ratio outweighs the number of cues that were tried."""
+    """The precise cues whose likelihood ratio outweighs the number of cues that were tried.
+
+    A stem must also spell a cued word, branch into several cues, or pass on the votes that its
+    extension leaves over. Otherwise an insult's first letters would condemn harmless words.
+    """
     n_cues, share = totals.agg(F.count("*"), F.sum("toxic") / F.sum("votes")).first()
     if not n_cues or not 0 < share < 1:
         return {}
     toxic, votes = F.col("toxic"), F.col("votes")
     evidence = sum(
-        F.coalesce(seen * F.log(seen / (votes * expected)), F.lit(0))
+        F.zeroifnull(seen * F.log(F.try_divide(seen, votes * expected)))
         for seen, expected in ((toxic, share), (votes - toxic, 1 - share))
     )
-    precision = (toxic + share) / (votes + 1)
+    precision = F.try_divide(toxic + share, votes + 1)
     # The stems of one word mostly rise and fall together, so they count as one try.
     by_chance = math.log(n_cues / len(_STEM_LENGTHS))
-    chosen = totals.where((evidence >= by_chance) & (precision > max(share, _MIN_PRECISION)))
-    strongest = chosen.orderBy(evidence.desc(), "cue").limit(max_cues)
-    return dict(strongest.select("cue", precision).collect())
+    passes = (votes > 0) & (evidence >= by_chance) & (precision > max(share, _MIN_PRECISION))
+
+    chosen = totals.where(passes).withColumns({"precision": precision, "evidence": evidence})
+    explained = chosen.select(
+        F.left("cue", F.least(F.length("cue") - 1, F.lit(_STEM_LENGTHS[-1]))).alias("cue"),
+        (-toxic).alias("toxic"),
+        (-votes).alias("votes"),
+        F.col("cue").endswith(" ").alias("spells_word"),
+    )
+    both = chosen.unionByName(explained, allowMissingColumns=True)
+    left_over = both.groupBy("cue").agg(
+        F.count("spells_word").alias("extensions"),
+        *(F.sum(name).alias(name) for name in ("toxic", "votes")),
+        *(F.max(name).alias(name) for name in ("precision", "evidence", "spells_word")),
+    )
+    stands = F.col("spells_word") | (F.col("extensions") > 1) | passes
+    kept = left_over.where(F.isnotnull("precision") & stands)
+    strongest = kept.orderBy(F.desc("evidence"), "cue").limit(max_cues)
+    return dict(strongest.select("cue", "precision").collect())
 
 
 def _restore(batches: arrays.Batches, costs: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -106,3 +106,11 @@ def test_disguised_insults_score_as_toxic(spark, insult_model):
     scored = score_toxicity(documents(spark, enumerate(toxic + clean)), insult_model)
     flagged = [doc_id for doc_id, score in values_of(scored, "doc_id", "score") if score >= 0.7]
     assert flagged == list(range(len(toxic)))
+
+
+def test_words_that_only_begin_like_insults_are_harmless(spark, insult_model):
+    phrases = ["idiom student worthy world", "idiots stupidity worthlessness"]
+    docs = documents(spark, enumerate(f"{prose(25, 7)} {phrase}" for phrase in phrases))
+    (_, harmless), (_, derived) = values_of(score_toxicity(docs, insult_model), "doc_id", "score")
+    assert harmless < 0.1
+    assert derived >= 0.7

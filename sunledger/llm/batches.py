@@ -84,7 +84,8 @@ def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
 
 def split_words(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words between white space, and how many of them each string has."""
-    lists = pc.utf8_split_whitespace(strings)
+    # After white space at the very end of the data, Arrow's splitter reads beyond it.
+    lists = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(strings))
     words = lists.flatten()
     real = pc.binary_length(words).to_numpy() > 0
     return words.filter(real), np.diff(offsets_of(real)[lists.offsets.to_numpy()])

@@ -18,6 +18,7 @@ from sunledger import settings
 from sunledger.sources.workspace import materialize
 
 MAX_SLICES = 20_000
+MIN_SLICE_ROWS = 64
 SAMPLES_PER_SLICE = 16
 
 
@@ -89,16 +90,20 @@ class OrderedGroups:
     most_cuts: int = 0
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], order: str) -> OrderedGroups:
+    def measure(
+        cls, rows: DataFrame, keys: Sequence[str], order: str, min_slices: int = 1
+    ) -> OrderedGroups:
         """Find the oversized groups of `rows` and cut points for them.
 
         The cuts come from a sample, which steers only how work is divided.
         Slices grow with the table, so there are about `MAX_SLICES` cuts at most
         and a fixed number of sampled rows for each. `rows` is read twice and
-        should be cheap to scan.
+        should be cheap to scan. Slices are kept small enough for it to fill `min_slices`.
         """
         row_count = rows.count()
-        slice_rows = max(settings.slice_rows(rows.sparkSession), row_count // MAX_SLICES)
+        fair_share = max(row_count // min_slices, MIN_SLICE_ROWS)
+        slice_rows = min(settings.slice_rows(rows.sparkSession), fair_share)
+        slice_rows = max(slice_rows, row_count // MAX_SLICES)
         if row_count <= 2 * slice_rows:
             return cls(keys, order)
 
@@ -142,5 +147,15 @@ def with_count_below(counts: DataFrame, keys: Sequence[str], value: str, count:
     return groups.fold_earlier_rows(counts, below=total(F.col(count)))
 
 
+def with_rank(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add each row's `rank` in its group, from 0, with the work spread over all partitions.
+
+    `rows` should be stored. Keys are never null, and no two rows of a group tie in `order`.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = OrderedGroups.measure(rows, keys, order, min_slices=2 * partitions)
+    return groups.fold_earlier_rows(rows, rank=total(F.lit(1)))
+
+
 def _earlier(keys: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

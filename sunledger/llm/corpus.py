@@ -21,6 +21,12 @@ def texts(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *keep)
 
 
+def recounted(docs: DataFrame) -> DataFrame:
+    """`docs` with `n_chars`, if they have that column, following a changed text."""
+    kind = dict(docs.dtypes).get("n_chars")
+    return docs.withColumn("n_chars", F.length("text").cast(kind)) if kind else docs
+
+
 def row_key(identifier: str = "doc_id", content: str = "text") -> Column:
     """96 bits that lead results back to their row, even where ids are null or repeated.
 
@@ -32,4 +38,6 @@ def row_key(identifier: str = "doc_id", content: str = "text") -> Column:
 
 def tokenizer_file(path: str | None, default_name: str) -> bytes:
     """The contents of `path`, or else of `default_name` in the folder `TOKENIZER_DIR`."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Give a tokenizer file, or set TOKENIZER_DIR to where {default_name} is")
     return (Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)).read_bytes()

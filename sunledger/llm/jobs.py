@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from sunledger.llm import (
     cross_polytope,
+    decontamination,
     jaccard,
     merge_dropout,
+    merkle,
     order_minhash,
     packing,
     personal_data,
@@ -15,10 +17,11 @@ from sunledger.llm import (
     toxicity,
     warc_reader,
     warc_writer,
+    whitening,
 )
-from sunledger.llm.corpus import read_table, texts
+from sunledger.llm.corpus import read_table, recounted, texts
 from sunledger.llm.labelled import in_fold
-from sunledger.sources.workspace import output_folder
+from sunledger.sources.workspace import output_folder, write_table
 
 DECISION_THRESHOLD = 0.7
 
@@ -99,7 +102,10 @@ def sequence_packing(
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str, min_length: int = 400) -> DataFrame:
-    """Report how much of each document lies in long strings that the corpus holds twice."""
+    """Cut the long strings that the corpus holds twice out of each document.
+
+    Gives the amounts removed, then the remaining `text` and the removed `spans` in bytes.
+    """
     cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), min_length)
     return cut.select(
         "doc_id",
@@ -107,6 +113,8 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str, min_length: int = 400
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "text",
+        "spans",
     )
 
 
@@ -138,6 +146,88 @@ def sentencepiece_dropout(
     return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_ids"), "lossless")
 
 
+def benchmark_decontamination(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    window: int = decontamination.WINDOW_WORDS,
+    index: str | None = None,
+    clean: bool = False,
+) -> DataFrame:
+    """Report which documents hold passages of the benchmark, and how many of their words.
+
+    Writes the corpus's `index`, unless that of an earlier run is given. With `clean`, it also
+    writes `documents` with the passages cut out.
+    """
+    docs, folder = read_table(spark, data_dir, "documents"), output_folder(spark, output)
+    if index:
+        shards = spark.read.parquet(index)
+    else:
+        shards = write_table(decontamination.build_index(docs), f"{folder}/index.parquet")
+    benchmark = read_table(spark, data_dir, "benchmark")
+    found = decontamination.find_contamination(shards, benchmark, window)
+    if clean:
+        cleaned = decontamination.remove_contamination(docs, found)
+        write_table(recounted(cleaned), f"{folder}/documents.parquet")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "spans",
+    )
+
+
+def merkle_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a `manifest` that pins every document down by one root digest, and list its leaves."""
+    docs = read_table(spark, data_dir, "documents")
+    manifest = merkle.build_manifest(docs, f"{output_folder(spark, output)}/manifest")
+    return manifest.leaves.withColumn("root", F.lit(manifest.root).cast("string"))
+
+
+def audit_documents(spark: SparkSession, data_dir: str, manifest: str | None = None) -> DataFrame:
+    """Prove every document against a manifest, and show those that have changed since.
+
+    `manifest` is a folder written by `merkle_manifest`; by default that in the data folder.
+    """
+    recorded = merkle.Manifest.read(spark, manifest or f"{data_dir}/manifest")
+    return audit_report(recorded, read_table(spark, data_dir, "documents"))
+
+
+def audit_report(manifest: merkle.Manifest, docs: DataFrame) -> DataFrame:
+    """The result of `merkle.audit`, with each proof shortened to its digest."""
+    audited = merkle.audit(manifest, docs).withColumn("proof", merkle.proof_digest(F.col("proof")))
+    return audited.withColumnRenamed("proof", "proof_sha256")
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Give every usable embedding its whitened coordinate on each leading component.
+
+    `deviation` is null where it exceeds 64 bits. A component without variance explains 0 and
+    has null coordinates.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    model = whitening.fit_whitening(embeddings, components)
+    numbers = list(range(1, 1 + min(components, len(model.sums) or components)))
+    place = F.col("component") - 1
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        whitening.whiten(embeddings, model)
+        .withColumn("component", F.explode(F.lit(numbers)))
+        .select(
+            "vec_id",
+            "component",
+            F.lit(model.n).cast("long").alias("n"),
+            F.col("deviation").try_cast("long").alias("deviation"),
+            F.get("whitened", place).alias("whitened"),
+            F.zeroifnull(F.get(explained, place)).alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
 def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
 

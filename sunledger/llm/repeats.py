@@ -50,7 +50,8 @@ def remove_repeats(
     Texts are UTF-8 bytes. Strings never cross documents, but may repeat or overlap within one,
     and all their occurrences go. Returns a row per input row: `doc_id`, the columns `keep`,
     `n_bytes`, the maximal removed `spans` (end exclusive), the remaining bytes as `kept`, and
-    the same as `text`, less the remains of characters that a cut went through.
+    the same as `text`, less the remains of characters that a cut went through. These replace
+    columns of `keep` that have their names.
 
     A null text is empty, and texts below `min_length` stay whole. Repeated rows are repeats of
     each other. Ids are only carried along, so they may be null or repeated. Long texts are used
@@ -59,7 +60,9 @@ def remove_repeats(
     if min_length < 4:
         raise ValueError("min_length must be at least 4")
     triggers = Triggers(min_length)
-    carried = docs.select("doc_id", "text", F.struct("doc_id", *keep).alias("carried"))
+    own = ["doc_id", *StructType.fromDDL(_RESULT).names]
+    others = [name for name in keep if name.lower() not in own]
+    carried = docs.select("doc_id", "text", F.struct("doc_id", *others).alias("carried"))
     # Both joins hand all these columns to Python, so Spark shuffles them once for the two.
     keyed = texts(carried, ["carried"]).select(row_key(), "text", "carried")
 

@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 from sunledger.sources.arrow import arrow_schema, small_table
 
 SCHEMAS = {
+    "benchmark": "item_id long, text string",
     "documents": "doc_id long, text string",
     "embeddings": "vec_id long, embedding array<double>",
     "labels": "doc_id long, quality int, toxic int",
     "pages": "page_id long, url string, html string",
 }
+# What stored documents have besides their id and text.
+DESCRIBED = f"{SCHEMAS['documents']}, source string, lang string, n_chars long"
 # Names that the operators use for their own columns.
 CLASHING = (
     "row_key", "row", "id", "count", "score", "label", "spans", "kept", "ids", "payload",
-    "digest", "length", "start", "kind", "fingerprint", "_salt",
+    "digest", "length", "start", "kind", "fingerprint", "_salt", "path", "tree", "rank", "shard",
+    "items", "x",
 )
 SYLLABLES = ("ka", "lo", "mi", "ren", "tu", "sa", "vel", "on", "é", "dar", "ni", "pe", "th", "us")
 
@@ -42,10 +46,10 @@ def documents(spark, rows):
     return table(spark, "documents", rows)
 
 
-def write_corpus(folder, **tables):
+def write_corpus(folder, schemas=SCHEMAS, **tables):
     """A data folder with the given rows and clashing columns; other tables are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    for name, ddl in SCHEMAS.items():
+    for name, ddl in schemas.items():
         schema = arrow_schema(", ".join([ddl, *(f"`{extra}` string" for extra in CLASHING)]))
         rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{name}.parquet")

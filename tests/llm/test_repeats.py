@@ -95,11 +95,23 @@ def test_a_cut_through_a_character_leaves_valid_text(spark):
     ]
 
 
+def test_results_replace_kept_columns_of_their_names(spark):
+    cut = remove_repeats(documents(spark, [(1, "short")]), keep=["spans", "doc_id", "id"])
+    assert values_of(cut, "doc_id", "id", "spans") == [(1, "extra", [])]
+
+
 def test_the_job_matches_brute_force_and_shuffles_documents_once(spark, fleet, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     rows = stored_rows(fleet, "documents", "doc_id", "text")
     expected = [
-        (doc_id, sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            doc_id,
+            sum(end - start for start, end in spans),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+            kept.decode(errors="ignore"),
+            spans,
+        )
         for doc_id, spans, kept in brute_force(rows, 400)
     ]
     report = jobs.suffix_array_dedup(spark, fleet).drop("n_bytes")

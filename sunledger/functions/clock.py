@@ -33,6 +33,11 @@ def hour_start(number: Column | str) -> Column:
     return F.timestamp_add("HOUR", number, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
 
 
+def utc_time(epoch_millis: Column) -> Column:
+    """The time on a UTC wall clock."""
+    return F.timestamp_add("MILLISECOND", epoch_millis, hour_start(F.lit(0)))
+
+
 def midnight(date: Column) -> Column:
     return date.cast("timestamp_ntz")
 

@@ -8,10 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
+NO_VALUE = ("", "NA")
 
 # A comma and the cell after it. Group 1 is the cell without its enclosing quotes.
 # A quote that is never closed runs to the end of the line.
 _CELL = r',"?((?<=,")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?'
+# A cell whose quotes may hold line breaks, and anything up to the next comma or line end.
+_LONG_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
@@ -20,6 +23,12 @@ def lines_of(content: Column | str) -> Column:
     return F.array_remove(F.split(F.ltrim(content, F.lit(BYTE_ORDER_MARK)), r"\r?\n"), "")
 
 
+def quoted_records_of(content: Column | str) -> Column:
+    """Like `lines_of`, but a line break inside a quoted cell belongs to that cell."""
+    text, record = F.ltrim(content, F.lit(BYTE_ORDER_MARK)), f"{_LONG_CELL}(?:,{_LONG_CELL})*+"
+    return F.array_remove(F.regexp_extract_all(text, F.lit(record), 0), "")
+
+
 def cells_of(line: Column | str) -> Column:
     """The cells of a line. Read them with `cell_text` or `cell_number`."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
@@ -38,6 +47,10 @@ def cell_text(cell: Column) -> Column:
     return F.when(cell != "", unescape(cell))
 
 
+def is_decimal(cell: Column) -> Column:
+    return cell.rlike(_DECIMAL)
+
+
 def cell_number(cell: Column) -> Column:
     """A cell's value if it is a decimal number. Words such as `NA` and `NaN` give null."""
-    return F.when(cell.rlike(_DECIMAL), cell.cast("double"))
+    return F.when(is_decimal(cell), cell.cast("double"))

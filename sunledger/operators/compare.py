@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.csv_text import cell_number, cell_text
 from sunledger.functions.json_text import json_type
+from sunledger.functions.lists import union_of
 from sunledger.operators.forecasts import forecast_hour, newest_snapshots
 from sunledger.operators.history import current_history
 from sunledger.operators.newest import newest, top_rows
 from sunledger.operators.profile import KEY_COLUMNS
 from sunledger.operators.skew import spread_join
 from sunledger.sources.forecast_json import is_readable, records_of
+from sunledger.sources.parts import as_parts, leading_items
 from sunledger.sources.workspace import materialize
 
 PREVIEW_ROWS = 24
@@ -89,16 +91,30 @@ def compare_columns(
 
 def _forecast_previews(files: DataFrame, rows: int) -> DataFrame:
     """Per location: every key of its newest readable file, and the file's first objects."""
-    readable = files.where(is_readable("content")).drop("file_name")
-    parsed = newest(readable, ["location"], ["saved_at", "file_id"]).select(
-        "location", records_of("content", "map<string, variant>").alias("records")
+    parts, age = as_parts(files), ["saved_at", "file_id"]
+    readable = parts.where(F.col("whole") & is_readable("content"))
+    whole = _previews(newest(readable, ["location"], age), rows).drop("first_pos")
+
+    pieces = _previews(parts.where("NOT whole"), rows)
+    sound = F.bool_and(F.isnotnull("forecast")).alias("sound")
+    merged = (
+        pieces.groupBy("location", *age)
+        .agg(sound, union_of("forecast_keys").alias("forecast_keys"))
+        .where("sound")
+        .join(leading_items(pieces, "forecast", rows), "file_id", "left")
     )
+    return newest(whole.unionByName(merged.drop("sound")), ["location"], age).drop(*age)
+
+
+def _previews(parts: DataFrame, rows: int) -> DataFrame:
+    parsed = parts.withColumn("records", records_of("content", "map<string, variant>"))
     keys = F.array_distinct(F.flatten(F.transform("records", F.map_keys)))
     shown = F.transform(
         F.slice("records", 1, rows),
         lambda record: F.transform_values(record, lambda _, value: _number_or_text(value)),
     )
-    return parsed.select("location", keys.alias("forecast_keys"), shown.alias("forecast"))
+    label = ["location", "saved_at", "file_id", "first_pos"]
+    return parsed.select(*label, keys.alias("forecast_keys"), shown.alias("forecast"))
 
 
 def _number_or_text(value: Column) -> Column:

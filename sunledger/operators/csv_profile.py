@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.csv_text import cell_number, cells_of
+from sunledger.functions.csv_text import NO_VALUE, cell_number, cells_of
 from sunledger.functions.rows import evaluated_once
 from sunledger.sources.history_csv import split_files
 
-NO_VALUE = ("", "NA")
-
 
 def profile_files(files: DataFrame) -> DataFrame:
     """One row per file and header field: its `kind`, its counts and its extreme numbers.
@@ -20,7 +18,7 @@ def profile_files(files: DataFrame) -> DataFrame:
     split = split_files(files).select(
         "file_id",
         "header",
-        F.size("lines").cast("bigint").alias("row_count"),
+        F.size("lines").alias("part_rows"),
         # One more line without values gives every column its row, also in a file without data.
         F.explode(F.array_prepend("lines", F.lit(None).cast("string"))).alias("line"),
     )
@@ -28,7 +26,8 @@ def profile_files(files: DataFrame) -> DataFrame:
     cells = F.coalesce(cells_of("line"), F.array_repeat(F.lit(""), width))
     values, numbers = F.col("value_count"), F.col("number_count")
     kind = F.when(values == 0, "empty").when(numbers == values, "number").when(numbers == 0, "text")
-    column = ["file_id", "position", "column_name", "row_count", "column_count"]
+    column = ["file_id", "position", "column_name"]
+    figures = [values, numbers, "min_number", "max_number"]
     return (
         split.withColumn("cells", evaluated_once(cells))
         .where(F.array_size("cells").eqNullSafe(width))
@@ -41,13 +40,14 @@ def profile_files(files: DataFrame) -> DataFrame:
                 "number": cell_number(F.col("cell")),
             }
         )
-        .groupBy(*column)
+        .groupBy(*column, "column_count")
         .agg(
+            F.sum(F.when(F.isnull("line"), F.col("part_rows"))).alias("row_count"),
             F.count_if(~F.col("cell").isin(*NO_VALUE)).alias("value_count"),
             F.count("number").alias("number_count"),
             F.min("number").alias("min_number"),
             F.max("number").alias("max_number"),
         )
         .withColumn("kind", kind.otherwise("mixed"))
-        .select(*column, "kind", values, numbers, "min_number", "max_number")
+        .select(*column, "row_count", "column_count", "kind", *figures)
     )

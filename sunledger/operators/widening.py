@@ -1,8 +1,6 @@
 """Hours with a typed column for every key that the service sent, whatever the keys are."""
 
-import re
-from collections.abc import Iterator, Sequence
-from itertools import count, groupby
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.clock import parse_date
 from sunledger.functions.json_text import json_type
+from sunledger.functions.names import plain_name, unique_names
 from sunledger.operators.timeline import decode_payloads, flatten_hours, judge_responses
 
 MAX_COLUMNS = 2000
@@ -61,33 +60,46 @@ def open_hours(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def discover_fields(hours: DataFrame, known: Sequence[str] = ()) -> list[Field]:
-    """Every key of all `open_hours` but the `known`. Of equally common types, the first wins.
+def discover_fields(hours: DataFrame, known: Sequence[str] = ()) -> DataFrame:
+    """Every key of all `open_hours` but the `known`, with all of a `Field` but its column.
 
-    Column names are plain and differ in more than case from each other, from the stamps and
-    from `known`. More than `MAX_COLUMNS` keys are an error, since no table should be so wide.
+    Of equally common types, the first in the alphabet wins.
     """
-    number = F.when(F.col("kind") == "number", F.col("members")[F.col("key")].try_cast("double"))
-    tallies = (
-        hours.select("members", F.explode("kinds").alias("key", "kind"))
-        .where(~F.col("key").isin(*known))
+    kind, n = F.col("kind"), F.col("n")
+    number = F.when(kind == "number", F.col("members")[F.col("key_name")].try_cast("double"))
+    best = F.min(F.struct((-n).alias("rarity"), kind, n, "low", "high"))
+    return (
+        hours.select("members", F.explode("kinds").alias("key_name", "kind"))
+        .where(~F.col("key_name").isin(*known))
         .withColumn("number", number)
-        .groupBy("key", "kind")
-        .agg(F.count("*").alias("n"), F.min("number").alias("low"), F.max("number").alias("high"))
-        .take(MAX_COLUMNS * len(COLUMN_TYPES) + 1)
+        .groupBy("key_name", "kind")
+        .agg(
+            F.count_if(kind != "null").alias("n"),
+            F.min("number").alias("low"),
+            F.max("number").alias("high"),
+        )
+        .groupBy("key_name")
+        .agg(best.alias("best"), F.sum(n).alias("values"))
+        .selectExpr(
+            "key_name",
+            "best.kind",
+            "best.n AS value_count",
+            "values - best.n AS misfits",
+            "best.low AS min_number",
+            "best.high AS max_number",
+        )
     )
-    if len({tally.key for tally in tallies}) > MAX_COLUMNS:
-        raise ValueError(f"The hours have more than {MAX_COLUMNS} different keys")
-    # Keys that are plain already come first, so that they keep their names.
-    tallies.sort(key=lambda t: (_plain(t.key) != t.key, t.key, t.kind == "null", -t.n, t.kind))
-    used, fields = {*_stamps(hours), *known}, []
-    for key, (best, *others) in groupby(tallies, lambda tally: tally.key):
-        name = next(name for name in _names_for(key) if name not in used)
-        used.add(name)
-        values = 0 if best.kind == "null" else best.n
-        misfits = sum(other.n for other in others if other.kind != "null")
-        fields.append(Field(key, name, best.kind, values, misfits, best.low, best.high))
-    return fields
+
+
+def choose_fields(keys: DataFrame, taken: Sequence[str], count: int = MAX_COLUMNS) -> list[Field]:
+    """Give a column to the `count` keys of `discover_fields` that have the most values.
+
+    Column names are plain, and differ in more than case from each other and from `taken`.
+    """
+    chosen = keys.orderBy(F.desc("value_count"), "key_name").take(count)
+    chosen.sort(key=lambda row: (plain_name(row.key_name) != row.key_name, row.key_name))
+    names = unique_names([row.key_name for row in chosen], taken)
+    return [Field(column_name=name, **row.asDict()) for name, row in zip(names, chosen)]
 
 
 def widen(hours: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -98,31 +110,22 @@ def widen(hours: DataFrame, fields: Sequence[Field]) -> DataFrame:
         fitting = F.when(kind == field.kind, value.try_cast(COLUMN_TYPES[field.kind]))
         return fitting.alias(field.column_name, metadata={"key_name": field.key_name})
 
-    return hours.select(*_stamps(hours), *map(column, fields))
+    return hours.select(*stamps(hours), *map(column, fields))
 
 
 def misfit_values(hours: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """The values that `widen` leaves out for being of another type than their column."""
-    mixed = [F.lit(text) for f in fields if f.misfits for text in (f.key_name, f.kind)]
+    """The values that `widen` leaves out: not of the `expected` type, or without any column."""
+    kinds = [F.lit(text) for field in fields for text in (field.key_name, field.kind)]
     key, kind = F.col("key_name"), F.col("kind")
     return (
-        hours.select("*", F.explode(F.create_map(*mixed).cast("map<string, string>")))
-        .withColumnsRenamed({"key": "key_name", "value": "expected"})
-        .withColumn("kind", F.col("kinds")[key])
-        .where((kind != F.col("expected")) & (kind != "null"))
+        hours.select("*", F.explode("kinds").alias("key_name", "kind"))
+        .withColumn("expected", F.create_map(*kinds).cast("map<string, string>")[key])
+        .where(~kind.eqNullSafe(F.col("expected")) & (kind != "null"))
         .withColumn("value_json", F.to_json(F.col("members")[key]))
         .drop(*_MAPS)
     )
 
 
-def _stamps(hours: DataFrame) -> list[str]:
+def stamps(hours: DataFrame) -> list[str]:
+    """The columns of `open_hours` that say which hour a row is."""
     return [name for name in hours.columns if name not in _MAPS]
-
-
-def _plain(key: str) -> str:
-    return re.sub("[^a-z0-9]+", "_", key.lower()).strip("_") or "field"
-
-
-def _names_for(key: str) -> Iterator[str]:
-    yield _plain(key)
-    yield from (f"{_plain(key)}_{number}" for number in count(2))

@@ -64,28 +64,35 @@ def fetch_forecast_hours(
     hours = hours.select("request_id", "pos", "location", *FORECAST_COLUMNS)
     if extra_columns:
         sent = materialize(widening.open_hours(responses, ["request_id"]).drop("date", "time"))
-        extras = widening.discover_fields(sent, known=FORECAST_COLUMNS)
+        keys = widening.discover_fields(sent, known=FORECAST_COLUMNS)
+        extras = widening.choose_fields(keys, taken=hours.columns)
         hours = hours.join(widening.widen(sent, extras), ["request_id", "pos"])
     return join_lists(write_table(hours, f"{output_folder(spark, output)}/hours.parquet"))
 
 
 def widen_hourly_table(
-    spark: SparkSession, data_dir: str, output: str | None = None, run: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run: str | None = None,
+    max_columns: int = widening.MAX_COLUMNS,
 ) -> DataFrame:
     """Store all fetched hours with a typed column for every key they have, and report the keys.
 
     Responses come from `run`, the output folder of a fetch, if it is given. Writes `hours`,
-    the `columns` with their exact keys, and values of the wrong type to `quarantine`.
+    the `columns` with their exact keys, and values of the wrong type to `quarantine`. The
+    values of keys beyond the `max_columns` commonest go there too; all keys are reported.
     """
     folder = output_folder(spark, output)
     responses = Tables(spark, run or data_dir).documents("forecast_responses", "response_id")
     with materialized(widening.open_hours(responses, ["response_id", "location"])) as sent:
-        fields = widening.discover_fields(sent)
+        keys = materialize(widening.discover_fields(sent))
+        fields = widening.choose_fields(keys, widening.stamps(sent), max_columns)
         hours = write_table(widening.widen(sent, fields), f"{folder}/hours.parquet")
         write_table(widening.misfit_values(sent, fields), f"{folder}/quarantine.parquet")
-    columns = small_table(spark, fields, widening.FIELD_SCHEMA)
+    write_table(small_table(spark, fields, widening.FIELD_SCHEMA), f"{folder}/columns.parquet")
     stored = F.lit(hours.count()).cast("bigint").alias("hours")
-    return write_table(columns, f"{folder}/columns.parquet").select(
+    return keys.select(
         "key_name", "kind", stored, "value_count", "misfits", "min_number", "max_number"
     )
 

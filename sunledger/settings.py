@@ -1,10 +1,13 @@
-"""Tuning knobs, read from the Spark session. They change plans, never results."""
+"""Tuning knobs, read from the Spark session. All but `RECORD_BYTES` change only plans."""
 
 from pyspark.sql import SparkSession
 
 SLICE_ROWS = "spark.sunledger.sliceRows"
 BLOCK_HOURS = "spark.sunledger.blockHours"
 BATCH_BYTES = "spark.sunledger.batchBytes"
+PART_BYTES = "spark.sunledger.partBytes"
+RECORD_BYTES = "spark.sunledger.recordBytes"
+BROADCAST_KEYS = "spark.sunledger.broadcastKeys"
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -20,3 +23,18 @@ def block_hours(spark: SparkSession) -> int:
 def batch_bytes(spark: SparkSession) -> int:
     """How many bytes of landed files a stream takes in one batch."""
     return int(spark.conf.get(BATCH_BYTES, str(8 << 30)))
+
+
+def part_bytes(spark: SparkSession) -> int:
+    """About how much of a file is parsed as one value."""
+    return int(spark.conf.get(PART_BYTES, str(4 << 20)))
+
+
+def record_bytes(spark: SparkSession) -> int:
+    """How far a record is followed before it counts as damaged, as by a quote left open."""
+    return int(spark.conf.get(RECORD_BYTES, str(64 << 20)))
+
+
+def broadcast_keys(spark: SparkSession) -> int:
+    """The most 64-bit keys that are broadcast as they are, rather than as a Bloom filter."""
+    return int(spark.conf.get(BROADCAST_KEYS, "2000000"))

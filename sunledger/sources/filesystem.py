@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
 
+from py4j.java_collections import JavaArray
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
-def task_storage(qualified: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a `StoragePath.qualified`, for use inside a task."""
-    scheme, _, rest = qualified.partition(":")
+def task_storage(resolved: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a `StoragePath.resolved`, for use inside a task."""
+    scheme, _, rest = resolved.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
     return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(rest, safe='/:@')}")
 
 
+class Entry(NamedTuple):
+    """A file or folder by its `path` below another, last `modified` in milliseconds since 1970."""
+
+    path: str
+    is_folder: bool
+    modified: int
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+
 class StoragePath:
     """A path on the session's Hadoop file systems: local disk, HDFS or an object store."""
 
@@ -24,7 +39,7 @@ class StoragePath:
         self._spark = spark
         self._text = path
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __str__(self) -> str:
         return self._text
@@ -36,6 +51,14 @@ class StoragePath:
         """The absolute path with its scheme, as file sources report it."""
         return self._fs.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The `qualified` path, percent-encoded."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
+    def resolved(self) -> str:
+        """Where this existing path really lies, behind any mount table."""
+        return self._fs.resolvePath(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -55,6 +78,34 @@ class StoragePath:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def walk(self) -> Iterator[Entry]:
+        """Everything below this folder, also what Spark would pass over."""
+        folders = [""]
+        while folders:
+            folder = folders.pop()
+            statuses = self._fs.listStatus((self / folder)._path)
+            getters = ("getPath", "isDirectory", "getModificationTime")
+            for path, is_folder, modified in zip(*(self._each(statuses, g) for g in getters)):
+                entry = Entry(folder + path.rpartition("/")[2], is_folder == "true", int(modified))
+                if entry.is_folder:
+                    folders.append(f"{entry.path}/")
+                yield entry
+
+    def _each(self, statuses: JavaArray, getter: str) -> list[str]:
+        """One property of all statuses, gathered in the JVM rather than by a call for each."""
+        jvm, count = self._spark._jvm, len(statuses)
+        lang, hadoop = jvm.java.lang, jvm.org.apache.hadoop
+        objects = self._spark.sparkContext._gateway.new_array(lang.Object, count)
+        lang.System.arraycopy(statuses, 0, objects, 0, count)
+        method = hadoop.fs.FileStatus._java_lang_class.getMethod(getter, None)
+        function = lang.invoke.MethodHandleProxies.asInterfaceInstance(
+            jvm.java.util.function.UnaryOperator._java_lang_class,
+            lang.invoke.MethodHandles.publicLookup().unreflect(method),
+        )
+        values = jvm.java.util.ArrayList(jvm.java.util.Arrays.asList(objects))
+        values.replaceAll(function)
+        return hadoop.util.StringUtils.join("\0", values).split("\0")[:count]
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

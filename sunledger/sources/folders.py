@@ -1,61 +1,78 @@
-"""Folders of whole text files, as rows of `file_id, location, saved_at, file_name, content`.
+"""Folders of text files of any size, plain or compressed, on any storage that Spark opens.
 
-A folder is read by way of a manifest, a table with a row per file, so no process holds the
-whole listing. Tasks open the files with Arrow's file systems, because Spark's own sources pass
-over empty files and over names that start with `_` or `.`.
+Spark's sources pass over empty files and over names that start with `_` or `.`. Here every file
+counts: such names are given plain ones in a mount table of the reader's own, and files that
+yield no bytes are added from the folder's listing.
 """
 
+import re
 from collections.abc import Iterator
-from datetime import datetime, timezone
 from functools import partial
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger import settings
+from sunledger.functions.clock import utc_time
 from sunledger.functions.urls import segment_text
 from sunledger.sources.arrow import arrow_schema, small_table
-from sunledger.sources.filesystem import StoragePath, task_storage
-from sunledger.sources.workspace import materialize
+from sunledger.sources.blocks import in_batches, join_pieces, read_pieces
+from sunledger.sources.filesystem import Entry, StoragePath, task_storage
+from sunledger.sources.parts import FILE_LABEL, FILE_LABEL_SCHEMA, as_parts, parts_of
+from sunledger.sources.record_syntax import READING_TYPE, Syntax
+from sunledger.sources.workspace import LARGE_ROWS, scratch_path, write_table
 
 UNKNOWN_LOCATION = "unknown"
-FILE_LABEL = ("file_id", "location", "saved_at", "file_name")
-FILE_LABEL_SCHEMA = "file_id bigint, location string, saved_at timestamp_ntz, file_name string"
 FILES_PER_SHARD = 1000
 
 _MANIFEST = "manifest.parquet"
-_MANIFEST_SCHEMA = f"{FILE_LABEL_SCHEMA}, path string, size bigint"
-_ENTRY_SCHEMA = "path string, is_folder boolean, size bigint, saved_at timestamp_ntz"
-_TASK_BYTES = 64 << 20
-# Opening a file takes about as long as reading and parsing this much.
-_OPENING_BYTES = 16 << 10
+_MANIFEST_SCHEMA = f"{FILE_LABEL_SCHEMA}, path string"
+_BLOCK_SCHEMA = (
+    "uri string, modified bigint, file_size bigint, place struct<range_start: long, number: long>,"
+    f" whole boolean, content binary, readings array<{READING_TYPE}>"
+)
+# Any step of a path that Spark might take for hidden.
+_HIDDEN = r"(^|/)[_.]|\._COPYING_(/|$)"
+# The suffixes by which Spark decompresses a file.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+# Hadoop's checksums on a local disk reject edited files, and cannot name a file with a colon.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def unpack(archived: DataFrame, folder: str, suffix: str) -> DataFrame:
+def unpack(archived: DataFrame, folder: str, suffix: str, syntax: Syntax) -> DataFrame:
     """Put archived files where a person can open them, and read them from there."""
     write_files(archived, folder, suffix)
-    return read_files(archived.sparkSession, folder)
+    return read_files(archived.sparkSession, folder, syntax)
 
 
-def write_files(files: DataFrame, folder: str, suffix: str) -> None:
+def write_files(files: DataFrame, folder: str, suffix: Column | str) -> None:
     """Write each row's content as `<shard>/<file_id><suffix>`, with a manifest of the labels.
 
     Every attempt of a task fills new shards, and only those of the attempt that Spark commits
     enter the manifest. Locations stay out of the paths, so any text survives on any storage.
+    A suffix that ends in `.gz` or `.bz2` makes a compressed file.
     """
-    root = StoragePath(files.sparkSession, folder).qualified()
-    written = files.select(*FILE_LABEL, F.col("content").cast("binary")).mapInArrow(
-        partial(_write_shards, root=root, suffix=suffix), _MANIFEST_SCHEMA
+    place = StoragePath(files.sparkSession, folder)
+    (place / "files").create_folder()
+    content = F.col("content").cast("binary")
+    written = files.select(*FILE_LABEL, content, F.lit(suffix).alias("suffix")).mapInArrow(
+        partial(_write_shards, root=place.resolved()), _MANIFEST_SCHEMA
     )
     written.write.parquet(f"{folder}/{_MANIFEST}")
 
 
-def read_files(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Read every file below a folder as UTF-8, also an empty one, whatever its name.
+def read_files(
+    spark: SparkSession, folder: str, syntax: Syntax, location: str | None = None
+) -> DataFrame:
+    """Read every file below a folder as UTF-8, in `parts`, also an empty one, whatever its name.
 
     A folder made by `write_files` is described by its manifest. In any other, a
     file's location is `location` if given, else the percent-decoded name of the
@@ -64,91 +81,103 @@ def read_files(spark: SparkSession, folder: str, location: str | None = None) ->
     """
     place = StoragePath(spark, folder)
     root = place.qualified()
-    if not place.is_folder():
-        root, _, name = root.rpartition("/")
-        modified = datetime.fromtimestamp(place.modified() / 1000, timezone.utc)
-        entry = small_table(spark, [(name, False, place.size(), modified)], _ENTRY_SCHEMA)
-        manifest = _labelled(entry, location)
-    elif (place / _MANIFEST).exists():
-        manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/{_MANIFEST}")
+    if place.is_folder() and (place / _MANIFEST).exists():
+        listed = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/{_MANIFEST}")
+        blocks = _read_blocks(spark, root, ["files"], syntax).join(listed, "path")
     else:
-        manifest = _labelled(_list_files(spark, root), location)
-    work = manifest.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, work // _TASK_BYTES)
-    return manifest.repartition(tasks, "path").mapInArrow(
-        partial(_read_contents, root=root), f"{FILE_LABEL_SCHEMA}, content string"
-    )
+        if place.is_folder():
+            entries = list(place.walk())
+            starts = ["", *(entry.path for entry in entries if _is_hidden(entry.name))]
+        else:
+            root, _, name = root.rpartition("/")
+            entries, starts = [Entry(name, False, place.modified())], [name]
+        files = [(entry.path, entry.modified) for entry in entries if not entry.is_folder]
+        listed = _labelled(small_table(spark, files, "path string, modified bigint"), location)
+        blocks = _labelled(_read_blocks(spark, root, starts, syntax), location)
 
+    stored = write_table(blocks.drop("path", "modified"), scratch_path(spark), options=LARGE_ROWS)
+    empty = listed.join(stored, "file_id", "left_anti").select(*FILE_LABEL)
+    return parts_of(stored, syntax).unionByName(as_parts(empty.withColumn("content", F.lit(""))))
 
-def _list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files below a folder, which tasks list one level of subfolders at a time."""
-    list_folders = partial(_list_folders, root=root, schema=arrow_schema(_ENTRY_SCHEMA))
-    entries = level = materialize(
-        small_table(spark, [("",)], "path string").mapInArrow(list_folders, _ENTRY_SCHEMA)
-    )
-    while n_folders := level.where("is_folder").count():
-        tasks = min(n_folders, spark.sparkContext.defaultParallelism)
-        folders = level.where("is_folder").repartition(tasks, "path")
-        level = materialize(folders.mapInArrow(list_folders, _ENTRY_SCHEMA))
-        entries = entries.union(level)
-    return entries.where("NOT is_folder")
 
+def _is_hidden(path: str) -> bool:
+    return bool(re.search(_HIDDEN, path))
 
-def _labelled(entries: DataFrame, location: str | None) -> DataFrame:
+
+def _labelled(files: DataFrame, location: str | None) -> DataFrame:
     path = F.col("path")
     subfolder = F.when(path.contains("/"), segment_text(F.substring_index(path, "/", 1)))
-    return entries.select(
-        F.xxhash64(path).alias("file_id"),
-        F.coalesce(F.lit(location), subfolder, F.lit(UNKNOWN_LOCATION)).alias("location"),
-        "saved_at",
-        F.substring_index(path, "/", -1).alias("file_name"),
-        "path",
-        "size",
+    return files.withColumns(
+        {
+            "file_id": F.xxhash64(path),
+            "location": F.coalesce(F.lit(location), subfolder, F.lit(UNKNOWN_LOCATION)),
+            "saved_at": utc_time(F.col("modified")),
+            "file_name": F.substring_index(path, "/", -1),
+        }
     )
 
 
-def _list_folders(batches: Batches, root: str, schema: pa.Schema) -> Batches:
-    storage, base = task_storage(root)
-    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-        found = storage.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/")))
-        # Hadoop keeps a checksum beside each file that it writes to a local disk.
-        checksums = {f".{entry.base_name}.crc" for entry in found}
-        entries = [
-            {
-                "path": f"{folder}/{entry.base_name}".lstrip("/"),
-                "is_folder": entry.type == fs.FileType.Directory,
-                "size": entry.size,
-                "saved_at": entry.mtime,
-            }
-            for entry in found
-            if entry.base_name not in checksums
-        ]
-        yield pa.RecordBatch.from_pylist(entries, schema)
-
-
-def _read_contents(batches: Batches, root: str) -> Batches:
-    storage, base = task_storage(root)
+def _read_blocks(spark: SparkSession, root: str, starts: list[str], syntax: Syntax) -> DataFrame:
+    """The surveyed blocks of all files that Spark finds from `starts`, with their `path` in `root`.
 
-    def content_of(path: str) -> str:
-        with storage.open_input_stream(f"{base}/{path}", compression=None) as file:
-            return file.read().decode(errors="replace")
+    A hidden start is mounted under its path in hexadecimal, which keeps a compression suffix.
+    """
+    table, paths, reader = uuid4().hex, [], spark.read.options(**_WITHOUT_CHECKSUMS)
+    for start in starts:
+        target = f"{root}/{start}"
+        if _is_hidden(start):
+            suffix = re.search(_COMPRESSED, start)
+            alias = f"/{start.encode().hex()}{suffix[0] if suffix else ''}"
+            link = f"fs.viewfs.mounttable.{table}.link.{alias}"
+            reader = reader.option(link, StoragePath(spark, target).uri())
+            target = f"viewfs://{table}{alias}"
+        paths.append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", target))
+
+    survey = partial(
+        _surveyed_blocks,
+        syntax=syntax,
+        block_bytes=settings.part_bytes(spark),
+        schema=arrow_schema(_BLOCK_SCHEMA),
+    )
+    blocks = read_pieces(reader, paths, syntax.separator).mapInArrow(survey, _BLOCK_SCHEMA)
 
-    for batch in batches:
-        contents = pa.array(map(content_of, batch["path"].to_pylist()), pa.string())
-        yield batch.select(FILE_LABEL).append_column("content", contents)
+    is_mounted = F.col("uri").startswith(f"viewfs://{table}/")
+    opened = F.regexp_replace(segment_text(F.col("uri")), _SCHEME_AND_HOST, "")
+    hidden_start = F.unhex(F.regexp_extract(opened, r"^/(\w+)", 1)).cast("string")
+    below_start = F.when(is_mounted, F.regexp_replace(opened, "^/[^/]+", "")).otherwise(
+        F.substr(opened, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root).rstrip("/")) + 2))
+    )
+    return (
+        # Spark does list a few hidden names. Those files are taken through their mounts only.
+        blocks.where(~below_start.rlike(_HIDDEN))
+        .withColumn("path", F.concat(F.when(is_mounted, hidden_start).otherwise(""), below_start))
+        .withColumn("file_size", F.when(~F.col("path").rlike(_COMPRESSED), F.col("file_size")))
+        .withColumn("size", F.length("content"))
+        .drop("uri")
+    )
+
+
+def _surveyed_blocks(
+    batches: Batches, syntax: Syntax, block_bytes: int, schema: pa.Schema
+) -> Batches:
+    def surveyed(block: dict) -> dict:
+        states = () if block["whole"] else (False, True)
+        return {**block, "readings": [syntax.survey(block["content"], s)._asdict() for s in states]}
+
+    blocks = join_pieces(batches, syntax.separator, block_bytes)
+    return in_batches(map(surveyed, blocks), schema, block_bytes)
 
 
-def _write_shards(batches: Batches, root: str, suffix: str) -> Batches:
+def _write_shards(batches: Batches, root: str) -> Batches:
     storage, base = task_storage(root)
     for batch in batches:
         for start in range(0, len(batch), FILES_PER_SHARD):
             files, name = batch.slice(start, FILES_PER_SHARD), uuid4().hex
             shard = f"files/{name[:3]}/{name[3:]}"
             storage.create_dir(f"{base}/{shard}")
-            paths = [f"{shard}/{file_id}{suffix}" for file_id in files["file_id"].to_pylist()]
-            sizes = []
+            names = zip(files["file_id"].to_pylist(), files["suffix"].to_pylist())
+            paths = [f"{shard}/{file_id}{suffix}" for file_id, suffix in names]
             for path, content in zip(paths, files["content"]):
                 with storage.open_output_stream(f"{base}/{path}") as file:
-                    sizes.append(file.write(content.as_py() or b""))
-            listed = files.select(FILE_LABEL).append_column("path", pa.array(paths))
-            yield listed.append_column("size", pa.array(sizes))
+                    file.write(content.as_py() or b"")
+            yield files.select(FILE_LABEL).append_column("path", pa.array(paths))

@@ -13,7 +13,7 @@ from sunledger.functions.json_text import (
 )
 from sunledger.functions.rows import evaluated_once
 from sunledger.schema import FORECAST_COLUMNS, LIST_ELEMENTS, ddl, is_measure, json_fields
-from sunledger.sources.folders import FILE_LABEL
+from sunledger.sources.parts import FILE_LABEL, as_parts
 
 
 def records_of(content: Column | str, record_type: str) -> Column:
@@ -28,28 +28,36 @@ def is_readable(content: Column | str) -> Column:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """One pass over the files: a row per `record`, or one with the `reason` and `content`."""
+    """One pass over files or parts: a row per `record`, or one with the `reason` and `content`."""
     records = records_of("content", f"struct<{ddl(json_fields(FORECAST_COLUMNS))}>")
     unreadable = F.col("records").isNull()
     is_json = parse_document("content", "string").isNotNull()
     reason = F.when(is_json, "not_an_array_of_objects").otherwise("invalid_json")
-    return files.withColumn("records", evaluated_once(records)).select(
+    parsed = as_parts(files).withColumn("records", evaluated_once(records)).select(
         *FILE_LABEL,
+        "first_pos",
+        "whole",
         F.when(unreadable, F.col("content")).alias("content"),
         F.when(unreadable, reason).alias("reason"),
         F.posexplode_outer("records").alias("pos", "record"),
     )
+    return parsed.withColumn("pos", F.col("first_pos") + F.col("pos"))
 
 
-def typed_records(parsed: DataFrame) -> DataFrame:
-    """The objects of `parse_files`, each with its index in its file as `pos`."""
-    records = parsed.where(F.col("pos").isNotNull())
+def typed_records(parsed: DataFrame, unreadable: DataFrame | None = None) -> DataFrame:
+    """The objects of `parse_files`, each with its index in its file as `pos`.
+
+    A file with an unreadable part gives none at all, also from its other parts. Where the
+    `unreadable_files` are stored, pass them, so that Spark knows how few they are.
+    """
+    damaged = (unreadable or unreadable_files(parsed)).where("NOT whole").select("file_id")
+    records = parsed.where(F.col("pos").isNotNull()).join(damaged, "file_id", "left_anti")
     flat = records.select("file_id", "pos", "location", "record.*")
     return flat.withColumn("date", parse_date(F.col("date")))
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:
-    """The files that `parse_files` could not use, with the reason."""
+    """The files, or parts of large ones, that `parse_files` could not use, with the reason."""
     return parsed.where(F.col("reason").isNotNull()).drop("pos", "record")
 
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.sources.folders import FILE_LABEL, FILE_LABEL_SCHEMA, read_files, write_files
+from sunledger.sources.folders import read_files, write_files
+from sunledger.sources.parts import FILE_LABEL, FILE_LABEL_SCHEMA, as_parts
+from sunledger.sources.record_syntax import Syntax
 from sunledger.sources.versions import VersionLog
 
 SAVED_FORECASTS = "saved_forecasts"
@@ -28,7 +30,9 @@ def write_forecast_json(files: DataFrame, folder: str, bundled: bool = True) ->
     log.publish({"folder": saved, "bundled": bundled})
 
 
-def read_folder(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def read_folder(
+    spark: SparkSession, folder: str, syntax: Syntax, location: str | None = None
+) -> DataFrame:
     """The files of any folder, as `read_files` gives them.
 
     If forecasts were saved to the folder, or to `SAVED_FORECASTS` inside it, these are the
@@ -36,9 +40,11 @@ def read_folder(spark: SparkSession, folder: str, location: str | None = None) -
     """
     for place in (folder, f"{folder}/{SAVED_FORECASTS}"):
         if save := VersionLog(spark, place).current:
-            read = _read_bundles if save["bundled"] else read_files
-            return read(spark, f"{place}/{save['folder']}")
-    return read_files(spark, folder, location)
+            folder = f"{place}/{save['folder']}"
+            if save["bundled"]:
+                return as_parts(_read_bundles(spark, folder))
+            break
+    return read_files(spark, folder, syntax, location)
 
 
 def _write_bundles(files: DataFrame, folder: str) -> None:

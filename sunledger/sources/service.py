@@ -101,7 +101,7 @@ class HttpService:
         folder.create_folder()
         answer_all = partial(
             self._answer_all,
-            root=folder.qualified(),
+            root=folder.resolved(),
             schema=arrow_schema(TABLES["forecast_responses"]),
             # No run makes a call per nanosecond, so a later run's ids are all higher.
             first_id=time.time_ns(),
@@ -121,13 +121,14 @@ class HttpService:
         while chunk := [{"response_id": next(ids), **c} for c in islice(calls, self.chunk_calls)]:
             name = f"{folder}/part-{chunk[0]['response_id']}.parquet"
             if storage.get_file_info(name).type == fs.FileType.NotFound:
-                answers = [call | self._answer(call) for call in chunk]
+                answers = [call | self.answer(call) for call in chunk]
                 draft = f"{folder}/.{uuid4().hex}.draft"
                 pq.write_table(pa.Table.from_pylist(answers, schema), draft, filesystem=storage)
                 storage.move(draft, name)
             yield pa.record_batch({"chunk": [name]})
 
-    def _answer(self, call: dict) -> dict:
+    def answer(self, call: dict) -> dict:
+        """Make one call, here and now. A failure is an answer with an `error`."""
         answer = {"fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)}
         if call["url"] is None:
             return {**answer, "error": "Not sent: the request has no end date"}

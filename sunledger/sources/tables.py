@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 
 from sunledger.schema import TABLES
 from sunledger.sources.filesystem import StoragePath
+from sunledger.sources.folders import unpack
+from sunledger.sources.record_syntax import CSV_LINES, JSON_ARRAY, Syntax
 from sunledger.sources.saved_forecasts import read_folder
 from sunledger.sources.workspace import materialize
 
 # The least that Spark gives one task of a scan by default.
 SPLIT_BYTES = 4 * 1024**2
 
+_SUFFIXES = {"history_files": ".csv", "forecast_files": ".json"}
+_SYNTAXES = {"history_files": CSV_LINES, "forecast_files": JSON_ARRAY}
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -45,7 +50,21 @@ class Tables:
 
     def files(self, name: str, folder: str | None) -> DataFrame:
         """The files in `folder` if one is given, else those archived in the table."""
-        return read_folder(self.spark, folder) if folder else self.documents(name)
+        return read_folder(self.spark, folder, _SYNTAXES[name]) if folder else self.documents(name)
+
+    def opened_files(
+        self,
+        name: str,
+        folder: str | None,
+        output: str,
+        location: str | None = None,
+        syntax: Syntax | None = None,
+    ) -> DataFrame:
+        """Like `files`, but archived files are first put into the folder `unpacked` of `output`."""
+        syntax = syntax or _SYNTAXES[name]
+        if folder:
+            return read_folder(self.spark, folder, syntax, location)
+        return unpack(self[name], f"{output}/unpacked", _SUFFIXES[name], syntax)
 
     def require(self, name: str, columns: Iterable[str]) -> None:
         """Fail unless the stored table has these columns, which would otherwise read as null."""

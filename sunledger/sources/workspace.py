@@ -1,18 +1,26 @@
 """Job outputs and intermediate results, kept on storage that outlives any executor."""
 
 import tempfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.functions.clock import month_of
 from sunledger.sources.filesystem import StoragePath, TemporaryFolder
 
 # Computes a DataFrame once and returns it as stored.
 Store = Callable[[DataFrame], DataFrame]
 
+# Parquet options that keep pages and row groups small where single rows have megabytes.
+LARGE_ROWS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "8",
+}
+
 _scratch_folders: dict[tuple[str, str], TemporaryFolder] = {}
 
 
@@ -46,20 +54,27 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch_path(spark)
 
 
-def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    frame: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is an error."""
-    frame.write.partitionBy(*partition_by).parquet(path)
+    frame.write.options(**options or {}).partitionBy(*partition_by).parquet(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return stored.select(*frame.columns) if partition_by else stored
 
 
-def by_date(frame: DataFrame, dated_by: str) -> DataFrame:
-    """Add the `date` of the column `dated_by`, to partition a table by.
+def by_month(frame: DataFrame, moment: str) -> DataFrame:
+    """Add the `month` of the column `moment`, to partition a table by, and its `date`.
 
-    Days are gathered first, or every task would write a file into each of them.
-    Spark splits a day that is too large for one task.
+    Rows are sorted by time, so a filter on `date` skips most of a month's pages. Months are
+    gathered first, or every task would write a file into each of them. Spark splits a month
+    that is too large for one task.
     """
-    return frame.withColumn("date", F.to_date(dated_by)).hint("rebalance", "date")
+    dated = frame.withColumns({"date": F.to_date(moment), "month": month_of(moment)})
+    return dated.hint("rebalance", "month").sortWithinPartitions("month", moment)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
@@ -65,6 +66,14 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def mounted(configure, tmp_path):
+    """`tmp_path` under a name that only the session's own file systems can open."""
+    table = f"mount{uuid4().hex}"
+    configure({f"fs.viewfs.mounttable.{table}.link./data": tmp_path.as_uri()})
+    return f"viewfs://{table}/data"
+
+
 @pytest.fixture
 def tiny_slices(configure):
     """Make small data take the paths meant for very large groups and long series."""

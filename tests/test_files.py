@@ -3,7 +3,9 @@
 import json
 import os
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from sunledger.plans.features.jobs import solar_features
@@ -15,6 +17,7 @@ from sunledger.plans.reconcile.jobs import compare_history_forecast
 from sunledger.plans.statements import statements
 from sunledger.schema import FORECAST_COLUMNS, IRRADIANCE
 from sunledger.sources.folders import FILES_PER_SHARD, read_files
+from sunledger.sources.record_syntax import CSV_LINES, JSON_ARRAY
 from sunledger.sources.saved_forecasts import read_folder
 from tests.support import assert_same_rows, changed_copy, query, run_sql, values_of, write_tables
 
@@ -36,18 +39,18 @@ def test_files_take_their_location_from_their_subfolder(spark, tmp_path):
     put(root / "Mill & Weir+%2FEast,XA" / "2024" / "a b.csv", "é", modified=7200)
     put(root / "loose.csv", "x")
     columns = ["location", "file_name", "saved_at", "content"]
-    assert values_of(read_files(spark, f"{root}/"), *columns) == [
+    assert values_of(read_files(spark, f"{root}/", CSV_LINES), *columns) == [
         ("Mill & Weir+/East,XA", "a b.csv", datetime(1970, 1, 1, 2), "é"),
         ("unknown", "loose.csv", datetime(1970, 1, 1), "x"),
     ]
-    assert values_of(read_files(spark, str(root), "Here"), "location") == [("Here",)] * 2
-    assert values_of(read_folder(spark, f"{root}/loose.csv"), *columns) == [
+    assert values_of(read_files(spark, str(root), CSV_LINES, "Here"), "location") == [("Here",)] * 2
+    assert values_of(read_folder(spark, f"{root}/loose.csv", CSV_LINES), *columns) == [
         ("unknown", "loose.csv", datetime(1970, 1, 1), "x")
     ]
 
 
 def test_an_empty_folder_has_no_files(spark, tmp_path):
-    assert read_files(spark, str(tmp_path)).count() == 0
+    assert read_files(spark, str(tmp_path), CSV_LINES).count() == 0
 
 
 def test_a_folder_of_exports_is_loaded_and_bad_lines_quarantined(spark, tmp_path):
@@ -170,7 +173,8 @@ def test_a_save_replaces_the_one_before(spark, odd, tmp_path, indent, bundled):
     jobs.save_forecast_json(spark, odd, f"{tmp_path}/out")
     result = jobs.save_forecast_json(spark, fewer, f"{tmp_path}/out", indent, bundled)
     assert_same_rows(result.toArrow(), run_sql(fewer, statements()["save_forecast_json"]))
-    for (text,) in values_of(read_folder(spark, f"{tmp_path}/out/saved_forecasts"), "content"):
+    saved = read_folder(spark, f"{tmp_path}/out/saved_forecasts", JSON_ARRAY)
+    for (text,) in values_of(saved, "content"):
         assert text.strip() == json.dumps(json.loads(text), indent=indent or None)
 
 
@@ -204,7 +208,11 @@ def test_clean_and_quarantined_history_add_up(spark, odd, tmp_path):
 def test_features_of_a_day_are_read_alone_and_keyless_rows_kept_aside(spark, odd, tmp_path):
     features = solar_features(spark, odd, str(tmp_path))
     day = date(2024, 3, 10)
-    alone = spark.read.parquet(f"{tmp_path}/features.parquet/date={day}")
+    month = f"{tmp_path}/features.parquet/month={day.replace(day=1)}"
+    alone = spark.read.parquet(month).where(f"date = '{day}'")
+    for part in Path(month).glob("*.parquet"):
+        times = pq.read_table(part, columns=["ts"])["ts"].to_pylist()
+        assert times == sorted(times)
     assert alone.count() == features.where(f"date(ts) = '{day}'").count() > 0
     keyless = query(odd, "FROM history_hours WHERE name IS NULL OR datetime IS NULL")
     assert spark.read.parquet(f"{tmp_path}/quarantine.parquet").count() == len(keyless) > 0

@@ -90,12 +90,12 @@ def calibrate_arrays(arrays: DataFrame, examples: DataFrame, scored: DataFrame)
     return rated.select(*arrays.columns, ratio("made", "expected", fleet).alias("factor"))
 
 
-def array_power(scored: DataFrame, calibrated: DataFrame) -> DataFrame:
+def array_power(scored: DataFrame, calibrated: DataFrame, origin: str = "snapshot_id") -> DataFrame:
     """Turn the predicted output share of each location and hour into kW for each of its arrays.
 
     This join multiplies rows, which Spark cannot see from the size of its inputs.
     A location with many arrays is therefore cut into groups that each get a copy
-    of its hours.
+    of its hours. The column `origin`, which names the forecast, is kept.
     """
     groups = F.ceil(F.count("*") / ARRAYS_PER_GROUP).alias("groups")
     locations = materialize(calibrated.groupBy("location").agg(groups))
@@ -108,7 +108,7 @@ def array_power(scored: DataFrame, calibrated: DataFrame) -> DataFrame:
     share = F.col("predicted") * F.col("factor")
     power = F.when(share > 1, 1.0).otherwise(share) * F.col("capacity_kw")
     return grouped.join(copies, ["location", "group"]).select(
-        *READING_KEY, "snapshot_id", power.alias("predicted_kw")
+        *READING_KEY, origin, power.alias("predicted_kw")
     )
 
 

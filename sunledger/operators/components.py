@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.operators.skew import spread_join
 from sunledger.sources.workspace import Store, materialize
 
 
@@ -40,7 +41,7 @@ def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their components; unlabelled nodes stand for themselves."""
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("new_label"))
     return (
-        frame.join(renamed, column, "left")
+        spread_join(frame, renamed, [column], "left")
         .withColumn(column, F.coalesce("new_label", column))
         .select(*frame.columns)
     )

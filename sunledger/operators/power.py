@@ -50,16 +50,17 @@ def current_readings(readings: DataFrame) -> DataFrame:
     return newest(rows, READING_KEY, ["reading_id"])
 
 
+def rated_readings(readings: DataFrame, arrays: DataFrame) -> DataFrame:
+    """Current non-null readings, with their rated array."""
+    known = current_readings(readings).where(F.col("power_kw").isNotNull())
+    return known.join(arrays.where(has_capacity()), "array_id")
+
+
 def metered_hours(
     readings: DataFrame, arrays: DataFrame, history_hours: DataFrame, weather: Sequence[str]
 ) -> DataFrame:
     """Current non-null readings, with their rated array and the `weather` of their hour."""
-    return (
-        current_readings(readings)
-        .where(F.col("power_kw").isNotNull())
-        .join(arrays.where(has_capacity()), "array_id")
-        .join(current_history(history_hours, weather), HOUR_KEY)
-    )
+    return rated_readings(readings, arrays).join(current_history(history_hours, weather), HOUR_KEY)
 
 
 def sunny_hours(

@@ -1,24 +1,31 @@
 """Which columns history and forecasts have, and how well each is filled."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions.names import named
+
 # An export starts with the place and the time; the columns after these hold values.
 KEY_COLUMNS = 2
 
 
 def value_columns(frame: DataFrame, skip: int = KEY_COLUMNS) -> DataFrame:
     """All but the first `skip` columns, whatever those are called."""
-    return frame.select(*map(_named, frame.columns[skip:]))
+    return frame.select(*map(named, frame.columns[skip:]))
+
 
+def column_profile(
+    frame: DataFrame, only: Collection[str] | None = None, known: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Each column's position, type and number of values, from one scan of all or `only` some.
 
-def column_profile(frame: DataFrame, only: Collection[str] | None = None) -> DataFrame:
-    """Each column's position, type and number of values, from one scan of all or `only` some."""
+    Columns whose number of values is `known`, as from Parquet footers, are not read.
+    """
     names, types = map(list, zip(*frame.dtypes))
     places = [place for place, name in enumerate(names) if only is None or name in only]
-    counts = _value_counts([names[place] for place in places])
+    counts = _value_counts([names[place] for place in places], known)
     position = F.lit(places).cast("array<int>")[F.col("index")]
     return (
         frame.agg(F.count("*").alias("row_count"), counts.alias("counts"))
@@ -79,10 +86,7 @@ def shared_columns(history: DataFrame, forecast: DataFrame) -> DataFrame:
     return side(history, "history").join(side(forecast, "forecast").drop("position"), "column_name")
 
 
-def _value_counts(columns: Sequence[str]) -> Column:
-    return F.array(*(F.count(_named(name)) for name in columns)).cast("array<bigint>")
-
-
-def _named(name: str) -> Column:
-    """The column of this name, which may hold dots or backticks."""
-    return F.col("`{}`".format(name.replace("`", "``")))
+def _value_counts(columns: Sequence[str], known: Mapping[str, int] | None = None) -> Column:
+    known = known or {}
+    counts = (F.lit(known[name]) if name in known else F.count(named(name)) for name in columns)
+    return F.array(*counts).cast("array<bigint>")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sunledger.operators.forecasts import SNAPSHOT, rows_of_snapshots, snapshot_sizes
 from sunledger.operators.history import current_history
 from sunledger.operators.ordered import OrderedGroups, highest
+from sunledger.operators.pruning import covered_periods, during, with_wanted_keys
 from sunledger.operators.requests import valid_ranges
 from sunledger.operators.skew import spread_join
 from sunledger.schema import HOUR_KEYS, PREDICTORS
@@ -23,18 +24,22 @@ def filter_site_dates(
     date that spreads a busy location over the calendar; a day that very many ask
     for is salted as well. Ranges are first cut to the span of history, which
     keeps far-off end dates cheap.
+
+    History is read only for the periods that any request covers, and the days that nobody
+    wants at a location are dropped before superseded rows are, so they are never shuffled.
     """
-    day = F.to_date("datetime")
-    first, last = history_hours.agg(F.min(day), F.max(day)).first()
+    ranges, day = valid_ranges(requests), F.to_date("datetime")
+    stored = during(history_hours, "datetime", covered_periods(ranges))
+    first, last = stored.agg(F.min(day), F.max(day)).first()
     first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
     dates = F.sequence(F.greatest("start_date", first), F.least("end_date", last))
-    wanted = (
-        valid_ranges(requests)
-        .where((F.col("start_date") <= last) & (F.col("end_date") >= first))
-        .select("request_id", "location", F.explode(dates).alias("date"))
+    wanted = ranges.where((F.col("start_date") <= last) & (F.col("end_date") >= first)).select(
+        "request_id", "location", F.explode(dates).alias("date")
     )
-    history = current_history(history_hours, ["row_id", *columns])
-    answers = spread_join(wanted, history.withColumn("date", F.to_date("ts")), ["location", "date"])
+    demand = materialize(wanted.groupBy("location", "date").count())
+    stored = with_wanted_keys(stored, ["name", day], demand.drop("count"))
+    history = current_history(stored, ["row_id", *columns]).withColumn("date", F.to_date("ts"))
+    answers = spread_join(wanted, history, ["location", "date"], counts=demand)
     return answers.select("request_id", "ts", "location", "row_id", *columns)
 
 

@@ -1,10 +1,14 @@
 """Jobs that fetch service responses and turn them into hours."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.operators import runs, timeline, widening
+from sunledger.operators.budget import FETCHED, total_cost, valued_calls, within_budget
 from sunledger.operators.forecasts import join_lists
+from sunledger.operators.newest import newest
 from sunledger.operators.requests import SERVICE_URL, build_requests
 from sunledger.schema import FORECAST_COLUMNS, predictors
 from sunledger.sources import service
@@ -29,15 +33,7 @@ def fetch_timelines(
     `forecast_responses`; after a stop, the same `output` skips what is stored there.
     """
     tables = Tables(spark, data_dir)
-    if key_file:
-        access_key = StoragePath(spark, key_file).read_text().strip()
-        weather = service.HttpService(access_key, connections)
-        if not output:
-            raise ValueError("Paid answers need an output folder to be kept in")
-    elif service_url != SERVICE_URL:
-        raise ValueError(f"Calling {service_url} needs a key file")
-    else:
-        weather = service.RecordedService(tables["forecast_responses"])
+    weather = _service(tables, output, key_file, service_url, connections)
     calls = build_requests(tables["forecast_requests"], service_url)
     path = f"{output_folder(spark, output)}/forecast_responses.parquet"
     return service.fetch_timelines(calls, weather, path)
@@ -70,6 +66,42 @@ def fetch_forecast_hours(
     return join_lists(write_table(hours, f"{output_folder(spark, output)}/hours.parquet"))
 
 
+def fetch_within_budget(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    budget: Decimal | None = None,
+    key_file: str | None = None,
+    service_url: str = SERVICE_URL,
+    connections: int = 8,
+) -> DataFrame:
+    """Spend a budget on the calls that serve the most panels per dollar, and defer the others.
+
+    `budget` is in dollars; by default, half of what all calls would cost. The service is called
+    as in `fetch_timelines`. Writes `forecast_responses`, and the deferred calls as
+    `forecast_requests`, for the next run.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    weather = _service(tables, output, key_file, service_url, connections)
+    requests = tables["forecast_requests"]
+    with materialized(valued_calls(requests, tables["pv_arrays"])) as calls:
+        dollars = total_cost(calls) / 2 if budget is None else Decimal(str(budget))
+        plan = materialize(within_budget(calls, dollars))
+
+    is_fetched = F.col("decision") == FETCHED
+    chosen = build_requests(plan.where(is_fetched), service_url)
+    responses = service.fetch_timelines(chosen, weather, f"{folder}/forecast_responses.parquet")
+    deferred = plan.where(~is_fetched).select(*requests.columns)
+    write_table(deferred, f"{folder}/forecast_requests.parquet")
+
+    answers = newest(responses["request_id", "response_id", "status"], ["request_id"], ["response_id"])
+    answers = answers.withColumn("decision", F.lit(FETCHED))
+    return plan.join(answers, ["request_id", "decision"], "left").select(
+        "request_id", "location", "start_date", "end_date", "cost", "served_watts", "running_cost",
+        "decision", "response_id", "status",
+    )
+
+
 def widen_hourly_table(
     spark: SparkSession,
     data_dir: str,
@@ -164,3 +196,18 @@ def flatten_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every good response into hours with all their fields, stamped with date and time."""
     responses = Tables(spark, data_dir).documents("forecast_responses", "response_id")
     return join_lists(timeline.response_hours(responses, ["response_id", "location"]))
+
+
+def _service(
+    tables: Tables, output: str | None, key_file: str | None, service_url: str, connections: int
+) -> service.Service:
+    """The live service if there is a key for it, else the responses recorded in the tables."""
+    if key_file:
+        access_key = StoragePath(tables.spark, key_file).read_text().strip()
+        live = service.HttpService(access_key, connections)
+        if not output:
+            raise ValueError("Paid answers need an output folder to be kept in")
+        return live
+    if service_url != SERVICE_URL:
+        raise ValueError(f"Calling {service_url} needs a key file")
+    return service.RecordedService(tables["forecast_responses"])

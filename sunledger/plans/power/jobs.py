@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.models import orientation
+from sunledger.models import meter_gaps, orientation, physics
 from sunledger.models.gain import robust_gain
 from sunledger.operators import power
 from sunledger.operators.distributions import correlations
 from sunledger.schema import PREDICTORS
 from sunledger.sources.arrow import small_table
 from sunledger.sources.tables import Tables
-from sunledger.sources.workspace import output_folder, write_table
+from sunledger.sources.workspace import intermediates, output_folder, write_table
 
 FIRST_TEST_DAY = date(2024, 4, 10)
 
@@ -89,3 +89,36 @@ def estimate_panel_orientation(
     """Infer which way each array's panels face, to supply unknown angles and check known ones."""
     hours = power.sunny_hours(*metering(Tables(spark, data_dir)), orientation.WEATHER)
     return orientation.panel_orientation(hours, min_hours)
+
+
+def expected_array_output(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Work out what every array should make from its build and the weather, metered or not.
+
+    Writes `hourly_output`, and `ratings`: each array's expected energy and the share of it that
+    its meter recorded, which is low for a weak array.
+    """
+    readings, arrays, history = metering(Tables(spark, data_dir))
+    folder = output_folder(spark, output)
+    hourly = physics.expected_output(arrays, history, readings)
+    hourly = write_table(hourly, f"{folder}/hourly_output.parquet")
+    write_table(physics.array_ratings(hourly), f"{folder}/ratings.parquet")
+    return hourly
+
+
+def complete_meter_series(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    test_every: int = meter_gaps.TEST_EVERY,
+) -> DataFrame:
+    """Give every array an unbroken hourly series, estimating what its meter missed or got wrong.
+
+    About one day in `test_every` is estimated as well, unseen, to show the error; 0 turns that
+    off. Writes the `series` and each array's `monthly_energy`.
+    """
+    inputs, folder = metering(Tables(spark, data_dir)), output_folder(spark, output)
+    with intermediates() as store:
+        series = meter_gaps.complete_series(*inputs, store, test_every)
+        series = write_table(series, f"{folder}/series.parquet")
+    write_table(meter_gaps.monthly_energy(series), f"{folder}/monthly_energy.parquet")
+    return series

@@ -2,14 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.operators import compare, profile
+from sunledger.operators import alignment, compare, profile
 from sunledger.operators.distributions import distribution_shift
-from sunledger.operators.forecasts import SNAPSHOT
+from sunledger.operators.forecasts import SNAPSHOT, newest_forecast
 from sunledger.operators.history import current_history
 from sunledger.schema import HISTORY_VALUES
+from sunledger.sources.footers import footer_counts
 from sunledger.sources.history_csv import SHAPE, outline_files
 from sunledger.sources.tables import Tables
-from sunledger.sources.workspace import materialize, output_folder, write_table
+from sunledger.sources.workspace import materialize, materialized, output_folder, write_table
+
+_LOADING_COLUMNS = {
+    "history_hours": ("row_id", "export_id", "loaded_at"),
+    "forecast_hours": (*SNAPSHOT, "pos"),
+}
 
 
 def compare_history_forecast(
@@ -33,11 +39,19 @@ def compare_history_forecast(
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the weather columns of both hourly tables with position, type and number of values."""
-    history, forecast = map(profile.column_profile, _weather_columns(Tables(spark, data_dir)))
-    return history.selectExpr("'history_hours' AS table_name", "*").union(
-        forecast.selectExpr("'forecast_hours'", "*")
-    )
+    """List the weather columns of both hourly tables with position, type and number of values.
+
+    Counts come from Parquet footers wherever those can be trusted, so usually only lists are read.
+    """
+    tables = Tables(spark, data_dir)
+
+    def profile_of(name: str) -> DataFrame:
+        stored = tables.as_stored(name)
+        known = footer_counts(stored, tables.path(name))
+        columns = profile.column_profile(stored.drop(*_LOADING_COLUMNS[name]), known=known)
+        return columns.selectExpr(f"'{name}' AS table_name", "*")
+
+    return profile_of("history_hours").union(profile_of("forecast_hours"))
 
 
 def missing_and_shared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +91,33 @@ def align_by_position(
     return compare.align_by_position(tables["history_hours"], tables["forecast_hours"], rows=rows)
 
 
+def repair_clock_and_units(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_shift: int = alignment.MAX_SHIFT,
+) -> DataFrame:
+    """Find where history's clock or temperature unit differs from the forecasts', and mend it.
+
+    Writes the `offsets` found, and the mended `history` of all locations.
+    """
+    tables = Tables(spark, data_dir)
+    history = current_history(tables["history_hours"], ["row_id", *HISTORY_VALUES])
+    return repair_history(history, tables["forecast_hours"], output_folder(spark, output), max_shift)
+
+
+def repair_history(
+    history: DataFrame, forecast_hours: DataFrame, folder: str, max_shift: int = alignment.MAX_SHIFT
+) -> DataFrame:
+    """`repair_clock_and_units` for any history that has one row per `location` and `ts`."""
+    forecast = newest_forecast(forecast_hours, alignment.COMPARED)
+    with materialized(history) as hours:
+        offsets = alignment.find_offsets(hours, forecast, max_shift)
+        offsets = write_table(offsets, f"{folder}/offsets.parquet")
+        write_table(alignment.apply_offsets(hours, offsets), f"{folder}/history.parquet")
+    return offsets
+
+
 def history_forecast_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how differently each predictor is distributed in history and in forecasts."""
     tables = Tables(spark, data_dir)
@@ -85,5 +126,4 @@ def history_forecast_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _weather_columns(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """The columns that the stored tables have, less those that only record their loading."""
-    history = tables.as_stored("history_hours").drop("row_id", "export_id", "loaded_at")
-    return history, tables.as_stored("forecast_hours").drop(*SNAPSHOT, "pos")
+    return tuple(tables.as_stored(name).drop(*own) for name, own in _LOADING_COLUMNS.items())

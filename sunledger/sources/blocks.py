@@ -17,10 +17,7 @@ from pyspark.sql import functions as F
 
 def read_pieces(reader: DataFrameReader, paths: list[str], separator: bytes) -> DataFrame:
     """The stretches between separators in all files below `paths`, each with its byte range."""
-    # Latin-1 lets the separator be any bytes. The pieces themselves are never decoded.
-    text = reader.option("encoding", "ISO-8859-1").text(
-        paths, lineSep=separator.decode("latin-1"), recursiveFileLookup=True
-    )
+    text = reader.text(paths, lineSep=separator.decode(), recursiveFileLookup=True)
     return text.select(
         F.col("_metadata.file_path").alias("uri"),
         F.unix_millis("_metadata.file_modification_time").alias("modified"),

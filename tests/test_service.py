@@ -267,3 +267,14 @@ def test_every_key_becomes_a_typed_column_and_misfits_are_quarantined(spark, tmp
         (0, 1.0, "a", True),
         (1, None, None, None),
     ]
+
+
+def test_keys_beyond_the_column_limit_are_reported_and_their_values_kept(spark, tmp_path):
+    hours = [{"datetime": "01:00:00", "temp": 1}, {"datetime": "02:00:00", "temp": 2, "rare": [3]}]
+    body = json.dumps({"days": [{"datetime": "2024-02-28", "hours": hours}]})
+    data = write_tables(tmp_path / "data", forecast_responses=[{"response_id": 1, "body": body}])
+    report = jobs.widen_hourly_table(spark, data, f"{tmp_path}/out", max_columns=2)
+    assert values_of(report, "key_name") == [("datetime",), ("rare",), ("temp",)]
+    assert spark.read.parquet(f"{tmp_path}/out/hours.parquet").columns[-2:] == ["datetime", "temp"]
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine.parquet")
+    assert values_of(quarantine, "key_name", "value_json") == [("rare", "[3]")]

@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterator
 from operator import itemgetter
 from string import ascii_lowercase
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,13 @@ LOOK_ALIKES = {
     "|": "il",
     "€": "e",
 }
+# Cyrillic and Greek small letters, and the Latin ones that they or their capitals look like.
+FOREIGN_LOOK_ALIKES = {
+    "а": "a", "в": "b", "е": "e", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c",
+    "т": "t", "у": "y", "х": "x", "ѕ": "s", "і": "i", "ј": "j", "ԁ": "d",
+    "α": "a", "β": "b", "ε": "e", "ι": "i", "κ": "k", "ν": "nv", "ο": "o", "ρ": "p", "τ": "t",
+    "υ": "uy", "χ": "x",
+}
 CHUNK_BYTES = 2 << 20
 
 _SUBSTITUTION = 1.5
@@ -47,19 +55,26 @@ _SEPARATOR = 1.0
 _STRAY_LOOK_ALIKE = 4.0
 _FIRST_REPEAT = 3.0
 _FURTHER_REPEAT = 0.3
-_BEAM = 16.0
+_INSERTED_SPACE = 7.0
+_MASKED_READINGS = [(letter, _SUBSTITUTION) for letter in ascii_lowercase]
 
 # The model's symbols are the word boundary, a to z, and five classes of all other letters.
 _SYMBOLS = 32
 _ORDER = 4
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 
+_GAP = " " * (_ORDER - 1)
 _PUNCTUATION = ".,;:?\"')"
 _SPACED_LETTERS = 3
 _REMEMBERED_WORDS = 200_000
 _DOUBLE = "|".join(letter * 2 for letter in ascii_lowercase)
 _TRIPLE = "|".join(letter * 3 for letter in ascii_lowercase)
-_FIRST_FORK = re.compile(r"[\W\d_]|(?<=([a-z]))\1")
+_FOREIGN = "".join(FOREIGN_LOOK_ALIKES)
+_FIRST_FORK = re.compile(rf"[\W\d_{_FOREIGN}]|(?<=([a-z]))\1")
+# Circled, full-width and mathematical letters.
+_STYLED = "[\u24b6-\u24e9\uff01-\uff5e\U0001d400-\U0001d7ff]"
+# One or two stars inside a word may each hide any letter.
+_MASK = re.compile(r"(?<=\w)\*{1,2}(?=\w)")
 
 
 def fit_character_model(docs: DataFrame) -> np.ndarray:
@@ -85,19 +100,60 @@ class Decoder:
     def __init__(self, costs: np.ndarray):
         self._costs = memoryview(costs)
         self._decoded: dict[str, str] = {}
+        # The best path can follow any other, and shares its state after at most this extra cost.
+        # A path that is further behind can never win, so dropping it changes no result.
+        self._hopeless = _ORDER * float(costs.max())
 
     def restore(self, strings: pa.Array) -> pa.Array:
         """Each text as the lower-case words that it likeliest stands for, joined by spaces."""
         tokens, sequence, bounds = _join_spaced_letters(*_tokenize(strings))
         # The lattice of any other token has a single path, or no letter to go by.
-        forks = pc.and_(_matches(tokens, rf"\PL|{_DOUBLE}"), _matches(tokens, "[a-z]"))
+        forks = pc.and_(_matches(tokens, rf"[\PL{_FOREIGN}]|{_DOUBLE}"), _matches(tokens, "[a-z]"))
         if len(self._decoded) > _REMEMBERED_WORDS:
             self._decoded.clear()
         forked = tokens.filter(forks).to_numpy(zero_copy_only=False).tolist()
         self._decoded.update((new, self.decode(new)) for new in forked if new not in self._decoded)
         decoded = pa.array([self._decoded[token] for token in forked], pa.string())
-        words = pc.replace_with_mask(tokens, forks, decoded).take(sequence)
-        return pc.binary_join(arrays.list_array(words, bounds), " ")
+        words = pc.replace_with_mask(tokens, forks, decoded)
+        # Each word comes after a space, or bare where it starts its text or continues a word.
+        bare = self._inserted_spaces(words, sequence)
+        bare[bounds] = True
+        spellings = pa.concat_arrays([pc.binary_join_element_wise("", words, " "), words])
+        spelled = spellings.take(sequence + bare[:-1] * len(words))
+        return pc.binary_join(arrays.list_array(spelled, bounds), "")
+
+    def _inserted_spaces(self, words: pa.Array, sequence: np.ndarray) -> np.ndarray:
+        """Whether the space before each word, and the end, is cheaper as an insertion in a word.
+
+        The boundary arc and the insertion arc of a space meet in one state three letters on,
+        so all spaces are settled at once, each from the two words beside it.
+        """
+        costs, reach = np.asarray(self._costs), _ORDER - 1
+        symbols, lengths = _symbols_of(words), pc.utf8_length(words).to_numpy()
+        starts = arrays.offsets_of(lengths + reach)[:-1] + reach
+        tails, heads, is_read = np.zeros(len(words), np.int32), [], [np.ones(len(words), bool)]
+        in_last_word = np.ones(len(words), bool)
+        for step in range(reach):
+            last = symbols[starts + lengths - 1 - step]
+            in_last_word &= last > 0
+            tails += last * in_last_word * _SYMBOLS**step
+            heads.append(symbols[starts + step])
+            is_read.append(is_read[-1] & (heads[-1] > 0))
+
+        def opening_cost(state: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+            total = np.zeros(len(chosen), np.float32)
+            for head, read in zip(heads, is_read):
+                state = state % _CONTEXTS * _SYMBOLS + head[chosen]
+                total += costs[state] * read[chosen]
+            return total
+
+        ending = np.where(tails > 0, costs[tails * _SYMBOLS], -np.inf)
+        opening = opening_cost(np.zeros_like(tails), np.arange(len(words)))
+        left, right = sequence[:-1], sequence[1:]
+        margin = ending[left] + np.where(is_read[1], opening, -np.inf)[right] - _INSERTED_SPACE
+        tried, inserted = np.flatnonzero(margin > 0), np.zeros(len(sequence) + 1, bool)
+        inserted[tried + 1] = opening_cost(tails[left[tried]], right[tried]) < margin[tried]
+        return inserted
 
     def decode(self, token: str) -> str:
         """The cheapest path through one token's lattice. A state is the last three symbols."""
@@ -109,31 +165,33 @@ class Decoder:
             state = (state * _SYMBOLS + _symbol(letter)) % _CONTEXTS
         # A trail is the text so far as nested pairs, so that extending it copies nothing.
         paths = {state: (0.0, (None, token[:start]))}
+        masked = {place for stars in _MASK.finditer(token) for place in range(*stars.span())}
         for place in range(start, len(token)):
             char = token[place]
             again = token.endswith(char, 0, place)
             repeat = _FURTHER_REPEAT if token.endswith(char * 2, 0, place) else _FIRST_REPEAT
-            is_letter = char.isalpha()
-            letters = char if is_letter else LOOK_ALIKES.get(char, "")
-            disguise = 0.0 if is_letter else _SUBSTITUTION
-            noise = _FURTHER_REPEAT if again else _STRAY_LOOK_ALIKE if letters else _SEPARATOR
+            readings = _MASKED_READINGS if place in masked else _readings(char)
+            noise = _STRAY_LOOK_ALIKE if char in LOOK_ALIKES else _SEPARATOR
+            noise = _FURTHER_REPEAT if again else noise
             arcs = []
             for state, (cost, trail) in paths.items():
-                for letter in letters:
+                for letter, disguise in readings:
                     gram = state * _SYMBOLS + _symbol(letter)
                     arcs.append((cost + disguise + costs[gram], gram % _CONTEXTS, (trail, letter)))
                     if gram % _SYMBOLS == state % _SYMBOLS and (again or letter <= "z"):
                         arcs.append((cost + disguise + repeat, state, trail))
-                if not is_letter:
+                if not char.isalpha():
                     arcs.append((cost + noise, state, trail))
                     if state:
                         arcs.append((cost + noise + costs[state * _SYMBOLS], 0, (trail, " ")))
-            paths = _cheapest_per_state(arcs)
-        ended = [
-            (cost + (costs[state * _SYMBOLS] if state else 0), 0, trail)
-            for state, (cost, trail) in paths.items()
-        ]
-        _, trail = _cheapest_per_state(ended)[0]
+            paths = _cheapest_per_state(arcs, self._hopeless)
+        _, trail = min(
+            (
+                (cost + (costs[state * _SYMBOLS] if state else 0), trail)
+                for state, (cost, trail) in paths.items()
+            ),
+            key=itemgetter(0),
+        )
         spelled = []
         while trail:
             trail, letters = trail
@@ -141,9 +199,15 @@ class Decoder:
         return "".join(reversed(spelled)).rstrip()
 
 
-def _cheapest_per_state(arcs: list[tuple]) -> dict[int, tuple]:
+def _readings(char: str) -> list[tuple[str, float]]:
+    """The letters that a character may stand for, each with the cost of that disguise."""
+    disguised = LOOK_ALIKES.get(char) or FOREIGN_LOOK_ALIKES.get(char, "")
+    return [(char, 0.0)] * char.isalpha() + [(letter, _SUBSTITUTION) for letter in disguised]
+
+
+def _cheapest_per_state(arcs: list[tuple], hopeless: float) -> dict[int, tuple]:
     arcs.sort(key=itemgetter(0))
-    paths, limit = {}, arcs[0][0] + _BEAM
+    paths, limit = {}, arcs[0][0] + hopeless
     for cost, state, trail in arcs:
         if cost <= limit and state not in paths:
             paths[state] = cost, trail
@@ -154,6 +218,16 @@ def _symbol(letter: str) -> int:
     return ord(letter) - 96 if "a" <= letter <= "z" else 27 + ord(letter) % 5
 
 
+def _symbols_of(words: pa.Array) -> np.ndarray:
+    """The symbols of all words with a gap around each. What is no letter is a boundary."""
+    spelled = _GAP.join(["", *words.to_numpy(zero_copy_only=False), ""])
+    points = np.frombuffer(spelled.encode("utf-32-le"), np.int32)
+    letters = [point for point in np.flatnonzero(np.bincount(points)) if chr(point).isalpha()]
+    symbol_of = np.zeros(points.max() + 1, np.int32)
+    symbol_of[letters] = [_symbol(chr(point)) for point in letters]
+    return symbol_of[points]
+
+
 def _matches(strings: pa.Array, pattern: str) -> pa.Array:
     return pc.match_substring_regex(strings, pattern)
 
@@ -162,7 +236,14 @@ def _tokenize(strings: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens, all texts as one sequence of their numbers, and each text's bounds."""
     words, counts = arrays.split_words(pc.utf8_lower(strings.cast(pa.string())))
     tokens = pc.ascii_trim(words, _PUNCTUATION).dictionary_encode()
-    return tokens.dictionary, tokens.indices.to_numpy(), arrays.offsets_of(counts)
+    return _unstyled(tokens.dictionary), tokens.indices.to_numpy(), arrays.offsets_of(counts)
+
+
+def _unstyled(tokens: pa.Array) -> pa.Array:
+    """Styled letters have one plain reading each, so they need no arcs."""
+    is_styled = _matches(tokens, _STYLED)
+    plain = [normalize("NFKC", token).lower() for token in tokens.filter(is_styled).to_pylist()]
+    return pc.replace_with_mask(tokens, is_styled, pa.array(plain, pa.string()))
 
 
 def _join_spaced_letters(
@@ -186,22 +267,16 @@ def _join_spaced_letters(
 
 def _count_grams(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_CONTEXTS * _SYMBOLS)
-    gap = " " * (_ORDER - 1)
     for chunk in arrays.chunks(batches, "text", CHUNK_BYTES):
         tokens, sequence, _ = _tokenize(chunk["text"])
         plain = ~_matches(tokens, rf"^$|\PL|{_TRIPLE}").to_numpy(zero_copy_only=False)
         words = tokens.filter(plain)
-        spelled = gap.join(["", *words.to_numpy(zero_copy_only=False), ""])
-        points = np.frombuffer(spelled.encode("utf-32-le"), np.int32)
-        known = np.flatnonzero(np.bincount(points))
-        symbol_of = np.zeros(known[-1] + 1, np.int32)
-        symbol_of[known[1:]] = [_symbol(chr(point)) for point in known[1:]]
-        symbols = symbol_of[points]
-        grams = np.zeros(len(symbols) - len(gap), np.int32)
+        symbols = _symbols_of(words)
+        grams = np.zeros(len(symbols) - len(_GAP), np.int32)
         for place in range(_ORDER):
             grams = grams * _SYMBOLS + symbols[place : place + len(grams)]
         uses = np.bincount(sequence, minlength=len(tokens))[plain]
-        weights = np.repeat(uses, pc.utf8_length(words).to_numpy() + len(gap))
+        weights = np.repeat(uses, pc.utf8_length(words).to_numpy() + len(_GAP))
         # The rest of the gap only resets the context for the next word.
         within_word = grams % _SYMBOLS**2 > 0
         counts += np.bincount(grams[within_word], weights[within_word], len(counts))

@@ -41,10 +41,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
 
 @dataclass(frozen=True)
 class Calibration:
-    """A logistic curve from a few measurements to the chance of label 1 (Platt, 1999)."""
+    """A logistic curve from a few measurements to the chance of label 1 (Platt, 1999).
+
+    Measurements are held to the `limits` seen in fitting, so one that lies far outside them,
+    such as the length of a very long text, cannot outvote the others.
+    """
 
     weights: np.ndarray
     intercept: float
+    limits: tuple[np.ndarray | float, np.ndarray | float] = (-np.inf, np.inf)
 
     @classmethod
     def fit(cls, measurements: np.ndarray, labels: np.ndarray) -> Calibration:
@@ -63,10 +68,11 @@ class Calibration:
             step = np.linalg.solve(curvature, design.T @ (chances - targets) + _RIDGE * fitted)
             fitted -= step / max(1, np.abs(step).max())
         weights = fitted[1:] / spread
-        return cls(weights, fitted[0] - centre @ weights)
+        limits = measurements.min(axis=0), measurements.max(axis=0)
+        return cls(weights, fitted[0] - centre @ weights, limits)
 
     def log_odds(self, measurements: np.ndarray) -> np.ndarray:
-        return np.sum(measurements * self.weights, axis=1) + self.intercept
+        return np.sum(np.clip(measurements, *self.limits) * self.weights, axis=1) + self.intercept
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:

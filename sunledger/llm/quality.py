@@ -24,9 +24,6 @@ DICTIONARY_BYTES = 64 << 10
 _LEVEL = 3
 # Texts are compressed in blocks, or a long text's own past would outweigh the dictionary.
 _BLOCK_BYTES = 2048
-# Each example lends a dictionary the same few snippets, evenly spaced over its text.
-_SNIPPETS = 4
-_SNIPPET_BYTES = 512
 # The difference is noisy for short texts, so it is drawn towards zero by this many bytes.
 _SMOOTHING_BYTES = 128
 
@@ -89,9 +86,7 @@ def quality_score(text: Column, model: QualityModel) -> Column:
 
 
 def _fit_scorer(lending: DataFrame, calibrating: DataFrame) -> Scorer:
-    lent = lending.select("label", _snippets().alias("snippet")).collect()
-    lent.sort(key=lambda row: xxh3_64_intdigest(row.snippet))
-    bad, good = ([row.snippet for row in lent if row.label == label] for label in (0, 1))
+    bad, good = (_all_blocks(lending.where(F.col("label") == label)) for label in (0, 1))
     dictionaries = [
         (_dictionary(list(map(view, bad))), _dictionary(list(map(view, good))))
         for view in (bytes, _shape)
@@ -104,24 +99,27 @@ def _fit_scorer(lending: DataFrame, calibrating: DataFrame) -> Scorer:
     return Scorer(dictionaries, Calibration.fit(table[:, 1:], table[:, 0]))
 
 
-def _snippets() -> Column:
-    size = F.octet_length("text")
-    step = F.greatest(F.ceil(size / _SNIPPETS).cast("int"), F.lit(_SNIPPET_BYTES))
-    starts = F.sequence(F.lit(1), F.greatest(size, F.lit(1)), step)
-    data = F.col("text").cast("binary")
-    return F.explode(F.transform(starts, lambda at: data.substr(at, F.lit(_SNIPPET_BYTES))))
+def _blocks(string: pa.Scalar) -> list[bytes]:
+    text = string.as_buffer().to_pybytes()
+    return [text[at : at + _BLOCK_BYTES] for at in range(0, len(text), _BLOCK_BYTES)]
+
+
+def _all_blocks(examples: DataFrame) -> list[bytes]:
+    """Every block of the examples' whole texts, in an order that does not depend on tasks."""
+    strings = examples.select("text").toArrow()["text"]
+    return sorted((block for text in strings for block in _blocks(text)), key=xxh3_64_intdigest)
 
 
 def _shape(text: bytes) -> bytes:
     return text.translate(_SHAPES, _UTF8_FURTHER_BYTES)
 
 
-def _dictionary(snippets: list[bytes]) -> bytes:
-    """The most useful stretches of the snippets, or all of them if they are too few to choose."""
+def _dictionary(blocks: list[bytes]) -> bytes:
+    """The most useful stretches of the blocks, or all of them if they are too few to choose."""
     try:
-        trained = zstandard.train_dictionary(DICTIONARY_BYTES, snippets, k=200, d=6, level=_LEVEL)
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=200, d=6, level=_LEVEL)
     except zstandard.ZstdError:
-        return b"".join(snippets)
+        return b"".join(blocks)
     return trained.as_bytes()
 
 
@@ -130,13 +128,13 @@ def _measure(strings: pa.Array, dictionaries: Dictionaries) -> np.ndarray:
     compressors = [tuple(map(_compressor, pair)) for pair in dictionaries]
     measured = np.empty((len(strings), 3))
     for row, string in enumerate(strings):
-        text = string.as_buffer().to_pybytes()
-        blocks = [text[at : at + _BLOCK_BYTES] for at in range(0, len(text), _BLOCK_BYTES)]
+        blocks = _blocks(string)
+        size = sum(map(len, blocks))
         saved = [
             sum(len(bad.compress(block)) - len(good.compress(block)) for block in view)
             for view, (bad, good) in zip((blocks, map(_shape, blocks)), compressors)
         ]
-        measured[row] = np.array([*saved, _SMOOTHING_BYTES]) / (len(text) + _SMOOTHING_BYTES)
+        measured[row] = np.array([*saved, _SMOOTHING_BYTES]) / (size + _SMOOTHING_BYTES)
     return measured
 
 

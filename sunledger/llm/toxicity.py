@@ -1,11 +1,12 @@
 """Scoring toxicity on text from which leetspeak, spacing and repetition have been removed.
 
 No word list is built in. The cues are learned: whole words and word beginnings of the restored
-text that are too common in toxic examples for chance. Their density gives the score.
+text that are too common in toxic examples for chance. Their density gives a score, in the whole
+text and in its worst passage. The higher one counts, so no amount of clean text hides an insult.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,25 +28,24 @@ _MAX_VOTES = 3
 _MIN_PRECISION = 0.7
 # Density is drawn towards zero by this many words, so that a short text needs some evidence.
 _SMOOTHING_WORDS = 20
+_PASSAGE_WORDS = 100
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model, each cue's precision, and the calibration of their density."""
+    """The character model, each cue's precision, and a calibration for each of `_densities`."""
 
     character_costs: np.ndarray
     cues: dict[str, float]
-    calibration: Calibration
+    calibrations: Sequence[Calibration]
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_cues: int = 20_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Learn from at most `max_examples` documents with a `label` of 1 (toxic) or 0.
 
-    The character model needs no labels and is counted over all documents. The model keeps the
-    `max_cues` most significant cues. Without examples every text scores 0.5; with examples of
-    one kind only, every text scores alike and on that kind's side.
+    The character model needs no labels and is counted over all documents. Every significant cue
+    of the examples is kept. Without examples every text scores 0.5; with examples of one kind
+    only, every text scores alike and on that kind's side.
     """
     costs = fit_character_model(docs)
     with intermediates() as store:
@@ -53,10 +53,12 @@ def fit_toxicity(
         examples = store(sample.mapInArrow(partial(_restore, costs=costs), sample.schema))
         votes = examples.mapInArrow(_vote, "cue string, toxic double, votes double")
         totals = votes.groupBy("cue").agg(*(F.sum(name).alias(name) for name in ("toxic", "votes")))
-        cues = _significant_cues(store(totals), max_cues)
-        measured = examples.mapInArrow(partial(_measure, cues=cues), "label int, density double")
-        table = np.array(sorted(measured.collect())).reshape(-1, 2)
-    return ToxicityModel(costs, cues, Calibration.fit(table[:, 1:], table[:, 0]))
+        cues = _significant_cues(store(totals))
+        measured = examples.mapInArrow(
+            partial(_measure, cues=cues), "label int, whole double, passage double"
+        )
+        labels, *densities = np.array(sorted(measured.collect())).reshape(-1, 3).T
+    return ToxicityModel(costs, cues, [Calibration.fit(each[:, None], labels) for each in densities])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -70,7 +72,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return texts(docs).mapInArrow(partial(_score, model=model), schema)
 
 
-def _significant_cues(totals: DataFrame, max_cues: int) -> dict[str, float]:
+def _significant_cues(totals: DataFrame) -> dict[str, float]:
     """The precise cues whose likelihood ratio outweighs the number of cues that were tried.
 
     A stem must also spell a cued word, branch into several cues, or pass on the votes that its
@@ -89,7 +91,7 @@ def _significant_cues(totals: DataFrame, max_cues: int) -> dict[str, float]:
     by_chance = math.log(n_cues / len(_STEM_LENGTHS))
     passes = (votes > 0) & (evidence >= by_chance) & (precision > max(share, _MIN_PRECISION))
 
-    chosen = totals.where(passes).withColumns({"precision": precision, "evidence": evidence})
+    chosen = totals.where(passes).withColumn("precision", precision)
     explained = chosen.select(
         F.left("cue", F.least(F.length("cue") - 1, F.lit(_STEM_LENGTHS[-1]))).alias("cue"),
         (-toxic).alias("toxic"),
@@ -100,12 +102,11 @@ def _significant_cues(totals: DataFrame, max_cues: int) -> dict[str, float]:
     left_over = both.groupBy("cue").agg(
         F.count("spells_word").alias("extensions"),
         *(F.sum(name).alias(name) for name in ("toxic", "votes")),
-        *(F.max(name).alias(name) for name in ("precision", "evidence", "spells_word")),
+        *(F.max(name).alias(name) for name in ("precision", "spells_word")),
     )
     stands = F.col("spells_word") | (F.col("extensions") > 1) | passes
     kept = left_over.where(F.isnotnull("precision") & stands)
-    strongest = kept.orderBy(F.desc("evidence"), "cue").limit(max_cues)
-    return dict(strongest.select("cue", "precision").collect())
+    return dict(kept.select("cue", "precision").collect())
 
 
 def _restore(batches: arrays.Batches, costs: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -146,26 +147,37 @@ def _vote(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(tally).drop_null()
 
 
-def _density(restored: pa.Array, cues: dict[str, float]) -> np.ndarray:
-    """Each text's share of cued words, each counting as its most precise cue.
+def _densities(restored: pa.Array, cues: dict[str, float]) -> list[np.ndarray]:
+    """The share of cued words in each whole text and in its densest passage.
 
-    The fourth root is taken, so that the first few cues weigh far more than further ones.
+    A word counts as its most precise cue. The fourth root is taken, so that the first few cues
+    weigh far more than further ones.
     """
     words, counts = arrays.split_words(restored)
     words = words.dictionary_encode()
     known, precisions = pa.array(list(cues), pa.string()), np.array([*cues.values(), 0.0])
     found = [pc.index_in(own, known).fill_null(-1).to_numpy() for own in _cues_of(words.dictionary)]
     weights = precisions[np.array(found)].max(axis=0)[words.indices.to_numpy()]
-    hits = np.bincount(np.repeat(np.arange(len(restored)), counts), weights, len(restored))
-    return (hits / (counts + _SMOOTHING_WORDS)) ** 0.25
+    cued = np.flatnonzero(weights)
+    rows = arrays.offsets_of(counts).searchsorted(cued, "right") - 1
+    places = cued + rows * _PASSAGE_WORDS
+    # Whole millionths add up exactly, so a score does not depend on the texts before it.
+    before = arrays.offsets_of(np.rint(weights[cued] * 1e6).astype(np.int64))
+    most = np.zeros(len(restored))
+    np.maximum.at(most, rows, before[places.searchsorted(places + _PASSAGE_WORDS)] - before[:-1])
+    whole = np.bincount(rows, np.diff(before), len(restored)), counts
+    passage = most, np.minimum(counts, _PASSAGE_WORDS)
+    return [(hits / 1e6 / (size + _SMOOTHING_WORDS)) ** 0.25 for hits, size in (whole, passage)]
 
 
 def _measure(batches: arrays.Batches, cues: dict[str, float]) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.chunks(batches, "text", CHUNK_BYTES):
-        yield pa.record_batch({"label": chunk["label"], "density": _density(chunk["text"], cues)})
+        columns = [chunk["label"], *_densities(chunk["text"], cues)]
+        yield pa.record_batch(columns, ["label", "whole", "passage"])
 
 
 def _score(batches: arrays.Batches, model: ToxicityModel) -> Iterator[pa.RecordBatch]:
     for chunk in _restore(batches, model.character_costs):
-        scores = logistic(model.calibration.log_odds(_density(chunk["text"], model.cues)[:, None]))
+        judged = zip(model.calibrations, _densities(chunk["text"], model.cues))
+        scores = logistic(np.maximum(*(curve.log_odds(each[:, None]) for curve, each in judged)))
         yield pa.record_batch([*chunk.columns, scores], ["doc_id", "restored", "score"])

@@ -1,13 +1,19 @@
 """Quality and toxicity scores. The junk, the insults and their disguises are made up."""
 
+import math
+import random
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
+from pyspark.sql import functions as F
 
 from sunledger.llm import jobs
-from sunledger.llm.deobfuscation import Decoder
+from sunledger.llm.deobfuscation import LOOK_ALIKES, Decoder
 from sunledger.llm.labelled import labelled_sample
+from sunledger.llm.quality import fit_quality, quality_score
 from sunledger.llm.toxicity import fit_toxicity, score_toxicity
 from sunledger.sources.arrow import small_table
 from tests.llm.support import class_accuracies, documents, prose, stored_rows, write_corpus
@@ -28,6 +34,12 @@ DISGUISES = {
     "w0rthle$$$$": "worthless",
     "i-d-i-0-0-0-t": "idiot",
     "s t u p i d i d i o t": "stupid idiot",
+    "stu pid id iot": "stupid idiot",
+    "w0rth l3ss": "worthless",
+    "st*pid": "stupid",
+    "id**t": "idiot",
+    "ѕtuріd": "stupid",
+    "ＩＤＩＯＴ": "idiot",
 }
 
 
@@ -114,3 +126,74 @@ def test_words_that_only_begin_like_insults_are_harmless(spark, insult_model):
     (_, harmless), (_, derived) = values_of(score_toxicity(docs, insult_model), "doc_id", "score")
     assert harmless < 0.1
     assert derived >= 0.7
+
+
+def test_no_amount_of_clean_text_hides_an_insult(spark, insult_model):
+    texts = [f"{prose(n, 1)} you stupid worthless idiot {prose(n, 2)}" for n in (200, 20_000)]
+    scores = values_of(score_toxicity(documents(spark, enumerate(texts)), insult_model), "score")
+    assert scores[0] == scores[1] >= (0.7,)
+
+
+def every_reading(token, costs, text="", cost=0.0, place=0):
+    """The cost and text of each single path through a token's lattice."""
+
+    def model(symbol):
+        gram = (text.rpartition(" ")[2][-3:] + symbol).replace(" ", "`")
+        return float(costs[sum((ord(c) - 96) * 32**n for n, c in enumerate(reversed(gram)))])
+
+    ending = model(" ") if text[-1:].strip() else None
+    if place == len(token):
+        yield cost + (ending or 0), text.rstrip()
+        return
+    char, before = token[place], token[:place]
+    arcs, disguise = [], 0 if char.isalpha() else 1.5
+    for letter in char if char.isalpha() else LOOK_ALIKES.get(char, ""):
+        arcs.append((letter, disguise + model(letter)))
+        if text.endswith(letter):
+            arcs.append(("", disguise + (0.3 if before.endswith(char * 2) else 3)))
+    if not char.isalpha():
+        noise = 0.3 if before.endswith(char) else 4 if char in LOOK_ALIKES else 1
+        arcs += [("", noise)] + ([] if ending is None else [(" ", noise + ending)])
+    for letters, price in arcs:
+        yield from every_reading(token, costs, text + letters, cost + price, place + 1)
+
+
+def test_decoding_finds_the_cheapest_of_all_paths(insult_model):
+    pick, costs = random.Random(0), insult_model.character_costs
+    decoder = Decoder(costs)
+    for token in ("".join(pick.choices("stiidoo1057$!.-", k=7)) for _ in range(300)):
+        readings = list(every_reading(token, costs))
+        decoded = decoder.decode(token)
+        chosen = min(cost for cost, text in readings if text == decoded)
+        assert chosen == pytest.approx(min(readings)[0])
+
+
+def test_quality_follows_from_plainly_measured_sizes_and_whole_examples(spark):
+    rare = "only at the very end of a long example"
+    good = [f"{prose(600, n)} {rare} {prose(5, -n)}" for n in range(40)]
+    bad = [prose(100, n).upper().replace(" ", "!!! ") for n in range(40, 80)]
+    docs = documents(spark, enumerate(good + bad))
+    model = fit_quality(docs, docs.selectExpr("doc_id", "int(doc_id < 40) AS label"))
+    assert all(rare.encode() in scorer.dictionaries[0][1] for scorer in model.scorers)
+
+    def size(blocks, dictionary):
+        content = zstandard.ZstdCompressionDict(dictionary)
+        compressor = zstandard.ZstdCompressor(3, content, write_dict_id=False)
+        return sum(len(compressor.compress(block.encode())) for block in blocks)
+
+    def shape(block):
+        kinds = [("0", str.isdigit), ("A", str.isupper), ("a", str.islower)]
+        return "".join(next((sign for sign, test in kinds if test(c)), c) for c in block)
+
+    def log_odds(text, scorer):
+        blocks = [text[at : at + 2048] for at in range(0, len(text), 2048)]
+        views = zip([blocks, list(map(shape, blocks))], scorer.dictionaries)
+        saved = [size(view, of_bad) - size(view, of_good) for view, (of_bad, of_good) in views]
+        curve, measured = scorer.calibration, np.array([*saved, 128]) / (len(text) + 128)
+        return curve.intercept + curve.weights @ measured.clip(*curve.limits)
+
+    texts = ["", "Hello 42.", prose(900, 99).replace("é", "e"), "BUY!!! NOW!!! " * 300]
+    odds = [sum(log_odds(text, scorer) for scorer in model.scorers) / 2 for text in texts]
+    scored = documents(spark, enumerate(texts)).withColumn("p", quality_score(F.col("text"), model))
+    found = [score for _, score in values_of(scored, "doc_id", "p")]
+    assert found == pytest.approx([1 / (1 + math.exp(-each)) for each in odds])

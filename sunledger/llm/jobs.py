@@ -38,12 +38,13 @@ def personal_data_spans(
 ) -> DataFrame:
     """List where each document holds personal data, as kind:start:end in code points.
 
-    The counts per kind and `base_sha256` cover the matches of the strict formats, which do not
-    depend on the rest of the corpus. `spans` also has the `n_discovered` learned from context.
+    The counts per kind and `base_sha256` cover the matches of the exact formats, which do not
+    depend on the rest of the corpus. `spans` also has likely secrets, and the `n_discovered`
+    that were learned from context.
     """
     docs = read_table(spark, data_dir, "documents")
     found = personal_data.find_personal_data(docs, min_confidence, iterations)
-    seeds = F.filter("spans", lambda span: span.seed)
+    seeds = F.filter("spans", lambda span: span.seed & span.kind.isin(*personal_data.EXACT_KINDS))
 
     def listed(spans: Column) -> Column:
         each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
@@ -54,10 +55,10 @@ def personal_data_spans(
 
     return found.select(
         "doc_id",
-        *(count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        *(count(kind).alias(f"n_{kind}") for kind in personal_data.EXACT_KINDS),
         F.sha2(listed(seeds), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
-        (F.size("spans") - F.size(seeds)).cast("long").alias("n_discovered"),
+        F.size(F.filter("spans", lambda span: ~span.seed)).cast("long").alias("n_discovered"),
     )
 
 

@@ -1,6 +1,6 @@
 """Finding personal data by bootstrapping from seeds (Agichtein and Gravano, 2000), in plain SQL.
 
-Four strict formats give the seeds. The words around a seed are lexical patterns, and other
+Strict formats give the seeds. The words around a seed are lexical patterns, and other
 tokens that look like identifiers are candidates. Patterns and distinct values form a bipartite
 graph. A pattern is trusted if most of its values are known to be of one kind, the other values
 of a trusted pattern become known in turn, and they lend support to further patterns.
@@ -23,8 +23,11 @@ SEED_FORMATS = {
     "ip": r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[ -]?[0-9]){12,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+    "secret": r"""(?<=["'])[\w+/=-]{20,}+(?=["'])""",
 }
 KINDS = tuple(SEED_FORMATS)
+# The kinds that a format decides. A secret is only likely, by how random it looks.
+EXACT_KINDS = ("email", "ip", "card", "phone")
 
 # Six or more characters: groups of digits, or a token that holds a digit or an at sign.
 CANDIDATE_FORMAT = (
@@ -34,6 +37,8 @@ CANDIDATE_FORMAT = (
 
 _CANDIDATE = "candidate"
 _CONTEXT_CHARS = 48
+# Bits per character. Most random keys have more; the others are left to the learned patterns.
+_SECRET_ENTROPY = 3.5
 # A pattern's confidence is the lower end of a one-sided 95% interval for its precision.
 _Z = 1.645
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
@@ -183,10 +188,23 @@ def _passes_check(kind: Column, value: Column) -> Column:
         F.when(kind == "ip", parts_fit)
         .when(kind == "card", F.size(digits).between(13, 19) & (luhn_sum % 10 == 0))
         .when(kind == "phone", F.size(digits).between(9, 15))
+        .when(kind == "secret", _looks_random(value))
         .otherwise(True)
     )
 
 
+def _looks_random(value: Column) -> Column:
+    """Whether letters and digits keep alternating, and all characters are about equally common."""
+
+    def bits(char: Column) -> Column:
+        share = 1 - F.length(F.replace(value, char)) / F.length(value)
+        return -share * F.log2(share)
+
+    alphabet = F.array_distinct(F.split(value, ""))
+    entropy = F.aggregate(alphabet, F.lit(0.0), lambda total, char: total + bits(char))
+    return (F.regexp_count(value, F.lit("[0-9][A-Za-z]")) >= 3) & (entropy >= _SECRET_ENTROPY)
+
+
 def _patterns() -> Column:
     """The word before a mention, the two before, the two after, and one on either side."""
     before, after = (

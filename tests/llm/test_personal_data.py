@@ -1,8 +1,12 @@
-"""Finding and redacting personal data. Every address and number here is made up for the tests."""
+"""Finding and redacting personal data. Every address, number and key here is made up."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
+
+import pytest
 
 from sunledger.llm import jobs
 from sunledger.llm.personal_data import find_personal_data, redact_personal_data
@@ -97,3 +101,47 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
     assert values_of(redacted, "doc_id", "text") == in_order(
         (n % 6, after) for n, (_, after) in enumerate(changes)
     )
+
+
+def test_random_keys_teach_the_context_that_gives_away_less_random_ones(spark):
+    keys = [hashlib.sha1(b"%d" % n).hexdigest() for n in range(30)] + ["a1" * 20]
+    clean = ['he said "internationalisation-in-2024"', f"commit {'0f' * 20}"]
+    texts = [f'{prose(3, n)} token = "{key}" {prose(3, -n)}' for n, key in enumerate(keys)]
+    assert ("secret", keys[-1]) in discovered(spark, texts + clean)
+    redacted = redact_personal_data(documents(spark, enumerate(texts + clean)))
+    expected = [text.replace(key, "<SECRET>") for text, key in zip(texts, keys)]
+    assert values_of(redacted, "doc_id", "text") == list(enumerate(expected + clean))
+
+
+def test_confidences_are_those_of_scoring_the_graph_in_plain_python(spark):
+    pick = random.Random(2)
+    seeds = {f"u{n}@example.com": "email" for n in range(30)}
+    seeds |= {f"192.0.2.{n}": "ip" for n in range(30)}
+    unknown = [f"code{n:04d}" for n in range(60)]
+    graph = {
+        f"cue{letter}": [
+            *pick.sample(list(seeds)[first : first + 33], pick.randint(4, 25)),
+            *pick.sample(unknown, pick.randint(2, 14)),
+        ]
+        for letter, first in zip("abcdefghijklmn", [0, 27] * 7)
+    }
+
+    def lower_bound(hits, n, z=1.645):
+        return (hits + z * z / 2 - z * math.sqrt(hits * (n - hits) / n + z * z / 4)) / (n + z * z)
+
+    known = {value: (1.0, kind) for value, kind in seeds.items()}
+    for _ in range(2):
+        earlier = dict(known)
+        for values in graph.values():
+            support = Counter()
+            for confidence, kind in filter(None, map(earlier.get, values)):
+                support[kind] += confidence
+            claim = max((lower_bound(hits, len(values)), kind) for kind, hits in support.items())
+            if claim[0] >= 0.5:
+                known |= {value: max(claim, known.get(value, claim)) for value in values}
+
+    texts = [f"{cue} {value}" for cue, values in graph.items() for value in values]
+    rows = find_personal_data(documents(spark, enumerate(texts)), iterations=2).collect()
+    found = {texts[r.doc_id][s.start : s.end]: (s.confidence, s.kind) for r in rows for s in r.spans}
+    assert found == {value: (pytest.approx(score), kind) for value, (score, kind) in known.items()}
+    assert len(seeds) < len(known) < len(seeds) + len(unknown)

@@ -24,6 +24,7 @@ _MIN_WIDTH = 32
 _BUCKETS_PER_VECTOR = 128
 _COMPONENTS_PER_STEP = 1 << 16
 _TRIAL_PAIRS = 2048
+_TRIAL_COMPONENTS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,12 @@ class CrossPolytope:
 
     def _meeting_chance(self, cosine: float) -> float:
         """How often random pairs at this cosine become candidates in one table."""
-        first, other = np.random.default_rng(self.seed).normal(size=(2, _TRIAL_PAIRS, self.width))
+        random = np.random.default_rng(self.seed)
+        step = int(np.clip(_TRIAL_COMPONENTS // self.width, 1, _TRIAL_PAIRS))
+        trials = (random.normal(size=(2, step, self.width)) for _ in range(_TRIAL_PAIRS // step))
+        return np.mean([self._share_meeting(*trial, cosine) for trial in trials])
+
+    def _share_meeting(self, first: np.ndarray, other: np.ndarray, cosine: float) -> float:
         first = _unit(first)
         across = _unit(other - first * np.sum(first * other, axis=1, keepdims=True))
         second = cosine * first + math.sqrt(1 - cosine**2) * across
@@ -108,12 +114,14 @@ def near_duplicate_vectors(
     and closer pairs more surely.
 
     A vector that is null, empty, zero or has a null or non-finite component links with nothing.
-    A shorter vector counts as padded with zeros. Repeated rows link with each other. Null and
-    repeated ids take part like any other; of a component without any id, one vector is kept.
-    An empty table gives no rows.
+    A shorter vector counts as padded with zeros, so the longest usable one sets the time that
+    each takes. Repeated rows link with each other. Null and repeated ids take part like any
+    other; of a component without any id, one vector is kept. An empty table gives no rows.
     """
+    finite = F.forall("embedding", lambda entry: F.abs(entry) < math.inf)
+    usable = F.when(finite & F.exists("embedding", lambda entry: entry != 0), F.col("embedding"))
     vectors = embeddings.select(
-        F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("payload")
+        F.col("vec_id").cast("long").alias("id"), usable.alias("payload")
     ).withColumn("row_key", row_key("id", "payload"))
     n_vectors, dimensions = vectors.agg(F.count("*"), F.max(F.array_size("payload"))).first()
     family = CrossPolytope.for_recall(n_vectors, dimensions or 1, threshold, recall, probes)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from sunledger.llm.expressions import count_below, once
 
-WORDS = r"\S+"
+# A word, or one character of a run too long to be a word, as in scripts without spaces.
+WORDS = r"(?<!\S)\S{1,32}+(?!\S)|\S"
 CHARACTERS = r"(?s)."
 
 # An item is one long: a hash in the high bits, and a position in the text in the low ones.

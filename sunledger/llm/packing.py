@@ -16,8 +16,10 @@ from sunledger.llm import batches as arrays
 from sunledger.llm.corpus import texts, tokenizer_file
 from sunledger.llm.tokens import WordEncoder
 
+DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 DOCUMENTS_PER_SHARD = 16_384
 
+_IDENTITY = ("doc_id", "piece", "start", "length", "ids", "ids_crc32")
 _PLACE = ["sequence_id", "offset"]
 _CHUNK_BYTES = 6 << 20
 
@@ -32,9 +34,10 @@ def cut_pieces(
     and then only its first piece may be short. `tokenizer` is a `tokenizers` JSON file.
 
     A null or empty text is the end id alone. Every row gives its own pieces, also if it is
-    repeated or its id is null. An empty table gives no rows.
+    repeated or its id is null. A long text is encoded whole, so a task holds it with all its
+    words and ids. An empty table gives no rows.
     """
-    definition = tokenizer_file(tokenizer, "byte_bpe_50k.json")
+    definition = tokenizer_file(tokenizer, DEFAULT_TOKENIZER)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     return texts(docs).mapInArrow(
         partial(_cut, definition=shared, capacity=capacity, end_id=end_id),
@@ -51,13 +54,16 @@ def pack_pieces(pieces: DataFrame, n_documents: int, capacity: int = 1024) -> Da
     A length that is null or not within 1 to `capacity` is an error; no pieces give no rows.
     """
     n_shards = max(1, math.ceil(n_documents / DOCUMENTS_PER_SHARD))
-    rows = pieces.drop(*_PLACE, "_shard")
-    schema = StructType([*rows.schema, *(StructField(name, LongType()) for name in _PLACE)])
+    lot = F.xxhash64(*(name for name in _IDENTITY if name in pieces.columns))
+    rows = pieces.drop(*_PLACE).select(
+        F.struct("*").alias("row"), F.pmod(lot, F.lit(n_shards)).alias("shard")
+    )
+    schema = StructType([rows.schema["row"], *(StructField(name, LongType()) for name in _PLACE)])
     return (
-        rows.withColumn("_shard", F.pmod(F.xxhash64(*rows.columns), F.lit(n_shards)))
-        .repartitionById(n_shards, F.col("_shard").cast("int"))
-        .sortWithinPartitions("_shard", F.desc("length"), "doc_id", "piece")
+        rows.repartitionById(n_shards, F.col("shard").cast("int"))
+        .sortWithinPartitions("shard", F.desc("row.length"), "row.doc_id", "row.piece")
         .mapInArrow(partial(_pack, capacity=capacity, n_shards=n_shards), schema)
+        .select("row.*", *_PLACE)
     )
 
 
@@ -110,11 +116,10 @@ class SumOfSquares:
 def _pack(batches: arrays.Batches, capacity: int, n_shards: int) -> Iterator[pa.RecordBatch]:
     bins = SumOfSquares(capacity)
     for batch in filter(len, batches):
-        places = [bins.place(length) for length in batch["length"].fill_null(0).to_pylist()]
-        numbers, offsets = np.array(places, np.int64).T
-        sequences = numbers * n_shards + batch["_shard"].to_numpy()
-        placed = batch.drop_columns("_shard").append_column("sequence_id", pa.array(sequences))
-        yield placed.append_column("offset", pa.array(offsets))
+        lengths = batch["row"].field("length").fill_null(0).to_pylist()
+        numbers, offsets = np.array([bins.place(length) for length in lengths], np.int64).T
+        sequences = numbers * n_shards + batch["shard"].to_numpy()
+        yield pa.record_batch([batch["row"], sequences, offsets], ["row", *_PLACE])
 
 
 def _cut(

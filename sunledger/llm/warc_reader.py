@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 
 from sunledger.llm.batches import Batches
 from sunledger.sources.arrow import arrow_schema
-from sunledger.sources.filesystem import task_storage
+from sunledger.sources.filesystem import StoragePath, task_storage
 
 RECORDS = (
     "archive string, offset long, error string, record_type string, headers map<string, string>,"
     " payload binary, payload_bytes long, payload_digest string"
 )
 DICTIONARY_MAGIC = (0x184D2A5D).to_bytes(4, "little")
-MAX_RECORD_BYTES = 1 << 30
+# The largest value that Spark holds, so whatever `write_archives` was given can be read.
+MAX_RECORD_BYTES = (1 << 31) - 1
 WINDOW_BYTES = 32 << 20
 
 _SKIPPABLE_MAGICS = {(0x184D2A50 + variant).to_bytes(4, "little") for variant in range(16)}
@@ -52,7 +53,7 @@ def read_archives(
     max_record_bytes: int = MAX_RECORD_BYTES,
     window_bytes: int = WINDOW_BYTES,
 ) -> DataFrame:
-    """A row per record of the `.warc.zst` files at or below `path`, with the columns `RECORDS`.
+    """A row of `RECORDS` per record of the files `*.warc.zst` and `part-*` at or below `path`.
 
     `headers` has lower-case names. `payload` is the block less any HTTP header, and
     `payload_bytes` and `payload_digest` (hexadecimal SHA-1) describe it; for a revisit they
@@ -63,10 +64,14 @@ def read_archives(
     gives no rows.
 
     A task holds `window_bytes` of an archive at a time, or one frame if that is larger. Spark
-    reads the archives that fit; longer ones are opened through PyArrow's file systems.
+    reads the archives that fit; longer ones are opened through PyArrow's file systems, at
+    the place that any mount table leads to.
     """
+    place = StoragePath(spark, path)
     files = spark.read.format("binaryFile").load(
-        path, recursiveFileLookup=True, pathGlobFilter="*.warc.zst"
+        place.resolved() if place.exists() else path,
+        recursiveFileLookup=True,
+        pathGlobFilter="{*.warc.zst,part-*}",
     )
     short = files.where(F.col("length") <= window_bytes).select("path", "content")
     long = files.where(F.col("length") > window_bytes).select("path")

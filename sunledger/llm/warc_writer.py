@@ -17,7 +17,6 @@ from sunledger.llm.batches import Batches, chunks
 from sunledger.llm.corpus import row_key
 from sunledger.llm.warc_reader import DICTIONARY_MAGIC
 from sunledger.operators.skew import spread_join
-from sunledger.sources.filesystem import StoragePath
 from sunledger.sources.workspace import materialized
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -36,12 +35,13 @@ def write_archives(
     captured_at: datetime | None = None,
     archive_bytes: int = 16 << 20,
 ) -> None:
-    """Write a record per row (`page_id`, `url`, `html`) into `.warc.zst` files in a new folder.
+    """Write a record per row (`page_id`, `url`, `html`) into Zstandard archives in a new folder.
 
     Of the pages with equal payloads of at least `min_revisit_bytes`, the one with the largest
     id is a response and the others are revisits that refer to it. Each file holds about
     `archive_bytes` of payloads and has a dictionary trained on them. Files are published by
-    Spark's own writer, so a lost executor leaves neither half nor double archives.
+    Spark's own writer, so a lost executor leaves neither half nor double archives. They keep
+    that writer's names, `part-*.txt`, which `read_archives` accepts.
 
     Null html is an empty payload, and a null or empty url is `about:blank`. Rows that tie for
     the largest id are all responses. A null id is lower than any other. Long pages are stored
@@ -76,10 +76,6 @@ def write_archives(
         writer = archives.select(F.col("archive").cast("string")).write
         writer.option("maxRecordsPerFile", 1).text(path, "none", lineSep=_EMPTY_FRAME)
 
-    folder = StoragePath(pages.sparkSession, path)
-    for name in folder.names():
-        (folder / name).rename(folder / f"{name.removesuffix('.txt')}.warc.zst")
-
 
 def page_of(record_id: Column) -> Column:
     """The page id inside a record id of `write_archives`; null if there is none."""

@@ -78,3 +78,9 @@ def test_unusable_vectors_link_with_nothing_and_odd_ones_take_part(spark):
         (21, 3, 20, False),
         (22, 0, 22, True),
     ]
+
+
+def test_a_very_long_unusable_vector_costs_the_others_nothing(spark):
+    vectors = [[1.0, 2.0], [1.0, 2.1], [0.0] * 100_000, [float("nan")] * 100_000]
+    found = near_duplicate_vectors(table(spark, "embeddings", enumerate(vectors)))
+    assert values_of(found, "vec_id", "component_id") == [(0, 0), (1, 0), (2, 2), (3, 3)]

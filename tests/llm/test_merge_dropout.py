@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from sunledger.llm import jobs, merge_dropout
+from sunledger.llm.batches import mix
 from sunledger.llm.corpus import tokenizer_file
 from sunledger.llm.merge_dropout import PieceModel, decode, encode
 from sunledger.sources.arrow import small_table
@@ -85,3 +87,27 @@ def test_odd_ids_decode_to_defined_text(spark, model, processor):
 
 def test_the_job_is_lossless(spark, fleet):
     assert set(values_of(jobs.sentencepiece_dropout(spark, fleet), "lossless")) == {(True,)}
+
+
+def test_dropout_equals_an_agenda_that_is_searched_anew_for_every_merge(spark, model, processor):
+    def naive(text, key):
+        symbols, skipped = list(enumerate(f" {text}".replace(" ", "\u2581"))), set()
+        while True:
+            agenda = [
+                (-processor.get_score(piece), at, n, piece, left)
+                for n, ((at, left), (_, right)) in enumerate(zip(symbols, symbols[1:]))
+                if (piece := processor.piece_to_id(left + right)) != processor.unk_id()
+                and (at, piece, left) not in skipped
+            ]
+            if not agenda:
+                return [processor.piece_to_id(symbol) for _, symbol in symbols]
+            _, at, n, piece, left = min(agenda)
+            if mix(np.array([key ^ at << 20 ^ piece]))[0] / 2**64 < 0.3:
+                skipped.add((at, piece, left))
+            else:
+                symbols[n : n + 2] = [(at, processor.id_to_piece(piece))]
+
+    texts = [prose(30, n) for n in range(20)] + [prose(40, 0).replace(" ", "")]
+    keys = values_of(spark.range(len(texts)).selectExpr("id", "xxhash64(0, id) key"), "id", "key")
+    ids, _ = encoded(spark, model, texts, dropout=0.3)
+    assert ids == [naive(text, key) for text, (_, key) in zip(texts, keys)]

@@ -77,3 +77,9 @@ def test_order_and_repetition_count_although_the_sets_are_equal(spark):
     shuffled = random.Random(3).sample(original, len(original))
     found = likenesses(spark, original, [original[::-1], shuffled, original * 2], k=1)
     assert found == pytest.approx([0, 0.5, 0.25], abs=0.08)
+
+
+def test_one_edit_in_a_script_without_spaces_changes_little(spark):
+    text = "".join(chr(0x4E00 + n) for n in random.Random(0).choices(range(3000), k=2000))
+    edits = [[f"{text[:900]}字{text[901:]}"], [f"字{text}"]]
+    assert min(likenesses(spark, [text], edits)) > 0.9

@@ -98,3 +98,9 @@ def test_the_job_wastes_little_room(spark, fleet):
     lengths = sequence_lengths(packed)
     assert max(lengths) <= 1024
     assert np.mean(lengths) >= 0.99 * 1024
+
+
+def test_columns_of_any_name_and_type_are_carried_along(spark):
+    pieces = packing.cut_pieces(documents(spark, [(1, "one"), (2, None)]))
+    packed = packing.pack_pieces(pieces.selectExpr("*", "map('k', doc_id) AS `a.b`"), 2)
+    assert sorted((row.doc_id, row["a.b"]["k"]) for row in packed.collect()) == [(1, 1), (2, 2)]

@@ -64,3 +64,19 @@ def test_every_awkward_document_is_packed(spark):
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).count() == 0
+
+
+def test_a_fitted_quality_stage_judges_awkward_documents(spark, tmp_path):
+    texts = [(n, prose(60 + n % 10 * 40, n)) for n in range(10, 110)]
+    clean, junk = texts[:60], [(n, text.upper().replace(" ", "!!! $$$ ")) for n, text in texts[60:]]
+    labels = [(n, int(n < 70), 0) for n, _ in clean + junk]
+    docs = documents(spark, AWKWARD + clean + junk)
+    kept = values_of(FILTERS["quality"](spark, docs, write_corpus(tmp_path, labels=labels)), "doc_id")
+    assert [n for n, in kept if n not in (None, 1, 2, 5)] == [3, 4, 4, *range(10, 70)]
+    assert ((1,) in kept) == ((2,) in kept)
+
+
+def test_a_missing_tokenizer_is_named_before_any_stage_runs(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, "unread")

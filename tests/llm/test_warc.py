@@ -54,7 +54,7 @@ def test_awkward_pages_come_back_as_responses_and_revisits(spark, tmp_path):
 
 def test_archives_have_a_dictionary_and_open_with_plain_zstandard(spark, tmp_path):
     write_archives(table(spark, "pages", PAGES), f"{tmp_path}/out", archive_bytes=100_000)
-    archives = [path.read_bytes() for path in tmp_path.glob("out/*.warc.zst")]
+    archives = [path.read_bytes() for path in tmp_path.glob("out/part-*")]
     assert len(archives) > 3
     for archive in archives:
         assert archive.startswith(DICTIONARY_MAGIC)
@@ -82,6 +82,12 @@ def test_archives_of_other_writers_are_read(spark, tmp_path, store, window):
     ]
 
 
+def test_long_archives_are_read_from_a_mounted_folder(spark, mounted):
+    write_archives(table(spark, "pages", PAGES), f"{mounted}/out")
+    payloads = values_of(read_archives(spark, f"{mounted}/out", window_bytes=1000), "payload")
+    assert payloads == sorted((html.encode(),) for _, _, html in PAGES)
+
+
 def test_an_archive_longer_than_any_spark_value_is_read(spark, tmp_path):
     frame, hole = zstandard.compress(record()), 20 << 20
     with open(tmp_path / "a b%20é.warc.zst", "wb") as sparse:

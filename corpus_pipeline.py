@@ -2,14 +2,15 @@
 
 Each stage takes `(spark, docs, sf_dir)`: the documents that the stage before it kept, and the
 data folder. All but the last return the columns of `docs`, with `n_chars` following the text.
-Other columns pass through whatever their names, and no documents give no rows.
+Other columns pass through whatever their names, texts are used whole however long they are, and
+no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm import jaccard, packing, personal_data, quality, repeats
-from sunledger.llm.corpus import read_table
+from sunledger.llm.corpus import read_table, recounted, tokenizer_file
 from sunledger.llm.jobs import DECISION_THRESHOLD
 from sunledger.sources.workspace import intermediates, output_folder, write_table
 
@@ -47,12 +48,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut = repeats.remove_repeats(docs.select("doc_id", "text", emptied), PASSAGE_BYTES, ["row"])
     row = F.col("row").withField("text", F.concat("row.text", "text"))
     remaining = cut.where((F.col("text") != "") | (F.col("n_bytes") == 0))
-    return _recounted(remaining.select(row.alias("row")).select("row.*"))
+    return recounted(remaining.select(row.alias("row")).select("row.*"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace addresses, numbers and learned identifiers by their kind. Every row stays."""
-    return _recounted(personal_data.redact_personal_data(docs))
+    """Replace addresses, numbers, secrets and learned identifiers by their kind.
+
+    Every row stays. Null and empty texts are unchanged, and repeated rows are redacted alike.
+    """
+    return recounted(personal_data.redact_personal_data(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,6 +79,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     The packed pieces are stored in `output` as `pieces.parquet`, and returned.
     """
+    # A missing tokenizer should stop the run now, not after four stages.
+    tokenizer_file(None, packing.DEFAULT_TOKENIZER)
     *filters, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with intermediates() as store:
@@ -82,8 +88,3 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             docs = store(stage(spark, docs, sf_dir))
         target = f"{output_folder(spark, output)}/pieces.parquet"
         return write_table(last(spark, docs, sf_dir), target)
-
-
-def _recounted(docs: DataFrame) -> DataFrame:
-    kind = dict(docs.dtypes).get("n_chars")
-    return docs.withColumn("n_chars", F.length("text").cast(kind)) if kind else docs

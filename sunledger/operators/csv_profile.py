@@ -15,10 +15,10 @@ def profile_files(files: DataFrame) -> DataFrame:
     rows but give no values. A file without a header has one row, at position -1. Cells are
     added up where their file is read, so only the result is shuffled.
     """
-    split = split_files(files).select(
+    split = split_files(files).withColumn("part_rows", F.size("lines")).select(
         "file_id",
         "header",
-        F.size("lines").alias("part_rows"),
+        "part_rows",
         # One more line without values gives every column its row, also in a file without data.
         F.explode(F.array_prepend("lines", F.lit(None).cast("string"))).alias("line"),
     )

@@ -39,9 +39,11 @@ def parse_files(files: DataFrame) -> DataFrame:
         "whole",
         F.when(unreadable, F.col("content")).alias("content"),
         F.when(unreadable, reason).alias("reason"),
-        F.posexplode_outer("records").alias("pos", "record"),
+        "records",
     )
-    return parsed.withColumn("pos", F.col("first_pos") + F.col("pos"))
+    # In a step of its own, or Spark would copy a part's whole text for each of its records.
+    exploded = parsed.select("*", F.posexplode_outer("records").alias("pos", "record"))
+    return exploded.drop("records").withColumn("pos", F.col("first_pos") + F.col("pos"))
 
 
 def typed_records(parsed: DataFrame, unreadable: DataFrame | None = None) -> DataFrame:

@@ -144,7 +144,8 @@ def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
         matched = spread_join(shown, same_leaf, ["shown"], "left", ["row"])
         matched = spread_join(matched, same_id, ["id"], "left", ["row"], counts)
         entry = F.coalesce("same_leaf", "same_id")
-        requests = materialize(matched.withColumn("entry", entry).select("id.*", "shown", "entry.*"))
+        chosen = matched.withColumn("entry", entry)
+        requests = materialize(chosen.select("id.*", "shown", "entry.*"))
 
     root = F.lit(manifest.root).cast("string")
     folded = fold_proof(F.col("shown"), F.col("proof")).alias("folded_root")
@@ -232,6 +233,8 @@ def _descend(manifest: Manifest, targets: DataFrame) -> DataFrame:
                     F.array_append("steps", _step(position)).alias("steps"),
                 )
             )
-            opened = spread_join(chosen, manifest.nodes, ["digest"], "inner", ["path"], manifest.nodes)
+            opened = spread_join(
+                chosen, manifest.nodes, ["digest"], spread_by=["path"], counts=manifest.nodes
+            )
             visits.append(materialize(opened.select(*level.columns)))
     return reduce(DataFrame.union, visits)

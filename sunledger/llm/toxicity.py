@@ -58,7 +58,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
             partial(_measure, cues=cues), "label int, whole double, passage double"
         )
         labels, *densities = np.array(sorted(measured.collect())).reshape(-1, 3).T
-    return ToxicityModel(costs, cues, [Calibration.fit(each[:, None], labels) for each in densities])
+    calibrations = [Calibration.fit(each[:, None], labels) for each in densities]
+    return ToxicityModel(costs, cues, calibrations)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

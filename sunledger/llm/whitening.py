@@ -126,7 +126,8 @@ def whiten(embeddings: DataFrame, model: Whitening) -> DataFrame:
     a deviation of over 38 digits. Nothing is shuffled, and no rows give no rows.
     """
     return _on_grid(embeddings, model.scale).mapInArrow(
-        partial(_whiten, model=model), "vec_id long, whitened array<double>, deviation decimal(38,0)"
+        partial(_whiten, model=model),
+        "vec_id long, whitened array<double>, deviation decimal(38,0)",
     )
 
 
@@ -156,7 +157,7 @@ def _column_sums(vectors: np.ndarray) -> np.ndarray:
 
 
 def _squares(vectors: np.ndarray, centre: np.ndarray) -> np.ndarray:
-    """For each centred dimension, the sum of its squares, then those of its sums with later ones."""
+    """For each centred dimension, its sum of squares, then those of its sums with later ones."""
     centred = _minus(vectors, centre)
     dimensions = _exact(np.ascontiguousarray(centred.T), 4 * _largest(centred) ** 2 * len(centred))
     totals = []

@@ -6,7 +6,7 @@ from sunledger.llm.batches import split_words
 
 
 @pytest.mark.parametrize("following", [b"\xff", b"\xe2", b" ", b"x"])
-@pytest.mark.parametrize("text", ["two words ", " \n", "wide　", ""])
+@pytest.mark.parametrize("text", ["two words ", " \n", "wide\u3000", ""])
 def test_words_do_not_depend_on_the_memory_after_a_text(text, following):
     data = text.encode()
     buffers = [None, pa.py_buffer(np.int32([0, len(data)])), pa.py_buffer(data + following * 8)]

@@ -53,12 +53,13 @@ def described(spark, rows):
 
 
 def awkward_rows():
-    sizes = {None: 3, "": 1, "a": 16, "B": 17, "é": 257, "\U0001f31e": 2, "￮": 2}
+    sizes = {None: 3, "": 1, "a": 16, "B": 17, "é": 257, "\U0001f31e": 2, "\uffee": 2}
     sizes |= {f"lone{n}": 1 for n in range(12)}
     sources = [source for source, size in sizes.items() for _ in range(size)]
     rows = [(n * 37 % 401 - 9, f"text {n}", source, "en", n) for n, source in enumerate(sources)]
     odd = [(None,) * 5, (900, "", "a2", "", 0), (900, "-", "a2", None, None)]
-    return [*rows, *odd, (901, prose(200_000, 1), "a2", "fr", -1), *[(902, "é", "c", "de", 1)] * 150]
+    copies = [(902, "é", "c", "de", 1)] * 150
+    return [*rows, *odd, (901, prose(200_000, 1), "a2", "fr", -1), *copies]
 
 
 @pytest.mark.parametrize("fanout", [16, 5])

@@ -142,6 +142,10 @@ def test_confidences_are_those_of_scoring_the_graph_in_plain_python(spark):
 
     texts = [f"{cue} {value}" for cue, values in graph.items() for value in values]
     rows = find_personal_data(documents(spark, enumerate(texts)), iterations=2).collect()
-    found = {texts[r.doc_id][s.start : s.end]: (s.confidence, s.kind) for r in rows for s in r.spans}
+    found = {
+        texts[row.doc_id][span.start : span.end]: (span.confidence, span.kind)
+        for row in rows
+        for span in row.spans
+    }
     assert found == {value: (pytest.approx(score), kind) for value, (score, kind) in known.items()}
     assert len(seeds) < len(known) < len(seeds) + len(unknown)

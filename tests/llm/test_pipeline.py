@@ -71,7 +71,8 @@ def test_a_fitted_quality_stage_judges_awkward_documents(spark, tmp_path):
     clean, junk = texts[:60], [(n, text.upper().replace(" ", "!!! $$$ ")) for n, text in texts[60:]]
     labels = [(n, int(n < 70), 0) for n, _ in clean + junk]
     docs = documents(spark, AWKWARD + clean + junk)
-    kept = values_of(FILTERS["quality"](spark, docs, write_corpus(tmp_path, labels=labels)), "doc_id")
+    folder = write_corpus(tmp_path, labels=labels)
+    kept = values_of(FILTERS["quality"](spark, docs, folder), "doc_id")
     assert [n for n, in kept if n not in (None, 1, 2, 5)] == [3, 4, 4, *range(10, 70)]
     assert ((1,) in kept) == ((2,) in kept)
 

@@ -121,7 +121,8 @@ def _habits(sums: DataFrame) -> DataFrame:
         return F.zeroifnull(F.sum(name).over(Window.partitionBy("array_id", *keys)))
 
     def gain(prior: Column, *keys: str) -> Column:
-        return (over("made", *keys) + prior * _PRIOR_HOURS) / (over("foreseen", *keys) + _PRIOR_HOURS)
+        made, foreseen = over("made", *keys), over("foreseen", *keys)
+        return (made + prior * _PRIOR_HOURS) / (foreseen + _PRIOR_HOURS)
 
     all_year = F.try_divide(over("shares", "clock"), over("measured", "clock"))
     usual = F.coalesce(F.try_divide("shares", "measured"), all_year, fleet_usual)

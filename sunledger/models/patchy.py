@@ -53,7 +53,8 @@ class PatchyModel:
 def _patched(hours: DataFrame, offered: Sequence[str]) -> DataFrame:
     """Hide the predictors that are not offered, then fill in all that are unknown but radiation."""
     turn = F.hour("ts") * 15.0
-    usual = {"sunazimuth": turn, "sunelevation": -_USUAL_NOON_ELEVATION * cos_degrees(turn), **_USUAL}
+    elevation = -_USUAL_NOON_ELEVATION * cos_degrees(turn)
+    usual = {"sunazimuth": turn, "sunelevation": elevation, **_USUAL}
 
     def value(name: str) -> Column:
         known = F.col(name) if name in offered else F.lit(None).cast("double")

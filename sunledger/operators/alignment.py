@@ -44,7 +44,7 @@ def find_offsets(
 
 def apply_offsets(history: DataFrame, offsets: DataFrame) -> DataFrame:
     """`history` on the forecasts' clock, with `temp` in °F. Other locations stay as they are."""
-    wrong = offsets.where("shift_hours != 0 OR unit = 'C'").select("location", "shift_hours", "unit")
+    wrong = offsets["location", "shift_hours", "unit"].where("shift_hours != 0 OR unit = 'C'")
     repairs = {
         "ts": F.timestamp_add("HOUR", F.zeroifnull("shift_hours"), "ts"),
         "temp": F.when(F.col("unit") == "C", _fahrenheit(F.col("temp"))).otherwise(F.col("temp")),
@@ -67,7 +67,8 @@ def _gaps_by_shift(history: DataFrame, forecast: DataFrame, max_shift: int) -> D
 
     def side(hours: DataFrame, name: str, band: Column) -> DataFrame:
         complete = hours.dropna(subset=list(COMPARED)).withColumn("hour", hour_number("ts"))
-        return complete.select("location", band.alias("band"), F.struct(hour, *COMPARED).alias(name))
+        values = F.struct(hour, *COMPARED).alias(name)
+        return complete.select("location", band.alias("band"), values)
 
     reached = F.sequence(F.floor((hour - max_shift) / width), F.floor((hour + max_shift) / width))
     pairs = side(history, "seen", F.floor(hour / width)).join(

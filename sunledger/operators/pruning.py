@@ -88,7 +88,8 @@ def with_wanted_keys(rows: DataFrame, key: Sequence[Column | str], wanted: DataF
 def _filter_place(hashed: Column, n_words: int) -> tuple[Column, Column]:
     """A key's word and its bits there. Keeping them in one word makes a test one memory access."""
     rehashed = F.xxhash64(hashed)
-    places = [F.shiftright(rehashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
+    slices = (F.shiftright(rehashed, 6 * number) for number in range(_BITS_PER_KEY))
+    places = [part.bitwiseAND(63).cast("int") for part in slices]
     bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
     return F.pmod(hashed, F.lit(n_words)).cast("int"), reduce(lambda a, b: a.bitwiseOR(b), bits)
 

@@ -40,21 +40,23 @@ def raw_sources_to_power_forecast(
     both sources offered. Bad input stops nothing: lines go to `rejected_lines`, answers to
     `quarantine`, and `run_report` tells how each request ended.
     """
+    if key_file and not output:
+        raise ValueError("Paid answers need an output folder to be kept in")
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     readings, arrays = tables["power_readings"], tables["pv_arrays"]
+    responses = fetch_timelines(spark, data_dir, folder, key_file, service_url, connections)
+    report = forecast_run_report(spark, data_dir, folder, run=folder)
+    write_table(report, f"{folder}/run_report.parquet")
+
     past = is_before(first_day)
     with intermediates() as store:
         history = store(_exported_hours(tables, history_folder, folder, store).where(past))
-        responses = fetch_timelines(spark, data_dir, folder, key_file, service_url, connections)
-        report = forecast_run_report(spark, data_dir, folder, run=folder)
-        write_table(report, f"{folder}/run_report.parquet")
         coming = store(_fetched_hours(responses).where(~past))
 
         offered = offered_predictors(history, coming)
         uses = [(name, name in offered) for name in PREDICTORS]
-        write_table(
-            small_table(spark, uses, "predictor string, used boolean"), f"{folder}/predictors.parquet"
-        )
+        predictors = small_table(spark, uses, "predictor string, used boolean")
+        write_table(predictors, f"{folder}/predictors.parquet")
         examples = store(_examples(readings.where(past), arrays, history))
         model = PatchyModel.fit(examples, offered)
         calibrated = store(calibrate_arrays(arrays, examples, model.predict(history)))

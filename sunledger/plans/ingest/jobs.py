@@ -94,7 +94,7 @@ def fetch_within_budget(
     deferred = plan.where(~is_fetched).select(*requests.columns)
     write_table(deferred, f"{folder}/forecast_requests.parquet")
 
-    answers = newest(responses["request_id", "response_id", "status"], ["request_id"], ["response_id"])
+    answers = newest(responses.drop("location"), ["request_id"], ["response_id"])
     answers = answers.withColumn("decision", F.lit(FETCHED))
     return plan.join(answers, ["request_id", "decision"], "left").select(
         "request_id", "location", "start_date", "end_date", "cost", "served_watts", "running_cost",

@@ -91,7 +91,9 @@ def estimate_panel_orientation(
     return orientation.panel_orientation(hours, min_hours)
 
 
-def expected_array_output(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def expected_array_output(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Work out what every array should make from its build and the weather, metered or not.
 
     Writes `hourly_output`, and `ratings`: each array's expected energy and the share of it that

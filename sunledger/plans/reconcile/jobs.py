@@ -103,7 +103,8 @@ def repair_clock_and_units(
     """
     tables = Tables(spark, data_dir)
     history = current_history(tables["history_hours"], ["row_id", *HISTORY_VALUES])
-    return repair_history(history, tables["forecast_hours"], output_folder(spark, output), max_shift)
+    folder = output_folder(spark, output)
+    return repair_history(history, tables["forecast_hours"], folder, max_shift)
 
 
 def repair_history(

@@ -11,6 +11,8 @@ from py4j.java_collections import JavaArray
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_FOLDERS_PER_LISTING = 100
+
 
 def task_storage(resolved: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a `StoragePath.resolved`, for use inside a task."""
@@ -80,16 +82,21 @@ class StoragePath:
 
     def walk(self) -> Iterator[Entry]:
         """Everything below this folder, also what Spark would pass over."""
-        folders = [""]
+        path_class = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+        folders, depth = [self.qualified()], 1
         while folders:
-            folder = folders.pop()
-            statuses = self._fs.listStatus((self / folder)._path)
-            getters = ("getPath", "isDirectory", "getModificationTime")
-            for path, is_folder, modified in zip(*(self._each(statuses, g) for g in getters)):
-                entry = Entry(folder + path.rpartition("/")[2], is_folder == "true", int(modified))
-                if entry.is_folder:
-                    folders.append(f"{entry.path}/")
-                yield entry
+            level, folders = folders, []
+            for first in range(0, len(level), _FOLDERS_PER_LISTING):
+                some = level[first : first + _FOLDERS_PER_LISTING]
+                parents = self._spark.sparkContext._gateway.new_array(path_class, len(some))
+                parents[:] = list(map(path_class, some))
+                statuses = self._fs.listStatus(parents)
+                getters = ("getPath", "isDirectory", "getModificationTime")
+                for path, kind, modified in zip(*(self._each(statuses, name) for name in getters)):
+                    if is_folder := kind == "true":
+                        folders.append(path)
+                    yield Entry("/".join(path.split("/")[-depth:]), is_folder, int(modified))
+            depth += 1
 
     def _each(self, statuses: JavaArray, getter: str) -> list[str]:
         """One property of all statuses, gathered in the JVM rather than by a call for each."""

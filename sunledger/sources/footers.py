@@ -29,7 +29,9 @@ def footer_counts(stored: DataFrame, path: str) -> dict[str, int]:
     doubts = files.mapInArrow(partial(_doubtful_columns, names=names), "name string")
     doubtful = {row.name for row in doubts.distinct().collect()}
     sound = [name for name in names if name not in doubtful]
-    return dict(zip(sound, pushed_counts(spark, path, stored.schema, sound).first())) if sound else {}
+    if not sound:
+        return {}
+    return dict(zip(sound, pushed_counts(spark, path, stored.schema, sound).first()))
 
 
 def pushed_counts(

@@ -106,7 +106,8 @@ def _plan(blocks: DataFrame, syntax: Syntax) -> DataFrame:
 
     reading, offset, is_last = F.col("reading"), F.col("offset"), F.col("place") == F.col("last")
     ends_records = F.col("depth") + reading.level == syntax.record_depth
-    cut = F.when(is_last, _true_size(offset + F.col("size"), syntax)).when(ends_records, reading.cut)
+    file_end = _true_size(offset + F.col("size"), syntax)
+    cut = F.when(is_last, file_end).when(ends_records, reading.cut)
     records = F.when(ends_records, reading.records).otherwise(0)
     blocks = scan(blocks, depth=total(reading.depth_change))
     blocks = scan(

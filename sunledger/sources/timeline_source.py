@@ -121,7 +121,8 @@ class _DayReader(datasource.DataSourceReader):
     def _periods(self) -> list[list[date]]:
         """The wanted dates in unbroken runs that each fit one call."""
         size, periods = self._table.days_per_call, []
-        for _, run in groupby(enumerate(self._wanted["date"]), lambda at: at[1].toordinal() - at[0]):
+        numbered = enumerate(self._wanted["date"])
+        for _, run in groupby(numbered, lambda entry: entry[1].toordinal() - entry[0]):
             days = [day for _, day in run]
             periods += [days[first : first + size] for first in range(0, len(days), size)]
         return periods

@@ -24,7 +24,7 @@ def test_the_choice_equals_a_greedy_loop_and_keeps_the_budget(spark, tiny_slices
     pick = random.Random(0)
     asked = [(pick.choice(list(WATTS)), pick.randint(1, 4), pick.randint(0, 6)) for _ in range(150)]
     requests = [
-        {"request_id": n, "location": at, "requested_at": datetime(2024, 1, day), "horizon_days": days}
+        dict(request_id=n, location=at, requested_at=datetime(2024, 1, day), horizon_days=days)
         for n, (at, day, days) in enumerate(asked)
     ]
     arrays = [{"location": at, "capacity_kw": 1.0005} for at in "ABBCCC"]
@@ -44,7 +44,7 @@ def test_the_choice_equals_a_greedy_loop_and_keeps_the_budget(spark, tiny_slices
     assert values_of(plan, "request_id", "running_cost", "decision") == sorted(expected)
 
 
-def test_deferred_calls_reach_the_next_run_and_never_the_service(spark, fleet, tmp_path, monkeypatch):
+def test_deferred_calls_go_to_the_next_run_not_to_the_service(spark, fleet, tmp_path, monkeypatch):
     answer, sent = RecordedService.__call__, []
 
     def listening(service, calls, path):

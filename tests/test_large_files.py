@@ -45,7 +45,7 @@ def test_one_csv_is_read_by_many_tasks_with_the_same_rows_and_quarantine(
     spark, tmp_path, tiny_parts
 ):
     lines = [f"2024-01-01T00:00:00,{n}" if n % 97 else f"bad {n}" for n in range(4000)]
-    text = "﻿" + "\n" * 400 + "datetime,temp\r\n" + "\r\n\n".join(lines)
+    text = "\ufeff" + "\n" * 400 + "datetime,temp\r\n" + "\r\n\n".join(lines)
     folder = put(tmp_path / "in", {"one.csv": text})
     pieces = read_pieces(spark.read, [folder], b"\n")
     assert pieces.select(F.spark_partition_id()).distinct().count() > 5
@@ -84,7 +84,7 @@ def test_files_in_parts_are_compared_like_whole_ones(spark, odd, tmp_path, tiny_
 def test_one_array_is_parsed_by_many_tasks_and_any_fault_voids_it(spark, tmp_path, tiny_parts):
     pick = random.Random(0)
     records = [
-        {"source": pick.choice(TRICKY) * pick.choice([1, 40]), "x": [{"y": {}}] * (n % 3), "temp": n}
+        dict(source=pick.choice(TRICKY) * pick.choice([1, 40]), x=[{"y": {}}] * (n % 3), temp=n)
         for n in range(400)
     ]
     line, short = json.dumps(records, ensure_ascii=False), json.dumps([{"source": "x" * 200}] * 4)
@@ -103,7 +103,8 @@ def test_one_array_is_parsed_by_many_tasks_and_any_fault_voids_it(spark, tmp_pat
     assert values_of(loaded, "location", "pos", "temp", "source") == [
         (name, n, n, record["source"]) for name in sorted(good) for n, record in enumerate(records)
     ]
-    reasons = stored(spark, tmp_path / "out", "quarantine").groupBy("file_name").agg(F.min("reason"))
+    quarantine = stored(spark, tmp_path / "out", "quarantine")
+    reasons = quarantine.groupBy("file_name").agg(F.min("reason"))
     assert dict(reasons.collect()) == {
         **dict.fromkeys(invalid, "invalid_json"), **dict.fromkeys(others, "not_an_array_of_objects")
     }
@@ -146,7 +147,8 @@ def test_a_record_without_an_end_in_sight_is_rejected_not_gathered(
     endless = '"' + "no end\n" * 1000 + '"'
     folder = put(tmp_path / "in", {"a.csv": f"a,b\nfirst,0\n{endless},1\nlast,2"})
     cells = jobs.load_exports_all_columns(spark, "unused", f"{tmp_path}/out", folder)
-    assert values_of(cells.where("position = 0"), "pos", "value_text") == [(0, "first"), (2, "last")]
+    first_column = values_of(cells.where("position = 0"), "pos", "value_text")
+    assert first_column == [(0, "first"), (2, "last")]
     quarantine = stored(spark, tmp_path / "out", "quarantine")
     assert values_of(quarantine, "pos", "reason") == [(1, "too_long")]
 
@@ -157,7 +159,7 @@ def test_every_column_is_stored_under_the_type_that_its_file_gives_it(spark, tmp
     folder, output = put(tmp_path / "in", contents), f"{tmp_path}/out"
     cells = jobs.load_exports_all_columns(spark, "unused", output, folder, max_columns=max_columns)
     assert values_of(cells, "column_name", "value_num", "value_text") == [
-        ("Temp", 1, None), ("a.`b`", None, None), ("bytes", None, "�"), ("pos", None, "x"),
+        ("Temp", 1, None), ("a.`b`", None, None), ("bytes", None, "\ufffd"), ("pos", None, "x"),
         ("temp", None, "warm"), ("temp", 2, None), ("temp", 3, None),
     ]
     fields = [field for field in stored(spark, output, "records").schema if field.metadata]
@@ -169,7 +171,7 @@ def test_every_column_is_stored_under_the_type_that_its_file_gives_it(spark, tmp
 def test_loaders_work_on_storage_that_only_spark_opens(spark, odd, tmp_path, mounted):
     export, saved = "datetime,temp\n2024-01-01T00:00:00,5", '[{"temp": 5}]'
     names = ["good", "_x", ".y", "_a=b", "_metadata/z", "_old/.older/100% [1]*"]
-    silent = {"empty": "", "mark": "﻿", "nothing.gz": gzip.compress(b"")}
+    silent = {"empty": "", "mark": "\ufeff", "nothing.gz": gzip.compress(b"")}
     put(tmp_path / "csv", dict.fromkeys(names, export) | silent)
     put(tmp_path / "json", dict.fromkeys(names, saved) | silent)
 
@@ -191,3 +193,9 @@ def test_loaders_work_on_storage_that_only_spark_opens(spark, odd, tmp_path, mou
 def test_names_with_colons_and_wildcards_are_plain_names(spark, tmp_path):
     folder = put(tmp_path / "in [1]*", {"2024-01-01T00:00.csv": "a\n1", "_00:00/b": "a\n1\n2"})
     assert values_of(jobs.table_shape(spark, "unused", folder), "row_count") == [(1,), (2,)]
+
+
+def test_history_may_have_line_breaks_inside_quotes(spark, tmp_path):
+    folder = put(tmp_path / "in", {"a.csv": 'name,datetime\n"Old\nTown",2024-01-01T00:00:00\n'})
+    loaded = jobs.load_history_csv(spark, "unused", history_folder=folder, multiline=True)
+    assert values_of(loaded, "pos", "name") == [(0, "Old\nTown")]

@@ -21,6 +21,7 @@ def chunks(batches: Batches, column: str, max_bytes: int = 1 << 19) -> Iterator[
             cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // max_bytes)) + 1
             for start, end in pairwise([0, *cuts, len(batch)]):
                 yield batch.slice(start, end - start)
+    _release_memory()
 
 
 def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -33,6 +34,13 @@ def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBat
             held = held.slice(last_group)
     if held is not None:
         yield held
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Python workers outlive their tasks, and idle ones would each keep their peak of memory."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> list[int]:

@@ -5,12 +5,17 @@ suffixes that agree in `min_length` bytes have the same first trigger.
 
 1. All documents are parsed, and their triggers are counted by fingerprint. A suffix whose
    first trigger occurs once is unique, so that text is never sorted.
-2. Each occurrence of a repeated trigger goes to that trigger's task with its context: the
-   phrase that it closes, and as much of the following phrases as a comparison can reach.
-3. The task combines the suffix arrays of its dictionary and its parse, and marks the suffixes
+2. A trigger's context is the phrase that it closes, and as much of the following phrases as a
+   comparison can reach. The parse names contexts by 128-bit digests, and only these names are
+   shuffled to make the dictionary: each distinct context with its count. All suffixes of an
+   entry that occurs twice are tied in the corpus order, so they are repeats.
+3. Where a trigger has an entry that occurs once, each of its entries goes to one task, once.
+   The task combines the suffix arrays of their phrases and their parse, and marks the suffixes
    that agree with a neighbour in `min_length` bytes.
-4. A trigger too frequent for one task is dealt into slices. Each slice reports a 128-bit
+4. A trigger with too many entries for one task is dealt into slices. Each slice reports a
    digest of each of its distinct strings, and those that two slices report are marked too.
+
+The text that is sorted thus grows with what is distinct in a corpus, not with its copies.
 """
 
 from collections.abc import Iterator, Sequence
@@ -28,12 +33,13 @@ from sunledger.llm import batches as arrays
 from sunledger.llm.corpus import row_key, texts
 from sunledger.llm.prefix_free import Parse, Triggers
 from sunledger.operators.skew import spread_join
-from sunledger.sources.workspace import intermediates, materialize
+from sunledger.sources.workspace import Store, intermediates, materialize
 
 # About 16 MB of contexts at the default length, which a task sorts in under 100 MB.
 SLICE_CONTEXTS = 32_768
 
-_CONTEXTS = "row_key binary, trigger long, n_slices long, start long, end long, context binary"
+_PARSE = "row_key binary, trigger long, name binary, start int, end int, length int"
+_CONTEXTS = "row_key binary, trigger long, n_slices long, start long, context binary"
 _MARKS = "row_key binary, start long, end long, repeated boolean, digest binary"
 _RESULT = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary, text string"
 _GROUP = ["trigger", "slice"]
@@ -66,9 +72,10 @@ def remove_repeats(
     # Both joins hand all these columns to Python, so Spark shuffles them once for the two.
     keyed = texts(carried, ["carried"]).select(row_key(), "text", "carried")
 
-    contexts = keyed.join(_repeated_triggers(keyed, triggers, slice_contexts), "row_key")
+    tied, entries = _look_up(keyed, triggers, slice_contexts)
     marks = (
-        contexts.mapInArrow(partial(_cut_contexts, triggers=triggers), _CONTEXTS)
+        keyed.join(entries, "row_key")
+        .mapInArrow(_cut_contexts, _CONTEXTS)
         .withColumn("slice", F.pmod(F.xxhash64("row_key", "start"), F.col("n_slices")))
         .repartition(*_GROUP)
         .sortWithinPartitions(*_GROUP)
@@ -79,6 +86,8 @@ def remove_repeats(
     spans = (
         marks.withColumn("reports", reports)
         .where("(repeated OR reports > 1) AND row_key IS NOT NULL")
+        .select(*tied.columns)
+        .union(tied)
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     )
@@ -87,60 +96,65 @@ def remove_repeats(
     return cut.select("carried.*", *cut.columns[1:])
 
 
-def _repeated_triggers(keyed: DataFrame, triggers: Triggers, slice_contexts: int) -> DataFrame:
-    """Per `row_key`, its `triggers` that occur more than once, with their numbers of slices."""
+def _look_up(
+    keyed: DataFrame, triggers: Triggers, slice_contexts: int
+) -> tuple[DataFrame, DataFrame]:
+    """The spans of the contexts that occur twice, and the dictionary's entries to be sorted."""
+    # Only whether a count exceeds one matters, so a run of equal contexts counts as two.
+    is_run = F.col("end") - F.col("start") > F.col("length")
+    count = F.sum(1 + is_run.cast("int")).alias("count")
+    first = F.min(F.struct("row_key", "start", "length")).alias("first")
     with intermediates() as store:
-        found = store(
-            keyed.select("row_key", "text").mapInArrow(
-                partial(_count_triggers, triggers=triggers), "row_key binary, trigger long, n long"
-            )
-        )
-        counts = store(found.groupBy("trigger").agg(F.sum("n").alias("count")).where("count > 1"))
-        slices = counts.select("trigger", F.ceil(F.col("count") / slice_contexts).alias("n_slices"))
-        return materialize(
-            spread_join(found.drop("n"), slices, ["trigger"], counts=counts)
-            .groupBy("row_key")
-            .agg(F.collect_set(F.struct("trigger", "n_slices")).alias("triggers"))
-        )
+        parsed = keyed.select("row_key", "text").mapInArrow(partial(_parse, rule=triggers), _PARSE)
+        parse = store(parsed)
+        counts = store(parse.groupBy("trigger").agg(count).where("count > 1"))
+        shared = store(_with_keys_of(parse, counts, "trigger"))
+        dictionary = store(shared.groupBy("trigger", "name").agg(count, first))
+        tied = _with_keys_of(shared, dictionary.where("count > 1"), "name")
+        entries = _undecided(dictionary, slice_contexts, store)
+        return materialize(tied.select("row_key", "start", "end")), materialize(entries)
 
 
-def _count_triggers(batches: arrays.Batches, triggers: Triggers) -> Iterator[pa.RecordBatch]:
-    for chunk in arrays.chunks(batches, "text"):
-        rows, _, fingerprints = triggers.find(chunk["text"])
-        fingerprints = fingerprints[np.lexsort((fingerprints, rows))]
-        firsts = np.flatnonzero(arrays.run_starts(rows, fingerprints))
-        yield pa.record_batch(
-            {
-                "row_key": chunk["row_key"].take(rows[firsts]),
-                "trigger": fingerprints[firsts],
-                "n": np.diff(firsts, append=len(rows)),
-            }
-        )
+def _with_keys_of(parse: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    return spread_join(parse, counts.select(key), [key], "left_semi", ["row_key", "start"], counts)
+
+
+def _undecided(dictionary: DataFrame, slice_contexts: int, store: Store) -> DataFrame:
+    """Per `row_key`, the `entries` that it supplies to triggers with a context that occurs once."""
+    sizes = store(
+        dictionary.groupBy("trigger")
+        .agg(F.min("count").alias("rarest"), F.count("*").alias("count"))
+        .where("rarest = 1 AND count > 1")
+    )
+    slices = sizes.select("trigger", F.ceil(F.col("count") / slice_contexts).alias("n_slices"))
+    return (
+        spread_join(dictionary.select("trigger", "first.*"), slices, ["trigger"], counts=sizes)
+        .groupBy("row_key")
+        .agg(F.collect_list(F.struct("trigger", "n_slices", "start", "length")).alias("entries"))
+    )
 
 
-def _cut_contexts(batches: arrays.Batches, triggers: Triggers) -> Iterator[pa.RecordBatch]:
-    """For each repeated trigger, the bytes of all the strings in which it is the first."""
+def _parse(batches: arrays.Batches, rule: Triggers) -> Iterator[pa.RecordBatch]:
+    """For each trigger, the name and place of all the strings in which it is the first."""
     for chunk in arrays.chunks(batches, "text"):
-        rows, positions, fingerprints = triggers.find(chunk["text"])
+        rows, positions, fingerprints = rule.find(chunk["text"])
         sizes = pc.binary_length(chunk["text"]).to_numpy()
         starts = np.where(arrays.run_starts(rows), 0, np.roll(positions, 1) + 1)
-        ends = np.minimum(positions + triggers.min_length, sizes[rows])
-        repeated, n_slices = chunk["triggers"].flatten().flatten()
-        entries = pc.index_in(fingerprints, repeated).fill_null(-1).to_numpy()
-        wanted = np.flatnonzero((entries >= 0) & (ends - starts >= triggers.min_length))
+        ends = np.minimum(positions + rule.min_length, sizes[rows])
+        wanted = np.flatnonzero(ends - starts >= rule.min_length)
 
         firsts, run_ends, contexts = _fold_runs(
             chunk["text"].cast(pa.binary()).to_pylist(), rows[wanted], starts[wanted], ends[wanted]
         )
-        sent = wanted[firsts]
+        named = wanted[firsts]
         yield pa.record_batch(
             {
-                "row_key": chunk["row_key"].take(rows[sent]),
-                "trigger": fingerprints[sent],
-                "n_slices": n_slices.take(entries[sent]),
-                "start": starts[sent],
-                "end": pa.array(run_ends, pa.int64()),
-                "context": pa.array(contexts, pa.binary()),
+                "row_key": chunk["row_key"].take(rows[named]),
+                "trigger": fingerprints[named],
+                "name": pa.array(list(map(xxh3_128_digest, contexts)), pa.binary()),
+                "start": pa.array(starts[named], pa.int32()),
+                "end": pa.array(run_ends, pa.int32()),
+                "length": pa.array((ends - starts)[named], pa.int32()),
             }
         )
 
@@ -166,14 +180,30 @@ def _fold_runs(
     return firsts, run_ends, contexts
 
 
+def _cut_contexts(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+    for chunk in arrays.chunks(batches, "text"):
+        documents = chunk["text"].cast(pa.binary()).to_pylist()
+        rows = np.repeat(np.arange(len(chunk)), pc.list_value_length(chunk["entries"]).to_numpy())
+        fingerprints, n_slices, starts, lengths = chunk["entries"].flatten().flatten()
+        places = zip(rows.tolist(), starts.to_pylist(), lengths.to_pylist())
+        contexts = [documents[row][start : start + length] for row, start, length in places]
+        yield pa.record_batch(
+            {
+                "row_key": chunk["row_key"].take(rows),
+                "trigger": fingerprints,
+                "n_slices": n_slices,
+                "start": starts.cast(pa.int64()),
+                "context": pa.array(contexts, pa.binary()),
+            }
+        )
+
+
 def _mark_repeats(batches: arrays.Batches, triggers: Triggers) -> Iterator[pa.RecordBatch]:
     """One span per context with repeats. Its strings all overlap, so the span has no holes."""
     length = triggers.min_length
     for batch in arrays.whole_groups(batches, _GROUP):
-        starts, ends = batch["start"].to_numpy(), batch["end"].to_numpy()
-        is_run = ends - starts > pc.binary_length(batch["context"]).to_numpy()
-        is_sliced = batch["n_slices"].to_numpy() > 1
-        low, high = np.where(is_run, starts, ends), np.where(is_run, ends, starts)
+        starts, is_sliced = batch["start"].to_numpy(), batch["n_slices"].to_numpy() > 1
+        low, high = starts + pc.binary_length(batch["context"]).to_numpy(), starts.copy()
         for rows, offsets, differs in Parse(batch["context"], triggers).sorted_suffixes():
             alone = differs & np.roll(differs, -1)
             hit, at = rows[~alone], (starts[rows] + offsets)[~alone]

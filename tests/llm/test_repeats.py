@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sunledger.llm import jobs
+from sunledger.llm import jobs, repeats
 from sunledger.llm.prefix_free import Parse, Triggers
 from sunledger.llm.repeats import remove_repeats
 from tests.llm.support import documents, in_order, prose, stored_rows
@@ -86,6 +86,30 @@ def test_awkward_rows_match_brute_force(spark, slice_contexts):
     check(spark, rows, 400, slice_contexts=slice_contexts)
 
 
+@pytest.fixture
+def sorted_bytes(monkeypatch):
+    """The bytes of context that each run so far has sent to be sorted."""
+    look_up, totals = repeats._look_up, []
+
+    def measuring(*given):
+        tied, entries = look_up(*given)
+        totals.append(sum(entry.length for row in entries.collect() for entry in row.entries))
+        return tied, entries
+
+    monkeypatch.setattr(repeats, "_look_up", measuring)
+    return totals
+
+
+def test_further_copies_add_nothing_to_the_text_that_is_sorted(spark, sorted_bytes):
+    originals = [prose(600, seed) for seed in range(20)]
+    edited = [f"{text[:1500]}#{text[1501:]}" for text in originals]
+    for texts in (originals * 2, originals + edited, originals * 30 + edited):
+        check(spark, list(enumerate(texts)), 400)
+    only_copies, one_copy, many_copies = sorted_bytes
+    assert only_copies == 0
+    assert 0 < one_copy == many_copies < len("".join(originals + edited))
+
+
 def test_a_cut_through_a_character_leaves_valid_text(spark):
     passage = prose(100, 1)
     cut = remove_repeats(documents(spark, [(1, f"{passage}é!"), (2, f"{passage}è?")]), keep=["id"])

@@ -1,5 +1,6 @@
 """Jobs that fetch service responses and turn them into hours."""
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,23 @@ from sunledger.operators.budget import FETCHED, total_cost, valued_calls, within
 from sunledger.operators.forecasts import join_lists
 from sunledger.operators.newest import newest
 from sunledger.operators.requests import SERVICE_URL, build_requests
-from sunledger.schema import FORECAST_COLUMNS, predictors
+from sunledger.schema import FORECAST_COLUMNS, PREDICTORS, predictors
 from sunledger.sources import service
 from sunledger.sources.arrow import small_table
 from sunledger.sources.filesystem import StoragePath
+from sunledger.sources.recorded_days import record_days
 from sunledger.sources.tables import Tables
-from sunledger.sources.workspace import materialize, materialized, output_folder, write_table
+from sunledger.sources.timeline_source import ServiceTable
+from sunledger.sources.workspace import (
+    materialize,
+    materialized,
+    output_folder,
+    scratch_path,
+    write_table,
+)
+
+# How many days beyond today a forecast reaches.
+FORECAST_REACH = 14
 
 
 def fetch_timelines(
@@ -102,6 +114,44 @@ def fetch_within_budget(
     )
 
 
+def fetch_selected_hours(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    where: str = "true",
+    elements: str = ",".join(PREDICTORS),
+    first_day: date | None = None,
+    last_day: date | None = None,
+    key_file: str | None = None,
+    service_url: str = SERVICE_URL,
+    connections: int = 8,
+    strict: bool = False,
+) -> DataFrame:
+    """Query the weather of all sites like a table, paying only for what the query selects.
+
+    `where` is an SQL condition on `location` and `date`, and `elements` are comma-joined; both
+    are pushed into the calls. Days run by default from the first request to the reach of the last.
+    Without `key_file`, each day is answered by the newest good response recorded for it. Writes
+    the raw `days`, failed ones included, and their `hours`; with `strict`, a failed day stops
+    the job once the days are stored.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    weather = _service(tables, output, key_file, service_url, connections)
+    if not key_file:
+        responses = tables.documents("forecast_responses", "response_id")
+        weather = record_days(responses, scratch_path(spark)).as_service(connections)
+    if not (first_day and last_day):
+        day = F.to_date("requested_at")
+        span = tables["forecast_requests"].agg(F.min(day), F.max(day) + FORECAST_REACH).first()
+        first_day, last_day = first_day or span[0] or date.max, last_day or span[1] or date.min
+
+    names = list(dict.fromkeys(elements.split(",")))
+    table = ServiceTable(weather, tables["sites"], first_day, last_day, names, service_url)
+    days = write_table(table.days(spark).where(where), f"{folder}/days.parquet")
+    hours = table.hours_of(days, strict).select("location", "date", "pos", "ts", *names)
+    return write_table(hours, f"{folder}/hours.parquet")
+
+
 def widen_hourly_table(
     spark: SparkSession,
     data_dir: str,

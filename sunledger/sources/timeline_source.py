@@ -3,19 +3,24 @@
 import json
 import operator
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from datetime import date, timedelta
-from itertools import groupby
+from dataclasses import dataclass, field
+from datetime import date
+from functools import partial
+from itertools import groupby, islice, product
 from urllib.parse import quote
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, datasource
 from pyspark.sql import functions as F
 
 from sunledger.operators import timeline
 from sunledger.operators.requests import SERVICE_URL
 from sunledger.schema import HOUR_KEYS
+from sunledger.sources.arrow import small_table
+from sunledger.sources.filesystem import StoragePath, task_storage
 from sunledger.sources.service import HttpService
+from sunledger.sources.workspace import scratch_path, write_table
 
 DAYS_PER_CALL = 15
 
@@ -42,10 +47,13 @@ class ServiceTable:
     paid for, and only the `elements` are asked for. Spark applies any other condition afterwards.
     Every action calls anew, as does a repeated task: store what is needed twice, and use
     `fetch_timelines` for large runs that must be resumable.
+
+    `locations` are names, or a DataFrame with the column `location`, which never passes through
+    the driver. Null ones are left out, and repeated ones are called once.
     """
 
     service: HttpService
-    locations: Sequence[str]
+    locations: Sequence[str] | DataFrame
     first_day: date
     last_day: date
     elements: Sequence[str] = HOUR_KEYS
@@ -57,7 +65,8 @@ class ServiceTable:
 
         This turns on the session's filter pushdown for Python data sources.
         """
-        table, name = self, f"weather_{uuid4().hex}"
+        name = f"weather_{uuid4().hex}"
+        new_reader = partial(_DayReader, **vars(self) | {"locations": self._location_files(spark)})
 
         # The access key travels inside this class. As an option it would show in query plans.
         class Source(datasource.DataSource):
@@ -69,7 +78,7 @@ class ServiceTable:
                 return _DAYS
 
             def reader(self, schema) -> datasource.DataSourceReader:
-                return _DayReader(table)
+                return new_reader()
 
         spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
         spark.dataSource.register(Source)
@@ -78,61 +87,87 @@ class ServiceTable:
 
     def hours(self, spark: SparkSession, strict: bool = True) -> DataFrame:
         """The `days` as typed hours. A failed call fails the query, or gives none if not strict."""
-        days = self.days(spark).withColumnRenamed("date", "asked_date")
-        hour = timeline.hour_type(self.elements)
-        hours = timeline.response_hours(days, ["location", "asked_date"], hour, strict)
-        return hours.drop("date").withColumnRenamed("asked_date", "date")
-
-
+        return self.hours_of(self.days(spark), strict)
+
+    def hours_of(self, days: DataFrame, strict: bool = True) -> DataFrame:
+        """Like `hours`, for `days` that were fetched before. Each day counts `pos` from 0."""
+        asked, hour = days.withColumnRenamed("date", "asked"), timeline.hour_type(self.elements)
+        hours = timeline.response_hours(asked, ["location", "asked"], hour, strict)
+        return hours.drop("date").withColumnRenamed("asked", "date")
+
+    def _location_files(self, spark: SparkSession) -> list[str]:
+        """The locations, dealt into at most one stored file for each connection."""
+        locations, path = self.locations, scratch_path(spark)
+        if not isinstance(locations, DataFrame):
+            locations = small_table(spark, zip(locations), "location string")
+        distinct = locations.select("location").dropna().distinct()
+        write_table(distinct.repartition(self.service.connections), path)
+        folder = StoragePath(spark, path)
+        return [f"{folder.resolved()}/{name}" for name in folder.names()]
+
+
+@dataclass
 class _DayReader(datasource.DataSourceReader):
-    def __init__(self, table: ServiceTable):
-        self._table = table
-        days = range((table.last_day - table.first_day).days + 1)
-        self._wanted = {
-            "location": sorted(set(table.locations)),
-            "date": [table.first_day + timedelta(day) for day in days],
-        }
+    """The part of a `ServiceTable` that travels to tasks. Its `locations` are stored files."""
+
+    service: HttpService
+    locations: list[str]
+    first_day: date
+    last_day: date
+    elements: Sequence[str]
+    service_url: str
+    days_per_call: int
+    _tests: dict[str, list[Callable]] = field(default_factory=lambda: {"location": [], "date": []})
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
         left_to_spark = []
         for condition in filters:
             if understood := _as_test(condition):
                 column, passes = understood
-                self._wanted[column] = list(filter(passes, self._wanted[column]))
+                self._tests[column].append(passes)
             else:
                 left_to_spark.append(condition)
         return left_to_spark
 
     def partitions(self) -> list[datasource.InputPartition]:
-        """One for each connection that has any call to make, and at least one."""
-        n_calls = len(self._wanted["location"]) * len(self._periods())
-        count = max(1, min(n_calls, self._table.service.connections))
-        return [datasource.InputPartition(range(first, n_calls, count)) for first in range(count)]
+        """One for each connection. Where files are fewer, several take turns at a file's calls."""
+        turns = max(1, self.service.connections // len(self.locations))
+        shares = [slice(turn, None, turns) for turn in range(turns)]
+        return list(map(datasource.InputPartition, product(self.locations, shares)))
 
     def read(self, partition: datasource.InputPartition) -> Iterator[tuple]:
-        periods = self._periods()
-        for number in partition.value:
-            place, period = divmod(number, len(periods))
-            location, days = self._wanted["location"][place], periods[period]
-            answer = self._table.service.answer(self._call(location, days))
+        (file, share), periods = partition.value, self._periods()
+        calls = ((location, days) for location in self._locations_in(file) for days in periods)
+        for location, days in islice(calls, share.start, None, share.step):
+            answer = self.service.answer(self._call(location, days))
             for day, body in zip(days, _bodies_by_day(answer.get("body"), days)):
                 yield location, day, answer.get("status"), answer.get("error"), body
 
+    def _wanted(self, column: str, values: Iterable) -> Iterator:
+        return (value for value in values if all(passes(value) for passes in self._tests[column]))
+
+    def _locations_in(self, file: str) -> Iterator[str]:
+        storage, path = task_storage(file)
+        with pq.ParquetFile(path, filesystem=storage) as stored:
+            for batch in stored.iter_batches():
+                yield from self._wanted("location", batch["location"].to_pylist())
+
     def _periods(self) -> list[list[date]]:
         """The wanted dates in unbroken runs that each fit one call."""
-        size, periods = self._table.days_per_call, []
-        numbered = enumerate(self._wanted["date"])
+        size, periods = self.days_per_call, []
+        span = range(self.first_day.toordinal(), self.last_day.toordinal() + 1)
+        numbered = enumerate(self._wanted("date", map(date.fromordinal, span)))
         for _, run in groupby(numbered, lambda entry: entry[1].toordinal() - entry[0]):
             days = [day for _, day in run]
             periods += [days[first : first + size] for first in range(0, len(days), size)]
         return periods
 
     def _call(self, location: str, days: list[date]) -> dict:
-        base = self._table.service_url.rstrip("/")
+        base = self.service_url.rstrip("/")
         return {
             "url": f"{base}/{quote(location, safe=',')}/{days[0]}/{days[-1]}",
             "include": "hours",
-            "elements": ",".join(dict.fromkeys(["datetime", *self._table.elements])),
+            "elements": ",".join(dict.fromkeys(["datetime", *self.elements])),
         }
 
 

@@ -5,9 +5,10 @@
    leader, the lowest node at home there.
 3. All buckets of one leader form a group. Similar nodes share many buckets but few leaders,
    so a payload travels about once rather than once per bucket, and groups never chain.
-4. In a large group, each node is first compared with the leader. Those within half the
-   distance of a link are its core: by the triangle inequality all of them are linked with each
-   other, so those links are counted by a sum, and a family of close copies costs linear work.
+4. In a large group, each node is first compared with a centre: the leader, or the consensus of
+   the leader and a few more anchors. Those within half the distance of a link are the core: by
+   the triangle inequality all of them are linked with each other, so those links are counted by
+   a sum, and a family of edited copies is not compared pair by pair.
 5. For all other pairs a group is cut into blocks, and each pair of blocks is a tile of bounded
    size. A candidate pair is verified only under the lowest leader it shares, hence exactly once.
 6. A tile returns one row per linked node: a count of links and an edge of a spanning forest.
@@ -49,14 +50,16 @@ class Verifier:
     other's home among its buckets. `similar(payloads, left, right)` gives the exact verdicts
     for the rows `left` against the rows `right` of an Arrow array, as a boolean matrix.
 
-    `close` gives verdicts in the same way, and must be at least as strict. Classes are then
-    exact. So are link counts, if any two rows that are close to a third are similar.
+    `close(payloads, rows, anchors)` gives one column of verdicts, against the centre of the leader
+    and about `more_anchors` others. If any two rows that are close to a centre are similar, link
+    counts and classes are exact. With the leader alone, classes need only that close is similar.
     """
 
     tables: int
     probes: int
     similar: Verdicts
     close: Verdicts
+    more_anchors: int = 0
 
     def cores(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         return _per_tile(batches, self._tile_core, ["node", "copies", "core"])
@@ -65,13 +68,14 @@ class Verifier:
         return _per_tile(batches, self._tile_links, ["node", "links", "root"])
 
     def _tile_core(self, tile: pa.RecordBatch) -> np.ndarray:
-        """The other nodes of a tile that are close to its leader, their copies, and the leader."""
+        """The nodes of a tile that are close to its anchors, their copies, and the leader."""
         node, copies, leader = (tile[name].to_numpy() for name in ("node", "copies", "leader"))
-        others = np.flatnonzero(node != leader)
-        if len(others):
-            verdicts = self.close(tile["payload"], others, np.flatnonzero(node == leader))
-            others = others[verdicts[:, 0]]
-        return np.stack([node, copies, leader])[:, others]
+        block, high, core = (tile[name].to_numpy() for name in ("block", "high_block", "core"))
+        # Anchors are in every tile of their group, and are judged with the first block.
+        judged = np.flatnonzero((np.maximum(block, 0) == high) & (core == leader))
+        if len(judged):
+            judged = judged[self.close(tile["payload"], judged, np.flatnonzero(block < 0))[:, 0]]
+        return np.stack([node, copies, leader])[:, judged]
 
     def _tile_links(self, tile: pa.RecordBatch) -> np.ndarray:
         """The nodes of a tile that have links in it, their numbers of links, and their roots."""
@@ -185,6 +189,7 @@ def _in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
     )
     layouts = groups.select(
         "leader",
+        F.col("count").alias("n_members"),
         F.col("largest.core").alias("largest_core"),
         blocks_for(core_rows, core_size).alias("n_core_blocks"),
         blocks_for(F.col("count") - core_rows, F.col("size") - core_size).alias("n_blocks"),
@@ -198,27 +203,32 @@ def _in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
 def _cores(
     members: DataFrame, payloads: DataFrame, verifier: Verifier, block_rows: int, store: Store
 ) -> DataFrame:
-    """Each `node` that is close to the lowest leader of its large groups, which is its `core`."""
+    """Each `node` close to the centre of its lowest large group, whose leader names its `core`."""
     blocks = _in_blocks(members.withColumn("core", F.lit(None).cast("long")), block_rows)
     leads = F.col("node") == F.col("leader")
+    # Anchors are drawn from one block, so that a tile never holds more than two.
+    lot = F.pmod(F.hash("row_key"), F.expr("n_members div n_blocks"))
+    is_anchor = leads | ((F.col("block") == 0) & (lot < verifier.more_anchors))
     # With two blocks or fewer, looking for a core moves more payloads than it saves.
     tried = store(
         blocks.where("n_blocks > 2")
-        .withColumn("lowest", F.min("leader").over(Window.partitionBy("node")))
-        .where(leads | (F.col("leader") == F.col("lowest")))
-        .withColumn("block", F.when(leads, -1).otherwise(F.col("block")))
+        .withColumn("core", F.min("leader").over(Window.partitionBy("node")))
+        .where(leads | (F.col("leader") == F.col("core")))
+        .withColumn("block", F.when(is_anchor, -1).otherwise(F.col("block")))
     )
     every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
-    partners = F.when(leads, every_block).otherwise(F.array(F.lit(-1)))
+    partners = F.when(F.col("block") < 0, every_block).otherwise(F.array(F.lit(-1)))
     tiles = _tiles(tried, payloads.join(tried, "row_key", "left_semi"), partners)
     return tiles.mapInArrow(verifier.cores, "node long, copies long, core long")
 
 
 def _links_within(cores: DataFrame) -> DataFrame:
-    """Each node's links in its core. They need no edges, as the tiles link it with the leader."""
-    totals = cores.groupBy("core").agg(F.count("*").alias("count"), F.sum("copies").alias("rows"))
+    """Each node's links in its core, and an edge to the lowest node there."""
+    totals = cores.groupBy("core").agg(
+        F.count("*").alias("count"), F.sum("copies").alias("rows"), F.min("node").alias("root")
+    )
     summed = spread_join(cores, totals, ["core"], spread_by=["node"], counts=totals)
-    return summed.selectExpr("node", "rows - copies AS links", "node AS root")
+    return summed.selectExpr("node", "rows - copies AS links", "root")
 
 
 def _verified_links(

@@ -21,6 +21,8 @@ from sunledger.llm.corpus import row_key, texts
 
 # How many n-grams one step of a tile's matrix product covers.
 _PRODUCT_WIDTH = 4096
+# Enough texts of a family for their majority to outvote the edits of any one.
+_ANCHORS = 24
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,7 @@ def jaccard_join(
     like any other; a null id names a class only if it has no other. No rows give no rows.
     """
     half_way = (1 + threshold) / 2 + CORE_MARGIN
-    classes = _classes(docs, n, threshold, half_way, recall, block_rows)
+    classes = _classes(docs, n, threshold, half_way, recall, block_rows, _ANCHORS)
     kept = F.col("row_key") == F.col("first_key")
     return classes.select(F.col("id").alias("doc_id"), "class_id", "n_links", kept.alias("kept"))
 
@@ -98,14 +100,21 @@ def drop_near_duplicates(
 
 
 def _classes(
-    docs: DataFrame, n: int, threshold: float, core_threshold: float, recall: float, block_rows: int
+    docs: DataFrame,
+    n: int,
+    threshold: float,
+    core_threshold: float,
+    recall: float,
+    block_rows: int,
+    more_anchors: int = 0,
 ) -> DataFrame:
     banding = Banding.for_recall(threshold, recall)
     keyed = texts(docs).select("doc_id", row_key(), "text")
     hashed = keyed.mapInArrow(partial(_sign, n=n, banding=banding), HASHED_ROWS)
     payloads = keyed.select("row_key", F.col("text").alias("payload"))
-    similar, close = (partial(_similar, n=n, threshold=bar) for bar in (threshold, core_threshold))
-    verifier = Verifier(banding.bands, 1, similar, close)
+    similar = partial(_similar, n=n, threshold=threshold)
+    close = partial(_close, n=n, threshold=core_threshold)
+    verifier = Verifier(banding.bands, 1, similar, close, more_anchors)
     return link_classes(hashed, payloads, verifier, block_rows)
 
 
@@ -158,6 +167,20 @@ def _similar(
     return common / (left_sizes[:, None] + right_sizes - common) >= threshold
 
 
+def _close(
+    strings: pa.Array, rows: np.ndarray, anchors: np.ndarray, n: int, threshold: float
+) -> np.ndarray:
+    """Exact verdicts against the set of the n-grams that most anchors hold.
+
+    For edited copies that set is their original, which is half as far from them as each other.
+    """
+    held, holders = np.unique(_ngram_sets(strings.take(anchors), n)[0], return_counts=True)
+    centre = held[2 * holders > len(anchors)]
+    grams, owners, sizes = _ngram_sets(strings.take(rows), n)
+    common = np.bincount(owners[np.isin(grams, centre)], minlength=len(rows))
+    return (common / (sizes + len(centre) - common) >= threshold)[:, None]
+
+
 def _ngram_sets(strings: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of n-gram and row, ordered by n-gram, and the size of each row's set."""
     parts = arrays.chunks([pa.record_batch({"text": strings})], "text")

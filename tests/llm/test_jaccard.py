@@ -1,8 +1,13 @@
 """The MinHash join finds the links and classes that comparing all pairs finds."""
 
+import random
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from sunledger.llm import buckets, jobs
+from sunledger.llm import buckets, jaccard, jobs
+from sunledger.llm.batches import offsets_of
 from sunledger.llm.jaccard import Banding, drop_near_duplicates, jaccard_join
 from tests.llm.support import brute_force_classes, documents, prose, stored_rows, words
 from tests.support import values_of
@@ -47,18 +52,55 @@ def test_dropping_keeps_the_first_of_each_brute_force_class(spark):
     assert values_of(kept, "doc_id") == firsts
 
 
-def test_a_family_of_close_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    base = words(300, 1)
-    texts = [" ".join([*base, f"end{n % 1500}"]) for n in range(2000)]
-    rows = list(enumerate([*texts, " ".join(base[:255]), " ".join(base[:215])]))
-    make, moved = buckets._tiles, []
+@pytest.fixture
+def moved(monkeypatch):
+    """How many texts each set of tiles so far has held."""
+    make, counts = buckets._tiles, []
 
     def counting(*given):
         tiles = make(*given)
-        moved.append(tiles.count())
+        counts.append(tiles.count())
         return tiles
 
     monkeypatch.setattr(buckets, "_tiles", counting)
+    return counts
+
+
+def edited(original, number, edits):
+    places = random.Random(number).sample(range(len(original)), edits)
+    return " ".join(f"edit{number}" if at in places else word for at, word in enumerate(original))
+
+
+def bands_of(texts):
+    grams, counts = jaccard._ngrams(pa.array(texts), 5)
+    return Banding.for_recall(0.8, 0.999).buckets(grams, offsets_of(counts)[:-1])
+
+
+def test_each_text_of_a_loose_family_moves_only_a_few_times(spark, moved):
+    # Five edits change at most 25 of 596 n-grams, so any two texts are about 0.85 alike.
+    original, size = words(600, 1), 8000
+    texts = [edited(original, n, 5) for n in range(size)]
+    found, bands = jaccard_join(documents(spark, enumerate(texts))).collect(), bands_of(texts)
+    assert [row.class_id for row in found] == [0] * size
+    # All pairs are linked, and only those that agree in no band may be missed.
+    missed = {row.doc_id: size - 1 - row.n_links for row in found if row.n_links != size - 1}
+    for doc_id, count in missed.items():
+        assert 0 < count <= np.all(bands[list(missed)] != bands[doc_id], axis=1).sum()
+    # Tiles of all pairs would hold each text 16 times in each of its groups.
+    assert sum(moved) < 8 * size
+
+
+def test_a_family_around_the_threshold_matches_brute_force(spark):
+    original = words(300, 1)
+    rows = [(n, edited(original, n % 350, n % 7)) for n in range(400)]
+    found = jaccard_join(documents(spark, rows), block_rows=32)
+    assert values_of(found, "doc_id", "n_links", "class_id") == expected_classes(rows)
+
+
+def test_a_family_of_close_copies_is_not_compared_pair_by_pair(spark, moved):
+    base = words(300, 1)
+    texts = [" ".join([*base, f"end{n % 1500}"]) for n in range(2000)]
+    rows = list(enumerate([*texts, " ".join(base[:255]), " ".join(base[:215])]))
     found = jaccard_join(documents(spark, rows), block_rows=10)
     family = [(n, 2000, 0) for n in range(2000)]
     assert values_of(found, "doc_id", "n_links", "class_id") == [

@@ -8,17 +8,17 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sunledger.llm.batches import Batches
 from sunledger.sources.arrow import arrow_schema
-from sunledger.sources.filesystem import StoragePath, task_storage
+from sunledger.sources.blocks import join_pieces, read_pieces
 
 RECORDS = (
     "archive string, offset long, error string, record_type string, headers map<string, string>,"
@@ -27,8 +27,16 @@ RECORDS = (
 DICTIONARY_MAGIC = (0x184D2A5D).to_bytes(4, "little")
 # The largest value that Spark holds, so whatever `write_archives` was given can be read.
 MAX_RECORD_BYTES = (1 << 31) - 1
-WINDOW_BYTES = 32 << 20
+WINDOW_BYTES = 1 << 20
 
+_FILE_NAMES = ("*.warc.zst", "part-*.txt")
+# The shaded Hadoop client that comes with Spark knows this option only by the second name.
+_RAW_SUFFIX_OPTIONS = (
+    "io.compress.passthrough.extension",
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension",
+)
+# Spark hands a file over in the pieces between these bytes, with which every record's frame begins.
+_SEPARATOR = zstandard.FRAME_HEADER[:1]
 _SKIPPABLE_MAGICS = {(0x184D2A50 + variant).to_bytes(4, "little") for variant in range(16)}
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
 # The fields that the standard demands of every record, and of particular types.
@@ -44,7 +52,6 @@ _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _HTTP_LENGTH = re.compile(rb"\r\ncontent-length: *(\d{1,18})\b", re.IGNORECASE)
 _BATCH_BYTES = 4 << 20
-_SEARCH_BYTES = 64 << 10
 
 
 def read_archives(
@@ -53,7 +60,7 @@ def read_archives(
     max_record_bytes: int = MAX_RECORD_BYTES,
     window_bytes: int = WINDOW_BYTES,
 ) -> DataFrame:
-    """A row of `RECORDS` per record of the files `*.warc.zst` and `part-*` at or below `path`.
+    """A row of `RECORDS` per record of the files `*.warc.zst` and `part-*.txt` at or below `path`.
 
     `headers` has lower-case names. `payload` is the block less any HTTP header, and
     `payload_bytes` and `payload_digest` (hexadecimal SHA-1) describe it; for a revisit they
@@ -63,88 +70,86 @@ def read_archives(
     `archive`, `offset` and `error`, and reading goes on at the next frame. An empty archive
     gives no rows.
 
-    A task holds `window_bytes` of an archive at a time, or one frame if that is larger. Spark
-    reads the archives that fit; longer ones are opened through PyArrow's file systems, at
-    the place that any mount table leads to.
+    Archives of any length stream through the session's own file systems, each through one task,
+    since its records need the dictionary at its start. The task holds `window_bytes` of it at a
+    time, or one frame if that is larger.
     """
-    place = StoragePath(spark, path)
-    files = spark.read.format("binaryFile").load(
-        place.resolved() if place.exists() else path,
-        recursiveFileLookup=True,
-        pathGlobFilter="{*.warc.zst,part-*}",
-    )
-    short = files.where(F.col("length") <= window_bytes).select("path", "content")
-    long = files.where(F.col("length") > window_bytes).select("path")
+    pieces = reduce(DataFrame.union, (_raw_pieces(spark, path, name) for name in _FILE_NAMES))
     read = partial(_read, schema=arrow_schema(RECORDS), limit=max_record_bytes, window=window_bytes)
-    return short.unionByName(long, allowMissingColumns=True).mapInArrow(read, RECORDS)
+    return pieces.mapInArrow(read, RECORDS)
+
 
+def _raw_pieces(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Hadoop's pass-through codec keeps Spark from decompressing these files or splitting them."""
+    options = {
+        "pathGlobFilter": name,
+        "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+        **dict.fromkeys(_RAW_SUFFIX_OPTIONS, name.partition("*")[2]),
+    }
+    return read_pieces(spark.read.options(**options), [path], _SEPARATOR)
 
-class _Window:
-    """A file that is sliced and searched like bytes, while only a stretch of it is held."""
 
-    def __init__(self, file: pa.NativeFile, width: int):
-        self._file, self._width, self._length = file, width, file.size()
-        self._start, self._held = 0, b""
+class _Archive:
+    """A file arriving in blocks, which is sliced like bytes from its current `offset` on."""
+
+    def __init__(self, blocks: Iterator[bytes], length: int):
+        self._blocks, self._length = blocks, length
+        self.offset, self._held = 0, bytearray()
 
     def __len__(self) -> int:
         return self._length
 
     def __getitem__(self, part: slice) -> bytes:
-        start, stop = min(part.start, self._length), min(part.stop, self._length)
-        if start < self._start or stop > self._start + len(self._held):
-            end = min(max(stop, start + self._width), self._length)
-            self._start, self._held = start, self._file.read_at(end - start, start)
-        return self._held[start - self._start : stop - self._start]
-
-    def find(self, sought: bytes, start: int) -> int:
-        step = min(self._width, _SEARCH_BYTES)
-        for at in range(start, self._length, step):
-            if (found := self[at : at + step + len(sought)].find(sought)) >= 0:
-                return at + found
-        return -1
-
-
-@contextmanager
-def _opened(path: str, content: bytes | None, window: int) -> Iterator[bytes | _Window]:
-    if content is None:
-        storage, place = task_storage(path)
-        with storage.open_input_file(place) as file:
-            yield _Window(file, window)
-    else:
-        yield content
+        start, stop = part.start - self.offset, min(part.stop, self._length) - self.offset
+        while len(self._held) < stop and (block := next(self._blocks, None)):
+            self._held += block
+        return bytes(self._held[start:stop])
+
+    def skip_to(self, offset: int) -> None:
+        while offset - self.offset > len(self._held) and (block := next(self._blocks, None)):
+            self.offset, self._held = self.offset + len(self._held), bytearray(block)
+        del self._held[: offset - self.offset]
+        self.offset = offset
+
+    def skip_to_next(self, sought: bytes) -> None:
+        """Go to the first `sought` that begins after the offset, or else to the end."""
+        self.skip_to(self.offset + 1)
+        while (found := self._held.find(sought)) < 0 and (block := next(self._blocks, None)):
+            self.skip_to(self.offset + max(0, len(self._held) - len(sought)))
+            self._held += block
+        self.skip_to(self.offset + found if found >= 0 else self._length)
 
 
 def _read(batches: Batches, schema: pa.Schema, limit: int, window: int) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    files = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"]))
-    for path, content in files:
-        with _opened(path, content.as_py(), window) as archive:
-            for record in _records(archive, limit):
-                rows.append(record | {"archive": path})
-                size += len(record.get("payload", b"")) + 1024
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, size = [], 0
+    files = groupby(join_pieces(batches, _SEPARATOR, window), itemgetter("uri", "file_size"))
+    for (uri, length), blocks in files:
+        for record in _records(_Archive(map(itemgetter("content"), blocks), length), limit):
+            rows.append(record | {"archive": uri})
+            size += len(record.get("payload", b"")) + 1024
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _records(archive: bytes | _Window, limit: int) -> Iterator[dict]:
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
-    while offset < len(archive):
+def _records(archive: _Archive, limit: int) -> Iterator[dict]:
+    decompressor = zstandard.ZstdDecompressor()
+    while (offset := archive.offset) < len(archive):
         try:
-            frame = archive[offset : _frame_end(archive, offset)]
-            if frame.startswith(DICTIONARY_MAGIC):
-                decompressor = _with_dictionary(frame[8:], limit)
-            elif frame.startswith(zstandard.FRAME_HEADER):
-                yield _parse(_decompress(decompressor, frame, limit)) | {"offset": offset}
-            offset += len(frame)
+            magic, end = archive[offset : offset + 4], _frame_end(archive, offset)
+            if magic == DICTIONARY_MAGIC:
+                decompressor = _with_dictionary(archive[offset + 8 : end], limit)
+            elif magic == zstandard.FRAME_HEADER:
+                record = _decompress(decompressor, archive[offset:end], limit)
+                yield _parse(record) | {"offset": offset}
+            archive.skip_to(end)
         except (ValueError, zstandard.ZstdError) as error:
             yield {"offset": offset, "error": str(error)}
-            following = archive.find(zstandard.FRAME_HEADER, offset + 1)
-            offset = following if following >= 0 else len(archive)
+            archive.skip_to_next(zstandard.FRAME_HEADER)
 
 
-def _frame_end(archive: bytes | _Window, start: int) -> int:
+def _frame_end(archive: _Archive, start: int) -> int:
     """Where a frame ends, from its header and those of its blocks (RFC 8878)."""
     header = archive[start : start + 18]
     if header[:4] in _SKIPPABLE_MAGICS:

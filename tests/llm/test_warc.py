@@ -88,6 +88,32 @@ def test_long_archives_are_read_from_a_mounted_folder(spark, mounted):
     assert payloads == sorted((html.encode(),) for _, _, html in PAGES)
 
 
+def test_records_do_not_depend_on_how_spark_divides_its_work(spark, tmp_path, configure):
+    write_archives(table(spark, "pages", PAGES), f"{tmp_path}/out", archive_bytes=100_000)
+    own = next(tmp_path.glob("out/part-*")).read_bytes()
+    (tmp_path / "out" / "copy.warc.zst").write_bytes(own)
+    (tmp_path / "out" / "empty.warc.zst").touch()
+    columns = ("archive", "offset", "error", "payload")
+    whole = values_of(read_archives(spark, f"{tmp_path}/out"), *columns)
+    assert len(whole) > len(PAGES) and not any(error for _, _, error, _ in whole)
+
+    configure({"spark.sql.files.maxPartitionBytes": 2000})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    assert values_of(read_archives(spark, f"{tmp_path}/out", window_bytes=1), *columns) == whole
+
+
+@pytest.mark.parametrize("tail", [b"", b"(", zstandard.FRAME_HEADER])
+def test_bytes_that_look_like_a_frame_start_are_kept(spark, tmp_path, tail):
+    noise = random.Random(2)
+    block = zstandard.FRAME_HEADER.join(noise.randbytes(20_000) for _ in range(9))
+    frame = zstandard.compress(record(block))
+    assert frame.count(zstandard.FRAME_HEADER) > 1
+    (tmp_path / "a.warc.zst").write_bytes(frame * 2 + tail)
+    found = read_archives(spark, f"{tmp_path}/a.warc.zst", window_bytes=100)
+    stray = [(2 * len(frame), None)] if tail else []
+    assert values_of(found, "offset", "payload") == [(0, block), (len(frame), block), *stray]
+
+
 def test_an_archive_longer_than_any_spark_value_is_read(spark, tmp_path):
     frame, hole = zstandard.compress(record()), 20 << 20
     with open(tmp_path / "a b%20é.warc.zst", "wb") as sparse:

@@ -102,12 +102,21 @@ def sequence_packing(
     return packing.pack_pieces(summed, docs.count(), capacity)
 
 
-def suffix_array_dedup(spark: SparkSession, data_dir: str, min_length: int = 400) -> DataFrame:
+def suffix_array_dedup(
+    spark: SparkSession,
+    data_dir: str,
+    min_length: int = 400,
+    passage_length: int = repeats.PASSAGE_BYTES,
+) -> DataFrame:
     """Cut the long strings that the corpus holds twice out of each document.
 
-    Gives the amounts removed, then the remaining `text` and the removed `spans` in bytes.
+    Gives the amounts removed, then the remaining `text` and the removed `spans` in bytes. A
+    shared paragraph of fifty words can be too short to be cut, so all repeats from
+    `passage_length` bytes on are listed as `passages`, which cover `n_repeated` bytes.
     """
-    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), min_length)
+    docs = read_table(spark, data_dir, "documents")
+    cut = repeats.remove_repeats(docs, min_length, passage_length=passage_length)
+    covered = F.aggregate("passages", F.lit(0).cast("long"), lambda n, at: n + at.end - at.start)
     return cut.select(
         "doc_id",
         "n_bytes",
@@ -116,6 +125,8 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str, min_length: int = 400
         F.sha2("kept", 256).alias("kept_sha256"),
         "text",
         "spans",
+        covered.alias("n_repeated"),
+        "passages",
     )
 
 

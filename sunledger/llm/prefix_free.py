@@ -67,7 +67,7 @@ class Parse:
     """The dictionary and parse of some contexts, each of which holds at least one trigger.
 
     The suffixes to be sorted are those that start in a context's first phrase, no later than
-    its trigger, and have `min_length` bytes left.
+    its trigger, and have as many bytes left as are compared.
     """
 
     def __init__(self, contexts: pa.Array, triggers: Triggers):
@@ -85,14 +85,17 @@ class Parse:
         self.parse = ranks[np.concatenate(parse)]
         self._bounds = arrays.offsets_of(np.concatenate(counts))
 
-    def sorted_suffixes(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def sorted_suffixes(
+        self, min_length: int | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The suffix array, in one part for each length of phrase suffix.
 
         A part lists the context and offset of its suffixes in lexicographic order, and whether
         each differs from the one before within `min_length` bytes. Suffixes of different parts
-        always do, so the parts need not be merged, nor held in memory together.
+        always do, so the parts need not be merged, nor held in memory together. `min_length` is
+        that of the triggers, or any greater one.
         """
-        min_length = self._triggers.min_length
+        min_length = min_length or self._triggers.min_length
         heads, head_of = np.unique(self.parse[self._bounds[:-1]], return_inverse=True)
         phrases = [self.dictionary[rank] for rank in heads]
         leads = np.array([len(phrase) for phrase in phrases])[head_of] - self._triggers.window
@@ -100,7 +103,7 @@ class Parse:
 
         order = self._parse_suffix_array()
         head_of, leads, rests = head_of[order], leads[order], rests[order]
-        common = self._common_prefixes(order, leads)
+        common = self._common_prefixes(order, leads, min_length)
         for lead, phrase_ranks in enumerate(self._dictionary_suffix_ranks(phrases)):
             parse_classes = np.cumsum(common < min_length - lead)
             present = np.flatnonzero((leads >= lead) & (rests >= min_length - lead))
@@ -125,9 +128,8 @@ class Parse:
         suffixes = arrays.binary_array(following, self._bounds - np.arange(len(self._bounds)))
         return pc.sort_indices(suffixes).to_numpy().astype(np.int64)
 
-    def _common_prefixes(self, order: np.ndarray, leads: np.ndarray) -> np.ndarray:
-        """The bytes, up to `min_length`, that each parse suffix shares with the one before."""
-        width = self._triggers.min_length
+    def _common_prefixes(self, order: np.ndarray, leads: np.ndarray, width: int) -> np.ndarray:
+        """The bytes, up to `width`, that each parse suffix shares with the one before."""
         rests = (context[lead:] for context, lead in zip(self._contexts[order], leads.tolist()))
         matrix = np.fromiter(rests, f"S{width}", len(order)).view(np.uint8).reshape(-1, width)
         unequal = matrix[1:] != matrix[:-1]

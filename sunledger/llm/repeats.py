@@ -16,6 +16,9 @@ suffixes that agree in `min_length` bytes have the same first trigger.
    digest of each of its distinct strings, and those that two slices report are marked too.
 
 The text that is sorted thus grows with what is distinct in a corpus, not with its copies.
+
+Triggers that suit one length suit every greater one. So the same parse and the same order also
+show shorter repeats, which can be reported without being removed.
 """
 
 from collections.abc import Iterator, Sequence
@@ -37,11 +40,14 @@ from sunledger.sources.workspace import Store, intermediates, materialize
 
 # About 16 MB of contexts at the default length, which a task sorts in under 100 MB.
 SLICE_CONTEXTS = 32_768
+# Fifty words of prose are hardly ever shorter than this.
+PASSAGE_BYTES = 250
 
 _PARSE = "row_key binary, trigger long, name binary, start int, end int, length int"
 _CONTEXTS = "row_key binary, trigger long, n_slices long, start long, context binary"
-_MARKS = "row_key binary, start long, end long, repeated boolean, digest binary"
-_RESULT = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary, text string"
+_MARKS = "row_key binary, start long, end long, length int, repeated boolean, digest binary"
+_SPANS = "array<struct<start: long, end: long>>"
+_RESULT = f"n_bytes long, spans {_SPANS}, kept binary, text string, passages {_SPANS}"
 _GROUP = ["trigger", "slice"]
 
 
@@ -50,36 +56,38 @@ def remove_repeats(
     min_length: int = 400,
     keep: Sequence[str] = (),
     slice_contexts: int = SLICE_CONTEXTS,
+    passage_length: int | None = None,
 ) -> DataFrame:
     """Cut out each byte of a `min_length`-byte string that also starts anywhere else.
 
     Texts are UTF-8 bytes. Strings never cross documents, but may repeat or overlap within one,
     and all their occurrences go. Returns a row per input row: `doc_id`, the columns `keep`,
     `n_bytes`, the maximal removed `spans` (end exclusive), the remaining bytes as `kept`, and
-    the same as `text`, less the remains of characters that a cut went through. These replace
-    columns of `keep` that have their names.
+    the same as `text`, less the remains of characters that a cut went through. `passages` are
+    the spans with those of repeats down to `passage_length` bytes added; the shorter ones stay
+    in the text. These results replace columns of `keep` that have their names.
 
     A null text is empty, and texts below `min_length` stay whole. Repeated rows are repeats of
     each other. Ids are only carried along, so they may be null or repeated. Long texts are used
     whole, and an empty table gives no rows.
     """
-    if min_length < 4:
-        raise ValueError("min_length must be at least 4")
-    triggers = Triggers(min_length)
+    lengths = sorted({min_length, min(passage_length or min_length, min_length)})
+    if min(lengths) < 4:
+        raise ValueError("min_length and passage_length must be at least 4")
     own = ["doc_id", *StructType.fromDDL(_RESULT).names]
     others = [name for name in keep if name.lower() not in own]
     carried = docs.select("doc_id", "text", F.struct("doc_id", *others).alias("carried"))
     # Both joins hand all these columns to Python, so Spark shuffles them once for the two.
     keyed = texts(carried, ["carried"]).select(row_key(), "text", "carried")
 
-    tied, entries = _look_up(keyed, triggers, slice_contexts)
+    tied, entries = _look_up(keyed, lengths, slice_contexts)
     marks = (
         keyed.join(entries, "row_key")
         .mapInArrow(_cut_contexts, _CONTEXTS)
         .withColumn("slice", F.pmod(F.xxhash64("row_key", "start"), F.col("n_slices")))
         .repartition(*_GROUP)
         .sortWithinPartitions(*_GROUP)
-        .mapInArrow(partial(_mark_repeats, triggers=triggers), _MARKS)
+        .mapInArrow(partial(_mark_repeats, lengths=lengths), _MARKS)
     )
     # A digest has one row per slice at most. Settled spans have none, and pass by their row.
     reports = F.count("digest").over(Window.partitionBy(F.coalesce("digest", "row_key")))
@@ -89,15 +97,16 @@ def remove_repeats(
         .select(*tied.columns)
         .union(tied)
         .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "length"))).alias("spans"))
     )
     schema = StructType([keyed.schema["carried"], *StructType.fromDDL(_RESULT)])
-    cut = keyed.join(spans, "row_key", "left").mapInArrow(_cut_spans, schema)
+    marked = keyed.join(spans, "row_key", "left")
+    cut = marked.mapInArrow(partial(_cut_spans, lengths=lengths), schema)
     return cut.select("carried.*", *cut.columns[1:])
 
 
 def _look_up(
-    keyed: DataFrame, triggers: Triggers, slice_contexts: int
+    keyed: DataFrame, lengths: Sequence[int], slice_contexts: int
 ) -> tuple[DataFrame, DataFrame]:
     """The spans of the contexts that occur twice, and the dictionary's entries to be sorted."""
     # Only whether a count exceeds one matters, so a run of equal contexts counts as two.
@@ -105,14 +114,13 @@ def _look_up(
     count = F.sum(1 + is_run.cast("int")).alias("count")
     first = F.min(F.struct("row_key", "start", "length")).alias("first")
     with intermediates() as store:
-        parsed = keyed.select("row_key", "text").mapInArrow(partial(_parse, rule=triggers), _PARSE)
-        parse = store(parsed)
+        parse = store(keyed["row_key", "text"].mapInArrow(partial(_parse, lengths=lengths), _PARSE))
         counts = store(parse.groupBy("trigger").agg(count).where("count > 1"))
         shared = store(_with_keys_of(parse, counts, "trigger"))
         dictionary = store(shared.groupBy("trigger", "name").agg(count, first))
         tied = _with_keys_of(shared, dictionary.where("count > 1"), "name")
         entries = _undecided(dictionary, slice_contexts, store)
-        return materialize(tied.select("row_key", "start", "end")), materialize(entries)
+        return materialize(tied.select("row_key", "start", "end", "length")), materialize(entries)
 
 
 def _with_keys_of(parse: DataFrame, counts: DataFrame, key: str) -> DataFrame:
@@ -134,13 +142,14 @@ def _undecided(dictionary: DataFrame, slice_contexts: int, store: Store) -> Data
     )
 
 
-def _parse(batches: arrays.Batches, rule: Triggers) -> Iterator[pa.RecordBatch]:
+def _parse(batches: arrays.Batches, lengths: Sequence[int]) -> Iterator[pa.RecordBatch]:
     """For each trigger, the name and place of all the strings in which it is the first."""
+    rule = Triggers(min(lengths))
     for chunk in arrays.chunks(batches, "text"):
         rows, positions, fingerprints = rule.find(chunk["text"])
         sizes = pc.binary_length(chunk["text"]).to_numpy()
         starts = np.where(arrays.run_starts(rows), 0, np.roll(positions, 1) + 1)
-        ends = np.minimum(positions + rule.min_length, sizes[rows])
+        ends = np.minimum(positions + max(lengths), sizes[rows])
         wanted = np.flatnonzero(ends - starts >= rule.min_length)
 
         firsts, run_ends, contexts = _fold_runs(
@@ -198,28 +207,34 @@ def _cut_contexts(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _mark_repeats(batches: arrays.Batches, triggers: Triggers) -> Iterator[pa.RecordBatch]:
-    """One span per context with repeats. Its strings all overlap, so the span has no holes."""
-    length = triggers.min_length
+def _mark_repeats(batches: arrays.Batches, lengths: Sequence[int]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.whole_groups(batches, _GROUP):
-        starts, is_sliced = batch["start"].to_numpy(), batch["n_slices"].to_numpy() > 1
-        low, high = starts + pc.binary_length(batch["context"]).to_numpy(), starts.copy()
-        for rows, offsets, differs in Parse(batch["context"], triggers).sorted_suffixes():
-            alone = differs & np.roll(differs, -1)
-            hit, at = rows[~alone], (starts[rows] + offsets)[~alone]
-            low[hit], high[hit] = np.minimum(low[hit], at), np.maximum(high[hit], at + length)
-            if (shown := differs & is_sliced[rows]).any():
-                yield _reports(batch.take(rows[shown]), offsets[shown], alone[shown], length)
-        marked = np.flatnonzero(low < high)
-        yield pa.record_batch(
-            {
-                "row_key": batch["row_key"].take(marked),
-                "start": low[marked],
-                "end": high[marked],
-                "repeated": np.ones(len(marked), bool),
-                "digest": pa.nulls(len(marked), pa.binary()),
-            }
-        )
+        parse = Parse(batch["context"], Triggers(min(lengths)))
+        for length in lengths:
+            yield from _marks(batch, parse, length)
+
+
+def _marks(batch: pa.RecordBatch, parse: Parse, length: int) -> Iterator[pa.RecordBatch]:
+    """One span per context with repeats. Its strings all overlap, so the span has no holes."""
+    starts, is_sliced = batch["start"].to_numpy(), batch["n_slices"].to_numpy() > 1
+    low, high = starts + pc.binary_length(batch["context"]).to_numpy(), starts.copy()
+    for rows, offsets, differs in parse.sorted_suffixes(length):
+        alone = differs & np.roll(differs, -1)
+        hit, at = rows[~alone], (starts[rows] + offsets)[~alone]
+        low[hit], high[hit] = np.minimum(low[hit], at), np.maximum(high[hit], at + length)
+        if (shown := differs & is_sliced[rows]).any():
+            yield _reports(batch.take(rows[shown]), offsets[shown], alone[shown], length)
+    marked = np.flatnonzero(low < high)
+    yield pa.record_batch(
+        {
+            "row_key": batch["row_key"].take(marked),
+            "start": low[marked],
+            "end": high[marked],
+            "length": np.full(len(marked), length, np.int32),
+            "repeated": np.ones(len(marked), bool),
+            "digest": pa.nulls(len(marked), pa.binary()),
+        }
+    )
 
 
 def _reports(
@@ -234,35 +249,40 @@ def _reports(
             "row_key": pc.if_else(alone, contexts["row_key"], None),
             "start": starts,
             "end": starts + length,
+            "length": np.full(len(contexts), length, np.int32),
             "repeated": np.zeros(len(contexts), bool),
             "digest": pa.array(digests, pa.binary()),
         }
     )
 
 
-def _cut_spans(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+def _cut_spans(batches: arrays.Batches, lengths: Sequence[int]) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.chunks(batches, "text"):
         data, offsets = arrays.flat_bytes(chunk["text"])
-        n_spans = pc.list_value_length(chunk["spans"]).fill_null(0).to_numpy()
-        rows = np.repeat(np.arange(len(chunk)), n_spans)
-        starts, ends = (at.to_numpy() + offsets[rows] for at in chunk["spans"].flatten().flatten())
-        ends = np.maximum.accumulate(ends)
-        opens = arrays.run_starts(rows) | (starts > np.roll(ends, 1))
-        rows, starts, ends = rows[opens], starts[opens], ends[np.roll(opens, -1)]
-
-        bounds = rows.searchsorted(np.arange(len(chunk) + 1))
+        spans = _maximal_spans(chunk["spans"], offsets, max(lengths))
+        rows, bounds = spans.value_parent_indices().to_numpy(), spans.offsets.to_numpy()
+        starts, ends = (at.to_numpy() + offsets[rows] for at in spans.flatten().flatten())
         remaining = np.delete(data, arrays.ranges(starts, ends - starts))
         kept = arrays.binary_array(remaining, offsets - arrays.offsets_of(ends - starts)[bounds])
-        spans = pa.StructArray.from_arrays(
-            [starts - offsets[rows], ends - offsets[rows]], ["start", "end"]
-        )
         readable = [text.decode(errors="ignore") for text in kept.to_pylist()]
         yield pa.record_batch(
             {
                 "carried": chunk["carried"],
                 "n_bytes": np.diff(offsets),
-                "spans": arrays.list_array(spans, bounds),
+                "spans": spans,
                 "kept": kept,
                 "text": pa.array(readable, pa.string()),
+                "passages": _maximal_spans(chunk["spans"], offsets, min(lengths)),
             }
         )
+
+
+def _maximal_spans(marks: pa.ListArray, offsets: np.ndarray, length: int) -> pa.ListArray:
+    """Per text, the union of its sorted `marks` whose strings repeat for `length` bytes or more."""
+    rows = np.repeat(np.arange(len(marks)), pc.list_value_length(marks).fill_null(0).to_numpy())
+    starts, ends, lengths = (field.to_numpy() for field in marks.flatten().flatten())
+    rows, starts, ends = (column[lengths >= length] for column in (rows, starts, ends))
+    ends = np.maximum.accumulate(ends + offsets[rows]) - offsets[rows]
+    opens = arrays.run_starts(rows) | (starts > np.roll(ends, 1))
+    spans = pa.StructArray.from_arrays([starts[opens], ends[np.roll(opens, -1)]], ["start", "end"])
+    return arrays.list_array(spans, rows[opens].searchsorted(np.arange(len(marks) + 1)))

@@ -34,6 +34,9 @@ def check(spark, rows, length, **options):
     cut = remove_repeats(documents(spark, rows), length, **options).collect()
     found = [(row.doc_id, list(map(tuple, row.spans)), bytes(row.kept)) for row in cut]
     assert in_order(found) == in_order(brute_force(rows, length))
+    reported = [(row.doc_id, list(map(tuple, row.passages))) for row in cut]
+    shorter = brute_force(rows, options.get("passage_length") or length)
+    assert in_order(reported) == in_order(row[:2] for row in shorter)
 
 
 def tangled(count, longest, seed):
@@ -71,8 +74,14 @@ def test_tangled_texts_match_brute_force(spark, length, slice_contexts):
     check(spark, list(enumerate(tangled(150, 25, length))), length, slice_contexts=slice_contexts)
 
 
-@pytest.mark.parametrize("slice_contexts", [10_000, 4])
-def test_awkward_rows_match_brute_force(spark, slice_contexts):
+@pytest.mark.parametrize("slice_contexts", [10_000, 3])
+def test_shorter_repeats_are_reported_but_stay(spark, slice_contexts):
+    rows = list(enumerate(tangled(150, 25, 7)))
+    check(spark, rows, 41, passage_length=24, slice_contexts=slice_contexts)
+
+
+@pytest.mark.parametrize("slice_contexts, passage_length", [(10_000, None), (4, None), (4, 250)])
+def test_awkward_rows_match_brute_force(spark, slice_contexts, passage_length):
     passage, exact = prose(120, 1), prose(200, 2).replace("é", "e")
     texts = [
         *(f"{prose(30, seed)} {passage} {prose(30, seed + 50)}" for seed in range(10, 40)),
@@ -83,7 +92,7 @@ def test_awkward_rows_match_brute_force(spark, slice_contexts):
         f"{prose(60_000, 4)}{passage}",
     ]
     rows = [*enumerate(texts), *[(900, prose(80, 5))] * 2, (900, prose(80, 6)), (None, passage)]
-    check(spark, rows, 400, slice_contexts=slice_contexts)
+    check(spark, rows, 400, slice_contexts=slice_contexts, passage_length=passage_length)
 
 
 @pytest.fixture
@@ -127,6 +136,7 @@ def test_results_replace_kept_columns_of_their_names(spark):
 def test_the_job_matches_brute_force_and_shuffles_documents_once(spark, fleet, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     rows = stored_rows(fleet, "documents", "doc_id", "text")
+    passages = {doc_id: spans for doc_id, spans, _ in brute_force(rows, 250)}
     expected = [
         (
             doc_id,
@@ -135,6 +145,8 @@ def test_the_job_matches_brute_force_and_shuffles_documents_once(spark, fleet, c
             hashlib.sha256(kept).hexdigest(),
             kept.decode(errors="ignore"),
             spans,
+            sum(end - start for start, end in passages[doc_id]),
+            passages[doc_id],
         )
         for doc_id, spans, kept in brute_force(rows, 400)
     ]

@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 from sunledger.llm import jaccard, packing, personal_data, quality, repeats
 from sunledger.llm.corpus import read_table, recounted, tokenizer_file
 from sunledger.llm.jobs import DECISION_THRESHOLD
+from sunledger.llm.repeats import PASSAGE_BYTES
 from sunledger.sources.workspace import intermediates, output_folder, write_table
 
-# Fifty words of prose are hardly ever shorter than this.
-PASSAGE_BYTES = 250
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, fitted to `labels.quality`, rejects.

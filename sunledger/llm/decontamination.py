@@ -111,6 +111,20 @@ def remove_contamination(docs: DataFrame, found: DataFrame) -> DataFrame:
     return joined.select(changed.alias("row")).select("row.*")
 
 
+def leaked_items(benchmark: DataFrame, found: DataFrame) -> DataFrame:
+    """Each `item_id` of a benchmark, as text, with the rows of `find_contamination` that hold it.
+
+    Gives their number, `n_documents`, and the lowest of their ids, `first_doc_id`. An item that
+    occurs nowhere has 0 and null. Repeated ids are one item, and items without an id are left out.
+    """
+    hits = found.select("doc_id", F.explode("items").alias("item_id"))
+    leaks = hits.groupBy("item_id").agg(
+        F.count("*").alias("n_documents"), F.min("doc_id").alias("first_doc_id")
+    )
+    items = benchmark.select(F.col("item_id").cast("string")).dropna().distinct()
+    return items.join(leaks, "item_id", "left").fillna(0, "n_documents")
+
+
 @dataclass(frozen=True)
 class _Words:
     """The lowered `words` of some texts, the byte at which each `starts`, and the texts' bounds."""

@@ -172,12 +172,8 @@ def benchmark_decontamination(
     writes `documents` with the passages cut out.
     """
     docs, folder = read_table(spark, data_dir, "documents"), output_folder(spark, output)
-    if index:
-        shards = spark.read.parquet(index)
-    else:
-        shards = write_table(decontamination.build_index(docs), f"{folder}/index.parquet")
     benchmark = read_table(spark, data_dir, "benchmark")
-    found = decontamination.find_contamination(shards, benchmark, window)
+    found = decontamination.find_contamination(_index_of(docs, folder, index), benchmark, window)
     if clean:
         cleaned = decontamination.remove_contamination(docs, found)
         write_table(recounted(cleaned), f"{folder}/documents.parquet")
@@ -192,6 +188,24 @@ def benchmark_decontamination(
     )
 
 
+def leaked_benchmark_items(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    window: int = decontamination.WINDOW_WORDS,
+    index: str | None = None,
+) -> DataFrame:
+    """Count the documents that each benchmark item leaked into.
+
+    A model that was already trained on the corpus can still be judged on the items with none.
+    Writes the corpus's `index`, unless that of an earlier run is given.
+    """
+    docs, folder = read_table(spark, data_dir, "documents"), output_folder(spark, output)
+    benchmark = read_table(spark, data_dir, "benchmark")
+    found = decontamination.find_contamination(_index_of(docs, folder, index), benchmark, window)
+    return decontamination.leaked_items(benchmark, found)
+
+
 def merkle_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a `manifest` that pins every document down by one root digest, and list its leaves."""
     docs = read_table(spark, data_dir, "documents")
@@ -200,12 +214,16 @@ def merkle_manifest(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def audit_documents(spark: SparkSession, data_dir: str, manifest: str | None = None) -> DataFrame:
-    """Prove every document against a manifest, and show those that have changed since.
+    """Prove every document against a manifest, and show those that have changed or gone since.
 
-    `manifest` is a folder written by `merkle_manifest`; by default that in the data folder.
+    `manifest` is a folder written by `merkle_manifest`; by default that in the data folder. An id
+    that has lost rows gets one more row, which has no proof and is not verified.
     """
     recorded = merkle.Manifest.read(spark, manifest or f"{data_dir}/manifest")
-    return audit_report(recorded, read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    verdict = {"root": F.lit(recorded.root).cast("string"), "verified": F.lit(False)}
+    gone = merkle.missing_documents(recorded, docs).drop("n_missing").withColumns(verdict)
+    return audit_report(recorded, docs).unionByName(gone, allowMissingColumns=True)
 
 
 def audit_report(manifest: merkle.Manifest, docs: DataFrame) -> DataFrame:
@@ -214,14 +232,29 @@ def audit_report(manifest: merkle.Manifest, docs: DataFrame) -> DataFrame:
     return audited.withColumnRenamed("proof", "proof_sha256")
 
 
-def embedding_whitening(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+def embedding_whitening(
+    spark: SparkSession,
+    data_dir: str,
+    components: int = 4,
+    output: str | None = None,
+    fitted: str | None = None,
+) -> DataFrame:
     """Give every usable embedding its whitened coordinate on each leading component.
 
-    `deviation` is null where it exceeds 64 bits. A component without variance explains 0 and
-    has null coordinates.
+    `deviation` grows with the square of `n`, and is null where it exceeds 64 bits;
+    `wide_deviation` is the same number with room for 38 digits. A component without variance
+    explains 0 and has null coordinates.
+
+    The model is written to `output` as `whitening.json`. Given such a file as `fitted`, nothing
+    is fitted, so new vectors land in the same space as the earlier ones.
     """
     embeddings = read_table(spark, data_dir, "embeddings")
-    model = whitening.fit_whitening(embeddings, components)
+    if fitted:
+        model = whitening.Whitening.read(spark, fitted)
+    else:
+        model = whitening.fit_whitening(embeddings, components)
+    if output:
+        model.write(spark, f"{output}/whitening.json")
     numbers = list(range(1, 1 + min(components, len(model.sums) or components)))
     place = F.col("component") - 1
     explained = F.lit(model.explained.tolist()).cast("array<double>")
@@ -236,10 +269,17 @@ def embedding_whitening(spark: SparkSession, data_dir: str, components: int = 4)
             F.get("whitened", place).alias("whitened"),
             F.zeroifnull(F.get(explained, place)).alias("explained"),
             F.lit(model.identity_error).alias("identity_error"),
+            F.col("deviation").alias("wide_deviation"),
         )
     )
 
 
+def _index_of(docs: DataFrame, folder: str, earlier: str | None) -> DataFrame:
+    if earlier:
+        return docs.sparkSession.read.parquet(earlier)
+    return write_table(decontamination.build_index(docs), f"{folder}/index.parquet")
+
+
 def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
 

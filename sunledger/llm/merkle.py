@@ -156,6 +156,24 @@ def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
     )
 
 
+def missing_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """The ids that have fewer rows in `docs` than the manifest records, which no proof can show.
+
+    Returns a row for each: `doc_id`, the `leaf` and `subroot` of its first recorded row, and
+    `n_missing`. A null id is an id like any other. Only the ids of `docs` are read.
+    """
+    identity = F.struct("doc_id").alias("id")
+    recorded = manifest.leaves.groupBy(identity).agg(
+        F.count("*").alias("recorded"), F.min(F.struct("path", "leaf", "subroot")).alias("first")
+    )
+    n_missing = (F.col("recorded") - F.zeroifnull("count")).alias("n_missing")
+    return (
+        recorded.join(docs.groupBy(identity).count(), "id", "left")
+        .select("id.doc_id", "first.leaf", "first.subroot", n_missing)
+        .where("n_missing > 0")
+    )
+
+
 def _hash(digests: Column) -> Column:
     return F.sha2(F.array_join(digests, ""), 256)
 

@@ -10,6 +10,7 @@ Memory on the driver and in tasks grows with the square of the dimensions, never
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -17,10 +18,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm import batches as arrays
+from sunledger.sources.filesystem import StoragePath
 from sunledger.sources.workspace import materialized
 
 SCALE = 256
@@ -51,6 +53,17 @@ class Whitening:
     total_variance: float
     identity_error: float = 0.0
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> Whitening:
+        saved = json.loads(StoragePath(spark, path).read_text())
+        sums, variances = np.array(saved.pop("sums"), object), np.array(saved.pop("variances"))
+        axes = np.reshape(saved.pop("axes"), (len(sums), len(variances)))
+        return cls(sums=sums, axes=axes, variances=variances, **saved)
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Save the model without loss in a new JSON file, to whiten later vectors the same way."""
+        StoragePath(spark, path).create_text(json.dumps(vars(self), default=np.ndarray.tolist))
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""

@@ -142,3 +142,14 @@ def test_a_stored_index_serves_a_later_benchmark(spark, tmp_path):
     assert stored_rows(f"{tmp_path}/out", "documents", "doc_id", "text") == [(1, ""), rows[1]]
     found = jobs.benchmark_decontamination(spark, later, index=f"{tmp_path}/out/index.parquet")
     assert values_of(found, "doc_id", "n_hit") == [(1, 0), (2, 40)]
+
+
+def test_every_item_is_listed_with_the_documents_it_leaked_into(spark, tmp_path):
+    common, rare = prose(12, 1), prose(12, 2)
+    items = [(1, common), (1, common), (2, rare), (3, prose(12, 3)), (4, None), (None, rare)]
+    rows = [(9, f"{common} {rare} {rare}"), (7, common), (7, common), (None, common), (1, None)]
+    data = write_corpus(tmp_path, documents=rows, benchmark=items)
+    leaks = jobs.leaked_benchmark_items(spark, data)
+    assert values_of(leaks, *leaks.columns) == [
+        ("1", 4, 7), ("2", 1, 9), ("3", 0, None), ("4", 0, None),
+    ]

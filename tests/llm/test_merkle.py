@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sunledger.llm import jobs
 from sunledger.llm.merkle import Manifest, audit, build_manifest, fold_proof, prove
 from sunledger.sources.arrow import small_table
-from tests.llm.support import CLASHING, DESCRIBED, in_order, prose, stored_rows
+from tests.llm.support import CLASHING, DESCRIBED, in_order, prose, stored_rows, write_corpus
 from tests.support import values_of
 
 
@@ -91,6 +91,15 @@ def test_an_audit_finds_exactly_the_changed_and_unknown_documents(spark, tmp_pat
     assert single.select(fold_proof(F.col("leaf"), F.col("proof"))).first()[0] == manifest.root
 
 
+def test_deleted_documents_fail_the_audit(spark, tmp_path):
+    rows = [(doc_id, "text", "s", "en", 4) for doc_id in (1, 2, 2, 3, None)]
+    build_manifest(described(spark, rows), f"{tmp_path}/manifest")
+    data = write_corpus(tmp_path, {"documents": DESCRIBED}, documents=rows[:2])
+    assert values_of(jobs.audit_documents(spark, data), "doc_id", "leaf", "verified") == in_order(
+        (row[0], leaf_of(*row), place < 2) for place, row in enumerate(rows)
+    )
+
+
 def test_a_lone_document_is_its_own_root(spark, tmp_path):
     row = (1, "only", "s", "en", 4)
     docs = described(spark, [row])

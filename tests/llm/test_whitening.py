@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 
 from sunledger.llm import jobs
-from sunledger.llm.whitening import fit_whitening, polarised_covariance, whiten
+from sunledger.llm.whitening import Whitening, fit_whitening, polarised_covariance, whiten
 from sunledger.sources.arrow import small_table
 from tests.llm.support import stored_rows, table, write_corpus
-from tests.support import rows_of, values_of
+from tests.support import assert_same_rows, rows_of, values_of
 
 UNUSABLE = [None, [None] * 6, [math.nan] * 6, [1.0] * 5 + [math.inf], [-math.inf] * 6]
 
@@ -69,6 +69,24 @@ def test_the_model_does_not_depend_on_how_rows_are_divided(spark):
     assert np.allclose(np.cov(whitened.T, bias=True), np.eye(6), atol=1e-9)
 
 
+def test_a_saved_model_whitens_later_vectors_the_same_way(spark, tmp_path):
+    rows = list(enumerate(cloud(50)))
+    first = write_corpus(tmp_path / "first", embeddings=rows)
+    later = write_corpus(tmp_path / "later", embeddings=rows[:3])
+    fitted = jobs.embedding_whitening(spark, first, output=f"{tmp_path}/out").where("vec_id < 3")
+    applied = jobs.embedding_whitening(spark, later, fitted=f"{tmp_path}/out/whitening.json")
+    assert_same_rows(applied.toArrow(), fitted.toArrow())
+
+
+def test_deviations_stay_exact_for_ten_billion_vectors(spark, tmp_path):
+    n, sums = 10**10, np.array([7, -(10**12)], object)
+    Whitening(256, n, sums, np.eye(2), np.ones(2), 2.0).write(spark, f"{tmp_path}/model.json")
+    data = write_corpus(tmp_path, embeddings=[(1, [1.0, 0.5])])
+    found = jobs.embedding_whitening(spark, data, 1, fitted=f"{tmp_path}/model.json")
+    exact = (256 * n - sums[0]) ** 2 + (128 * n - sums[1]) ** 2
+    assert values_of(found, "deviation", "wide_deviation") == [(None, exact)]
+
+
 def test_other_lengths_huge_entries_and_odd_ids_have_defined_results(spark):
     rows = [*enumerate(cloud(9)), (20, []), (21, [1.0] * 100_000), *[(None, [3e300] * 6)] * 2]
     embeddings = table(spark, "embeddings", rows)

@@ -3,6 +3,8 @@
 Sunlight gives the clock away: it is the same in any unit, and changes quickly twice a day.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,31 +55,40 @@ def apply_offsets(history: DataFrame, offsets: DataFrame) -> DataFrame:
     return marked.withColumns(repairs).select(*history.columns)
 
 
-def _fahrenheit(celsius: Column) -> Column:
-    return celsius * 9 / 5 + 32
-
-
-def _gaps_by_shift(history: DataFrame, forecast: DataFrame, max_shift: int) -> DataFrame:
-    """The mean differences at every lag, from one band join instead of a join for each lag.
+def lagged_pairs(
+    history: DataFrame, forecast: DataFrame, columns: Sequence[str], max_shift: int
+) -> DataFrame:
+    """Each history hour, `seen`, with each forecast hour, `told`, that is `shift_hours` later.
 
-    Time is cut into bands as wide as the range of lags. A forecast hour goes to the two bands
-    that can reach it, so no key holds more than a day or two of one location.
+    One band join gives all lags. Time is cut into bands as wide as the range of lags. A forecast
+    hour goes to the two bands that can reach it, so no `location` and `band` hold more than a day
+    or two. Hours that lack any of `columns` are left out.
     """
     width, hour = 2 * max_shift + 1, F.col("hour")
 
     def side(hours: DataFrame, name: str, band: Column) -> DataFrame:
-        complete = hours.dropna(subset=list(COMPARED)).withColumn("hour", hour_number("ts"))
-        values = F.struct(hour, *COMPARED).alias(name)
+        complete = hours.dropna(subset=list(columns)).withColumn("hour", hour_number("ts"))
+        values = F.struct(hour, "ts", *columns).alias(name)
         return complete.select("location", band.alias("band"), values)
 
     reached = F.sequence(F.floor((hour - max_shift) / width), F.floor((hour + max_shift) / width))
-    pairs = side(history, "seen", F.floor(hour / width)).join(
-        side(forecast, "told", F.explode(reached)), ["location", "band"]
+    return (
+        side(history, "seen", F.floor(hour / width))
+        .join(side(forecast, "told", F.explode(reached)), ["location", "band"])
+        .withColumn("shift_hours", (F.col("told.hour") - F.col("seen.hour")).cast("int"))
+        .where(F.abs("shift_hours") <= max_shift)
     )
+
+
+def _fahrenheit(celsius: Column) -> Column:
+    return celsius * 9 / 5 + 32
+
+
+def _gaps_by_shift(history: DataFrame, forecast: DataFrame, max_shift: int) -> DataFrame:
+    """The mean differences of each location at every lag."""
     seen, told = F.col("seen"), F.col("told")
     return (
-        pairs.withColumn("shift_hours", (told.hour - seen.hour).cast("int"))
-        .where(F.abs("shift_hours") <= max_shift)
+        lagged_pairs(history, forecast, COMPARED, max_shift)
         .groupBy("location", "shift_hours")
         .agg(
             F.count("*").alias("pairs"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.operators import alignment, compare, profile
+from sunledger.operators import alignment, compare, profile, warping
 from sunledger.operators.distributions import distribution_shift
 from sunledger.operators.forecasts import SNAPSHOT, newest_forecast
 from sunledger.operators.history import current_history
@@ -119,6 +119,28 @@ def repair_history(
     return offsets
 
 
+def track_clock_shifts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_shift: int = alignment.MAX_SHIFT,
+    change_cost: float = warping.CHANGE_COST,
+) -> DataFrame:
+    """Find the spells of days on which a location's clock was off, and mend only those.
+
+    One offset per location cannot follow a clock that went wrong or was put right on some day.
+    Writes the `spells`, right ones included, and the mended `history` of all locations.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    history = current_history(tables["history_hours"], ["row_id", *HISTORY_VALUES])
+    forecast = newest_forecast(tables["forecast_hours"], ["solarradiation"])
+    with materialized(history) as hours:
+        spells = warping.find_shift_spells(hours, forecast, max_shift, change_cost)
+        spells = write_table(spells, f"{folder}/spells.parquet")
+        write_table(warping.apply_spells(hours, spells), f"{folder}/history.parquet")
+    return spells
+
+
 def history_forecast_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how differently each predictor is distributed in history and in forecasts."""
     tables = Tables(spark, data_dir)

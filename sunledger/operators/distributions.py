@@ -10,6 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunledger import settings
 from sunledger.operators.forecasts import predicted_hours
 from sunledger.operators.history import current_history
 from sunledger.operators.moments import moments_by
@@ -21,6 +22,9 @@ from sunledger.sources.workspace import materialize
 
 BINS = 10
 
+# A value and its rank.
+_RANK_BYTES = 16
+
 
 def distribution_shift(
     history_hours: DataFrame, forecast_hours: DataFrame, elements: Sequence[str] = PREDICTORS
@@ -74,23 +78,31 @@ def distribution_shift(
 def mean_ranks(rows: DataFrame) -> DataFrame:
     """Replace every value by its rank in its column, tied values sharing their mean rank.
 
-    All columns are ranked in one join, in which frequent values such as 0 are salted.
+    Rows stay whole. A column's ranks are broadcast if they fit the session's limit for that.
+    Any other column costs one shuffle of the rows, in which frequent values such as 0 are salted.
     `rows` is a stored table of doubles without nulls, and is read twice.
     """
-    cells = rows.withColumn("row", F.monotonically_increasing_id()).select(
-        "row", F.posexplode(F.array(*rows.columns)).alias("variable", "value")
-    )
-    cell = ["variable", "value"]
-    ranks = materialize(
-        with_count_below(cells.groupBy(*cell).count(), ["variable"], "value", "count")
-    )
-    rank = F.col("below") + (F.col("count") + 1) / 2
-    own_ranks = [
-        F.max(F.when(F.col("variable") == place, rank)).alias(name)
-        for place, name in enumerate(rows.columns)
-    ]
-    ranked = spread_join(cells, ranks, cell, spread_by=["row"], counts=ranks)
-    return ranked.groupBy("row").agg(*own_ranks).drop("row")
+    cells = rows.select(F.posexplode(F.array(*rows.columns)).alias("variable", "value"))
+    counts = cells.groupBy("variable", "value").count()
+    ranks = materialize(with_count_below(counts, ["variable"], "value", "count"))
+    distinct = dict(ranks.groupBy("variable").count().collect())
+    most_broadcast = settings.broadcast_bytes(rows.sparkSession) // _RANK_BYTES
+    rank = (F.col("below") + (F.col("count") + 1) / 2).alias("rank")
+
+    columns = [f"column_{place}" for place in range(len(rows.columns))]
+    ranked = rows.toDF(*columns).withColumn("row", F.monotonically_increasing_id())
+    for place, column in enumerate(columns):
+        own = ranks.where(F.col("variable") == place).withColumnRenamed("value", column)
+        if distinct.get(place, 0) <= most_broadcast:
+            # This hash is one-to-one on doubles, and Spark holds integer keys far more compactly.
+            key = F.xxhash64(F.col(column).cast("double")).alias("key")
+            ranked = ranked.select("*", key).join(F.broadcast(own.select(key, rank)), "key")
+        else:
+            ranked = spread_join(
+                ranked, own.select(column, rank), [column], spread_by=["row"], counts=own
+            )
+        ranked = ranked.withColumn(column, F.col("rank")).select(*columns, "row")
+    return ranked.drop("row").toDF(*rows.columns)
 
 
 def correlations(rows: DataFrame) -> DataFrame:

@@ -139,7 +139,9 @@ def fetch_selected_hours(
     weather = _service(tables, output, key_file, service_url, connections)
     if not key_file:
         responses = tables.documents("forecast_responses", "response_id")
-        weather = record_days(responses, scratch_path(spark)).as_service(connections)
+        # Only the live service needs sparing; recorded days are looked up on every core.
+        tasks = max(connections, spark.sparkContext.defaultParallelism)
+        weather = record_days(responses, scratch_path(spark)).as_service(tasks)
     if not (first_day and last_day):
         day = F.to_date("requested_at")
         span = tables["forecast_requests"].agg(F.min(day), F.max(day) + FORECAST_REACH).first()

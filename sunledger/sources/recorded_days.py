@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import json
 import zlib
-from dataclasses import dataclass
-from datetime import date
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+from datetime import date, timedelta
+from functools import lru_cache
 from urllib.parse import parse_qs, unquote, urlsplit
 from uuid import uuid4
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame
@@ -19,11 +23,14 @@ from sunledger.operators.timeline import response_hours
 from sunledger.schema import HOUR_KEYS
 from sunledger.sources.filesystem import StoragePath, task_storage
 from sunledger.sources.service import HttpService
-from sunledger.sources.workspace import write_table
+from sunledger.sources.workspace import materialized, write_table
+
+DAYS_PER_BUCKET = 2000
+READ_AHEAD = timedelta(1000)
 
 _DAY = ["location", "date"]
 _AGE = ["fetched_at", "response_id"]
-# A call reads whole row groups, so they are kept small.
+# A lookup reads whole row groups, so they are kept small.
 _LOOKUPS = {"parquet.block.size": str(256 << 10), "parquet.enable.dictionary": "false"}
 
 
@@ -41,23 +48,46 @@ def newest_days(responses: DataFrame) -> DataFrame:
 def record_days(responses: DataFrame, path: str) -> RecordedDays:
     """Store the `newest_days` of some responses in a new folder, ready to answer calls."""
     spark = responses.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    days = newest_days(responses).withColumn("bucket", F.crc32("location") % buckets)
-    laid_out = days.hint("rebalance", "bucket").sortWithinPartitions("bucket", *_DAY)
-    write_table(laid_out, path, ["bucket"], _LOOKUPS)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with materialized(newest_days(responses)) as days:
+        # A lookup reads all footers of its bucket, so buckets grow in number and not in size.
+        buckets = max(partitions, days.count() // DAYS_PER_BUCKET)
+        dealt = days.withColumn("bucket", F.crc32("location") % buckets)
+        laid_out = dealt.hint("rebalance", "bucket").sortWithinPartitions("bucket", *_DAY)
+        write_table(laid_out, path, ["bucket"], _LOOKUPS)
     return RecordedDays(StoragePath(spark, path).resolved(), buckets)
 
 
 @dataclass(frozen=True)
+class _Stretch:
+    """One location's recorded `dates` from `first` to `last`, in order, with their `hours`."""
+
+    location: str
+    first: date
+    last: date
+    dates: Sequence[date] = ()
+    hours: Sequence[pa.ListScalar] = ()
+
+    def covers(self, location: str, first: date, last: date) -> bool:
+        return location == self.location and self.first <= first and last <= self.last
+
+    def days(self, first: date, last: date) -> Iterator[tuple[date, list[str]]]:
+        for place in range(bisect_left(self.dates, first), bisect_right(self.dates, last)):
+            yield self.dates[place], self.hours[place].as_py()
+
+
+@dataclass
 class RecordedDays:
     """A transport that looks calls up in stored `newest_days`, leaving out the days it lacks.
 
-    Days are hashed by location into `buckets` folders and sorted there, so a call opens one
-    folder and reads only the row groups that can hold its location and dates.
+    Days are hashed by location into `buckets` folders and sorted there, so a lookup opens one
+    folder and reads only the row groups that can hold its location and dates. A location's calls
+    follow one another, so a lookup reaches `READ_AHEAD` beyond its call and answers the next too.
     """
 
     root: str
     buckets: int
+    _kept: _Stretch | None = field(default=None, init=False, repr=False, compare=False)
 
     def as_service(self, connections: int) -> HttpService:
         # The key is masked in every answer, so it must be a text that none of them holds.
@@ -66,22 +96,33 @@ class RecordedDays:
     def __call__(self, url: str, timeout: float) -> tuple[int, str]:
         address = urlsplit(url)
         location, *period = map(unquote, address.path.split("/")[-3:])
-        asked = {"time", *parse_qs(address.query)["elements"][0].split(",")}
-
-        def chosen(hour: str) -> dict:
-            return {key: value for key, value in json.loads(hour).items() if key in asked}
-
-        days = [
-            {"datetime": str(day["date"]), "hours": list(map(chosen, day["hours"]))}
-            for day in self._look_up(location, *map(date.fromisoformat, period))
-        ]
+        first, last = map(date.fromisoformat, period)
+        asked = _asked_keys(address.query)
+
+        def chosen(hours: list[str]) -> list[dict]:
+            whole = json.loads(f"[{','.join(hours)}]")
+            return [{key: value for key, value in hour.items() if key in asked} for hour in whole]
+
+        kept = self._kept
+        if not (kept and kept.covers(location, first, last)):
+            ahead = min(READ_AHEAD, date.max - last)
+            self._kept = kept = self._look_up(location, first, last + ahead)
+        found = kept.days(first, last)
+        days = [{"datetime": str(day), "hours": chosen(hours)} for day, hours in found]
         return 200, json.dumps({"days": days})
 
-    def _look_up(self, location: str, first: date, last: date) -> list[dict]:
+    def _look_up(self, location: str, first: date, last: date) -> _Stretch:
         storage, root = task_storage(self.root)
         folder = f"{root}/bucket={zlib.crc32(location.encode()) % self.buckets}"
         if storage.get_file_info(folder).type == fs.FileType.NotFound:
-            return []
+            return _Stretch(location, first, last)
         wanted = [("location", "=", location), ("date", ">=", first), ("date", "<=", last)]
-        days = pq.read_table(folder, filesystem=storage, filters=wanted, partitioning=None)
-        return days.sort_by("date").to_pylist()
+        days = pq.read_table(
+            folder, filesystem=storage, filters=wanted, partitioning=None, use_threads=False
+        ).sort_by("date")
+        return _Stretch(location, first, last, days["date"].to_pylist(), days["hours"])
+
+
+@lru_cache(maxsize=1)
+def _asked_keys(query: str) -> frozenset[str]:
+    return frozenset(["time", *parse_qs(query)["elements"][0].split(",")])

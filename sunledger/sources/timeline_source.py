@@ -10,6 +10,7 @@ from itertools import groupby, islice, product
 from urllib.parse import quote
 from uuid import uuid4
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, datasource
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from sunledger.operators import timeline
 from sunledger.operators.requests import SERVICE_URL
 from sunledger.schema import HOUR_KEYS
-from sunledger.sources.arrow import small_table
+from sunledger.sources.arrow import arrow_schema, small_table
 from sunledger.sources.filesystem import StoragePath, task_storage
 from sunledger.sources.service import HttpService
 from sunledger.sources.workspace import scratch_path, write_table
@@ -25,6 +26,8 @@ from sunledger.sources.workspace import scratch_path, write_table
 DAYS_PER_CALL = 15
 
 _DAYS = "location string, date date, status int, error string, body string"
+_DAYS_PER_BATCH = 2000
+_NO_DAYS = json.dumps({"days": []})
 _COMPARISONS = {
     datasource.EqualTo: operator.eq,
     datasource.EqualNullSafe: operator.eq,
@@ -66,7 +69,8 @@ class ServiceTable:
         This turns on the session's filter pushdown for Python data sources.
         """
         name = f"weather_{uuid4().hex}"
-        new_reader = partial(_DayReader, **vars(self) | {"locations": self._location_files(spark)})
+        for_tasks = {"locations": self._location_files(spark), "schema": arrow_schema(_DAYS)}
+        new_reader = partial(_DayReader, **vars(self) | for_tasks)
 
         # The access key travels inside this class. As an option it would show in query plans.
         class Source(datasource.DataSource):
@@ -117,6 +121,7 @@ class _DayReader(datasource.DataSourceReader):
     elements: Sequence[str]
     service_url: str
     days_per_call: int
+    schema: pa.Schema
     _tests: dict[str, list[Callable]] = field(default_factory=lambda: {"location": [], "date": []})
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
@@ -135,8 +140,14 @@ class _DayReader(datasource.DataSourceReader):
         shares = [slice(turn, None, turns) for turn in range(turns)]
         return list(map(datasource.InputPartition, product(self.locations, shares)))
 
-    def read(self, partition: datasource.InputPartition) -> Iterator[tuple]:
-        (file, share), periods = partition.value, self._periods()
+    def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
+        """Days in Arrow batches, which spares Spark from converting them value by value."""
+        days = self._days(*partition.value)
+        while batch := list(islice(days, _DAYS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*batch)), schema=self.schema)
+
+    def _days(self, file: str, share: slice) -> Iterator[tuple]:
+        periods = self._periods()
         calls = ((location, days) for location in self._locations_in(file) for days in periods)
         for location, days in islice(calls, share.start, None, share.step):
             answer = self.service.answer(self._call(location, days))
@@ -194,4 +205,5 @@ def _bodies_by_day(body: str | None, days: list[date]) -> list[str | None]:
         by_date = {day["datetime"]: [day] for day in json.loads(body)["days"]}
     except (KeyError, TypeError, ValueError):
         return [body] * len(days)
-    return [json.dumps({"days": by_date.get(str(day), [])}) for day in days]
+    found = map(by_date.get, map(date.isoformat, days))
+    return [json.dumps({"days": day}) if day else _NO_DAYS for day in found]

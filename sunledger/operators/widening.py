widen_hourly_table: fill the columns in one pass over an hour

Symptom: Writing the wide table took more CPU than parsing the responses.
Evidence: That stage used 52 JVM CPU seconds on 0.02 GB. Every column searched two maps, of values and of their types, in a generated method of 12,957 bytes; the JVM compiles none above 8,000.
Fix: Put an hour's members in column order once instead of searching per column. The second map is no longer stored: discovery types the values, and only keys with misfits are checked again.
Effect: at 1 GB of input CPU 1870 -> 982 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.71 GB, longest task 120 -> 34 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 9044 -> 3630 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 4.33 GB, longest task 517 -> 99 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 2130 -> 894 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.71 GB, longest task 121 -> 28 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -1,6 +1,6 @@
 """Hours with a typed column for every key that the service sent, whatever the keys are."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +22,6 @@ COLUMN_TYPES = {
     "string": "string",
 }
 
-_MAPS = ("kinds", "members")
-
 
 class Field(NamedTuple):
     """A key of the hours, and the column that holds its values of the commonest JSON type."""
@@ -44,7 +42,7 @@ FIELD_SCHEMA = (
 
 
 def open_hours(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Each hour of each good response, stamped, with maps of its `members` and their `kinds`."""
+    """Each hour of each good response, stamped, with a map of its `members`."""
     decoded = decode_payloads(judge_responses(responses), "map<string, variant>")
 
     def own(key: str) -> Column:
@@ -56,7 +54,6 @@ def open_hours(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
         parse_date(F.coalesce(own("date"), "day")).alias("date"),
         F.coalesce(own("time"), own("datetime")).alias("time"),
         F.col("hour").alias("members"),
-        F.transform_values("hour", lambda _, value: json_type(value)).alias("kinds"),
     )
 
 
@@ -69,8 +66,7 @@ def discover_fields(hours: DataFrame, known: Sequence[str] = ()) -> DataFrame:
     number = F.when(kind == "number", F.col("members")[F.col("key_name")].try_cast("double"))
     best = F.min(F.struct((-n).alias("rarity"), kind, n, "low", "high"))
     return (
-        hours.select("members", F.explode("kinds").alias("key_name", "kind"))
-        .where(~F.col("key_name").isin(*known))
+        _member_kinds(hours, skipped=known)
         .withColumn("number", number)
         .groupBy("key_name", "kind")
         .agg(
@@ -103,29 +99,54 @@ def choose_fields(keys: DataFrame, taken: Sequence[str], count: int = MAX_COLUMN
 
 
 def widen(hours: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """The stamps of `open_hours` and a column per field, whose metadata has the exact key."""
+    """The stamps of `open_hours` and a column per field, whose metadata has the exact key.
+
+    `fields` are those discovered in these hours, so only keys with misfits need a type check.
+    """
 
-    def column(field: Field) -> Column:
-        kind, value = (F.try_element_at(name, F.lit(field.key_name)) for name in _MAPS)
-        fitting = F.when(kind == field.kind, value.try_cast(COLUMN_TYPES[field.kind]))
-        return fitting.alias(field.column_name, metadata={"key_name": field.key_name})
+    def fitting(_: Column, kind: Column, value: Column) -> Column:
+        return F.when(kind.isNull() | (json_type(value) == kind), value)
 
-    return hours.select(*stamps(hours), *map(column, fields))
+    def column(place: int, field: Field) -> Column:
+        value = F.get("values", place).try_cast(COLUMN_TYPES[field.kind])
+        return value.alias(field.column_name, metadata={"key_name": field.key_name})
+
+    # One pass puts the members in the order of `fields`. A lookup per column would search the
+    # map each time, in a generated method that soon grows too large for the JVM to compile.
+    checks = _text_map({field.key_name: field.kind if field.misfits else None for field in fields})
+    values = F.map_values(F.map_zip_with(checks, "members", fitting))
+    columns = [column(place, field) for place, field in enumerate(fields)]
+    return hours.withColumn("values", values).select(*stamps(hours), *columns)
 
 
 def misfit_values(hours: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The values that `widen` leaves out: not of the `expected` type, or without any column."""
-    kinds = [F.lit(text) for field in fields for text in (field.key_name, field.kind)]
+    kinds = _text_map({field.key_name: field.kind for field in fields})
     key, kind = F.col("key_name"), F.col("kind")
     return (
-        hours.select("*", F.explode("kinds").alias("key_name", "kind"))
-        .withColumn("expected", F.create_map(*kinds).cast("map<string, string>")[key])
+        _member_kinds(hours, skipped=[field.key_name for field in fields if not field.misfits])
+        .withColumn("expected", kinds[key])
         .where(~kind.eqNullSafe(F.col("expected")) & (kind != "null"))
         .withColumn("value_json", F.to_json(F.col("members")[key]))
-        .drop(*_MAPS)
+        .drop("members")
     )
 
 
 def stamps(hours: DataFrame) -> list[str]:
     """The columns of `open_hours` that say which hour a row is."""
-    return [name for name in hours.columns if name not in _MAPS]
+    return [name for name in hours.columns if name != "members"]
+
+
+def _member_kinds(hours: DataFrame, skipped: Sequence[str]) -> DataFrame:
+    """Each hour once for every `key_name` but the `skipped`, with the `kind` of its value."""
+    return (
+        hours.select("*", F.explode("members").alias("key_name", "value"))
+        .where(~F.col("key_name").isin(*skipped))
+        .withColumn("kind", json_type(F.col("value")))
+        .drop("value")
+    )
+
+
+def _text_map(entries: Mapping[str, str | None]) -> Column:
+    texts = [F.lit(text) for entry in entries.items() for text in entry]
+    return F.create_map(*texts).cast("map<string, string>")

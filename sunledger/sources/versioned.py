@@ -83,11 +83,21 @@ class VersionedTable:
             rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
         return self._current(rows)
 
-    def add(self, frame: DataFrame, batch: int | None = None) -> None:
-        """Append the rows of `frame`; with `keys`, each competes with the stored row of its key."""
-        self.replace([], frame, batch)
+    def add(self, frame: DataFrame, batch: int | None = None, gather_days: bool = True) -> None:
+        """Append the rows of `frame`; with `keys`, each competes with the stored row of its key.
 
-    def replace(self, periods: Iterable[str], frame: DataFrame, batch: int | None = None) -> None:
+        Without `gather_days`, the tasks that compare the rows of a key also write them. That
+        saves a shuffle, and leaves a file per task and period until folders are merged.
+        """
+        self.replace([], frame, batch, gather_days)
+
+    def replace(
+        self,
+        periods: Iterable[str],
+        frame: DataFrame,
+        batch: int | None = None,
+        gather_days: bool = True,
+    ) -> None:
         """Drop `periods` and add `frame`, in one step. A `batch` seen before is skipped."""
         if self.has_applied(batch):
             return
@@ -95,7 +105,7 @@ class VersionedTable:
         stamps = {"_day": F.to_date(self._state["dated_by"]), "_write": F.lit(number).cast("long")}
         changes = {"schema": frame.schema.jsonValue(), "writes": number}
         changes |= {} if batch is None else {"batch": batch}
-        self._write(frame.withColumns(stamps), 0, self._folders(periods), changes)
+        self._write(frame.withColumns(stamps), 0, self._folders(periods), changes, gather_days)
         self._compact()
 
     def superseded_folders(self) -> list[str]:
@@ -109,13 +119,20 @@ class VersionedTable:
             peers = [folder for folder, own in self._state["folders"].items() if own == level]
             per_period = Counter(map(_period, peers))
             if full := [f for f in peers if per_period[_period(f)] >= FOLDERS_PER_LEVEL]:
-                self._write(self._scan(full), level + 1, full, {})
+                self._write(self._scan(full), level + 1, full, {}, gather_days=True)
 
-    def _write(self, rows: DataFrame, level: int, dropped: Sequence[str], changes: dict) -> None:
+    def _write(
+        self, rows: DataFrame, level: int, dropped: Sequence[str], changes: dict, gather_days: bool
+    ) -> None:
         written = self._log.unused_folder()
-        # Days are gathered so that a file holds few of them. Spark splits a day that is large.
-        dated = self._winners(rows).withColumn("period", period_of("_day", self._state["grain"]))
-        arranged = dated.hint("rebalance", "_day").sortWithinPartitions("period", "_day")
+        period = period_of("_day", self._state["grain"])
+        if gather_days:
+            # Days are gathered so that a file holds few of them. Spark splits a day that is large.
+            dated = self._winners(rows).withColumn("period", period).hint("rebalance", "_day")
+        else:
+            # A key has one day, so the sort that finds the winners can also order the files.
+            dated = self._winners(rows.withColumn("period", period), within=["period", "_day"])
+        arranged = dated.sortWithinPartitions("period", "_day")
         arranged.write.partitionBy("period").parquet(f"{self._log.root}/{written}")
 
         kept = {f: own for f, own in self._state["folders"].items() if f not in dropped}
@@ -133,9 +150,9 @@ class VersionedTable:
         schema = declared.add("_day", "date").add("_write", "long")
         return self._spark.read.schema(schema).parquet(*(f"{self._log.root}/{f}" for f in folders))
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
+    def _winners(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         keys, order = self._state["keys"], [*map(F.expr, self._state["order"]), "_write"]
-        return newest(rows, keys, order) if keys else rows
+        return newest(rows, [*within, *keys], order) if keys else rows
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return self._winners(rows).drop("_day", "_write")

stream_forecast_verification: read new months without a shuffle

Symptom: The job wrote 266 MB and read 272 MB of shuffle for 0.06 GB of input.
Evidence: Rows just stored, one per key, were shuffled again when read back: 68 MB to find the batch's own hours and 24 MB to return the matches.
Fix: Versioned tables compare versions only if a period that is read has several folders. The join that finds a batch's hours now covers only months stored before that batch; those months cost what they did.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 828 -> 553 s, shuffle 3.35 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.88 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 2952 -> 1894 s, shuffle 20.97 -> 14.68 GB, spill 0.00 -> 0.00 GB, read 7.03 -> 7.68 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 1040 -> 470 MB; with hot keys, at 1 GB of input CPU 734 -> 575 s, shuffle 2.88 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.81 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 671 -> 336 MB.

@@ -62,6 +62,11 @@ class VersionedTable:
         days = frame.select(F.to_date(self._state["dated_by"])).distinct()
         return sorted(day for (day,) in days.collect())
 
+    def in_stored_periods(self, days: Iterable[date]) -> list[date]:
+        """Those of `days` whose period has stored rows."""
+        stored = set(self.periods)
+        return [day for day in days if self._period_of(day) in stored]
+
     def has_applied(self, batch: int | None) -> bool:
         """Whether a change with this batch number, or a later one, has been published."""
         last = self._state["batch"]
@@ -69,19 +74,21 @@ class VersionedTable:
 
     def read(self, periods: Iterable[str] | None = None) -> DataFrame:
         """The current rows, optionally of some periods only."""
-        return self._current(self._scan(self._folders(periods)))
+        folders = self._folders(periods)
+        return self._current(self._scan(folders), folders)
 
     def read_days(self, days: Sequence[date], matching: DataFrame | None = None) -> DataFrame:
         """The current rows of some days, optionally only those equal to a row of `matching`.
 
         Other rows are dropped before versions are compared, so they are never sorted.
         """
-        rows = self._scan(self._folders(map(self._period_of, days)))
+        folders = self._folders(map(self._period_of, days))
+        rows = self._scan(folders)
         listed = ", ".join(f"DATE '{day}'" for day in days)
         rows = rows.where(f"_day IN ({listed})") if days else rows
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-        return self._current(rows)
+        return self._current(rows, folders)
 
     def add(self, frame: DataFrame, batch: int | None = None, gather_days: bool = True) -> None:
         """Append the rows of `frame`; with `keys`, each competes with the stored row of its key.
@@ -154,8 +161,10 @@ class VersionedTable:
         keys, order = self._state["keys"], [*map(F.expr, self._state["order"]), "_write"]
         return newest(rows, [*within, *keys], order) if keys else rows
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return self._winners(rows).drop("_day", "_write")
+    def _current(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        # A folder has one row per key, so versions compete only where a period has several.
+        contested = len(set(map(_period, folders))) < len(folders)
+        return (self._winners(rows) if contested else rows).drop("_day", "_write")
 
     def _period_of(self, day: date) -> str:
         return (day.replace(day=1) if self._state["grain"] == "month" else day).isoformat()

@@ -182,8 +182,13 @@ class Verification:
         return forecasts.unionByName(observations, allowMissingColumns=True)
 
     def __call__(self, sides: DataFrame, batch: int) -> None:
+        days = self._sides.days_of(sides)
+        revisited = self._sides.in_stored_periods(days)
         self._sides.add(sides)
-        touched = self._sides.read_days(self._sides.days_of(sides), sides[HOUR_KEY].distinct())
+        # A period that this batch began holds no other hours, so it needs no join to find them.
+        touched = self._sides.read_days(sorted(set(days) - set(revisited)))
+        if revisited:
+            touched = touched.union(self._sides.read_days(revisited, sides[HOUR_KEY].distinct()))
         with materialized(touched) as known:
             self.matches.add(self._match(known))
 

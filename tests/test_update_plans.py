@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from sunledger.plans.files.jobs import merge_history_files
-from tests.support import values_of, write_tables
+from sunledger.plans.live.jobs import stream_forecast_verification
+from sunledger.sources.workspace import materialized
+from tests.support import land, values_of, write_tables
 
 NOON, NEXT_NOON = datetime(2024, 3, 2, 12), datetime(2024, 3, 3, 12)
 
@@ -36,6 +38,18 @@ def exported(location, *lines):
     return {"file_id": 1, "location": location, "saved_at": NEXT_NOON, "content": content}
 
 
+def forecast(snapshot_id, location, radiation):
+    hour = {"issued_at": datetime(2024, 3, 1), "date": NOON.date(), "time": "12:00:00", "pos": 36}
+    values = {"source": "fcst", "solarradiation": radiation}
+    return {"snapshot_id": snapshot_id, "location": location, **hour, **values}
+
+
+def verified_after(spark, folder, forecasts, history):
+    land(folder, "forecast_hours", forecasts)
+    land(folder, "history_hours", history)
+    return stream_forecast_verification(spark, str(folder), f"{folder}/out")
+
+
 def test_history_is_stored_in_one_shuffle_and_sorted_by_day(spark, tmp_path, plans_writing):
     rows = [(n, f"site {n % 4}", datetime(2024, 3, 28 - n), 1.0) for n in range(20)]
     data = write_tables(tmp_path / "data", history_hours=observed(*rows))
@@ -67,3 +81,32 @@ def test_a_merge_copes_with_null_keys_and_repeated_rows(spark, tmp_path):
         ("A", NOON, "updated", 2.0),
         ("A", NEXT_NOON, "inserted", 7.0),
     ]
+
+
+def test_a_new_month_is_read_back_without_a_shuffle(spark, tmp_path, monkeypatch, capsys):
+    def explained(frame):
+        frame.explain()
+        return materialized(frame)
+
+    monkeypatch.setattr("sunledger.streaming.forecasts.materialized", explained)
+    verified_after(spark, tmp_path, [], observed((1, "A", datetime(2024, 2, 1), 1.0)))
+    matches = verified_after(spark, tmp_path, [forecast(1, "A", 5.0)], observed((2, "A", NOON, 1)))
+    matches.explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 3
+    assert "Exchange" not in plans
+    assert values_of(matches, "row_id", "error") == [(2, 4.0)]
+
+
+def test_verification_copes_with_empty_repeated_and_late_batches(spark, tmp_path):
+    def matches_after(forecasts, *history):
+        matches = verified_after(spark, tmp_path, forecasts * 2, observed(*history) * 2)
+        return values_of(matches, "snapshot_id", "row_id", "error")
+
+    forecasts = [forecast(1, "A", 5.0), forecast(2, None, 5.0), forecast(3, "B", None)]
+    unkeyed = [(8, None, NOON, 1.0), (9, "A", None, 1.0)]
+    assert matches_after([]) == []
+    assert matches_after(forecasts, (2, "A", NOON, 1.0), *unkeyed) == [(1, 2, 4.0)]
+    late = [(1, "A", NOON, 0.0), (3, "A", NOON, 2.0), (4, "B", NOON, 1.0)]
+    next_month = (5, "A", datetime(2024, 4, 2, 12), 9.0)
+    assert matches_after(forecasts[:1], *late, next_month) == [(1, 3, 3.0), (3, 4, None)]
